@@ -1,6 +1,7 @@
 """Grouping temperature sensors by the shape of their day."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,9 @@ def cluster_profiles(temperatures: DataFrame, lake: Lake, groups: int = 4) -> Da
     """Each sensor's k-means ``cluster`` and ``distance`` from its centre. The centres go to ``profile_centres``."""
     profiles = materialize(daily_profiles(temperatures))
     if count := profiles.count():
-        k_means = KMeans(k=groups, featuresCol="profile", predictionCol="cluster", seed=1, maxIter=100, tol=1e-6)
-        assigned = k_means.fit(in_fixed_order(profiles, "sensor_id", count)).transform(profiles)
+        featured = profiles.withColumn("features", array_to_vector("profile"))
+        k_means = KMeans(k=groups, predictionCol="cluster", seed=1, maxIter=100, tol=1e-6)
+        assigned = k_means.fit(in_fixed_order(featured, "sensor_id", count)).transform(featured)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.times import MINUTE, SECOND, interval, shifted
+from roomtide.functions.times import MINUTE, SECOND, instant, interval, shifted
 
 GRACE = 10 * MINUTE
 
