@@ -1,6 +1,6 @@
 """Small helpers for naming columns and combining frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +19,25 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_finite(number: ColumnLike) -> Column:
+    """False for the infinities and for NaN, which Spark orders above every number."""
+    return F.abs(number) < float("inf")
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The outcome of the first true condition, or null if there is none."""
     (condition, outcome), *others = cases
     return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, outcome))
 
 
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Selects costly ``columns`` so that later filters on them do not compute them again.
+
+    Spark pushes a filter below a plain projection by copying the expressions into it, but not below a generator.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
 

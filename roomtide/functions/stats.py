@@ -3,6 +3,8 @@
 Values have two decimal places, so they are summed as whole hundredths ("cents"). Such sums can be merged in
 any order without rounding, which makes every figure independent of partitioning, lets a stored summary absorb
 late readings, and puts ties, such as a mean of exactly 21.005, on the right side.
+
+A *summary* is a row with the columns :data:`SUMS`, and the functions below that take no column read one.
 """
 
 from pyspark.sql import Column
@@ -10,37 +12,38 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import ColumnLike, as_column
 
-WIDE_INTEGER = "decimal(38,0)"
+SUMS = ("reading_count", "cents_sum", "squares_high", "squares_low")
 METRIC_TYPE = "decimal(10,2)"
 
+# A square is summed as two halves of this many bits. That is far faster than a wide decimal, and neither sum
+# overflows in a group of fewer than 70 trillion readings.
+_HALF_BITS = 17
+# Up to this count a summary's products fit in a bigint.
+_SMALL_COUNT = 30_000
+_WIDE_INTEGER = "decimal(38,0)"
+
 
 def cents(value: ColumnLike = "value") -> Column:
-    return (as_column(value) * 100).cast("bigint")
+    return F.rint(as_column(value).cast("double") * 100).cast("bigint")
 
 
-def squared(number: Column) -> Column:
-    """A square in a type whose sum cannot overflow."""
-    return (number * number).cast(WIDE_INTEGER)
+def summands(value_cents: Column) -> dict[str, Column]:
+    """What one value adds to each of a summary's sums."""
+    square = value_cents * value_cents
+    halves = (F.shiftright(square, _HALF_BITS), square.bitwiseAND(2**_HALF_BITS - 1))
+    return dict(zip(SUMS, (F.lit(1), value_cents, *halves), strict=True))
 
 
 def moments(value: ColumnLike = "value") -> list[Column]:
-    """Aggregates that summarise a group of values. Catalyst drops those that a query leaves unused."""
-    return [
-        F.count(F.lit(1)).alias("reading_count"),
-        F.sum(cents(value)).alias("cents_sum"),
-        F.sum(squared(cents(value))).alias("cents_squares"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    ]
+    """Aggregates for a group's summary and extremes. Catalyst drops those that a query leaves unused."""
+    sums = [F.sum(summand).alias(name) for name, summand in summands(cents(value)).items()]
+    return [*sums, F.min(value).alias("min_value"), F.max(value).alias("max_value")]
 
 
 def merged_moments() -> list[Column]:
     """Aggregates that combine several results of :func:`moments` into one."""
-    return [
-        *[F.sum(name).alias(name) for name in ("reading_count", "cents_sum", "cents_squares")],
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-    ]
+    sums = [F.sum(name).alias(name) for name in SUMS]
+    return [*sums, F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
 
 
 def mean(total: ColumnLike = "cents_sum", count: ColumnLike = "reading_count") -> Column:
@@ -49,12 +52,12 @@ def mean(total: ColumnLike = "cents_sum", count: ColumnLike = "reading_count") -
 
 
 def std_dev() -> Column:
-    """The sample standard deviation of a summary; 0 for one reading or equal readings."""
+    """The sample standard deviation; 0 for one reading or equal readings."""
     return _std_cents() / 100
 
 
 def rounded_mean(factor: int = 1) -> Column:
-    """A summary's mean times ``factor``, rounded half away from zero to two places."""
+    """The mean times ``factor``, rounded half away from zero to two places."""
     total, count = F.col("cents_sum") * factor, F.col("reading_count")
     magnitude = F.call_function("div", 2 * F.abs(total) + count, 2 * count)
     return _from_cents(F.when(total < 0, -magnitude).otherwise(magnitude))
@@ -66,20 +69,20 @@ def rounded_std_dev() -> Column:
 
 
 def is_outlier(value_cents: Column, deviations: int) -> Column:
-    """Whether a value lies strictly more than so many sample deviations from a summary's mean.
+    """Whether a value lies strictly more than so many sample deviations from the mean.
 
     Both sides are squared and cleared of fractions. Doubles decide all but near ties, which are settled in
     38-digit integers.
     """
-    count = F.col("reading_count")
-    offset = count * value_cents - F.col("cents_sum")
-    distance = offset.cast("double") * offset * (count - 1)
-    limit = _scatter().cast("double") * count * deviations**2
-    wide_offset = offset.cast(WIDE_INTEGER)
-    exactly = F.try_multiply(wide_offset * wide_offset, count - 1) > F.try_multiply(
-        _scatter(), count * deviations**2
-    )
-    return F.coalesce(F.when(F.abs(distance - limit) < 1e-12 * limit, exactly), distance > limit)
+    count, total, squares = _sums("double")
+    offset = F.col("reading_count") * value_cents - F.col("cents_sum")
+    excess = (count - 1) * offset * offset - deviations**2 * count * (count * squares - total * total)
+    is_near_tie = F.abs(excess) <= 1e-13 * deviations**2 * count * count * squares
+
+    wide_offset = offset.cast(_WIDE_INTEGER)
+    distance = F.try_multiply(wide_offset * wide_offset, F.col("reading_count") - 1)
+    limit = F.try_multiply(_scatter(_WIDE_INTEGER), F.col("reading_count") * deviations**2)
+    return (offset != 0) & F.coalesce(F.when(is_near_tie, distance > limit), excess > 0)
 
 
 def ratio(part: ColumnLike, whole: ColumnLike) -> Column:
@@ -98,15 +101,23 @@ def round_half_even(figure: Column, tolerance: float = 1e-9) -> Column:
     return F.rint(F.when(F.abs(figure - half / 100) <= tolerance, half).otherwise(figure * 100)) / 100
 
 
-def _scatter() -> Column:
-    """The count times the summed squared distances from the mean, as an exact integer."""
-    total = F.col("cents_sum").cast(WIDE_INTEGER)
-    return F.col("cents_squares") * F.col("reading_count") - total * total
+def _sums(data_type: str) -> tuple[Column, Column, Column]:
+    """The count, the sum and the sum of squares."""
+    count, total, high, low = (F.col(name).cast(data_type) for name in SUMS)
+    return count, total, high * 2**_HALF_BITS + low
+
+
+def _scatter(data_type: str) -> Column:
+    """The count times the summed squared distances from the mean."""
+    count, total, squares = _sums(data_type)
+    return count * squares - total * total
 
 
 def _std_cents() -> Column:
     count = F.col("reading_count").cast("double")
-    return F.when(count > 1, F.sqrt(_scatter().cast("double") / (count * (count - 1)))).otherwise(0.0)
+    narrow, wide = (_scatter(data_type).cast("double") for data_type in ("bigint", _WIDE_INTEGER))
+    scatter = F.when(count <= _SMALL_COUNT, narrow).otherwise(wide)
+    return F.when(count > 1, F.sqrt(scatter / (count * (count - 1)))).otherwise(0.0)
 
 
 def _from_cents(whole_cents: Column) -> Column:

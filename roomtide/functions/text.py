@@ -1,38 +1,27 @@
 """Strict timestamp parsing and the text formats that jobs emit."""
 
 import string
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import ColumnLike, as_column, first_match
-from roomtide.functions.times import instant
+from roomtide.functions.times import MINUTE, micros
 
-_LOCAL_TIME = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
-_OFFSET = r"(Z|[+-]\d{2}:\d{2})"
+_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 _SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
 
 
 def parse_iso_time(text: ColumnLike) -> Column:
     """The instant of an ISO date-time with seconds, or null. No offset means UTC.
 
-    A plain cast is too lenient: it would read ``2025`` as New Year's Day.
+    A plain cast would read ``2025`` as New Year's Day, and yet refuse an offset of more than 18 hours.
     """
-    text = as_column(text)
-    zoned = first_match(
-        [
-            (text.rlike(_LOCAL_TIME + r"\z"), F.concat(text, F.lit("Z"))),
-            (text.rlike(_LOCAL_TIME + _OFFSET + r"\z"), text),
-        ]
-    )
-    return zoned.try_cast("timestamp")
-
-
-def within_calendar(time: ColumnLike) -> Column:
-    """``time`` if it falls in the years 1 to 9999, else null."""
-    time = as_column(time)
-    return F.when(time.between(instant(datetime.min), instant(datetime.max)), time)
+    wall_clock = F.concat(F.regexp_extract(text, _ISO_TIME, 1), F.lit("Z")).try_cast("timestamp")
+    sign = F.substring(text, -6, 1)
+    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
+    offset = F.when(sign.isin("+", "-"), minutes * F.when(sign == "-", -1).otherwise(1)).otherwise(0)
+    return F.timestamp_micros(F.unix_micros(wall_clock) - offset * micros(MINUTE))
 
 
 def fold_id(sensor_id: ColumnLike) -> Column:

@@ -19,7 +19,7 @@ from roomtide.learning.training import compare, in_fixed_order, keep_model, with
 from roomtide.model import CLIMATE, Kinds
 from roomtide.operators.asof import asof_join
 from roomtide.operators.selection import identified
-from roomtide.operators.series import previous, sensor_series
+from roomtide.operators.series import sensor_series
 from roomtide.session import materialize
 from roomtide.sources.lake import Lake
 
@@ -34,12 +34,12 @@ def health_history(readings: DataFrame, kinds: Kinds = CLIMATE) -> DataFrame:
     place = (F.col("value").cast("double") - low) / (high - low)
     is_code = ~place.between(-ERROR_CODE_MARGIN, 1 + ERROR_CODE_MARGIN)
     step = F.when(
-        F.col("timestamp") > F.col("before.timestamp"),
-        F.abs(F.col("value") - F.col("before.value")).cast("double") / (high - low),
+        F.col("timestamp") > F.col("previous_at"),
+        F.abs(F.col("value") - F.col("previous_value")).cast("double") / (high - low),
     )
     hourly = (
         sensor_series(readings)
-        .annotate(before=previous(F.struct("timestamp", "value")))
+        .with_previous(previous_at="timestamp", previous_value="value")
         .groupBy("sensor_id", shifted(hour_of(), HOUR).alias("hour_end"))
         .agg(
             F.count("*").alias("readings"),

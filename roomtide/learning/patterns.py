@@ -16,7 +16,7 @@ from roomtide.functions.times import HOUR, MINUTE, micros, micros_between, perio
 from roomtide.model import KINDS, Kinds, SensorKind
 from roomtide.operators.locations import in_rooms
 from roomtide.operators.selection import plausible
-from roomtide.operators.series import previous, sensor_series
+from roomtide.operators.series import sensor_series
 
 # A step between two readings is a change if it covers this share of the valid range within this time.
 CHANGE = 0.08
@@ -28,7 +28,7 @@ def room_events(readings: DataFrame, sensors: DataFrame, quiet: timedelta, kinds
 
     A change that repeats within ``quiet`` is still the same event, however many sensors report it how often.
     """
-    step = F.col("value") - F.col("before.value")
+    step = F.col("value") - F.col("previous_value")
 
     def change(kind: SensorKind) -> Column:
         least = CHANGE * (kind.valid_range[1] - kind.valid_range[0]) if kind.numeric else 1
@@ -37,8 +37,8 @@ def room_events(readings: DataFrame, sensors: DataFrame, quiet: timedelta, kinds
 
     changes = (
         sensor_series(plausible(readings, kinds).withColumn("value", level()))
-        .annotate(before=previous(F.struct("timestamp", "value")))
-        .where(micros_between("before.timestamp", "timestamp").between(1, micros(MAX_STEP_TIME)))
+        .with_previous(previous_at="timestamp", previous_value="value")
+        .where(micros_between("previous_at", "timestamp").between(1, micros(MAX_STEP_TIME)))
         .select("sensor_id", "timestamp", per_kind(change, kinds).alias("event"))
         .dropna(subset="event")
     )

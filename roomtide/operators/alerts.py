@@ -25,10 +25,9 @@ from roomtide.operators.health import finite_probes
 from roomtide.operators.locations import in_rooms
 from roomtide.operators.runs import find_runs
 from roomtide.operators.selection import identified
-from roomtide.operators.series import Series, following, sensor_series
+from roomtide.operators.series import Series, sensor_series
 from roomtide.schemas import READING_ORDER, SERIES
-
-MAX_BROADCAST_RULES = 100_000
+from roomtide.session import MAX_BROADCAST_ROWS
 
 
 @dataclass(frozen=True)
@@ -140,7 +139,7 @@ def check_rules(rules: DataFrame, kinds: Kinds = CLIMATE) -> DataFrame:
 def rule_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Episodes of every usable rule. Readings are sorted once, and only then compared with the rules."""
     usable = check_rules(rules).where(F.col("problem").isNull())
-    if usable.count() <= MAX_BROADCAST_RULES:
+    if usable.count() <= MAX_BROADCAST_ROWS.of(rules.sparkSession):
         usable = F.broadcast(usable)
     upward = F.col("comparator") == ">"
     breaches = F.when(upward, F.col("value") > F.col("threshold")).otherwise(F.col("value") < F.col("threshold"))
@@ -168,7 +167,7 @@ def time_outside_limits(readings: DataFrame, max_hold: timedelta = HOUR, kinds:
     Each value holds until the sensor's next reading, but for ``max_hold`` at most. Weighing by time matters
     because sensors report faster while something is happening.
     """
-    held = sensor_series(readings).annotate(next_at=following("timestamp"))
+    held = sensor_series(readings).with_following(next_at="timestamp")
     spans = held.withColumn("until", F.least("next_at", shifted("timestamp", max_hold)))
     days = F.sequence(period_number("timestamp", DAY), period_number("until", DAY))
     day_start = F.col("day_number") * micros(DAY)

@@ -21,9 +21,7 @@ def rolling_anomalies(
     readings: DataFrame, span: timedelta = DAY, min_baseline: int = 12, deviations: int = 3
 ) -> DataFrame:
     """Readings far from the mean of the same sensor's readings in the ``span`` before them."""
-    with_baseline = sensor_series(readings).with_trailing_sums(
-        span, reading_count=F.lit(1), cents_sum=stats.cents(), cents_squares=stats.squared(stats.cents())
-    )
+    with_baseline = sensor_series(readings).with_trailing_sums(span, **stats.summands(stats.cents()))
     return (
         with_baseline.where((F.col("reading_count") >= min_baseline) & stats.is_outlier(stats.cents(), deviations))
         .withColumns({"baseline_avg": stats.mean(), "baseline_std": stats.std_dev()})
@@ -48,31 +46,19 @@ def robust_baselines(readings: DataFrame, deviations: int = 3, max_passes: int =
     The passes work on a count per distinct value, of which a sensor has fewer than 200,000 however many
     readings it sent. They all share one shuffle, and ``rounds`` counts those that discarded something.
     """
-    sensor = Window.partitionBy(*SERIES)
-    count, value = F.col("count"), F.col("cents")
-    sums = {
-        "reading_count": F.sum(count),
-        "cents_sum": F.sum(count * value),
-        "cents_squares": F.sum("squares"),
-    }
-    kept = (
-        identified(readings)
-        .groupBy(*SERIES, stats.cents().alias("cents"))
-        .count()
-        .withColumns({"squares": stats.squared(value) * count, "sizes": F.array().cast("array<bigint>")})
-    )
-    for _ in range(max_passes):
-        kept = (
-            kept.withColumns({name: total.over(sensor) for name, total in sums.items()})
-            .where(~stats.is_outlier(value, deviations))
-            .withColumn("sizes", F.array_append("sizes", F.col("reading_count")))
-        )
-    final = kept.groupBy(*SERIES, "sizes").agg(*[total.alias(name) for name, total in sums.items()])
+    sums = {name: F.sum(summand * F.col("count")) for name, summand in stats.summands(F.col("cents")).items()}
+    per_sensor = {name: total.over(Window.partitionBy(*SERIES)) for name, total in sums.items()}
+    is_inlier = ~stats.is_outlier(F.col("cents"), deviations)
+    kept = identified(readings).groupBy(*SERIES, stats.cents().alias("cents")).count()
+    sizes = [f"size_before_{number}" for number in range(max_passes)]
+    for size in sizes:
+        kept = kept.withColumns(per_sensor).where(is_inlier).withColumnRenamed("reading_count", size)
+    final = kept.groupBy(*SERIES, *sizes).agg(*[total.alias(name) for name, total in sums.items()])
     return final.select(
         *SERIES,
-        F.col("sizes")[0].alias("reading_count"),
+        F.col(sizes[0]).alias("reading_count"),
         final["reading_count"].alias("kept_count"),
-        F.size(F.array_except("sizes", F.array("reading_count"))).alias("rounds"),
+        F.size(F.array_except(F.array(*sizes), F.array("reading_count"))).alias("rounds"),
         stats.mean().alias("baseline"),
         stats.std_dev().alias("spread"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.times import micros, micros_between
-from roomtide.operators.series import Series, last_known
+from roomtide.operators.series import Series
 
 
 def asof_join(rows: DataFrame, events: DataFrame, key: str, within: timedelta | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def asof_join(rows: DataFrame, events: DataFrame, key: str, within: timedelta |
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(
         events.select(*shared, F.lit(False).alias("_is_row"), details.alias("_event")), allowMissingColumns=True
     )
-    matched = Series(merged, [key], ["timestamp", "_is_row", "id"]).annotate(match=last_known("_event"))
+    matched = Series(merged, [key], ["timestamp", "_is_row", "id"]).with_last_known("match", F.col("_event"))
     match = F.col("match")
     if within is not None:
         match = F.when(micros_between("match.timestamp", "timestamp") <= micros(within), match)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
+from roomtide.session import MAX_BROADCAST_ROWS
 
-BROADCAST_ROWS_SETTING = "spark.roomtide.registry.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
 STREAM_SALTS = 16
 
 
@@ -39,8 +38,7 @@ def unregistered(rows: DataFrame, sensors: DataFrame) -> DataFrame:
 def _look_up(rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
     if not rows.isStreaming:
         return rows.join(entries, "sensor_id", how)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if entries.count() <= limit:
+    if entries.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(entries), "sensor_id", how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
     copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))

@@ -3,66 +3,65 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import holds
-from roomtide.functions.text import parse_iso_time, within_calendar
+from roomtide.functions.columns import computed_once
+from roomtide.functions.text import parse_iso_time
+from roomtide.functions.times import within_calendar
 from roomtide.schemas import VALUE_TYPE
 
 
-def parse_payloads(rows: DataFrame) -> DataFrame:
+def parse_payloads(rows: DataFrame, for_storing: bool = True) -> DataFrame:
     """Add the top-level fields of ``payload``, which is JSON as text or UTF-8 bytes. No input is an error.
 
     ``well_formed``
         the payload is one JSON object, without bare NaN, repeated keys or anything after it
     ``sensor_id``, ``declared_type``
         the strings under ``sensor_id`` and ``type``; null for any other kind of value
-    ``has_timestamp``, ``has_value``
-        the key is present, even if it holds null
-    ``timestamp``
-        the instant, if the key holds an ISO date-time with seconds
+    ``complete``
+        the keys ``timestamp`` and ``value`` are present, even if they hold null
     ``number_value``, ``boolean_value``
         set for a JSON number and a JSON boolean respectively; quoted values give neither
-    ``value_text``
-        that number, unrounded, or that boolean as text
+
+    ``for_storing`` adds the two conversions that cost most, and that validation alone does not need:
+
+    ``timestamp``
+        the instant, if the key holds an ISO date-time with seconds
     ``value``
-        that number rounded half away from zero to two places, if it fits the store
+        the number as written, rounded half away from zero to two places, if it fits the store
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    # Spark's parser ignores whatever follows the first value. Parsing "[payload, its own hash]" exposes that:
-    # the hash comes second only if the payload is exactly one value.
-    seal = F.xxhash64("payload")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = F.ltrim(F.col("payload").cast("string"), F.lit(" \t\r\n")).startswith("{")
-    intact = is_object & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
-
-    extracted = (
-        rows.withColumn("_sealed", sealed)
-        .withColumn("_document", F.when(intact, F.col("_sealed")))
-        .withColumns(
-            {
-                "_value_type": _json_type("value"),
-                "_value_text": _field("value", "string"),
-                "_time": parse_iso_time(_field("timestamp", "string")),
-            }
-        )
-    )
-    value_type, value_text = F.col("_value_type"), F.col("_value_text")
-    is_number = value_type.isin("BIGINT", "DOUBLE") | value_type.startswith("DECIMAL")
-    is_boolean = value_type == "BOOLEAN"
+    value_type = F.col("_value_type")
+    is_number = value_type.startswith("DECIMAL") | value_type.isin("BIGINT", "DOUBLE")
     fields = {
         "well_formed": F.col("_document").isNotNull(),
         "sensor_id": _string_field("sensor_id"),
         "declared_type": _string_field("type"),
-        "has_timestamp": F.col("_time").isNotNull() | _field("timestamp", "variant").isNotNull(),
-        "has_value": value_type.isNotNull(),
-        "timestamp": within_calendar("_time"),
-        "number_value": F.when(is_number, value_text).try_cast("double"),
-        "boolean_value": F.when(is_boolean, value_text == "true"),
-        "value_text": F.when(holds(is_number | is_boolean), value_text),
-        "value": F.when(is_number, value_text).try_cast(VALUE_TYPE),
+        "complete": value_type.isNotNull() & _field("timestamp", "variant").isNotNull(),
+        "number_value": F.when(is_number, _field("value", "double")),
+        "boolean_value": F.when(value_type == "BOOLEAN", _field("value", "boolean")),
     }
-    # Filters are not pushed through a generator, so later ones cannot make Spark parse a payload again.
-    parsed = F.inline(F.array(F.struct(*[column.alias(name) for name, column in fields.items()])))
-    return extracted.select(*rows.columns, parsed)
+    if for_storing:
+        fields |= {"timestamp": within_calendar("_time"), "value": F.when(is_number, _field("value", VALUE_TYPE))}
+    return (
+        _with_document(rows)
+        .withColumns({"_value_type": _json_type("value"), "_time": parse_iso_time(_field("timestamp", "string"))})
+        .select(*rows.columns, computed_once(fields))
+    )
+
+
+def has_reading() -> Column:
+    """Whether a parsed payload's value is a number or a boolean."""
+    return F.col("number_value").isNotNull() | F.col("boolean_value").isNotNull()
+
+
+def _with_document(rows: DataFrame) -> DataFrame:
+    """Add ``_document``, an array that starts with the payload's object, or null if that is not well formed.
+
+    Spark's parser ignores whatever follows the first value. Parsing ``[payload, its own hash]`` exposes that:
+    the hash comes second only if the payload is exactly one value.
+    """
+    text, seal = F.col("payload").cast("string"), F.hash("payload")
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]")))
+    intact = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get("_sealed", "$[1]", "int") == seal)
+    return rows.withColumn("_sealed", sealed).withColumn("_document", F.when(intact, F.col("_sealed")))
 
 
 def _field(name: str, as_type: str) -> Column:

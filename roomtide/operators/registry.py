@@ -9,7 +9,7 @@ from roomtide.functions.columns import first_match, holds
 from roomtide.functions.times import HOUR, MICROSECOND, instant, seconds_between
 from roomtide.model import REGISTRY_WIDTHS
 from roomtide.operators.selection import identified, time_range
-from roomtide.operators.series import Series, following, previous, row_number
+from roomtide.operators.series import Series, row_number
 from roomtide.session import materialize
 
 ACTIVE = "active"
@@ -148,12 +148,13 @@ def location_history(sensors: DataFrame, updates: DataFrame) -> DataFrame:
     )
     # The struct tells "no earlier state" from "an earlier state without a location".
     place = F.struct("location")
-    compared = Series(states, ["sensor_id"], ["valid_from"]).annotate(before=previous(place))
+    compared = Series(states, ["sensor_id"], ["valid_from"]).with_previous(before=place)
     arrivals = materialize(compared.where(~F.col("before").eqNullSafe(place)).drop("before"))
-    stays = Series(arrivals, ["sensor_id"], ["valid_from"]).annotate(
-        version=row_number(), valid_to=following("valid_from")
+    stays = Series(arrivals, ["sensor_id"], ["valid_from"]).annotate(version=row_number())
+    ends = stays.select("sensor_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return stays.join(ends, ["sensor_id", "version"], "left").select(
+        "sensor_id", F.col("version").cast("int"), "location", "valid_from", "valid_to"
     )
-    return stays.select("sensor_id", F.col("version").cast("int"), "location", "valid_from", "valid_to")
 
 
 def _set_if(condition: Column, name: str, value: Column) -> Column:

@@ -13,7 +13,7 @@ from roomtide.operators.asof import asof_join
 from roomtide.operators.locations import in_rooms, with_location
 from roomtide.operators.registry import moves
 from roomtide.operators.selection import identified, plausible, time_range
-from roomtide.operators.series import previous, sensor_series
+from roomtide.operators.series import sensor_series
 from roomtide.operators.trends import summarise
 from roomtide.schemas import SERIES
 from roomtide.session import materialize
@@ -100,12 +100,12 @@ def drops_after_motion(
     within: timedelta = 10 * MINUTE,
 ) -> DataFrame:
     """Sharp falls between a sensor's consecutive readings that closely follow motion in the same room."""
-    steps = sensor_series(temperatures).annotate(before=previous(F.struct("timestamp", "value")))
-    is_drop = (F.col("before.value") - F.col("value") >= min_fall) & (
-        micros_between("before.timestamp", "timestamp") <= micros(within)
+    steps = sensor_series(temperatures).with_previous(previous_at="timestamp", previous_value="value")
+    is_drop = (F.col("previous_value") - F.col("value") >= min_fall) & (
+        micros_between("previous_at", "timestamp") <= micros(within)
     )
     drops = in_rooms(steps.where(is_drop), sensors).select(
-        "id", "sensor_id", "location", "timestamp", "value", F.col("before.value").alias("previous_value")
+        "id", "sensor_id", "location", "timestamp", "value", "previous_value"
     )
     detections = in_rooms(motion.where("detected"), sensors).select("location", "timestamp", "id")
     # The as-of join reads its input more than once, and the few drops took a sort of all readings to find.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.operators.series import SLICE, Series, is_last
+from roomtide.operators.series import SLICE, Series
 
 
 def find_runs(
@@ -23,7 +23,7 @@ def find_runs(
     """
     group = [*series.keys, *by]
     numbered = series.sliced().withColumns(
-        {"_row": F.row_number().over(series.window), "_ends_slice": is_last(series.window)}
+        {"_row": F.row_number().over(series.window), "_ends_slice": F.lead("id").over(series.window).isNull()}
     )
     runs = _runs_within_slices(members(numbered), group)
     if series.is_cut:

@@ -5,8 +5,8 @@ table. :class:`Series` cuts long series into slices of similar size, runs the wi
 hands each slice what it needs from the others, such as the total so far. The results are exactly those of the
 uncut window. Where the cuts fall only decides how evenly the work is spread.
 
-Cuts are chosen from a sample when the object is built, as Spark does for a global sort. They follow the
-whole sort order, so a burst within one second, or many copies of one timestamp, is split as well.
+The cuts are sampled rows, chosen when the object is built. They follow the whole sort order, so a burst within
+one second, or many copies of one timestamp, is split as well. Short series are not cut at all.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,13 +16,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import ColumnLike
+from roomtide.functions.columns import ColumnLike, computed_once, holds
 from roomtide.functions.times import micros, shifted
+from roomtide.operators.selection import identified
 from roomtide.schemas import READING_ORDER, SERIES
-from roomtide.session import cached
+from roomtide.session import MIN_SLICE_ROWS, cached
 
-SLICE_ROWS_SETTING = "spark.roomtide.series.minSliceRows"
-DEFAULT_SLICE_ROWS = 16_000
 SAMPLES_PER_SLICE = 8
 SLICES_PER_SHUFFLE_PARTITION = 4
 # Bounds the two tables that are broadcast, the cuts and the slice summaries, whatever the size of the data.
@@ -37,48 +36,19 @@ _LARGEST_ID = 2**63 - 1
 class Scan:
     """A window function in three parts.
 
-    ``summary`` aggregates a slice, given the rows' sort position. ``carry`` turns the summaries, seen through a
-    window over the slices, into what each slice inherits. ``result`` combines that with a window over its rows.
+    ``summary`` aggregates a slice. ``carry`` turns the summaries, seen through a window over the slices, into
+    what each slice inherits. ``result`` combines that with a window over the slice's own rows.
     """
 
-    summary: Callable[[Column], Column]
+    summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     result: Callable[[Column, WindowSpec], Column]
 
 
-def previous(column: ColumnLike) -> Scan:
-    """``column`` of the row just before."""
-    return Scan(
-        lambda position: F.max_by(column, position),
-        lambda last, slices: F.lag(last).over(slices),
-        lambda carried, rows: F.when(is_first(rows), carried).otherwise(F.lag(column).over(rows)),
-    )
-
-
-def following(column: ColumnLike) -> Scan:
-    """``column`` of the row just after."""
-    return Scan(
-        lambda position: F.min_by(column, position),
-        lambda first, slices: F.lead(first).over(slices),
-        lambda carried, rows: F.when(is_last(rows), carried).otherwise(F.lead(column).over(rows)),
-    )
-
-
-def last_known(column: ColumnLike) -> Scan:
-    """The latest non-null ``column`` up to and including this row."""
-    return Scan(
-        lambda position: F.max_by(column, F.when(F.isnotnull(column), position)),
-        lambda last, slices: F.last(last, ignorenulls=True).over(_up_to(slices, -1)),
-        lambda carried, rows: F.coalesce(F.last(column, ignorenulls=True).over(_up_to(rows, 0)), carried),
-    )
-
-
 def running_sum(column: ColumnLike) -> Scan:
     """The sum of a non-null ``column`` up to and including this row."""
     return Scan(
-        lambda _: F.sum(column),
-        lambda total, slices: F.sum(total).over(_up_to(slices, -1)),
-        lambda carried, rows: F.sum(column).over(_up_to(rows, 0)) + _or_zero(carried),
+        F.sum(column), _sum_before, lambda carried, rows: F.sum(column).over(_up_to(rows, 0)) + F.zeroifnull(carried)
     )
 
 
@@ -88,29 +58,25 @@ def row_number() -> Scan:
 
 def overall(aggregate: Callable[[ColumnLike], Column], column: ColumnLike) -> Scan:
     """``F.sum``, ``F.min`` or ``F.max`` of ``column`` over the whole series."""
-    return Scan(
-        lambda _: aggregate(column),
-        lambda part, slices: aggregate(part).over(_up_to(slices, Window.unboundedFollowing)),
-        lambda carried, rows: F.coalesce(carried, aggregate(column).over(_up_to(rows, Window.unboundedFollowing))),
-    )
-
 
-def is_first(rows: WindowSpec) -> Column:
-    return F.lag(F.lit(True)).over(rows).isNull()
+    def over_all(part: ColumnLike, window: WindowSpec) -> Column:
+        return aggregate(part).over(_up_to(window, Window.unboundedFollowing))
 
-
-def is_last(rows: WindowSpec) -> Column:
-    return F.lead(F.lit(True)).over(rows).isNull()
+    return Scan(aggregate(column), over_all, lambda carried, rows: F.coalesce(carried, over_all(column, rows)))
 
 
 class Series:
-    """``rows`` grouped by non-null ``keys`` and sorted by ``order``, which must tell a group's rows apart."""
+    """``rows`` grouped by non-null ``keys`` and sorted by ``order``, which must tell a group's rows apart.
+
+    ``rows`` are read more than once and must be the same each time.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.rows = rows
         self.keys = list(keys)
         self.order = list(order)
         self.window = Window.partitionBy(*keys, SLICE).orderBy(*order)
+        self._position = F.struct(*order)
         self._cuts, self._most_cuts = _choose_cuts(rows, self.keys, self.order)
 
     @property
@@ -119,21 +85,28 @@ class Series:
 
     def sliced(self) -> DataFrame:
         """The rows with their slice number. A series' slices count from 0 without gaps."""
-        return self._locate({SLICE: F.struct(*self.order)})
+        return self._locate({SLICE: self._position}).drop(_CUTS)
+
+    def with_previous(self, **columns: ColumnLike) -> DataFrame:
+        """The rows with ``columns`` as they were in the row just before."""
+        return self._with_neighbour(-1, columns)
+
+    def with_following(self, **columns: ColumnLike) -> DataFrame:
+        """The rows with ``columns`` as they are in the row just after."""
+        return self._with_neighbour(1, columns)
+
+    def with_last_known(self, name: str, column: Column) -> DataFrame:
+        """The rows with the latest non-null ``column`` up to and including each."""
+        scan = Scan(
+            F.max_by(column, self._position),
+            lambda last, slices: F.last(last, ignorenulls=True).over(_up_to(slices, -1)),
+            lambda carried, rows: F.coalesce(F.last(column, ignorenulls=True).over(_up_to(rows, 0)), carried),
+        )
+        return self._scanned({name: scan}, summarised=column.isNotNull())
 
     def annotate(self, **scans: Scan) -> DataFrame:
         """The rows with one more column for each scan, at the cost of one shuffle of the rows."""
-        rows, carried = self.sliced(), dict.fromkeys(scans, F.lit(None))
-        if self.is_cut:
-            position = F.struct(*self.order)
-            summaries = (
-                self._locate({SLICE: position}, "inner")
-                .groupBy(*self.keys, SLICE)
-                .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
-            )
-            rows, carried = self._inherit(rows, summaries, {name: scan.carry for name, scan in scans.items()})
-        results = [scan.result(carried[name], self.window).alias(name) for name, scan in scans.items()]
-        return rows.select(*self.rows.columns, *results)
+        return self._scanned(scans, summarised=F.lit(True))
 
     def with_lookback(
         self, lookback: int, block_rows: int, compute: Callable[[DataFrame, WindowSpec], DataFrame], **scans: Scan
@@ -164,7 +137,7 @@ class Series:
             return F.struct(moment.alias(time), F.lit(_LARGEST_ID).alias(tiebreak))
 
         places = {
-            "_stands": F.struct(time, tiebreak),
+            "_stands": self._position,
             "_enters": just_after(F.col(time)),
             "_leaves": just_after(shifted(time, span)),
         }
@@ -172,34 +145,59 @@ class Series:
         def copies(how: str) -> DataFrame:
             return self._locate(places, how).withColumn(SLICE, F.explode(F.array_distinct(F.array(*places))))
 
-        def total(amount: Column, place: str) -> Column:
-            return F.sum(F.when(F.col(place) == F.col(SLICE), amount))
+        def totals(place: str) -> dict[str, Column]:
+            is_here = F.col(place) == F.col(SLICE)
+            return {name: F.sum(F.when(is_here, amount).otherwise(0)) for name, amount in amounts.items()}
 
-        rows, carried = copies("left"), dict.fromkeys(amounts, F.lit(None))
+        entering, leaving = totals("_enters"), totals("_leaves")
+        rows, carried = copies("left"), dict.fromkeys(amounts, F.lit(0))
         if self.is_cut:
-            balances = [
-                (_or_zero(total(amount, "_enters")) - _or_zero(total(amount, "_leaves"))).alias(name)
-                for name, amount in amounts.items()
-            ]
+            balances = [(entering[name] - leaving[name]).alias(name) for name in amounts]
             summaries = copies("inner").groupBy(*self.keys, SLICE).agg(*balances)
-            rows, carried = self._inherit(rows, summaries, {name: running_sum(name).carry for name in amounts})
+            rows, carried = self._inherit(rows, summaries, dict.fromkeys(amounts, _sum_before))
 
         by_time = Window.partitionBy(*self.keys, SLICE).orderBy("_micros")
         entered = by_time.rangeBetween(Window.unboundedPreceding, -1)
         left = by_time.rangeBetween(Window.unboundedPreceding, -1 - micros(span))
         sums = {
-            name: _or_zero(carried[name])
-            + _or_zero(total(amount, "_enters").over(entered))
-            - _or_zero(total(amount, "_leaves").over(left))
-            for name, amount in amounts.items()
+            name: F.zeroifnull(carried[name])
+            + F.zeroifnull(entering[name].over(entered))
+            - F.zeroifnull(leaving[name].over(left))
+            for name in amounts
         }
         return (
             rows.withColumn("_micros", F.unix_micros(time))
             .withColumns(sums)
             .where(F.col("_stands") == F.col(SLICE))
-            .select(*self.rows.columns, *sums)
+            .select(*self.rows.columns, computed_once({name: F.col(name) for name in sums}))
+        )
+
+    def _with_neighbour(self, offset: int, columns: Mapping[str, ColumnLike]) -> DataFrame:
+        """The row at a cut joins the slices on both sides, and is kept on the side where its neighbour is."""
+        neighbours = {name: F.lead(column, offset).over(self.window) for name, column in columns.items()}
+        rows = self._locate({SLICE: self._position})
+        at_cut = holds(F.get(_CUTS, F.col(SLICE) - 1) == self._position) if self.is_cut else F.lit(False)
+        return (
+            rows.withColumn("_side", F.explode(F.when(at_cut, F.lit([-1, 1])).otherwise(F.lit([0]))))
+            .withColumn(SLICE, F.col(SLICE) + F.least("_side", F.lit(0)))
+            .withColumns(neighbours)
+            .where(F.col("_side") != -offset)
+            .select(*self.rows.columns, *neighbours)
         )
 
+    def _scanned(self, scans: Mapping[str, Scan], summarised: Column) -> DataFrame:
+        rows, carried = self.sliced(), dict.fromkeys(scans, F.lit(None))
+        if self.is_cut:
+            summaries = (
+                self._locate({SLICE: self._position}, "inner")
+                .where(summarised)
+                .groupBy(*self.keys, SLICE)
+                .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
+            )
+            rows, carried = self._inherit(rows, summaries, {name: scan.carry for name, scan in scans.items()})
+        results = [scan.result(carried[name], self.window).alias(name) for name, scan in scans.items()]
+        return rows.select(*self.rows.columns, *results)
+
     def _locate(self, positions: Mapping[str, Column], how: str = "left") -> DataFrame:
         """Add the slice of each position. With ``how="inner"``, keep only the series that are cut."""
         rows = self.rows.withColumns(dict.fromkeys(positions, F.lit(0)))
@@ -210,39 +208,39 @@ class Series:
         for step in (2**bit for bit in reversed(range(self._most_cuts.bit_length()))):
             rows = rows.withColumns(
                 {
-                    name: F.col(name) + F.when(F.get(_CUTS, F.col(name) + step - 1) <= at, step).otherwise(0)
+                    name: F.col(name) + F.when(F.get(_CUTS, F.col(name) + (step - 1)) <= at, step).otherwise(0)
                     for name, at in positions.items()
                 }
             )
-        return rows.drop(_CUTS)
+        return rows
 
     def _inherit(
-        self, rows: DataFrame, summaries: DataFrame, carries: Mapping[str, Callable]
+        self, rows: DataFrame, summaries: DataFrame, carries: Mapping[str, Callable[[Column, WindowSpec], Column]]
     ) -> tuple[DataFrame, dict[str, Column]]:
         """Give the rows of each slice what the other slices' summaries pass on to it."""
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        inherited = [carry(F.col(name), slices).alias(f"_carried_{name}") for name, carry in carries.items()]
-        per_slice = F.broadcast(summaries.select(*self.keys, SLICE, *inherited))
+        slice_key = [*self.keys, SLICE]
+        every_slice = self._cuts.select(*self.keys, F.explode(F.sequence(F.lit(0), F.size(_CUTS))).alias(SLICE))
+        in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
+        inherited = [carry(F.col(name), in_order).alias(f"_carried_{name}") for name, carry in carries.items()]
+        per_slice = every_slice.join(F.broadcast(summaries), slice_key, "left").select(*slice_key, *inherited)
         columns = {name: F.col(f"_carried_{name}") for name in carries}
-        return rows.join(per_slice, [*self.keys, SLICE], "left"), columns
+        return rows.join(F.broadcast(per_slice), slice_key, "left"), columns
 
 
 def sensor_series(readings: DataFrame) -> Series:
     """The values of each identified sensor and type, by timestamp and then id."""
-    values = readings.where(F.col("sensor_id").isNotNull()).select(*SERIES, *READING_ORDER, "value")
-    return Series(values, SERIES, READING_ORDER)
+    return Series(identified(readings).select(*SERIES, *READING_ORDER, "value"), SERIES, READING_ORDER)
 
 
 def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame | None, int]:
     """The sorted positions at which each long series starts a new slice, and the most that any series has."""
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
 
     # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that made the rows.
     chance = F.abs(F.xxhash64(*order).cast("double")) / 2.0**63
-    with cached(rows.select(*keys, *order).where(chance <= SAMPLES_PER_SLICE / slice_rows)) as candidates:
+    with cached(rows.select(*keys, *order).where(chance <= SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark))) as candidates:
         found = candidates.count()
         if found < SAMPLES_PER_SLICE:
             return None, 0
@@ -260,5 +258,5 @@ def _up_to(window: WindowSpec, last: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last)
 
 
-def _or_zero(amount: Column) -> Column:
-    return F.coalesce(amount, F.lit(0))
+def _sum_before(total: Column, slices: WindowSpec) -> Column:
+    return F.sum(total).over(_up_to(slices, -1))

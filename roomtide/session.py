@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,24 @@ DEFAULTS = {
 }
 
 
+class Setting(NamedTuple):
+    """A whole number that the session's configuration can change."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A series with fewer rows than this is never cut into slices.
+MIN_SLICE_ROWS = Setting("spark.roomtide.series.minSliceRows", 16_000)
+# The most rows of the registry, or of the alert rules, that are broadcast on the strength of a count.
+MAX_BROADCAST_ROWS = Setting("spark.roomtide.maxBroadcastRows", 500_000)
+# How many rows of a replayed table make one micro-batch, for each core of the cluster.
+REPLAY_ROWS_PER_CORE = Setting("spark.roomtide.replay.rowsPerCore", 2_000_000)
+
+
 def get_session(app_name: str = "roomtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session with the library's defaults; master and resources come from ``spark-submit``."""
     chosen = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}

@@ -15,7 +15,7 @@ from roomtide.functions.times import instant, micros, period_number, shifted
 from roomtide.operators.alerts import HIGH_TEMPERATURE, SustainedRule
 from roomtide.operators.registry import SILENCE
 from roomtide.operators.selection import identified
-from roomtide.operators.series import Series, last_known, previous
+from roomtide.operators.series import Series
 from roomtide.schemas import READING_ORDER
 from roomtide.session import cached
 from roomtide.sources.lake import Lake
@@ -43,7 +43,7 @@ def sustained_alert_job(
         in_final_order = holds(F.col("timestamp") < _horizon(batch, grace))
         series = Series(rows.where(in_final_order), ["sensor_id"], READING_ORDER)
         breaches = F.col("value") > rule.limit
-        involved = series.annotate(follows_breach=previous(breaches)).where(breaches | F.col("follows_breach"))
+        involved = series.with_previous(follows_breach=breaches).where(breaches | F.col("follows_breach"))
         with cached(involved), cached(_episodes(involved, rule)) as episodes:
             alert_log.append(_state_changes(episodes), load)
             _keep(undecided, rows.where(~in_final_order).unionByName(_open_episode_readings(episodes)), load)
@@ -119,7 +119,7 @@ def _episodes(involved: DataFrame, rule: SustainedRule) -> DataFrame:
     has_lasted = F.col("timestamp") >= shifted("opening.timestamp", rule.duration)
     return (
         Series(involved, ["sensor_id"], READING_ORDER)
-        .annotate(opening=last_known(F.when(opens, reading)))
+        .with_last_known("opening", F.when(opens, reading))
         .groupBy("sensor_id", "opening")
         .agg(
             F.min(F.when(breaches & has_lasted, reading)).alias("firing"),

@@ -11,12 +11,11 @@ from pyspark.sql.types import StructType
 from roomtide.functions.columns import ColumnLike, as_column, empty_frame, first_match
 from roomtide.functions.times import EPOCH, instant, micros, utc
 from roomtide.schemas import READING_COLUMNS
-from roomtide.session import work_folder
+from roomtide.session import REPLAY_ROWS_PER_CORE, work_folder
 from roomtide.sources.files import Folder
 from roomtide.streaming.clock import END_OF_FEED, stored_at
 from roomtide.streaming.runner import StreamingJob
 
-INSTALMENT_ROWS_PER_CORE = 2_000_000
 MAX_INSTALMENTS = 500
 
 
@@ -92,7 +91,7 @@ def play(build: Callable[..., StreamingJob], *replays: Replay) -> None:
 
 
 def _even_cuts(rows: DataFrame, position: Column) -> list[int]:
-    batch_rows = INSTALMENT_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    batch_rows = REPLAY_ROWS_PER_CORE.of(rows.sparkSession) * rows.sparkSession.sparkContext.defaultParallelism
     instalments = min(max(2, math.ceil(rows.count() / batch_rows)), MAX_INSTALMENTS)
     shares = [step / instalments for step in range(1, instalments)]
     return rows.agg(F.percentile_approx(position, shares, 20 * instalments)).first()[0] or [0]
