@@ -38,8 +38,15 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
 
 
+def single_row(spark: SparkSession, schema: StructType | str, values: Sequence[object]) -> DataFrame:
+    """One row of literals. Unlike ``createDataFrame``, it needs no Python worker to be read."""
+    columns = zip(StructType.fromDDL(schema) if isinstance(schema, str) else schema, values, strict=True)
+    typed = [F.lit(value).cast(column.dataType).alias(column.name) for column, value in columns]
+    return spark.range(1, numPartitions=1).select(*typed)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
+    return single_row(spark, schema, [None] * len(schema)).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -20,6 +20,11 @@ def utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def period_start(moment: datetime, length: timedelta) -> datetime:
+    """The start of the clock-aligned period that holds ``moment``."""
+    return utc(moment) - (utc(moment) - EPOCH) % length
+
+
 def micros(span: timedelta) -> int:
     return span // MICROSECOND
 

@@ -88,8 +88,8 @@ def merge_daily_load(readings: DataFrame, lake: Lake, load_number: int) -> None:
             .groupBy(*SERIES, "day")
             .agg(*stats.merged_moments(), F.max("last_load").alias("last_load"))
         )
-        # Ranges keep a day in few files, yet spread a day with many sensors over several tasks.
-        table.replace(merged.repartitionByRange("day", *SERIES), days, load)
+        # Rebalancing keeps a day in few files, yet spreads a day with many sensors over several tasks.
+        table.replace(merged.hint("rebalance", "day"), days, load)
 
 
 def daily_rollup(lake: Lake) -> DataFrame:

@@ -10,19 +10,22 @@ from datetime import datetime
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.functions.columns import holds
 from roomtide.functions.kinds import per_kind
-from roomtide.functions.times import HOUR, hour_of, instant, shifted
-from roomtide.learning.training import compare, in_fixed_order, keep_model, with_features
+from roomtide.functions.times import HOUR, hour_of, shifted
+from roomtide.learning.training import Evaluation, in_fixed_order, keep_model, load_model, with_features
 from roomtide.model import CLIMATE, Kinds
 from roomtide.operators.asof import asof_join
-from roomtide.operators.selection import identified
+from roomtide.operators.locations import with_location
+from roomtide.operators.selection import identified, newest, time_range
 from roomtide.operators.series import sensor_series
 from roomtide.session import materialize
 from roomtide.sources.lake import Lake
 
+MODEL = "sensor_faults"
 # In spans of the valid range: how far outside it a value is an error code, and how large a step is a jump.
 ERROR_CODE_MARGIN = 0.35
 JUMP = 0.04
@@ -53,12 +56,10 @@ def health_history(readings: DataFrame, kinds: Kinds = CLIMATE) -> DataFrame:
     so_far = Window.partitionBy("sensor_id").orderBy("hour_end").rowsBetween(Window.unboundedPreceding, 0)
     level = F.avg("level").over(so_far)
 
-    def share(part: str, whole: str):
+    def share(part: str, whole: str) -> Column:
         return F.try_divide(F.sum(part).over(so_far), F.sum(whole).over(so_far))
 
-    return hourly.select(
-        "sensor_id",
-        F.col("hour_end").alias("timestamp"),
+    symptoms = F.struct(
         share("codes", "readings").alias("code_share"),
         share("flat_steps", "steps").alias("flat_share"),
         F.avg("jumpiness").over(so_far).alias("jumpiness"),
@@ -67,54 +68,70 @@ def health_history(readings: DataFrame, kinds: Kinds = CLIMATE) -> DataFrame:
         F.abs(F.avg("level").over(so_far.rowsBetween(-5, 0)) - level).alias("drift"),
         F.abs(F.avg("level").over(so_far.rowsBetween(-2, 0)) - 0.5).alias("lately_off_centre"),
     )
+    return hourly.select("sensor_id", F.col("hour_end").alias("timestamp"), symptoms.alias("symptoms"))
 
 
-def examples(inspections: DataFrame, readings: DataFrame) -> DataFrame:
+def examples(inspections: DataFrame, history: DataFrame) -> DataFrame:
     """Each inspection with its sensor's ``symptoms`` as of the last full hour before it, or null."""
     visits = identified(inspections).withColumnsRenamed({"inspection_id": "id", "inspected_at": "timestamp"})
-    # The as-of join reads its input more than once.
-    history = materialize(health_history(readings).join(visits, "sensor_id", "left_semi"))
     return asof_join(visits, history.withColumn("id", F.lit(0)), "sensor_id").select(
-        F.col("id").alias("inspection_id"),
-        "sensor_id",
-        F.col("timestamp").alias("inspected_at"),
-        "faulty",
-        F.col("match").dropFields("timestamp", "id").alias("symptoms"),
+        F.col("id").alias("inspection_id"), "sensor_id", "timestamp", "faulty", "match.symptoms"
     )
 
 
 def fit(training: DataFrame) -> RandomForestClassificationModel | None:
     """A forest on the inspections with a verdict; ``None`` unless both verdicts occur."""
-    judged = training.dropna(subset="faulty")
-    count, faulty = judged.agg(F.count("*"), F.count_if("faulty")).first()
-    if not 0 < faulty < count:
+    judged, count, has_both_verdicts = _labelled(training)
+    if not has_both_verdicts:
         return None
     forest = RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=2, seed=1)
     return forest.fit(_featured(in_fixed_order(judged, "inspection_id", count)))
 
 
-def predict(model: RandomForestClassificationModel | None, inspections: DataFrame) -> DataFrame:
-    """Add ``fault_score``. Without a model nothing tells sensors apart."""
+def predict(model: RandomForestClassificationModel | None, described: DataFrame) -> DataFrame:
+    """Add ``fault_score`` to rows with ``symptoms``. Without a model nothing tells sensors apart."""
     if model is None:
-        scored = inspections.withColumn("fault_score", F.lit(0.5))
-    else:
-        scored = model.transform(_featured(inspections)).withColumn("fault_score", vector_to_array("probability")[1])
-    return scored.select("inspection_id", "sensor_id", "faulty", "fault_score")
+        return described.withColumn("fault_score", F.lit(0.5))
+    fault_score = vector_to_array("probability")[1].alias("fault_score")
+    return model.transform(_featured(described)).select(*described.columns, fault_score)
 
 
 def backtest(inspections: DataFrame, readings: DataFrame, lake: Lake, split_at: datetime) -> DataFrame:
     """Train on the inspections before ``split_at``, keep the model, and score those from then on."""
-    described = materialize(examples(inspections, readings))
-    is_training = F.col("inspected_at") < instant(split_at)
-    model = fit(described.where(is_training))
-    scores = predict(model, described.where(~is_training))
-    judged = scores.dropna(subset="faulty").withColumn("label", F.col("faulty").cast("double"))
-    can_rank = judged.select("label").distinct().count() == 2
+    described = materialize(examples(inspections, _history_since(readings, inspections)))
+    model = fit(time_range(described, end=split_at))
+    scores = predict(model, time_range(described, split_at)).drop("timestamp", "symptoms")
+    judged, count, can_rank = _labelled(scores)
     area = BinaryClassificationEvaluator(rawPredictionCol="fault_score").evaluate(judged) if can_rank else None
-    keep_model(lake, "predict_sensor_faults", model, "area_under_roc", compare(judged, F.lit(area), F.lit(0.5)))
+    keep_model(lake, MODEL, model, Evaluation("area_under_roc", count, area, 0.5))
     return scores
 
 
-def _featured(inspections: DataFrame) -> DataFrame:
-    symptoms = [F.col("symptoms")[name] for name in inspections.schema["symptoms"].dataType.names]
-    return with_features(inspections, symptoms).withColumn("label", F.col("faulty").cast("double"))
+def score_fleet(inspections: DataFrame, readings: DataFrame, sensors: DataFrame, lake: Lake) -> DataFrame:
+    """Each registered sensor's ``fault_score`` as of its last reading, and the symptoms behind it.
+
+    It uses the lake's saved model or, without one, a model fitted to all inspections.
+    """
+    history = _history_since(readings, inspections)
+    model = load_model(lake, MODEL, RandomForestClassificationModel) or fit(materialize(examples(inspections, history)))
+    current = with_location(newest(history, ["sensor_id"], ["timestamp"]), sensors)
+    return predict(model, current).select("sensor_id", "location", "fault_score", "symptoms.*")
+
+
+def _history_since(readings: DataFrame, inspections: DataFrame) -> DataFrame:
+    """The :func:`health_history` without the hours that were already outdated at the first inspection."""
+    first_visit = inspections.agg(F.min("inspected_at")).scalar()
+    outdated = F.lead("timestamp").over(Window.partitionBy("sensor_id").orderBy("timestamp")) <= first_visit
+    history = health_history(readings)
+    return materialize(history.withColumn("outdated", holds(outdated)).where(~F.col("outdated")).drop("outdated"))
+
+
+def _labelled(inspections: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The inspections with a verdict as their ``label``, their number, and whether both verdicts occur."""
+    judged = inspections.dropna(subset="faulty").withColumn("label", F.col("faulty").cast("double"))
+    count, faulty = judged.agg(F.count("*"), F.count_if("faulty")).first()
+    return judged, count, 0 < faulty < count
+
+
+def _featured(described: DataFrame) -> DataFrame:
+    return with_features(described, [F.col("symptoms")[name] for name in described.schema["symptoms"].dataType.names])

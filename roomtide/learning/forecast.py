@@ -11,34 +11,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions import stats
-from roomtide.functions.times import HOUR, hour_of, hour_of_day, instant, period_number
-from roomtide.learning.training import compare, daily_waves, keep_model, with_features
-from roomtide.operators.selection import plausible
+from roomtide.functions.times import HOUR, hour_of, hour_of_day, instant, period_number, period_start
+from roomtide.learning.training import Evaluation, daily_waves, keep_model, load_model, with_features
+from roomtide.operators.selection import plausible, time_range
 from roomtide.operators.trends import summarise
 from roomtide.schemas import READING_ORDER
 from roomtide.session import materialize
 from roomtide.sources.lake import Lake
 
+MODEL = "temperature_forecast"
 # A sensor's usual change at an hour of day is shrunk as if this many more days had shown none.
 _PRIOR_DAYS = 3
 
 
-def examples(temperatures: DataFrame) -> DataFrame:
-    """Each sensor-hour that directly follows another, described by earlier hours only."""
+def sensor_hours(temperatures: DataFrame) -> DataFrame:
+    """The ``actual`` mean, the extremes and the last of each sensor's plausible values per clock hour."""
     closing_value = F.max_by("value", F.struct(*READING_ORDER))
-    hourly = summarise(plausible(temperatures), "sensor_id", hour_of().alias("hour"), closing_value=closing_value)
-    hourly = hourly.withColumns({"actual": stats.mean(), "hour_number": period_number("hour", HOUR)})
+    hourly = summarise(plausible(temperatures), hour_of().alias("hour"), "sensor_id", closing_value=closing_value)
+    return hourly.select("sensor_id", "hour", stats.mean().alias("actual"), "min_value", "max_value", "closing_value")
+
+
+def examples(hours: DataFrame) -> DataFrame:
+    """Each of the :func:`sensor_hours` that directly follows another, described by earlier hours only.
+
+    The windows run over hours, of which the busiest sensor has no more than the calendar does.
+    """
     by_hour = Window.partitionBy("sensor_id").orderBy("hour_number")
-    earlier_days = (
-        Window.partitionBy("sensor_id", hour_of_day("hour")).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    same_hour = Window.partitionBy("sensor_id", hour_of_day("hour")).orderBy("hour_number")
+    earlier_days = same_hour.rowsBetween(Window.unboundedPreceding, -1)
+    usual_change = F.sum("change").over(earlier_days) / (F.count("change").over(earlier_days) + _PRIOR_DAYS)
 
     def hour_before(name: str) -> Column:
         is_adjacent = F.lag("hour_number").over(by_hour) == F.col("hour_number") - 1
         return F.when(is_adjacent, F.lag(name).over(by_hour)).cast("double")
 
     return (
-        hourly.withColumn("previous", hour_before("actual"))
+        hours.withColumn("hour_number", period_number("hour", HOUR))
+        .withColumn("previous", hour_before("actual"))
         .withColumn("change", F.col("actual") - F.col("previous"))
         .select(
             "sensor_id",
@@ -50,9 +59,7 @@ def examples(temperatures: DataFrame) -> DataFrame:
             *[hour_before(name).alias(f"previous_{name}") for name in ("closing_value", "min_value", "max_value")],
             F.avg("actual").over(by_hour.rangeBetween(-4, -1)).alias("recent_mean"),
             F.avg("actual").over(by_hour.rangeBetween(-24, -1)).alias("daily_mean"),
-            (F.sum("change").over(earlier_days) / (F.count("change").over(earlier_days) + _PRIOR_DAYS)).alias(
-                "usual_change"
-            ),
+            usual_change.alias("usual_change"),
         )
         .where(F.col("previous").isNotNull())
     )
@@ -74,15 +81,28 @@ def predict(model: LinearRegressionModel | None, hours: DataFrame) -> DataFrame:
 
 def backtest(temperatures: DataFrame, lake: Lake, split_at: datetime) -> DataFrame:
     """Train on the hours before ``split_at``, keep the model, and forecast the hours from then on."""
-    hours = materialize(examples(temperatures))
-    is_training = F.col("hour") < instant(split_at)
-    model = fit(hours.where(is_training))
-    forecasts = predict(model, hours.where(~is_training))
+    hours = materialize(examples(sensor_hours(temperatures)))
+    model = fit(time_range(hours, end=split_at, time="hour"))
+    forecasts = predict(model, time_range(hours, split_at, time="hour"))
     errors = [F.sqrt(F.avg((F.col(guess) - F.col("actual")) ** 2)) for guess in ("predicted", "previous")]
-    keep_model(lake, "forecast_temperature", model, "root_mean_squared_error", compare(forecasts, *errors))
+    keep_model(lake, MODEL, model, Evaluation("root_mean_squared_error", *forecasts.agg(F.count("*"), *errors).first()))
     return forecasts
 
 
+def forecast_current_hour(temperatures: DataFrame, lake: Lake, as_of: datetime) -> DataFrame:
+    """The forecast for the clock hour that holds ``as_of``, for each sensor that reported in the hour before.
+
+    It uses the lake's saved model or, without one, a model fitted to all the hours that have ended.
+    """
+    start = period_start(as_of, HOUR)
+    reporting = plausible(time_range(temperatures, start - HOUR, start)).select("sensor_id").distinct()
+    current = reporting.withColumn("hour", instant(start))
+    ended = sensor_hours(time_range(temperatures, end=start))
+    hours = materialize(examples(ended.unionByName(current, allowMissingColumns=True)))
+    model = load_model(lake, MODEL, LinearRegressionModel) or fit(time_range(hours, end=start, time="hour"))
+    return predict(model, time_range(hours, start, time="hour")).drop("actual")
+
+
 def _featured(hours: DataFrame) -> DataFrame:
     levels = ("previous_closing_value", "previous_min_value", "previous_max_value", "recent_mean", "daily_mean")
     pulls = [F.col(name) - F.col("previous") for name in levels]

@@ -11,17 +11,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.functions.times import HOUR, day_of, hour_of, hour_of_day, instant, shifted
-from roomtide.learning.training import compare, daily_waves, keep_model, with_features
+from roomtide.learning.training import Evaluation, daily_waves, keep_model, with_features
 from roomtide.operators.selection import identified
 from roomtide.session import materialize
 from roomtide.sources.lake import Lake
 
+MODEL = "occupancy"
 # A habit is shrunk towards the broader one as if that had been seen for this many more hours.
 _PRIOR_HOURS = 2
 
 
 def examples(motion: DataFrame) -> DataFrame:
-    """Each sensor-hour with events, whether it was ``occupied``, and a description from earlier hours only."""
+    """Each sensor-hour with events, whether it was ``occupied``, and a description from earlier hours only.
+
+    The windows run over hours, of which the busiest sensor has no more than the calendar does.
+    """
     last_detection = F.max(F.when(F.col("detected"), F.col("timestamp")))
     hourly = (
         identified(motion)
@@ -81,7 +85,7 @@ def backtest(motion: DataFrame, lake: Lake, split_at: datetime) -> DataFrame:
     model = fit(hours.where(is_training)) if has_both_outcomes else None
     predictions = predict(model, hours.where(~is_training))
     errors = [F.avg((guess - outcome) ** 2) for guess in (F.col("probability"), F.lit(share))]
-    keep_model(lake, "predict_occupancy", model, "mean_squared_error", compare(predictions, *errors))
+    keep_model(lake, MODEL, model, Evaluation("mean_squared_error", *predictions.agg(F.count("*"), *errors).first()))
     return predictions
 
 

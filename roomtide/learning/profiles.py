@@ -24,7 +24,8 @@ def daily_profiles(temperatures: DataFrame) -> DataFrame:
         .agg(F.sum("reading_count").alias("reading_count"), means.alias("means"))
         .where(F.size("means") == HOURS)
         .withColumn("level", F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / HOURS)
-        .select("sensor_id", "reading_count", F.array(*[F.col("means")[h] - F.col("level") for h in range(HOURS)]).alias("profile"))
+        .withColumn("profile", F.transform("means", lambda mean: mean - F.col("level")))
+        .select("sensor_id", "reading_count", "profile")
     )
 
 

@@ -77,11 +77,12 @@ def score(hours: DataFrame, models: DataFrame) -> DataFrame:
     # Wilson and Hilferty's cube root makes chi-squared values of different degrees of freedom comparable.
     variance = 2 / (9 * signals)
     normal_score = (F.cbrt(F.col("distance") ** 2 / signals) - 1 + variance) / F.sqrt(variance)
-    strongest = F.greatest(*[F.struct(F.abs(standard[name]).alias("size"), F.lit(name).alias("name")) for name in SIGNALS])
+    sizes = [F.struct(F.abs(standard[name]).alias("size"), F.lit(name).alias("signal")) for name in SIGNALS]
     return (
         hours.join(models, "location")
         .withColumn("distance", F.sqrt((own_terms + 2 * joint_terms) / determinant))
-        .select("location", "hour", *SIGNALS, "distance", normal_score.alias("score"), strongest["name"].alias("main_signal"))
+        .withColumns({"score": normal_score, "main_signal": F.greatest(*sizes)["signal"]})
+        .select("location", "hour", *SIGNALS, "distance", "score", "main_signal")
     )
 
 

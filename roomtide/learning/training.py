@@ -2,24 +2,38 @@
 
 import logging
 import math
-import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.ml.util import MLWritable
+from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.functions.columns import single_row
 from roomtide.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_TRAINING_TASK = 250_000
+_REPORT = (
+    "model string, version int, saved boolean, "
+    "metric string, examples bigint, model_value double, baseline_value double"
+)
+
+
+class Evaluation(NamedTuple):
+    """How a model and a naive baseline did on the examples held out from training."""
+
+    metric: str
+    examples: int
+    model_value: float | None
+    baseline_value: float | None
 
 
 def with_features(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
     """Add the vector ``features``. An unknown feature counts as 0."""
-    named = {f"_feature_{index}": F.coalesce(x.cast("double"), F.lit(0.0)) for index, x in enumerate(features)}
+    named = {f"_feature_{index}": F.zeroifnull(feature.cast("double")) for index, feature in enumerate(features)}
     return VectorAssembler(inputCols=list(named), outputCol="features").transform(rows.withColumns(named)).drop(*named)
 
 
@@ -34,30 +48,22 @@ def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.repartition(1 + count // ROWS_PER_TRAINING_TASK, key).sortWithinPartitions(key)
 
 
-def keep_model(lake: Lake, name: str, model: MLWritable | None, metric: str, evaluation: DataFrame) -> None:
-    """Save a model under ``models/``, and append and log its held-out quality in ``model_reports``.
+def keep_model(lake: Lake, name: str, model: Model | None, evaluation: Evaluation) -> None:
+    """Save a model as ``models/<name>/<version>``, then append its evaluation to ``model_reports`` and log it.
 
-    ``evaluation`` is one row of ``examples``, ``model_value`` and ``baseline_value``. There is no model to
-    save when there was too little to learn from.
+    There is no model to save when there was too little to learn from.
     """
-    path = None
+    version = lake.next_run_number(name)
     if model is not None:
-        path = lake.folder / f"models/{name}/{uuid.uuid4().hex}"
-        model.write().save(path)
-    figures = evaluation.first()
-    log.info("%s: %s %s against a baseline of %s on %d held-out examples", name, metric, *figures[1:], figures.examples)
-    described = {"model": name, "path": path, "metric": metric}
-    report = lake.spark.range(1, numPartitions=1).select(
-        *[F.lit(text).cast("string").alias(column) for column, text in described.items()],
-        *[F.lit(figures[column]).cast(data_type).alias(column) for column, data_type in evaluation.dtypes],
-    )
-    lake["model_reports"].append(report)
-
-
-def compare(held_out: DataFrame, model_value: Column, baseline_value: Column) -> DataFrame:
-    """The evaluation that :func:`keep_model` takes, from two aggregates over the held-out examples."""
-    return held_out.agg(
-        F.count("*").alias("examples"),
-        model_value.cast("double").alias("model_value"),
-        baseline_value.cast("double").alias("baseline_value"),
-    )
+        model.write().save(lake.folder / f"models/{name}/{version}")
+    lake["model_reports"].append(single_row(lake.spark, _REPORT, (name, version, model is not None, *evaluation)))
+    log.info("%s: %s on %d held-out examples is %s, against a baseline of %s", name, *evaluation)
+
+
+def load_model(lake: Lake, name: str, model_class: type[Model]) -> Model | None:
+    """The version of a model that was saved last, if any."""
+    if not lake["model_reports"].exists():
+        return None
+    saved = lake["model_reports"].read().where((F.col("model") == name) & F.col("saved"))
+    version = saved.agg(F.max("version")).first()[0]
+    return model_class.load(lake.folder / f"models/{name}/{version}") if version else None

@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+# A low and a high bound.
+Limits = tuple[float, float]
+
 
 @dataclass(frozen=True)
 class SensorKind:
@@ -21,7 +24,7 @@ class SensorKind:
     metric_prefix: str
     retention: timedelta
     valid_range: tuple[int, int] | None = None
-    alert_limits: tuple[int, int] | None = None
+    alert_limits: Limits | None = None
 
     @property
     def numeric(self) -> bool:
@@ -68,5 +71,8 @@ CLIMATE = (TEMPERATURE, HUMIDITY)
 
 SYSTEM_METRICS_RETENTION = timedelta(days=7)
 
+# How long a batch, and a reading on its way to the store, should take at most.
+LATENCY_GOAL = timedelta(seconds=1)
+
 # The longest text, in characters, that each registry column accepts.
 REGISTRY_WIDTHS = {"sensor_id": 50, "type": 20, "location": 100}

@@ -14,6 +14,7 @@ from roomtide.operators.locations import with_location
 from roomtide.operators.selection import newest, of_kinds, time_range
 from roomtide.operators.trends import hourly_trends
 from roomtide.schemas import READING_ORDER, SERIES
+from roomtide.session import materialize
 
 # Where a gauge's middle and high bands begin, as shares of its span.
 BAND_CUTS = (Decimal("0.33"), Decimal("0.66"))
@@ -101,11 +102,11 @@ def activity_summary(motion: DataFrame) -> DataFrame:
 
 def hour_matrix(trends: DataFrame, figure: str) -> DataFrame:
     """The unweighted mean of an hourly figure, with a row per location and a column per observed ``HH:00``."""
-    located = trends.where(F.col("location").isNotNull())
-    labelled = located.withColumn("hour_label", F.format_string("%02d:00", hour_of_day("hour")))
-    # There are 24 labels at most.
-    labels = sorted(row.hour_label for row in labelled.select("hour_label").distinct().collect())
-    return labelled.groupBy("location").pivot("hour_label", labels).avg(figure)
+    labels = [f"{hour:02d}:00" for hour in range(24)]
+    labelled = trends.dropna(subset="location").withColumn("hour_label", F.get(F.lit(labels), hour_of_day("hour")))
+    whole_day = materialize(labelled.groupBy("location").pivot("hour_label", labels).avg(figure))
+    cells = whole_day.agg(*[F.count(label).alias(label) for label in labels]).first()
+    return whole_day.select("location", *[label for label in labels if cells[label]])
 
 
 def activity_matrix(motion: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import ColumnLike, holds, union_all
-from roomtide.functions.times import DAY, HOUR, day_of, hour_of, instant, midnight, month_of, utc
+from roomtide.functions.times import DAY, HOUR, day_of, hour_of, instant, midnight, month_of, period_start
 from roomtide.jobs import summaries
 from roomtide.model import CLIMATE, TEMPERATURE
 from roomtide.operators import distributions, resampling, selection, trends, window_metrics
@@ -140,7 +140,7 @@ def incremental_daily_rollup(
 ) -> DataFrame:
     """Build the daily summary table from three loads: the backlog, what was stored yesterday, and the rest."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    today = utc(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
+    today = period_start(as_of, DAY)
     since_yesterday, since_today = (F.col("created_at") >= instant(start) for start in (today - DAY, today))
     loads = [~holds(since_yesterday), since_yesterday & ~since_today, since_today]
     for number, in_load in enumerate(loads, start=1):

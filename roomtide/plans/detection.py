@@ -1,20 +1,28 @@
 """Alerts, faulty sensors and what happens in rooms."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.times import DAY
 from roomtide.jobs.reporting import report_unusable_rules
-from roomtide.model import CLIMATE, HUMIDITY, MOTION, TEMPERATURE
+from roomtide.model import CLIMATE, HUMIDITY, MOTION, TEMPERATURE, Limits
 from roomtide.operators import alerts, anomalies, rooms
 from roomtide.plans.context import REPORT_TIME, open_job
 from roomtide.sources.dataset import Dataset
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    temperature: Limits = TEMPERATURE.alert_limits,
+    humidity: Limits = HUMIDITY.alert_limits,
+) -> DataFrame:
     """Every climate reading beyond its low or high limit."""
-    return alerts.threshold_alerts(Dataset(spark, data_dir).readings(*CLIMATE))
+    kinds = (replace(TEMPERATURE, alert_limits=temperature), replace(HUMIDITY, alert_limits=humidity))
+    return alerts.threshold_alerts(Dataset(spark, data_dir).readings(*kinds), kinds)
 
 
 def top_alert_locations(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:

@@ -3,11 +3,12 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtide.learning import faults, forecast, occupancy, patterns, profiles, room_anomalies
 from roomtide.model import CLIMATE, MOTION, TEMPERATURE
 from roomtide.operators.rooms import room_hours
-from roomtide.plans.context import open_job
+from roomtide.plans.context import REPORT_TIME, open_job
 from roomtide.sources.dataset import Dataset
 
 # By default, the last week of readings and the last days of inspections are held out from training.
@@ -23,6 +24,14 @@ def forecast_temperature(
     return forecast.backtest(data.readings(TEMPERATURE), lake, split_at)
 
 
+def current_hour_forecast(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, lake_dir: str | None = None
+) -> DataFrame:
+    """Each reporting sensor's expected mean temperature in the hour under way, by the lake's saved model if any."""
+    data, lake = open_job(spark, data_dir, lake_dir)
+    return forecast.forecast_current_hour(data.readings(TEMPERATURE), lake, as_of)
+
+
 def predict_occupancy(
     spark: SparkSession, data_dir: str, *, split_at: datetime = READINGS_SPLIT, lake_dir: str | None = None
 ) -> DataFrame:
@@ -39,6 +48,13 @@ def predict_sensor_faults(
     return faults.backtest(data["sensor_inspections"], data.readings(*CLIMATE), lake, split_at)
 
 
+def maintenance_priorities(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Every climate sensor with its room, chance of a fault and symptoms, the first to inspect on top."""
+    data, lake = open_job(spark, data_dir, lake_dir)
+    scores = faults.score_fleet(data["sensor_inspections"], data.readings(*CLIMATE), data["sensors"], lake)
+    return scores.orderBy(F.desc("fault_score"), "sensor_id")
+
+
 def daily_profile_clusters(
     spark: SparkSession, data_dir: str, *, groups: int = 4, lake_dir: str | None = None
 ) -> DataFrame:

@@ -51,6 +51,11 @@ def cumulative_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.cumulative_throughput(Dataset(spark, data_dir)["batch_log"])
 
 
+def hourly_ingest_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latency, throughput and error rate of ingest per hour, across all runs."""
+    return performance.hourly_performance(Dataset(spark, data_dir)["batch_log"])
+
+
 def system_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly latency, processor, memory, disk and network figures of each service component."""
     return health.system_overview(Dataset(spark, data_dir)["system_metrics"])
@@ -61,6 +66,11 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.arrival_delays(Dataset(spark, data_dir).readings())
 
 
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose clocks run ahead, which puts their readings in the wrong windows and pins their latest value."""
+    return health.fast_clocks(Dataset(spark, data_dir).readings())
+
+
 def silent_sensors(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, silence: timedelta = registry.SILENCE
 ) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.jobs.summaries import stored_metrics
-from roomtide.model import MOTION, TEMPERATURE
+from roomtide.model import CLIMATE, MOTION, TEMPERATURE
 from roomtide.operators.alerts import HIGH_TEMPERATURE
+from roomtide.operators.registry import with_update_marks
 from roomtide.plans.context import REPORT_TIME, open_job
 from roomtide.streaming import alerts, ingest, messages, upserts, windows
 from roomtide.streaming.feed import Replay, play, replay_readings
@@ -57,9 +58,9 @@ def stream_message_resume(
     """Run the message archiver up to ``restart_at``, on to the end, and once more, and return each run's offsets."""
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["broker_messages"], "received_at", cuts=[restart_at])
-    for run_no in (1, 2, 3):
+    for _ in range(3):
         feed.release()
-        messages.archive_job(feed.stream(), lake, run_no).drain()
+        messages.archive_job(feed.stream(), lake).drain()
     return messages.consumed_offsets(lake)
 
 
@@ -74,9 +75,10 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str
     """Apply registry changes as they arrive, and return the final registry."""
     data, lake = open_job(spark, data_dir, lake_dir)
     sensors = data["sensors"]
+    if not lake["sensors"].exists():
+        lake["sensors"].replace(with_update_marks(sensors))
     # Updates arrive in the order of their ids, which is not the order in which they were submitted.
-    feed = Replay(data["sensor_updates"], F.timestamp_micros("update_id"))
-    play(lambda updates: upserts.registry_job(updates, sensors, lake), feed)
+    play(lambda updates: upserts.registry_job(updates, lake), Replay(data["sensor_updates"], "update_id"))
     return lake["sensors"].read().select(*sensors.columns)
 
 
@@ -119,6 +121,13 @@ def stream_occupied_heat(spark: SparkSession, data_dir: str, *, lake_dir: str |
     return lake["occupied_heat"].read()
 
 
+def stream_threshold_alerts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """The log of climate readings beyond their low or high limit, each written as soon as it arrives."""
+    data, lake = open_job(spark, data_dir, lake_dir)
+    play(lambda readings: alerts.threshold_alert_job(readings, lake), replay_readings(data.readings(*CLIMATE)))
+    return lake["threshold_alerts"].read()
+
+
 def stream_sustained_heat(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The log of when the high-temperature alert of each sensor fired and when it was resolved."""
     data, lake = open_job(spark, data_dir, lake_dir)

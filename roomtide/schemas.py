@@ -33,10 +33,6 @@ TABLES = {
 }
 
 # The shape in which operators take readings of any kind. Exactly one of value and detected is set.
-READINGS = (
-    "sensor_type string, id bigint, sensor_id string, timestamp timestamp, "
-    "value decimal(5,2), detected boolean, created_at timestamp"
-)
 READING_COLUMNS = ("sensor_type", "id", "sensor_id", "timestamp", "value", "detected", "created_at")
 VALUE_TYPE = "decimal(5,2)"
 

@@ -9,6 +9,9 @@ from roomtide.functions.columns import union_all
 from roomtide.model import KINDS, SensorKind
 from roomtide.sources.lake import Lake
 
+# How JSON and CSV files are read.
+TEXT_OPTIONS = {"timeZone": "UTC", "header": "true"}
+
 
 class TableError(RuntimeError):
     """A table is missing, unreadable or not of its declared shape."""
@@ -66,8 +69,8 @@ class Dataset:
 
 
 def read_table(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Files at ``path`` as the table ``name``. Parquet times stored without a zone are read as UTC."""
-    return spark.read.schema(schemas.TABLES[name]).option("timeZone", "UTC").format(file_format).load(path)
+    """Files at ``path`` as the table ``name``. Times stored without a zone are read as UTC."""
+    return spark.read.schema(schemas.TABLES[name]).options(**TEXT_OPTIONS).format(file_format).load(path)
 
 
 def as_readings(rows: DataFrame, kind: SensorKind) -> DataFrame:

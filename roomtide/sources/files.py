@@ -19,8 +19,8 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._hadoop_path(self.path))
+    def size(self, name: str) -> int:
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def subfolders(self, name: str) -> list[str]:
         entries = self._fs.listStatus(self._at(name))

@@ -1,5 +1,7 @@
 """The lake: one folder that holds every table, model and stream checkpoint that the jobs write."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.times import month_label, month_of
@@ -50,6 +52,12 @@ class Lake:
         self[name].replace(rows)
         return self[name].read()
 
+    def next_run_number(self, job: str) -> int:
+        """Note that a job starts once more, and return the number of this run, counting from 1."""
+        number = next(number for number in count(1) if not self.folder.exists(f"runs/{job}/{number}"))
+        self.folder.publish_text(f"runs/{job}/{number}", self.spark.sparkContext.applicationId)
+        return number
+
 
 def with_month(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     """Add the ``YYYY-MM`` column that monthly tables are partitioned by."""

@@ -13,6 +13,7 @@ A table has one writing job at a time and any number of readers.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -25,6 +26,9 @@ from roomtide.functions.columns import empty_frame, join_null_safe
 from roomtide.sources.files import Folder
 
 COMMIT = "commit"
+# After this many appends, the writer merges those of its folders that are smaller than this.
+APPENDS_PER_MERGE = 64
+SMALL_FOLDER_BYTES = 32 * 2**20
 
 Partition = tuple[str, ...]
 
@@ -54,6 +58,7 @@ class Table:
         self._version = _Version()
         self._written_here: set[str] = set()
         self._last_read: set[str] | None = None
+        self._appends = 0
 
     def exists(self) -> bool:
         return self._current().schema is not None
@@ -67,8 +72,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
-        values = rows.select(*self.partition_by).distinct()
-        return {tuple(row) for row in values.select(*[F.col(name).cast("string") for name in values.columns]).collect()}
+        as_text = [F.col(name).cast("string") for name in self.partition_by]
+        return {tuple(row) for row in rows.select(*self.partition_by).distinct().select(*as_text).collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later writes don't change the result."""
@@ -100,6 +105,7 @@ class Table:
         if self.exists() and dict(rows.dtypes) != _column_types(self._schema()):
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table at {self._folder.path}")
         self._commit(rows.schema, self._write(rows), load=load)
+        self._tidy()
 
     def replace(
         self,
@@ -142,6 +148,17 @@ class Table:
         stored = [leaf for name in commits if name.startswith(f"{COMMIT}=") for leaf in self._leaves(name)]
         return [self._folder / leaf for leaf in stored if leaf not in live]
 
+    def _tidy(self) -> None:
+        """Keeps a stream that appends every second from burying the table in tiny files."""
+        self._appends += 1
+        if self._appends % APPENDS_PER_MERGE:
+            return
+        self.vacuum()
+        small = [folder for folder in self._written_here if self._folder.size(folder) < SMALL_FOLDER_BYTES]
+        per_partition = Counter(map(_partition_of, small))
+        if small := [folder for folder in small if per_partition[_partition_of(folder)] > 1]:
+            self._commit(self._schema(), self._write(self._rows(small).hint("rebalance", *self.partition_by)), small)
+
     def _rows(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders).select(*self._schema().names)
 
@@ -225,6 +242,8 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self.append(rows, load)
+
+    def _tidy(self) -> None:
         if len(self._folders(None)) > self.max_layers:
             self.vacuum()
             self.replace(self.read())

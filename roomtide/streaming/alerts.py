@@ -1,8 +1,9 @@
-"""Alerts that depend on the order of a sensor's readings.
+"""Live alerts.
 
-A per-key state function would pass all of a busy sensor's readings through one task. These jobs instead treat
-each micro-batch as a table, together with the few rows that earlier batches left undecided, and keep those
-rows in the lake. The alerts are written before the undecided rows, so a replayed batch finds the same input.
+Sustained and offline alerts depend on the order of a sensor's readings, and a per-key state function would pass
+all of a busy sensor's readings through one task. These jobs instead treat each micro-batch as a table, together
+with the few rows that earlier batches left undecided, and keep those rows in the lake. The alerts are written
+before the undecided rows, so a replayed batch finds the same input.
 """
 
 from datetime import datetime, timedelta
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
 from roomtide.functions.times import instant, micros, period_number, shifted
-from roomtide.operators.alerts import HIGH_TEMPERATURE, SustainedRule
+from roomtide.model import CLIMATE, Kinds
+from roomtide.operators.alerts import HIGH_TEMPERATURE, SustainedRule, threshold_alerts
 from roomtide.operators.registry import SILENCE
 from roomtide.operators.selection import identified
 from roomtide.operators.series import Series
@@ -20,8 +22,13 @@ from roomtide.schemas import READING_ORDER
 from roomtide.session import cached
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Load, Table
-from roomtide.streaming.clock import END_OF_FEED, GRACE, punctual, stored_at
-from roomtide.streaming.runner import Stream, StreamingJob
+from roomtide.streaming.clock import GRACE, punctual, stored_at
+from roomtide.streaming.runner import Stream, StreamingJob, into_table
+
+
+def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE) -> StreamingJob:
+    """Append each reading beyond a limit to ``threshold_alerts`` in the batch that brings it, however late."""
+    return StreamingJob(into_table("threshold_alerts", threshold_alerts(readings, kinds), lake))
 
 
 def sustained_alert_job(
@@ -56,7 +63,7 @@ def offline_alert_job(
     lake: Lake,
     silence: timedelta = SILENCE,
     grace: timedelta = GRACE,
-    until: datetime = END_OF_FEED,
+    until: datetime = datetime.max,
 ) -> StreamingJob:
     """Add a row to ``offline_alerts`` when a sensor has been silent too long, and set ``back_at`` on its return.
 
@@ -94,7 +101,8 @@ def offline_alert_job(
         )
         with cached(spells):
             is_news = F.col("raised") & (~F.col("was_raised") | F.col("back_at").isNotNull())
-            alerts.upsert(spells.where(is_news).select("sensor_id", "last_seen", alert_at.alias("alert_at"), "back_at"), load)
+            news = spells.where(is_news).select("sensor_id", "last_seen", alert_at.alias("alert_at"), "back_at")
+            alerts.upsert(news, load)
             _keep(undecided, spells.where(~holds(F.col("back_at") < horizon)).select(*fresh.columns), load)
 
     return StreamingJob(Stream("offline_alerts", readings, lake, advance))

@@ -1,20 +1,22 @@
 """Event time that follows arrival, not the sensors' own clocks."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.times import MINUTE, SECOND, instant, interval, shifted
+from roomtide.functions.times import MINUTE, SECOND, interval, shifted
 
 GRACE = 10 * MINUTE
 
-# A record that arrives at this time, with no other content, says that its feed has ended.
-END_OF_FEED = datetime(9999, 1, 1, tzinfo=UTC)
+
+def end_of_feed() -> Column:
+    """A time long after the year 9999. A record that arrives then, and is otherwise empty, ends its feed."""
+    return F.timestamp_seconds(F.lit(10**12))
 
 
 def without_end_of_feed(received: DataFrame) -> DataFrame:
-    return received.where(F.col("received_at") != instant(END_OF_FEED))
+    return received.where(F.col("received_at") != end_of_feed())
 
 
 def stored_at() -> Column:

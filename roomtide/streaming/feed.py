@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtide.functions.columns import ColumnLike, as_column, empty_frame, first_match
-from roomtide.functions.times import EPOCH, instant, micros, utc
+from roomtide.functions.times import EPOCH, micros, utc
 from roomtide.schemas import READING_COLUMNS
 from roomtide.session import REPLAY_ROWS_PER_CORE, work_folder
+from roomtide.sources.dataset import TEXT_OPTIONS
 from roomtide.sources.files import Folder
-from roomtide.streaming.clock import END_OF_FEED, stored_at
+from roomtide.streaming.clock import end_of_feed, stored_at
 from roomtide.streaming.runner import StreamingJob
 
 MAX_INSTALMENTS = 500
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, oldest first, up to ``max_files`` a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def read_feed(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """The files that appear anywhere under ``folder``, each read once."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(recursiveFileLookup=True, **TEXT_OPTIONS).load(folder)
 
 
 class Replay:
@@ -54,7 +53,7 @@ class Replay:
         self.cuts = given or _even_cuts(rows, position)
 
         if end_column:
-            end = self._spark.range(1, numPartitions=1).select(instant(END_OF_FEED).alias(end_column))
+            end = self._spark.range(1, numPartitions=1).select(end_of_feed().alias(end_column))
             rows = rows.unionByName(end, allowMissingColumns=True)
         number = first_match((position < cut, index) for index, cut in enumerate(self.cuts)).otherwise(len(self.cuts))
         rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(self._folder / "waiting")

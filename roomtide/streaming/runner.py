@@ -68,6 +68,8 @@ class StreamingJob:
     """Streams that start and stop together."""
 
     def __init__(self, *streams: Stream):
+        if len({stream.name for stream in streams}) < len(streams):
+            raise ValueError("Two of the streams would share one checkpoint")
         self.streams = streams
 
     def start(self, every: timedelta | None = SECOND) -> None:

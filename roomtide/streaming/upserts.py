@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from roomtide.jobs.registry import quarantine_updates
 from roomtide.operators.dashboard import latest_per_sensor, locate_latest
 from roomtide.operators.registry import changed_entries, with_update_marks
+from roomtide.schemas import TABLES
 from roomtide.session import concurrently
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Load, Table, current_rows
@@ -20,12 +21,11 @@ def latest_job(readings: DataFrame, sensors: DataFrame | Table, lake: Lake) -> S
     return StreamingJob(into_table("latest_readings", latest_per_sensor(readings), lake, "update", located))
 
 
-def registry_job(updates: DataFrame, initial_sensors: DataFrame, lake: Lake) -> StreamingJob:
-    """Merge each batch of updates into the lake's ``sensors``, which starts as ``initial_sensors`` if it is new."""
-    registry = lake["sensors"]
-    sensors = registry.read() if registry.exists() else initial_sensors
-    marked = with_update_marks(sensors)
-    if not registry.exists() or marked.columns != sensors.columns:
+def registry_job(updates: DataFrame, lake: Lake) -> StreamingJob:
+    """Merge each batch of updates into the lake's ``sensors``, which starts empty if there is none."""
+    registry = lake["sensors"].create(TABLES["sensors"])
+    sensors = registry.read()
+    if (marked := with_update_marks(sensors)).columns != sensors.columns:
         registry.replace(marked)
 
     def merge(batch: DataFrame, load: Load) -> None:

@@ -15,7 +15,7 @@ from roomtide.operators.window_metrics import WINDOW, as_metrics
 from roomtide.schemas import SERIES
 from roomtide.sources.lake import Lake
 from roomtide.streaming.clock import GRACE, punctual_readings
-from roomtide.streaming.runner import Stream, StreamingJob, into_table
+from roomtide.streaming.runner import StreamingJob, into_table
 
 JOIN_SALTS = 4
 
