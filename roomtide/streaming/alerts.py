@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
 from roomtide.functions.times import instant, micros, period_number, shifted
-from roomtide.model import CLIMATE, Kinds
+from roomtide.model import CLIMATE, TEMPERATURE, Kinds, SensorKind
 from roomtide.operators.alerts import HIGH_TEMPERATURE, SustainedRule, threshold_alerts
 from roomtide.operators.registry import SILENCE
-from roomtide.operators.selection import identified
+from roomtide.operators.selection import identified, of_kinds
 from roomtide.operators.series import Series
 from roomtide.schemas import READING_ORDER
 from roomtide.session import cached
@@ -32,7 +32,11 @@ def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE)
 
 
 def sustained_alert_job(
-    readings: DataFrame, lake: Lake, rule: SustainedRule = HIGH_TEMPERATURE, grace: timedelta = GRACE
+    readings: DataFrame,
+    lake: Lake,
+    rule: SustainedRule = HIGH_TEMPERATURE,
+    kind: SensorKind = TEMPERATURE,
+    grace: timedelta = GRACE,
 ) -> StreamingJob:
     """Append to ``alerts/<rule>`` the reading with which a rule starts ``firing``, and the one that ``resolved`` it.
 
@@ -43,7 +47,7 @@ def sustained_alert_job(
     def advance(batch: DataFrame, load: Load) -> None:
         if undecided.has(load):
             return
-        fresh = identified(batch.where(punctual(grace))).select(
+        fresh = identified(of_kinds(batch, kind).where(punctual(grace))).select(
             "sensor_id", *READING_ORDER, "value", F.lit(False).alias("logged")
         )
         rows = undecided.create(fresh.schema).read().unionByName(fresh)

@@ -4,9 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from roomtide.model import MOTION, TEMPERATURE
 from roomtide.operators.messages import decode, route, stored_readings
-from roomtide.operators.selection import of_kinds
 from roomtide.operators.validation import accepted, screen
 from roomtide.schemas import READING_COLUMNS
 from roomtide.sources.lake import Lake
@@ -32,17 +30,11 @@ FEED_JOBS = {
 READING_JOBS = {
     "latest": lambda readings, lake: upserts.latest_job(readings, lake["sensors"], lake),
     "window_metrics": windows.window_metrics_job,
-    "location_activity": lambda readings, lake: windows.location_activity_job(
-        of_kinds(readings, MOTION), lake["sensors"].read(), lake
-    ),
-    "occupancy_sessions": lambda readings, lake: windows.occupancy_sessions_job(
-        of_kinds(readings, MOTION), lake["sensors"].read(), lake
-    ),
-    "occupied_heat": lambda readings, lake: windows.occupied_heat_job(
-        of_kinds(readings, TEMPERATURE), of_kinds(readings, MOTION), lake["sensors"].read(), lake
-    ),
+    "location_activity": lambda readings, lake: windows.location_activity_job(readings, lake["sensors"].read(), lake),
+    "occupancy_sessions": lambda readings, lake: windows.occupancy_sessions_job(readings, lake["sensors"].read(), lake),
+    "occupied_heat": lambda readings, lake: windows.occupied_heat_job(readings, readings, lake["sensors"].read(), lake),
     "threshold_alerts": alerts.threshold_alert_job,
-    "sustained_heat": lambda readings, lake: alerts.sustained_alert_job(of_kinds(readings, TEMPERATURE), lake),
+    "sustained_heat": alerts.sustained_alert_job,
     "offline_alerts": alerts.offline_alert_job,
 }
 

@@ -1,4 +1,7 @@
-"""Event-time windows over streams of readings. Each window is written once, when the watermark passes it."""
+"""Event-time windows over streams of readings. Each window is written once, when the watermark passes it.
+
+A stream may also carry kinds of reading that a job has no use for. They only advance its clock.
+"""
 
 from datetime import timedelta
 
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 from roomtide.functions.stats import percentage
 from roomtide.functions.times import HOUR, MINUTE, interval, shifted
 from roomtide.jobs.summaries import for_metrics_table
-from roomtide.model import TEMPERATURE
+from roomtide.model import MOTION, TEMPERATURE, SensorKind
 from roomtide.operators.locations import in_rooms
+from roomtide.operators.selection import of_kinds
 from roomtide.operators.trends import summarise
 from roomtide.operators.window_metrics import WINDOW, as_metrics
 from roomtide.schemas import SERIES
@@ -17,8 +21,6 @@ from roomtide.sources.lake import Lake
 from roomtide.streaming.clock import GRACE, punctual_readings
 from roomtide.streaming.runner import StreamingJob, into_table
 
-JOIN_SALTS = 4
-
 
 def window_summaries(watermarked: DataFrame, length: timedelta = WINDOW) -> DataFrame:
     """Each sensor's summary per clock-aligned window. The state is five numbers for each open window."""
@@ -45,7 +47,7 @@ def location_activity_job(
 ) -> StreamingJob:
     """Append each room's share of active samples in sliding windows to ``location_activity``."""
     counts = (
-        in_rooms(punctual_readings(motion, grace), sensors)
+        _located(motion, MOTION, sensors, grace)
         .groupBy("location", F.window("timestamp", interval(length), interval(every)))
         .agg(F.count("*").alias("total_events"), F.count_if("detected").alias("detections"))
     )
@@ -65,7 +67,8 @@ def occupancy_sessions_job(
 ) -> StreamingJob:
     """Append to ``occupancy_sessions`` each spell in which a room's detections were at most ``gap`` apart."""
     sessions = (
-        in_rooms(punctual_readings(motion, grace).where("detected"), sensors)
+        _located(motion, MOTION, sensors, grace)
+        .where("detected")
         .groupBy("location", F.session_window("timestamp", interval(gap)))
         .agg(
             F.min("timestamp").alias("started_at"),
@@ -84,34 +87,38 @@ def occupied_heat_job(
     above: float = TEMPERATURE.alert_limits[1],
     within: timedelta = 10 * MINUTE,
     grace: timedelta = GRACE,
+    salts: int = 4,
 ) -> StreamingJob:
     """Append to ``occupied_heat`` each too warm reading with a detection in its room up to ``within`` before.
 
     A join on the time range would compare every reading of a room with every detection. Instead both sides go
     into windows of two halves, each ``within`` long. A reading in the second half has a detection in range
     exactly if the first half's last detection or the second half's first is in range, so each reading meets
-    a single summary row. The price is that a trigger waits for its window to close.
+    a single summary row. The price is that a trigger waits for its window to close. The readings of one room
+    and window are spread over ``salts`` join keys.
     """
     window = F.window("timestamp", interval(2 * within), interval(within))
     in_second_half = F.col("timestamp") >= shifted("window.start", within)
     detections = (
-        in_rooms(punctual_readings(motion, grace).where("detected"), sensors)
+        _located(motion, MOTION, sensors, grace)
+        .where("detected")
         .withColumn("window", window)
         .groupBy("location", "window")
         .agg(
             F.max(F.when(~in_second_half, F.col("timestamp"))).alias("last_before"),
             F.min(F.when(in_second_half, F.col("timestamp"))).alias("first_after"),
         )
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     warm = (
-        in_rooms(punctual_readings(temperatures, grace).where(F.col("value") > above), sensors)
+        _located(temperatures, TEMPERATURE, sensors, grace)
+        .where(F.col("value") > above)
         .withColumn("window", window)
         .where(in_second_half)
         .select(
             "location",
             "window",
-            F.pmod(F.hash("id"), F.lit(JOIN_SALTS)).alias("salt"),
+            F.pmod(F.hash("id"), F.lit(salts)).alias("salt"),
             F.struct("id", "sensor_id", "location", "timestamp", "value").alias("reading"),
         )
     )
@@ -121,6 +128,10 @@ def occupied_heat_job(
     return StreamingJob(into_table("occupied_heat", triggers, lake))
 
 
+def _located(readings: DataFrame, kind: SensorKind, sensors: DataFrame, grace: timedelta) -> DataFrame:
+    return in_rooms(of_kinds(punctual_readings(readings, grace), kind), sensors)
+
+
 def _with_bounds(windows: DataFrame) -> DataFrame:
     bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     return windows.withColumns(bounds).drop("window")

@@ -11,13 +11,11 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from roomtide import schemas
 from roomtide.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND
+from tests.builders import arrow_table
 
 NOW = datetime(2025, 2, 28, 18, 30)
 NONE = timedelta(0)
@@ -50,9 +48,7 @@ SPOILERS = ["", "[{}]", "{} x", "{}]", "{},1", "\n {} \n", "{0}{0}"]
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every input table to ``folder``; those that are not given have no rows."""
     for name, columns in schemas.TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns), timestamp_utc=False)
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(columns, tables.get(name, []), zoned=False), folder / f"{name}.parquet")
     return str(folder)
 
 
