@@ -38,7 +38,7 @@ def purge_test_data(lake: Lake, pattern: str = TEST_PATTERN) -> DataFrame:
 
 
 def delete_rows(lake: Lake, conditions: Mapping[str, Column]) -> DataFrame:
-    """Delete from each named table the rows that satisfy its condition.
+    """Delete from each named table that the lake has the rows that satisfy its condition.
 
     Returns, per ``table_name`` and ``month`` that had rows, ``rows_before`` and ``rows_deleted``, and
     ``rows_kept`` and ``oldest_kept`` as read back afterwards.
@@ -49,7 +49,8 @@ def delete_rows(lake: Lake, conditions: Mapping[str, Column]) -> DataFrame:
         shown_as = per_kind(lambda kind: kind.table) if "sensor_type" in account.columns else F.lit(name)
         return account.select(shown_as.alias("table_name"), "*").drop("sensor_type")
 
-    return union_all(concurrently(lake.spark, *[partial(delete_from, name) for name in conditions]))
+    deletions = [partial(delete_from, name) for name in conditions if lake[name].exists()]
+    return union_all(concurrently(lake.spark, *deletions))
 
 
 def _delete(table: Table, doomed: Column) -> DataFrame:

@@ -239,7 +239,7 @@ def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[Da
     sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
 
     # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that made the rows.
-    chance = F.abs(F.xxhash64(*order).cast("double")) / 2.0**63
+    chance = F.abs(F.xxhash64(*order, F.lit(1)).cast("double")) / 2.0**63
     with cached(rows.select(*keys, *order).where(chance <= SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark))) as candidates:
         found = candidates.count()
         if found < SAMPLES_PER_SLICE:

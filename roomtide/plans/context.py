@@ -2,9 +2,9 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.sources.dataset import Dataset
+from roomtide.sources.dataset import Dataset, read_stored
 from roomtide.sources.lake import Lake
 
 # Plans never read the clock, so that a report can be reproduced. Pass ``as_of`` to report on another moment.
@@ -18,3 +18,8 @@ def open_job(spark: SparkSession, data_dir: str, lake_dir: str | None) -> tuple[
     data = Dataset(spark, data_dir)
     lake = Lake(spark, lake_dir)
     return data, data.lake if lake.folder.path == data.lake.folder.path else lake
+
+
+def current_registry(data: Dataset, lake: Lake) -> DataFrame:
+    """The registry that the lake keeps or, until it has one, that of the input."""
+    return read_stored(lake, "sensors") if lake["sensors"].exists() else data["sensors"]

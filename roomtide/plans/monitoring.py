@@ -80,4 +80,7 @@ def silent_sensors(
 
 
 def _quality_counts(data: Dataset) -> DataFrame:
+    """Counted from the raw readings or, in a lake, as the monitored ingest stream has counted them."""
+    if "ingest_quality" in data:
+        return data.lake["ingest_quality"].read()
     return quality.quality_counts(validation.validate(data["raw_readings"]))

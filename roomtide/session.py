@@ -82,6 +82,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """A scan that is too small to occupy every core, dealt out to all of them ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all the actions in a block. Lost blocks are rebuilt from lineage."""

@@ -20,9 +20,9 @@ def kafka_options(servers: str, kinds: Kinds = KINDS) -> dict[str, str]:
 def kafka_messages(
     spark: SparkSession, servers: str, kinds: Kinds = KINDS, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The topics as a stream of ``broker_messages``."""
-    reader = spark.readStream.format("kafka").options(**{**kafka_options(servers, kinds), **(options or {})})
-    return as_messages(reader.load())
+    """The topics as a stream of ``broker_messages``. A busy topic partition is read by several tasks."""
+    reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+    return as_messages(reader.options(**{**kafka_options(servers, kinds), **(options or {})}).load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:

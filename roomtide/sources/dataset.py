@@ -7,11 +7,14 @@ from pyspark.sql.types import StructType
 from roomtide import schemas
 from roomtide.functions.columns import union_all
 from roomtide.model import KINDS, SensorKind
+from roomtide.session import spread
 from roomtide.sources.lake import Lake
 
 # How JSON and CSV files are read.
 TEXT_OPTIONS = {"timeZone": "UTC", "header": "true"}
 
+_KIND_OF_TABLE = {kind.table: kind for kind in KINDS}
+
 
 class TableError(RuntimeError):
     """A table is missing, unreadable or not of its declared shape."""
@@ -27,10 +30,14 @@ class Dataset:
         self.spark = spark
         self.lake = Lake(spark, folder)
 
+    def __contains__(self, name: str) -> bool:
+        return self._is_exported(name) or self.lake["readings" if name in _KIND_OF_TABLE else name].exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         if self._is_exported(name):
-            return read_table(self.spark, self.location(name), name)
-        return self._stored(name).select(*StructType.fromDDL(schemas.TABLES[name]).names)
+            rows = read_table(self.spark, self.location(name), name)
+            return spread(rows) if "payload" in rows.columns else rows
+        return read_stored(self.lake, name)
 
     def location(self, name: str) -> str:
         return self.lake.folder / f"{name}.parquet"
@@ -61,11 +68,14 @@ class Dataset:
     def _is_exported(self, name: str) -> bool:
         return self.lake.folder.exists(f"{name}.parquet")
 
-    def _stored(self, name: str) -> DataFrame:
-        for kind in KINDS:
-            if kind.table == name:
-                return self.lake["readings"].read().where(F.col("sensor_type") == kind.name)
-        return self.lake[name].read()
+
+def read_stored(lake: Lake, name: str) -> DataFrame:
+    """The table ``name`` from a lake, without the columns that the lake adds to it."""
+    if kind := _KIND_OF_TABLE.get(name):
+        rows = lake["readings"].read().where(F.col("sensor_type") == kind.name)
+    else:
+        rows = lake[name].read()
+    return rows.select(*StructType.fromDDL(schemas.TABLES[name]).names)
 
 
 def read_table(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:

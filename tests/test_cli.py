@@ -42,11 +42,18 @@ def test_from_json_feeds_to_a_report(lake, tmp_path, capsys):
         options = ["--table", table, "--format", "json", "--lake-dir", lake.folder.path, "--once"]
         cli.main(["stream", job, "--feed", str(tmp_path / table), *options])
 
+    def shown(plan: str, *options: str) -> str:
+        cli.main(["run", plan, lake.folder.path, *options])
+        return capsys.readouterr().out.replace(" ", "")
+
     sensor = {"sensor_id": "temp_sensor_1", "type": "temperature", "location": "hall"}
     stream("registry", "sensor_updates", {"update_id": 1, "submitted_at": "2025-02-10T12:00:00", **sensor})
-    stream("ingest", "raw_readings", {"reading_id": 1, "received_at": "2025-02-10T12:00:00", "payload": payload()})
-    cli.main(["run", "gauge_bands", lake.folder.path])
-    assert "|temp_sensor_1|hall|23.50|middle|" in capsys.readouterr().out.replace(" ", "")
+    reading = {"reading_id": 1, "received_at": "2025-02-10T12:00:00", "payload": payload()}
+    stream("ingest_with_analytics", "raw_readings", reading)
+    assert "|temp_sensor_1|hall|23.50|middle|" in shown("gauge_bands")
+    assert "|quality/temperature|total_readings|1.0|ok|" in shown("monitoring_report")
+    expiry = shown("apply_retention", "--lake-dir", lake.folder.path, "--as-of", "2025-04-01")
+    assert "|temperature_readings|2025-02|1|0|NULL|" in expiry
 
 
 def test_every_job_on_readings_can_follow_the_broker(lake, tmp_path):

@@ -78,6 +78,12 @@ def test_an_update_changes_only_type_and_location(lake):
         assert values(lake["refused_updates"].read(), "update_id", "reason") == [(4, "missing_type")]
 
 
+def test_later_updates_build_on_the_registry_in_the_lake(spark, lake, tmp_path):
+    lake.publish("sensors", registry(a="hall"))
+    data_dir = write_tables(tmp_path, {"sensor_updates": [(1, "b", "motion", "attic", NOON)]})
+    assert values(intake.upsert_sensors(spark, data_dir, lake_dir=lake.folder.path), "sensor_id") == ["a", "b"]
+
+
 def test_last_reading_ignores_the_future_and_never_moves_back():
     sensors = frame("sensors", [(name, "t", None, None, at(5), NOON, NOON) for name in "ab"])
     taken = readings([("a", at(7), 20), ("a", at(99), 20), ("b", at(4), 20)])
