@@ -15,7 +15,7 @@ from roomtide.operators.alerts import HIGH_TEMPERATURE
 from roomtide.operators.registry import with_update_marks
 from roomtide.plans.context import REPORT_TIME, open_job
 from roomtide.streaming import alerts, ingest, messages, upserts, windows
-from roomtide.streaming.feed import Replay, play, replay_readings
+from roomtide.streaming.feed import Replay, replay_readings
 
 RESTART_TIME = datetime(2025, 2, 27, tzinfo=UTC)
 
@@ -23,7 +23,7 @@ RESTART_TIME = datetime(2025, 2, 27, tzinfo=UTC)
 def stream_ingest_readings(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Run the continuous ingest, and return what became of each reading according to store and quarantine."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda raw: ingest.ingest_job(raw, data["sensors"], lake), Replay(data["raw_readings"], "received_at"))
+    Replay(data["raw_readings"], "received_at").play(lambda raw: ingest.ingest_job(raw, data["sensors"], lake))
     stored = lake["readings"].read().withColumns({"reading_id": F.col("id"), "reason": F.lit("stored")})
     columns = ["reading_id", "batch_id", "sensor_type", F.col("reason").alias("outcome")]
     return stored.select(*columns).unionByName(lake["quarantine"].read().select(*columns))
@@ -33,14 +33,14 @@ def stream_ingest_with_analytics(spark: SparkSession, data_dir: str, *, lake_dir
     """Run ingest, five-minute analytics and monitoring together, and return the metrics table."""
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["raw_readings"], "received_at", end_column="received_at")
-    play(lambda raw: ingest.ingest_with_analytics_job(raw, data["sensors"], lake), feed)
+    feed.play(lambda raw: ingest.ingest_with_analytics_job(raw, data["sensors"], lake))
     return stored_metrics(lake)
 
 
 def stream_quality(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Keep the data-quality counters of each type current, and return their final values."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda raw: ingest.quality_job(raw, lake), Replay(data["raw_readings"], "received_at"))
+    Replay(data["raw_readings"], "received_at").play(lambda raw: ingest.quality_job(raw, lake))
     return lake["quality_counts"].read()
 
 
@@ -48,7 +48,7 @@ def stream_message_fanout(spark: SparkSession, data_dir: str, *, lake_dir: str |
     """Write each broker message to the store and as a time-series point, and return where each ended up."""
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["broker_messages"], "received_at")
-    play(lambda received: messages.fanout_job(received, data["sensors"], lake), feed)
+    feed.play(lambda received: messages.fanout_job(received, data["sensors"], lake))
     return messages.fanout_audit(lake)
 
 
@@ -59,15 +59,14 @@ def stream_message_resume(
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["broker_messages"], "received_at", cuts=[restart_at])
     for _ in range(3):
-        feed.release()
-        messages.archive_job(feed.stream(), lake).drain()
+        feed.step(lambda received: messages.archive_job(received, lake))
     return messages.consumed_offsets(lake)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Drop redelivered and resent broker messages, and return the distinct readings."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda received: messages.deduplicate_job(received, lake), Replay(data["broker_messages"], "received_at"))
+    Replay(data["broker_messages"], "received_at").play(lambda received: messages.deduplicate_job(received, lake))
     return lake["distinct_readings"].read().drop("month")
 
 
@@ -78,21 +77,21 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str
     if not lake["sensors"].exists():
         lake["sensors"].replace(with_update_marks(sensors))
     # Updates arrive in the order of their ids, which is not the order in which they were submitted.
-    play(lambda updates: upserts.registry_job(updates, lake), Replay(data["sensor_updates"], "update_id"))
+    Replay(data["sensor_updates"], "update_id").play(lambda updates: upserts.registry_job(updates, lake))
     return lake["sensors"].read().select(*sensors.columns)
 
 
 def stream_latest(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Keep the table of each sensor's newest reading current, and return it."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda readings: upserts.latest_job(readings, data["sensors"], lake), replay_readings(data.readings()))
+    replay_readings(data.readings()).play(lambda readings: upserts.latest_job(readings, data["sensors"], lake))
     return lake["latest_readings"].read()
 
 
 def stream_window_metrics(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Compute five-minute metrics continuously, waiting ten minutes for stragglers, and return them."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda readings: windows.window_metrics_job(readings, lake), replay_readings(data.readings()))
+    replay_readings(data.readings()).play(lambda readings: windows.window_metrics_job(readings, lake))
     return stored_metrics(lake)
 
 
@@ -100,7 +99,7 @@ def stream_location_activity(spark: SparkSession, data_dir: str, *, lake_dir: st
     """Each room's motion activity over the past hour, every 15 minutes."""
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = replay_readings(data.readings(MOTION))
-    play(lambda motion: windows.location_activity_job(motion, data["sensors"], lake), feed)
+    feed.play(lambda motion: windows.location_activity_job(motion, data["sensors"], lake))
     return lake["location_activity"].read()
 
 
@@ -108,30 +107,29 @@ def stream_occupancy_sessions(spark: SparkSession, data_dir: str, *, lake_dir: s
     """The sessions during which each room was occupied."""
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = replay_readings(data.readings(MOTION))
-    play(lambda motion: windows.occupancy_sessions_job(motion, data["sensors"], lake), feed)
+    feed.play(lambda motion: windows.occupancy_sessions_job(motion, data["sensors"], lake))
     return lake["occupancy_sessions"].read()
 
 
 def stream_occupied_heat(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The readings that show a room to be too warm while someone is in it."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    temperatures = replay_readings(data.readings(TEMPERATURE))
-    motion = replay_readings(data.readings(MOTION), temperatures.cuts)
-    play(lambda *streams: windows.occupied_heat_job(*streams, data["sensors"], lake), temperatures, motion)
+    feed = replay_readings(data.readings(TEMPERATURE, MOTION))
+    feed.play(lambda readings: alerts.occupied_heat_job(readings, data["sensors"], lake))
     return lake["occupied_heat"].read()
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The log of climate readings beyond their low or high limit, each written as soon as it arrives."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda readings: alerts.threshold_alert_job(readings, lake), replay_readings(data.readings(*CLIMATE)))
+    replay_readings(data.readings(*CLIMATE)).play(lambda readings: alerts.threshold_alert_job(readings, lake))
     return lake["threshold_alerts"].read()
 
 
 def stream_sustained_heat(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The log of when the high-temperature alert of each sensor fired and when it was resolved."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda readings: alerts.sustained_alert_job(readings, lake), replay_readings(data.readings(TEMPERATURE)))
+    replay_readings(data.readings(TEMPERATURE)).play(lambda readings: alerts.sustained_alert_job(readings, lake))
     return lake[f"alerts/{HIGH_TEMPERATURE.name}"].read()
 
 
@@ -140,5 +138,5 @@ def stream_offline_alerts(
 ) -> DataFrame:
     """The alerts raised up to ``as_of`` for sensors that fell silent for three hours, and when each returned."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    play(lambda readings: alerts.offline_alert_job(readings, lake, until=as_of), replay_readings(data.readings()))
+    replay_readings(data.readings()).play(lambda readings: alerts.offline_alert_job(readings, lake, until=as_of))
     return lake["offline_alerts"].read()

@@ -1,9 +1,8 @@
-"""Live alerts.
+"""Live alerts and triggers.
 
-Sustained and offline alerts depend on the order of a sensor's readings, and a per-key state function would pass
-all of a busy sensor's readings through one task. These jobs instead treat each micro-batch as a table, together
-with the few rows that earlier batches left undecided, and keep those rows in the lake. The alerts are written
-before the undecided rows, so a replayed batch finds the same input.
+Most of them depend on the order of a sensor's or a room's readings, and a per-key state function or a
+stream-stream join would pass all of a busy key's readings through one task. These jobs instead treat each
+micro-batch as a table, together with the few rows that earlier batches left undecided.
 """
 
 from datetime import datetime, timedelta
@@ -12,20 +11,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.functions.times import instant, micros, period_number, shifted
-from roomtide.model import CLIMATE, TEMPERATURE, Kinds, SensorKind
+from roomtide.functions.times import MINUTE, instant, micros, period_number, shifted
+from roomtide.model import CLIMATE, MOTION, TEMPERATURE, Kinds, SensorKind
 from roomtide.operators.alerts import HIGH_TEMPERATURE, SustainedRule, threshold_alerts
+from roomtide.operators.asof import asof_join
+from roomtide.operators.locations import in_rooms
 from roomtide.operators.registry import SILENCE
 from roomtide.operators.selection import identified, of_kinds
 from roomtide.operators.series import Series
 from roomtide.schemas import READING_ORDER
 from roomtide.session import cached
 from roomtide.sources.lake import Lake
-from roomtide.sources.table import Load, Table
+from roomtide.sources.table import Load, Table, current_rows
 from roomtide.streaming.clock import GRACE, punctual, stored_at
 from roomtide.streaming.runner import Stream, StreamingJob, into_table
 
 
+class Undecided:
+    """The rows that a stream carries from one batch to the next, kept in the lake.
+
+    A batch writes its alerts first and these rows last. If it is replayed in between, it finds the same input.
+    """
+
+    def __init__(self, lake: Lake, name: str):
+        self._table = lake[f"state/{name}"]
+
+    def plus(self, fresh: DataFrame) -> DataFrame:
+        return self._table.create(fresh.schema).read().unionByName(fresh)
+
+    def keep(self, rows: DataFrame, load: Load) -> None:
+        self._table.replace(rows, load=load)
+        self._table.vacuum()
+
+
 def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE) -> StreamingJob:
     """Append each reading beyond a limit to ``threshold_alerts`` in the batch that brings it, however late."""
     return StreamingJob(into_table("threshold_alerts", threshold_alerts(readings, kinds), lake))
@@ -42,26 +60,55 @@ def sustained_alert_job(
 
     Between batches it keeps the last ``grace`` of readings, and at most two more for each open episode.
     """
-    alert_log, undecided = lake[f"alerts/{rule.name}"], lake[f"state/{rule.name}"]
+    alert_log, undecided = lake[f"alerts/{rule.name}"], Undecided(lake, rule.name)
+    breaches = F.col("value") > rule.limit
 
     def advance(batch: DataFrame, load: Load) -> None:
-        if undecided.has(load):
-            return
-        fresh = identified(of_kinds(batch, kind).where(punctual(grace))).select(
-            "sensor_id", *READING_ORDER, "value", F.lit(False).alias("logged")
-        )
-        rows = undecided.create(fresh.schema).read().unionByName(fresh)
+        fresh = identified(of_kinds(batch, kind).where(punctual(grace)))
+        rows = undecided.plus(fresh.select("sensor_id", *READING_ORDER, "value", F.lit(False).alias("logged")))
         in_final_order = holds(F.col("timestamp") < _horizon(batch, grace))
         series = Series(rows.where(in_final_order), ["sensor_id"], READING_ORDER)
-        breaches = F.col("value") > rule.limit
         involved = series.with_previous(follows_breach=breaches).where(breaches | F.col("follows_breach"))
         with cached(involved), cached(_episodes(involved, rule)) as episodes:
             alert_log.append(_state_changes(episodes), load)
-            _keep(undecided, rows.where(~in_final_order).unionByName(_open_episode_readings(episodes)), load)
+            undecided.keep(rows.where(~in_final_order).unionByName(_open_episode_readings(episodes)), load)
 
     return StreamingJob(Stream(rule.name, readings, lake, advance))
 
 
+def occupied_heat_job(
+    readings: DataFrame,
+    sensors: DataFrame | Table,
+    lake: Lake,
+    above: float = TEMPERATURE.alert_limits[1],
+    within: timedelta = 10 * MINUTE,
+    grace: timedelta = GRACE,
+) -> StreamingJob:
+    """Append to ``occupied_heat`` each too warm reading with a detection in its room up to ``within`` before.
+
+    ``readings`` is the union of a temperature and a motion stream, either of which may lag behind the other. A
+    trigger is written as soon as both of its sides are there, and each side is kept until the other has moved on.
+    """
+    triggers, undecided = lake["occupied_heat"], Undecided(lake, "occupied_heat")
+    columns = ["id", "sensor_id", "location", "timestamp", "value"]
+    matters = punctual(grace) & (F.col("detected") | (F.col("value") > above))
+    occupied = F.col("match").isNotNull()
+
+    def advance(batch: DataFrame, load: Load) -> None:
+        missed = holds(F.col("timestamp") < _horizon(of_kinds(batch, MOTION), grace))
+        outdated = holds(shifted("timestamp", within) < _horizon(of_kinds(batch, TEMPERATURE), grace))
+        fresh = in_rooms(of_kinds(batch, TEMPERATURE, MOTION).where(matters), current_rows(sensors))
+        rows = undecided.plus(fresh.select("sensor_type", *columns))
+        warm, detections = of_kinds(rows, TEMPERATURE), of_kinds(rows, MOTION)
+        events = detections.select("location", *READING_ORDER)
+        with cached(rows), cached(asof_join(warm, events, "location", within)) as matched:
+            triggers.append(matched.where(occupied).select(*columns), load)
+            waiting = matched.where(~occupied & ~missed).drop("match")
+            undecided.keep(waiting.unionByName(detections.where(~outdated)), load)
+
+    return StreamingJob(Stream("occupied_heat", readings, lake, advance))
+
+
 def offline_alert_job(
     readings: DataFrame,
     lake: Lake,
@@ -74,14 +121,13 @@ def offline_alert_job(
     The other sensors' readings drive the clock, so an alert does not wait for the silent one. None is raised
     for a time after ``until``. Between batches it keeps about one row per sensor.
     """
-    alerts, undecided = lake["offline_alerts"], lake["state/offline_alerts"]
+    alerts, undecided = lake["offline_alerts"], Undecided(lake, "offline_alerts")
     # Within one period of this length no two readings can be too far apart, so each shrinks to its two ends.
     period = period_number("last_seen", silence)
     alert_at = shifted("last_seen", silence)
+    is_news = F.col("raised") & (~F.col("was_raised") | F.col("back_at").isNotNull())
 
     def advance(batch: DataFrame, load: Load) -> None:
-        if undecided.has(load):
-            return
         horizon = _horizon(batch, grace)
         fresh = identified(batch.where(punctual(grace))).select(
             "sensor_id",
@@ -91,9 +137,7 @@ def offline_alert_job(
         )
         is_due = holds(alert_at < horizon) & (alert_at <= instant(until)) & ~holds(F.col("back_at") <= alert_at)
         spells = (
-            undecided.create(fresh.schema)
-            .read()
-            .unionByName(fresh)
+            undecided.plus(fresh)
             .groupBy("sensor_id", period.alias("period"))
             .agg(
                 F.min("first_seen").alias("first_seen"),
@@ -104,10 +148,9 @@ def offline_alert_job(
             .withColumn("raised", F.col("was_raised") | is_due)
         )
         with cached(spells):
-            is_news = F.col("raised") & (~F.col("was_raised") | F.col("back_at").isNotNull())
             news = spells.where(is_news).select("sensor_id", "last_seen", alert_at.alias("alert_at"), "back_at")
             alerts.upsert(news, load)
-            _keep(undecided, spells.where(~holds(F.col("back_at") < horizon)).select(*fresh.columns), load)
+            undecided.keep(spells.where(~holds(F.col("back_at") < horizon)).select(*fresh.columns), load)
 
     return StreamingJob(Stream("offline_alerts", readings, lake, advance))
 
@@ -118,11 +161,6 @@ def _horizon(batch: DataFrame, grace: timedelta) -> Column:
     return F.timestamp_micros(F.lit(horizon).cast("bigint"))
 
 
-def _keep(undecided: Table, rows: DataFrame, load: Load) -> None:
-    undecided.replace(rows, load=load)
-    undecided.vacuum()
-
-
 def _episodes(involved: DataFrame, rule: SustainedRule) -> DataFrame:
     """Per episode: its ``opening`` reading, the ``firing`` one if it lasted, and the ``closing`` one after it."""
     reading = F.struct(*READING_ORDER, "value", "logged")

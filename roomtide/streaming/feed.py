@@ -1,4 +1,4 @@
-"""Folders of Parquet files as streams, and replaying a stored table through one."""
+"""Folders of files as streams, and replaying a stored table through one."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.columns import ColumnLike, as_column, empty_frame, first_match
+from roomtide.functions.columns import ColumnLike, as_column, empty_frame, first_match, single_row
 from roomtide.functions.times import EPOCH, micros, utc
 from roomtide.schemas import READING_COLUMNS
 from roomtide.session import REPLAY_ROWS_PER_CORE, work_folder
@@ -36,11 +36,7 @@ class Replay:
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        arrival: ColumnLike,
-        end_column: str | None = None,
-        cuts: Sequence[datetime | int] = (),
+        self, rows: DataFrame, arrival: ColumnLike, end_column: str | None = None, cuts: Sequence[datetime | int] = ()
     ):
         self._spark = rows.sparkSession
         self._schema = rows.schema
@@ -50,43 +46,38 @@ class Replay:
         is_time = rows.select(arrival).dtypes[0][1] == "timestamp"
         position = F.unix_micros(arrival) if is_time else as_column(arrival)
         given = sorted(micros(utc(cut) - EPOCH) if isinstance(cut, datetime) else cut for cut in cuts)
-        self.cuts = given or _even_cuts(rows, position)
+        bounds = given or _even_cuts(rows, position)
+        self._instalments = len(bounds) + 1
 
         if end_column:
-            end = self._spark.range(1, numPartitions=1).select(end_of_feed().alias(end_column))
+            end = single_row(self._spark, f"{end_column} timestamp", [end_of_feed()])
             rows = rows.unionByName(end, allowMissingColumns=True)
-        number = first_match((position < cut, index) for index, cut in enumerate(self.cuts)).otherwise(len(self.cuts))
+        number = first_match((position < bound, index) for index, bound in enumerate(bounds)).otherwise(len(bounds))
         rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(self._folder / "waiting")
 
-    @property
-    def exhausted(self) -> bool:
-        return self._released > len(self.cuts)
+    def play(self, build: Callable[[DataFrame], StreamingJob]) -> None:
+        """Give every remaining instalment to a run of its own."""
+        while self._released < self._instalments:
+            self.step(build)
 
-    def stream(self) -> DataFrame:
-        return read_feed(self._spark, self._folder / "feed", self._schema)
+    def step(self, build: Callable[[DataFrame], StreamingJob]) -> None:
+        """Release the next instalment, if one is left, and drain a job that is newly built from the stream.
 
-    def release(self) -> None:
-        """Let the next instalment, if one is left, appear in the feed."""
-        if self.exhausted:
-            return
-        waiting = f"waiting/instalment={self._released}"
-        if not self._folder.exists(waiting):
-            empty_frame(self._spark, self._schema).write.parquet(self._folder / waiting)
-        self._folder.publish(waiting, f"feed/{self._released:06d}")
-        self._released += 1
+        The job resumes from its checkpoints alone. They belong to this replay, so it disturbs no live job's.
+        """
+        if self._released < self._instalments:
+            waiting = f"waiting/instalment={self._released}"
+            if not self._folder.exists(waiting):
+                empty_frame(self._spark, self._schema).write.parquet(self._folder / waiting)
+            self._folder.publish(waiting, f"feed/{self._released:06d}")
+            self._released += 1
+        job = build(read_feed(self._spark, self._folder / "feed", self._schema))
+        job.with_checkpoints_in(self._folder / "checkpoints").drain()
 
 
-def replay_readings(readings: DataFrame, cuts: Sequence[datetime | int] = ()) -> Replay:
+def replay_readings(readings: DataFrame) -> Replay:
     """Stored readings in the order in which they were stored, up to the end of the feed."""
-    return Replay(readings.select(*READING_COLUMNS), stored_at(), "created_at", cuts)
-
-
-def play(build: Callable[..., StreamingJob], *replays: Replay) -> None:
-    """Give each instalment to a job newly built from the streams, which has only the lake to resume from."""
-    while not all(replay.exhausted for replay in replays):
-        for replay in replays:
-            replay.release()
-        build(*[replay.stream() for replay in replays]).drain()
+    return Replay(readings.select(*READING_COLUMNS), stored_at(), "created_at")
 
 
 def _even_cuts(rows: DataFrame, position: Column) -> list[int]:

@@ -32,7 +32,7 @@ READING_JOBS = {
     "window_metrics": windows.window_metrics_job,
     "location_activity": lambda readings, lake: windows.location_activity_job(readings, lake["sensors"].read(), lake),
     "occupancy_sessions": lambda readings, lake: windows.occupancy_sessions_job(readings, lake["sensors"].read(), lake),
-    "occupied_heat": lambda readings, lake: windows.occupied_heat_job(readings, readings, lake["sensors"].read(), lake),
+    "occupied_heat": lambda readings, lake: alerts.occupied_heat_job(readings, lake["sensors"], lake),
     "threshold_alerts": alerts.threshold_alert_job,
     "sustained_heat": alerts.sustained_alert_job,
     "offline_alerts": alerts.offline_alert_job,

@@ -30,8 +30,8 @@ class Stream:
     def __init__(self, name: str, rows: DataFrame, lake: Lake, sink: Sink, output_mode: str = "append"):
         self.name = name
         self.query: StreamingQuery | None = None
+        self.checkpoint = lake.folder / f"checkpoints/{name}"
         self._rows = rows
-        self._checkpoint = lake.folder / f"checkpoints/{name}"
         self._sink = sink
         self._output_mode = output_mode
         self._between_batches = threading.Lock()
@@ -40,7 +40,7 @@ class Stream:
     def start(self, every: timedelta | None = SECOND) -> None:
         """Look for input at that interval or, with ``None``, take what is there now and end."""
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-        writer = self._rows.writeStream.outputMode(self._output_mode).option("checkpointLocation", self._checkpoint)
+        writer = self._rows.writeStream.outputMode(self._output_mode).option("checkpointLocation", self.checkpoint)
         spark = self._rows.sparkSession
         if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
             # State partitions are never coalesced, so Spark's fixed default fits neither a laptop nor a cluster.
@@ -72,6 +72,12 @@ class StreamingJob:
             raise ValueError("Two of the streams would share one checkpoint")
         self.streams = streams
 
+    def with_checkpoints_in(self, folder: str) -> "StreamingJob":
+        """Keep the streams' progress in ``folder`` instead of the lake."""
+        for stream in self.streams:
+            stream.checkpoint = f"{folder}/{stream.name}"
+        return self
+
     def start(self, every: timedelta | None = SECOND) -> None:
         for stream in self.streams:
             stream.start(every)

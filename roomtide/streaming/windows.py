@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.stats import percentage
-from roomtide.functions.times import HOUR, MINUTE, interval, shifted
+from roomtide.functions.times import HOUR, MINUTE, interval
 from roomtide.jobs.summaries import for_metrics_table
-from roomtide.model import MOTION, TEMPERATURE, SensorKind
+from roomtide.model import MOTION
 from roomtide.operators.locations import in_rooms
 from roomtide.operators.selection import of_kinds
 from roomtide.operators.trends import summarise
@@ -47,7 +47,7 @@ def location_activity_job(
 ) -> StreamingJob:
     """Append each room's share of active samples in sliding windows to ``location_activity``."""
     counts = (
-        _located(motion, MOTION, sensors, grace)
+        _room_motion(motion, sensors, grace)
         .groupBy("location", F.window("timestamp", interval(length), interval(every)))
         .agg(F.count("*").alias("total_events"), F.count_if("detected").alias("detections"))
     )
@@ -67,7 +67,7 @@ def occupancy_sessions_job(
 ) -> StreamingJob:
     """Append to ``occupancy_sessions`` each spell in which a room's detections were at most ``gap`` apart."""
     sessions = (
-        _located(motion, MOTION, sensors, grace)
+        _room_motion(motion, sensors, grace)
         .where("detected")
         .groupBy("location", F.session_window("timestamp", interval(gap)))
         .agg(
@@ -79,57 +79,8 @@ def occupancy_sessions_job(
     return StreamingJob(into_table("occupancy_sessions", sessions.drop("session_window"), lake))
 
 
-def occupied_heat_job(
-    temperatures: DataFrame,
-    motion: DataFrame,
-    sensors: DataFrame,
-    lake: Lake,
-    above: float = TEMPERATURE.alert_limits[1],
-    within: timedelta = 10 * MINUTE,
-    grace: timedelta = GRACE,
-    salts: int = 4,
-) -> StreamingJob:
-    """Append to ``occupied_heat`` each too warm reading with a detection in its room up to ``within`` before.
-
-    A join on the time range would compare every reading of a room with every detection. Instead both sides go
-    into windows of two halves, each ``within`` long. A reading in the second half has a detection in range
-    exactly if the first half's last detection or the second half's first is in range, so each reading meets
-    a single summary row. The price is that a trigger waits for its window to close. The readings of one room
-    and window are spread over ``salts`` join keys.
-    """
-    window = F.window("timestamp", interval(2 * within), interval(within))
-    in_second_half = F.col("timestamp") >= shifted("window.start", within)
-    detections = (
-        _located(motion, MOTION, sensors, grace)
-        .where("detected")
-        .withColumn("window", window)
-        .groupBy("location", "window")
-        .agg(
-            F.max(F.when(~in_second_half, F.col("timestamp"))).alias("last_before"),
-            F.min(F.when(in_second_half, F.col("timestamp"))).alias("first_after"),
-        )
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    warm = (
-        _located(temperatures, TEMPERATURE, sensors, grace)
-        .where(F.col("value") > above)
-        .withColumn("window", window)
-        .where(in_second_half)
-        .select(
-            "location",
-            "window",
-            F.pmod(F.hash("id"), F.lit(salts)).alias("salt"),
-            F.struct("id", "sensor_id", "location", "timestamp", "value").alias("reading"),
-        )
-    )
-    taken_at = F.col("reading.timestamp")
-    occupied = (F.col("last_before") >= shifted(taken_at, -within)) | (F.col("first_after") <= taken_at)
-    triggers = warm.join(detections, ["location", "window", "salt"]).where(occupied).select("reading.*")
-    return StreamingJob(into_table("occupied_heat", triggers, lake))
-
-
-def _located(readings: DataFrame, kind: SensorKind, sensors: DataFrame, grace: timedelta) -> DataFrame:
-    return in_rooms(of_kinds(punctual_readings(readings, grace), kind), sensors)
+def _room_motion(readings: DataFrame, sensors: DataFrame, grace: timedelta) -> DataFrame:
+    return in_rooms(of_kinds(punctual_readings(readings, grace), MOTION), sensors)
 
 
 def _with_bounds(windows: DataFrame) -> DataFrame:

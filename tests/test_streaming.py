@@ -122,6 +122,16 @@ def test_lasting_heat_fires_before_it_ends_and_is_resolved_later(lake, feeder):
     assert values(log.read(), "state", "started_at", "value") == [("firing", at(0), 32), ("resolved", at(0), 25)]
 
 
+@pytest.mark.parametrize("motion_lags", [True, False])
+def test_occupied_heat_triggers_at_once_whichever_side_comes_last(lake, feeder, motion_lags):
+    feed = feeder(lambda taken: alerts.occupied_heat_job(taken, registry(a="hall", m="hall"), lake))
+    heat = readings([("a", at(minute), 29) for minute in (-1, 0, 10, 11, 300)])
+    motion = readings([("m", at(0), True), ("m", at(0), True), ("m", at(300), False)], MOTION)
+    for side in (heat, motion) if motion_lags else (motion, heat):
+        feed(side)
+    assert values(lake["occupied_heat"].read(), "timestamp") == [at(0), at(10)]
+
+
 def test_an_offline_alert_does_not_wait_for_the_sensor(lake, feeder):
     feed = feeder(lambda taken: alerts.offline_alert_job(taken, lake))
     feed(readings([("quiet", at(0), 20), *[("steady", at(hours=hour), 20) for hour in (0, 3, 4)]]))
