@@ -17,14 +17,21 @@ from roomtide.sources.table import Table
 
 # "test" and at least one more character: in a LIKE pattern the underscore is a wildcard.
 TEST_PATTERN = "test_%"
+# The monthly tables in which a sensor leaves rows.
+SENSOR_TABLES = ("readings", "points", "distinct_readings", "unified_readings", "window_metrics", "aggregated_metrics")
 
 
 def apply_retention(
     lake: Lake, as_of: datetime, kinds: Kinds = KINDS, probe_retention: timedelta = SYSTEM_METRICS_RETENTION
 ) -> DataFrame:
-    """Delete the readings and probes that are older than their retention; see :func:`delete_rows`."""
+    """Delete the readings, points and probes that are older than their retention; see :func:`delete_rows`."""
+
+    def past_retention(type_column: str) -> Column:
+        return F.col("timestamp") < per_kind(lambda kind: instant(as_of - kind.retention), kinds, type_column)
+
     expired = {
-        "readings": F.col("timestamp") < per_kind(lambda kind: instant(as_of - kind.retention), kinds),
+        "readings": past_retention("sensor_type"),
+        "points": past_retention("measurement"),
         "system_metrics": F.col("timestamp") < instant(as_of - probe_retention),
     }
     return delete_rows(lake, expired)
@@ -32,9 +39,8 @@ def apply_retention(
 
 def purge_test_data(lake: Lake, pattern: str = TEST_PATTERN) -> DataFrame:
     """Delete the rows of sensors and components whose name is like ``pattern``; see :func:`delete_rows`."""
-    return delete_rows(
-        lake, {"readings": F.col("sensor_id").like(pattern), "system_metrics": F.col("component").like(pattern)}
-    )
+    of_test_sensors = dict.fromkeys(SENSOR_TABLES, F.col("sensor_id").like(pattern))
+    return delete_rows(lake, {**of_test_sensors, "system_metrics": F.col("component").like(pattern)})
 
 
 def delete_rows(lake: Lake, conditions: Mapping[str, Column]) -> DataFrame:

@@ -20,7 +20,7 @@ from roomtide.functions.columns import ColumnLike, computed_once, holds
 from roomtide.functions.times import micros, shifted
 from roomtide.operators.selection import identified
 from roomtide.schemas import READING_ORDER, SERIES
-from roomtide.session import MIN_SLICE_ROWS, cached
+from roomtide.session import MIN_SLICE_ROWS
 
 SAMPLES_PER_SLICE = 8
 SLICES_PER_SHUFFLE_PARTITION = 4
@@ -235,20 +235,20 @@ def sensor_series(readings: DataFrame) -> Series:
 def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame | None, int]:
     """The sorted positions at which each long series starts a new slice, and the most that any series has."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
+    slices = min(SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
 
     # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that made the rows.
     chance = F.abs(F.xxhash64(*order, F.lit(1)).cast("double")) / 2.0**63
-    with cached(rows.select(*keys, *order).where(chance <= SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark))) as candidates:
-        found = candidates.count()
-        if found < SAMPLES_PER_SLICE:
-            return None, 0
-        sample = candidates.sample(min(1.0, sample_size / found), seed=0).limit(sample_size)
-        positions = F.sort_array(F.collect_set(F.struct(*order)))
-        spaced = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-        cuts = sample.groupBy(*keys).agg(spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)
-        chosen = cuts.toArrow()
+    candidates = rows.select(*keys, *order).where(chance <= SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark))
+    # Dealing them into as many lots as there may be slices, and drawing a few from each, bounds the sample.
+    ticket = F.hash(*keys, *order)
+    draw = F.row_number().over(Window.partitionBy(F.pmod(ticket, F.lit(slices))).orderBy(ticket))
+    sample = candidates.withColumn("_draw", draw).where(F.col("_draw") <= SAMPLES_PER_SLICE)
+
+    positions = F.sort_array(F.collect_set(F.struct(*order)))
+    spaced = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    cuts = sample.groupBy(*keys).agg(spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)
+    chosen = cuts.toArrow()
     if not chosen.num_rows:
         return None, 0
     return spark.createDataFrame(chosen, cuts.schema), max(len(series) for series in chosen[_CUTS])

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.jobs.reporting import record_health
 from roomtide.operators import health, layout, performance, quality, registry, validation
 from roomtide.operators.performance import FRAME_BATCHES
-from roomtide.plans.context import REPORT_TIME, open_job
+from roomtide.plans.context import REPORT_TIME, current_registry, open_job
 from roomtide.session import materialize
 from roomtide.sources.dataset import Dataset
+from roomtide.sources.table import Load
 
 
 def monitoring_report(
@@ -28,12 +29,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_quality_counts(Dataset(spark, data_dir)))
 
 
-def batch_metrics(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Append each collected batch's size, stored readings and errors to a log, and return that log."""
+def batch_metrics(
+    spark: SparkSession, data_dir: str, *, delivery: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """Append each collected batch's size, stored readings and errors to a log, and return that log.
+
+    A named ``delivery`` is logged once however often the job runs.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
-    log = lake["collected_batches"]
-    log.append(quality.batch_metrics(validation.screen(data["raw_readings"], data["sensors"])))
-    return log.read()
+    batches = quality.batch_metrics(validation.screen(data["raw_readings"], current_registry(data, lake)))
+    lake["collected_batches"].append(batches, Load(delivery) if delivery else None)
+    return lake["collected_batches"].read()
 
 
 def performance_summary(spark: SparkSession, data_dir: str, *, frame: int = FRAME_BATCHES) -> DataFrame:

@@ -48,7 +48,13 @@ REPLAY_ROWS_PER_CORE = Setting("spark.roomtide.replay.rowsPerCore", 2_000_000)
 
 def get_session(app_name: str = "roomtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session with the library's defaults; master and resources come from ``spark-submit``."""
-    chosen = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
+    chosen = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression would double the cost of planning a micro-batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(settings or {}),
+    }
     return apply_defaults(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())
 
 
@@ -60,6 +66,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach, under the session's ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.functions.times import SECOND, interval
+from roomtide.session import is_local
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Load
 
@@ -42,8 +43,8 @@ class Stream:
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
         writer = self._rows.writeStream.outputMode(self._output_mode).option("checkpointLocation", self.checkpoint)
         spark = self._rows.sparkSession
-        if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-            # State partitions are never coalesced, so Spark's fixed default fits neither a laptop nor a cluster.
+        if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+            # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
             spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
         with self._between_batches:
             self._stopping = False
