@@ -1,4 +1,4 @@
-"""Run a plan once, keep streaming jobs running, or list what a lake no longer needs."""
+"""Ingest, store and analyse room sensor telemetry on Spark."""
 
 import argparse
 import inspect
@@ -10,12 +10,16 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from types import UnionType
 
+from pyspark.sql import DataFrame
+
 from roomtide import plans, schemas
 from roomtide.functions.times import DAY, HOUR, MINUTE, SECOND, utc
+from roomtide.jobs.transfer import export_database
 from roomtide.model import Limits
 from roomtide.session import get_session
 from roomtide.sources.broker import kafka_messages
 from roomtide.sources.database import Database
+from roomtide.sources.dataset import Dataset
 from roomtide.sources.lake import Lake
 from roomtide.streaming import live
 from roomtide.streaming.feed import read_feed
@@ -57,7 +61,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(plan: Callable, data_dir: str, output: str | None, file_format: str, show: int, **options) -> None:
-    result = plan(get_session(plan.__name__), data_dir, **options)
+    _deliver(plan(get_session(plan.__name__), data_dir, **options), output, file_format, show)
+
+
+def _sql(data_dir: str, query: str, **destination) -> None:
+    _deliver(Dataset(get_session(), data_dir).sql(query), **destination)
+
+
+def _deliver(result: DataFrame, output: str | None, file_format: str, show: int) -> None:
     if output:
         result.write.format(file_format).option("header", True).save(output)
     else:
@@ -89,6 +100,10 @@ def _stream(
     job.run_until(stop_request, every)
 
 
+def _export(database: Database, export_dir: str) -> None:
+    export_database(database, Dataset(get_session(), export_dir))
+
+
 def _unused(lake_dir: str, table: str) -> None:
     for folder in Lake(get_session(), lake_dir)[table].unused_folders():
         print(folder)
@@ -102,17 +117,17 @@ def _parser() -> argparse.ArgumentParser:
     for name, plan in plans.catalog().items():
         _add_plan_options(run.add_parser(name, help=plan.__doc__.splitlines()[0], description=plan.__doc__), plan)
 
-    stream = commands.add_parser("stream", help="run streaming jobs until interrupted")
-    stream.set_defaults(command=_stream)
-    stream.add_argument("jobs", nargs="+", choices=live.JOB_NAMES, metavar="JOB", help=", ".join(live.JOB_NAMES))
-    stream.add_argument("--lake-dir", required=True, help="holds the registry, the output and the checkpoints")
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--feed", metavar="DIR", help="a folder in which files keep arriving")
-    source.add_argument("--kafka", metavar="SERVERS", help="the brokers that have the sensor topics")
-    stream.add_argument("--table", choices=live.FEED_JOBS, default="raw_readings", help="what the feed's files hold")
-    stream.add_argument("--format", dest="file_format", choices=FILE_FORMATS, default="parquet")
-    stream.add_argument("--every", type=duration, default=SECOND, help="how often to look for input (default: 1s)")
-    stream.add_argument("--once", action="store_true", help="take what has arrived so far, then stop")
+    _add_stream_options(commands.add_parser("stream", help="run streaming jobs until interrupted"))
+
+    sql = commands.add_parser("sql", help="query the tables in Spark SQL")
+    sql.set_defaults(command=_sql)
+    _add_input_and_output(sql)
+    sql.add_argument("query")
+
+    export = commands.add_parser("export", help="copy the registry and the readings out of a relational database")
+    export.set_defaults(command=_export)
+    export.add_argument("database", type=Database, help="its JDBC URL")
+    export.add_argument("export_dir")
 
     unused = commands.add_parser("unused", help="list the folders that a table has replaced or expired")
     unused.set_defaults(command=_unused)
@@ -124,7 +139,6 @@ def _parser() -> argparse.ArgumentParser:
 def _add_plan_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
     """Each keyword argument of a plan becomes an option."""
     parser.set_defaults(command=_run, plan=plan)
-    parser.add_argument("data_dir", help="a folder of exported tables, or a lake")
     for name, parameter in inspect.signature(plan).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             declared = parameter.annotation
@@ -135,6 +149,24 @@ def _add_plan_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
                 default=parameter.default,
                 help="default: %(default)s",
             )
+    _add_input_and_output(parser)
+
+
+def _add_input_and_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="a folder of exported tables, or a lake")
     parser.add_argument("--output", metavar="DIR", help="write the result to this new folder instead of showing it")
     parser.add_argument("--format", dest="file_format", choices=FILE_FORMATS, default="parquet")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: %(default)s")
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_stream)
+    parser.add_argument("jobs", nargs="+", choices=live.JOB_NAMES, metavar="JOB", help=", ".join(live.JOB_NAMES))
+    parser.add_argument("--lake-dir", required=True, help="holds the registry, the output and the checkpoints")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", metavar="DIR", help="a folder in which files keep arriving")
+    source.add_argument("--kafka", metavar="SERVERS", help="the brokers that have the sensor topics")
+    parser.add_argument("--table", choices=live.FEED_JOBS, default="raw_readings", help="what the feed's files hold")
+    parser.add_argument("--format", dest="file_format", choices=FILE_FORMATS, default="parquet")
+    parser.add_argument("--every", type=duration, default=SECOND, help="how often to look for input (default: 1s)")
+    parser.add_argument("--once", action="store_true", help="take what has arrived so far, then stop")

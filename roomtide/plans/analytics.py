@@ -25,7 +25,10 @@ MARCH = datetime(2025, 3, 1, tzinfo=UTC)
 def recent_readings(
     spark: SparkSession, data_dir: str, *, start: datetime = REPORT_TIME - HOUR, end: datetime | None = None
 ) -> DataFrame:
-    """The temperature readings from ``start`` on, up to an optional exclusive ``end``."""
+    """The temperature readings from ``start`` on, up to an optional exclusive ``end``.
+
+    Without an end, readings from clocks that run ahead are included. On a lake, only the months in range are read.
+    """
     return _temperatures(spark, data_dir, start, end).select("id", "sensor_id", "value", "timestamp", "created_at")
 
 
@@ -37,7 +40,10 @@ def lookup_readings(
     as_of: datetime = REPORT_TIME,
     row_id: int | None = None,
 ) -> DataFrame:
-    """Temperature readings found by sensor (its last day), by exact time, and by id (by default the last)."""
+    """Temperature readings found by sensor (its last day), by exact time, and by id (by default the last).
+
+    ``lookup`` says which search found the row; a row that several find appears under each.
+    """
     readings = _temperatures(spark, data_dir)
     lookups = {
         "sensor": selection.of_sensor(selection.after(readings, as_of - DAY), sensor_id),
@@ -53,7 +59,10 @@ def lookup_readings(
 def window_stats(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, length: timedelta = WINDOW
 ) -> DataFrame:
-    """Unrounded statistics of each climate sensor over the last five minutes."""
+    """Unrounded statistics of each climate sensor over the last five minutes.
+
+    The window includes its start and excludes its end. A sensor that sent nothing in it has no row.
+    """
     readings = Dataset(spark, data_dir).readings(*CLIMATE)
     return window_metrics.window_stats(window_metrics.trailing_window(readings, as_of, length))
 
@@ -66,7 +75,11 @@ def store_window_metrics(
     length: timedelta = WINDOW,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Append every sensor's metrics of the last five minutes to the metrics table, and return them from it."""
+    """Append every sensor's metrics of the last five minutes to the metrics table, and return them from it.
+
+    Meant to be scheduled once per window; repeating a run adds nothing. Climate sensors get their minimum, maximum,
+    mean and deviation, and motion sensors their rate.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     summaries.store_window_metrics(data.readings(), lake, as_of, length)
     return summaries.window_of(lake["window_metrics"].read(), as_of, length).select(*METRIC_COLUMNS)
@@ -75,7 +88,11 @@ def store_window_metrics(
 def backfill_late_windows(
     spark: SparkSession, data_dir: str, *, length: timedelta = WINDOW, lake_dir: str | None = None
 ) -> DataFrame:
-    """Merge what late readings change into the metrics table, and return each metric's old and new value."""
+    """Merge what late readings change into the metrics table, and return each metric's old and new value.
+
+    The live jobs write each window once and never correct it. A lake without a metrics table first gets the one
+    that they would have written.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     if not lake["window_metrics"].exists():
         summaries.write_on_time_metrics(data.readings(), lake, length)
@@ -85,7 +102,10 @@ def backfill_late_windows(
 def sensor_trends(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, span: timedelta = DAY
 ) -> DataFrame:
-    """Hourly temperature, humidity and motion trends of every sensor over the last 24 hours."""
+    """Hourly temperature, humidity and motion trends of every sensor over the last 24 hours.
+
+    The first and last hour are partial, and an hour without readings has no row.
+    """
     readings = selection.time_range(Dataset(spark, data_dir).readings(), as_of - span, as_of)
     return trends.hourly_trends(readings).orderBy("hour", "sensor_id")
 
@@ -121,7 +141,10 @@ def daily_average(
 
 
 def fleet_hourly_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of all temperature readings per clock hour."""
+    """The mean of all temperature readings per clock hour.
+
+    Every reading weighs the same, so a sensor that reports more often counts for more.
+    """
     hourly = _mean_temperature(_temperatures(spark, data_dir), hour_of().alias("hour"))
     return hourly.drop("reading_count").orderBy("hour")
 
@@ -129,7 +152,10 @@ def fleet_hourly_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregated_metrics(
     spark: SparkSession, data_dir: str, *, period: timedelta = HOUR, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish the wide table of each located sensor's hourly mean, extremes and count over all history."""
+    """Publish the wide table of each located sensor's hourly mean, extremes and count over all history.
+
+    Long-range charts read this instead of the readings. Motion counts as 1 and 0.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     metrics = trends.aggregated_metrics(data.readings(), data["sensors"], period)
     return lake.publish("aggregated_metrics", with_month(metrics)).drop("month")
@@ -138,7 +164,11 @@ def aggregated_metrics(
 def incremental_daily_rollup(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build the daily summary table from three loads: the backlog, what was stored yesterday, and the rest."""
+    """Build the daily summary table from three loads: the backlog, what was stored yesterday, and the rest.
+
+    Each load is merged into the days that it touches, so late readings are absorbed without history being read
+    again.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     today = period_start(as_of, DAY)
     since_yesterday, since_today = (F.col("created_at") >= instant(start) for start in (today - DAY, today))
@@ -149,43 +179,70 @@ def incremental_daily_rollup(
 
 
 def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature and humidity by location and month, with subtotals and a fleet total."""
+    """Temperature and humidity by location and month, with subtotals and a fleet total.
+
+    ``level`` tells a subtotal from the group of sensors that have no location. Means are over readings, never over
+    subgroups.
+    """
     data = Dataset(spark, data_dir)
     return trends.climate_rollup(data.readings(*CLIMATE), data["sensors"])
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of temperature and humidity values per month."""
+    """The distribution of temperature and humidity values per month.
+
+    Bins are one unit wide and count from the bottom of the valid range. The outermost two hold all that lies beyond
+    it, such as error codes.
+    """
     return distributions.value_histogram(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's 5th, 50th and 95th percentile of temperature and humidity per day and month."""
+    """The fleet's 5th, 50th and 95th percentile of temperature and humidity per day and month.
+
+    They describe the usual range where a few error codes would distort the mean and the extremes.
+    """
     return distributions.value_percentiles(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of how many sensors reported on each day and in its trailing week."""
+    """Estimates of how many sensors reported on each day and in its trailing week.
+
+    A fall in the daily figure against the weekly one reveals an outage. Estimates are typically within one percent.
+    """
     return distributions.active_sensors(Dataset(spark, data_dir).readings())
 
 
 def approx_chatty_sensors(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
-    """The sensors that send a hundredth or more of their type's readings in a month."""
+    """The sensors that send a hundredth or more of their type's readings in a month.
+
+    They are usually misconfigured, and they drive the cost of storage.
+    """
     return distributions.chatty_sensors(Dataset(spark, data_dir).readings(), share)
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every climate series thinned to at most four readings a day, without losing its peaks."""
+    """Every climate series thinned to at most four readings a day, without losing its peaks.
+
+    The day's first, last, lowest and highest reading are kept, and flags say which is which.
+    """
     return resampling.downsample(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
 def smoothed_readings(spark: SparkSession, data_dir: str, *, weight: float = 0.2) -> DataFrame:
-    """Every plausible climate reading with its exponentially smoothed value."""
+    """Every plausible climate reading with its exponentially smoothed value.
+
+    Smoothing shows the trend beneath the noise. ``weight`` is the share of the new value in each step.
+    """
     return resampling.smooth(Dataset(spark, data_dir).readings(*CLIMATE), weight)
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str, *, max_gap_hours: int = 24) -> DataFrame:
-    """Every climate series on an hourly grid, with short outages bridged."""
+    """Every climate series on an hourly grid, with short outages bridged.
+
+    Charts and models want evenly spaced values. A bridged hour lies on a straight line and has a ``reading_count``
+    of 0.
+    """
     return resampling.fill_hourly_gaps(Dataset(spark, data_dir).readings(*CLIMATE), max_gap_hours)
 
 

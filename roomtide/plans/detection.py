@@ -20,59 +20,93 @@ def threshold_alerts(
     temperature: Limits = TEMPERATURE.alert_limits,
     humidity: Limits = HUMIDITY.alert_limits,
 ) -> DataFrame:
-    """Every climate reading beyond its low or high limit."""
+    """Every climate reading beyond its low or high limit.
+
+    A value exactly on a limit raises nothing.
+    """
     kinds = (replace(TEMPERATURE, alert_limits=temperature), replace(HUMIDITY, alert_limits=humidity))
     return alerts.threshold_alerts(Dataset(spark, data_dir).readings(*kinds), kinds)
 
 
 def top_alert_locations(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """The ten locations with the most readings beyond the limits, per week and type."""
+    """The ten locations with the most readings beyond the limits, per week and type.
+
+    These are the rooms whose heating or ventilation needs attention first.
+    """
     data = Dataset(spark, data_dir)
     return alerts.top_alert_locations(data.readings(*CLIMATE), data["sensors"], top)
 
 
 def sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes of temperature above 30 for five minutes, and of latency above one second for two."""
+    """Episodes of temperature above 30 for five minutes, and of latency above one second for two.
+
+    Requiring a duration keeps single spikes from alerting. One sample within the limit ends an episode; silence
+    does not.
+    """
     data = Dataset(spark, data_dir)
     return alerts.standing_alerts(data.readings(TEMPERATURE), data["system_metrics"])
 
 
 def rule_alerts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Episodes of the users' own rules. Rules that cannot be evaluated are reported and skipped."""
+    """Episodes of the users' own rules. Rules that cannot be evaluated are reported and skipped.
+
+    A rule names a type, a threshold to stay above or below, and for how long. Adding one needs no change of code.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     report_unusable_rules(data["alert_rules"], lake)
     return alerts.rule_alerts(data.readings(*CLIMATE), data["alert_rules"])
 
 
 def time_outside_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each sensor was above and below its limits per day."""
+    """How long each sensor was above and below its limits per day.
+
+    Sensors report faster while something happens, so counting samples would overstate the trouble. A value holds
+    until the next, for an hour at most.
+    """
     return alerts.time_outside_limits(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
 def rolling_anomalies(spark: SparkSession, data_dir: str, *, span: timedelta = DAY) -> DataFrame:
-    """Readings more than three deviations from the same sensor's preceding 24 hours."""
+    """Readings more than three deviations from the same sensor's preceding 24 hours.
+
+    This finds what is odd for one sensor even well within the fixed limits. Later readings never change a verdict.
+    """
     return anomalies.rolling_anomalies(Dataset(spark, data_dir).readings(*CLIMATE), span)
 
 
 def robust_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each climate sensor's normal level and spread, with its outliers discarded."""
+    """Each climate sensor's normal level and spread, with its outliers discarded.
+
+    A single error code would otherwise dominate the spread. Outliers are discarded repeatedly, because large ones
+    hide smaller ones.
+    """
     return anomalies.robust_baselines(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of an hour or more in which a sensor kept sending exactly the same value."""
+    """Spells of an hour or more in which a sensor kept sending exactly the same value.
+
+    Real rooms fluctuate, so this is the mark of a frozen sensor.
+    """
     return anomalies.stuck_spells(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each climate sensor's long-term trend per day."""
+    """Each climate sensor's long-term trend per day.
+
+    A steady slope over weeks suggests a sensor that needs calibrating. Error codes are left out, and each day
+    weighs the same.
+    """
     return anomalies.sensor_drift(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
 def unexpected_motion(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, span: timedelta = DAY
 ) -> DataFrame:
-    """Motion in the last day at places and hours that are normally still."""
+    """Motion in the last day at places and hours that are normally still.
+
+    It may be an intruder. A room with too little history at that hour raises nothing.
+    """
     data = Dataset(spark, data_dir)
     return rooms.unexpected_motion(data.readings(MOTION), data["sensors"], as_of - span)
 
@@ -84,24 +118,36 @@ def motion_then_temperature_drop(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def heated_empty_rooms(spark: SparkSession, data_dir: str, *, setback: float = 21.0) -> DataFrame:
-    """The hours per room and day in which it was kept warm while nobody moved in it."""
+    """The hours per room and day in which it was kept warm while nobody moved in it.
+
+    ``excess_degree_hours`` measures the heating above ``setback`` that could have been saved.
+    """
     data = Dataset(spark, data_dir)
     return rooms.heated_empty_rooms(rooms.room_hours(data.readings(TEMPERATURE, MOTION), data["sensors"]), setback)
 
 
 def climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely humidity follows temperature in each room."""
+    """How closely humidity follows temperature in each room.
+
+    It compares hourly means, since the two kinds of sensor do not report at the same moments.
+    """
     data = Dataset(spark, data_dir)
     return rooms.climate_correlation(rooms.room_hours(data.readings(*CLIMATE), data["sensors"]))
 
 
 def room_climate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each temperature reading with the humidity last measured in the same room within the hour."""
+    """Each temperature reading with the humidity last measured in the same room within the hour.
+
+    Comfort, dew point and the risk of mould all depend on the two together.
+    """
     data = Dataset(spark, data_dir)
     return rooms.climate_pairs(data.readings(TEMPERATURE), data.readings(HUMIDITY), data["sensors"])
 
 
 def readings_by_past_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily climate per room, crediting each reading to where its sensor was at the time."""
+    """Daily climate per room, crediting each reading to where its sensor was at the time.
+
+    Joining the present registry would move a sensor's whole past to its new room.
+    """
     data = Dataset(spark, data_dir)
     return rooms.climate_by_past_location(data.readings(*CLIMATE), data["sensors"], data["sensor_updates"])

@@ -19,7 +19,10 @@ INSPECTIONS_SPLIT = datetime(2025, 3, 8, tzinfo=UTC)
 def forecast_temperature(
     spark: SparkSession, data_dir: str, *, split_at: datetime = READINGS_SPLIT, lake_dir: str | None = None
 ) -> DataFrame:
-    """One-hour-ahead forecasts of each sensor's mean temperature, from a model trained before ``split_at``."""
+    """One-hour-ahead forecasts of each sensor's mean temperature, from a model trained before ``split_at``.
+
+    The model is saved, and its error on the later hours is reported beside that of assuming no change.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     return forecast.backtest(data.readings(TEMPERATURE), lake, split_at)
 
@@ -35,7 +38,11 @@ def current_hour_forecast(
 def predict_occupancy(
     spark: SparkSession, data_dir: str, *, split_at: datetime = READINGS_SPLIT, lake_dir: str | None = None
 ) -> DataFrame:
-    """The chance that each motion sensor sees someone in each hour, from a model trained before ``split_at``."""
+    """The chance that each motion sensor sees someone in each hour, from a model trained before ``split_at``.
+
+    Heating can be planned by it. The model is saved, and its error on the later hours is reported beside that of a
+    constant guess.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     return occupancy.backtest(data.readings(MOTION), lake, split_at)
 
@@ -43,7 +50,10 @@ def predict_occupancy(
 def predict_sensor_faults(
     spark: SparkSession, data_dir: str, *, split_at: datetime = INSPECTIONS_SPLIT, lake_dir: str | None = None
 ) -> DataFrame:
-    """How likely each inspection is to find a fault, from a model trained on those before ``split_at``."""
+    """How likely each inspection is to find a fault, from a model trained on those before ``split_at``.
+
+    The model is saved, and how well it ranks the later inspections is reported.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     return faults.backtest(data["sensor_inspections"], data.readings(*CLIMATE), lake, split_at)
 
@@ -58,18 +68,28 @@ def maintenance_priorities(spark: SparkSession, data_dir: str, *, lake_dir: str
 def daily_profile_clusters(
     spark: SparkSession, data_dir: str, *, groups: int = 4, lake_dir: str | None = None
 ) -> DataFrame:
-    """Temperature sensors grouped by the shape of their daily rhythm."""
+    """Temperature sensors grouped by the shape of their daily rhythm.
+
+    Rooms of one group can share a heating schedule, and a sensor far from its group's centre deserves a look.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     return profiles.cluster_profiles(data.readings(TEMPERATURE), lake, groups)
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """How unusual each room-hour is, given how temperature, humidity and motion normally go together there."""
+    """How unusual each room-hour is, given how temperature, humidity and motion normally go together there.
+
+    ``score`` is on the scale of a standard normal, so above 3 is rare. ``main_signal`` names what strayed most.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     return room_anomalies.learn_and_score(room_hours(data.readings(), data["sensors"]), lake)
 
 
 def discover_event_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequences of motion, temperature and humidity changes that recur across rooms: candidates for automation."""
+    """Sequences of motion, temperature and humidity changes that recur across rooms: candidates for automation.
+
+    Each row reads: after ``condition``, ``outcome`` followed within 15 minutes with this ``confidence``. The most
+    telling come first.
+    """
     data = Dataset(spark, data_dir)
     return patterns.discover(data.readings(), data["sensors"])

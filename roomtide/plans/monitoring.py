@@ -16,7 +16,11 @@ from roomtide.sources.table import Load
 def monitoring_report(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, lake_dir: str | None = None
 ) -> DataFrame:
-    """Append one report on ingest performance, data quality and partitions to the monitoring table, and log it."""
+    """Append one report on ingest performance, data quality and partitions to the monitoring table, and log it.
+
+    Each figure is one row, so that successive reports form a time series. Performance is that of the run that
+    logged last.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     partitions = layout.describe_partitions(layout.monthly_counts(data.readings()))
     report = materialize(health.health_report(data["batch_log"], _quality_counts(data), partitions, as_of))
@@ -25,7 +29,10 @@ def monitoring_report(
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid and failed raw readings of each type, and the error rates."""
+    """The valid and failed raw readings of each type, and the error rates.
+
+    Rates are per hundred valid readings and can exceed 100; ``reject_share`` is the share of all that were seen.
+    """
     return quality.quality_report(_quality_counts(Dataset(spark, data_dir)))
 
 
@@ -43,12 +50,19 @@ def batch_metrics(
 
 
 def performance_summary(spark: SparkSession, data_dir: str, *, frame: int = FRAME_BATCHES) -> DataFrame:
-    """The performance of each ingest run over its last 100 batches."""
+    """The performance of each ingest run over its last 100 batches.
+
+    ``readings_per_second`` divides by the run's whole uptime, and ``recent_per_second`` by the span of those
+    batches.
+    """
     return performance.performance_summary(Dataset(spark, data_dir)["batch_log"], frame)
 
 
 def rolling_performance(spark: SparkSession, data_dir: str, *, frame: int = FRAME_BATCHES) -> DataFrame:
-    """The performance over the last 100 batches as it stood after every batch."""
+    """The performance over the last 100 batches as it stood after every batch.
+
+    It shows when a run began to slow down or to fail.
+    """
     return performance.rolling_performance(Dataset(spark, data_dir)["batch_log"], frame)
 
 
@@ -63,12 +77,18 @@ def hourly_ingest_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def system_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly latency, processor, memory, disk and network figures of each service component."""
+    """Hourly latency, processor, memory, disk and network figures of each service component.
+
+    The 95th percentile is exact, and probes without a finite value are left out.
+    """
     return health.system_overview(Dataset(spark, data_dir)["system_metrics"])
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long readings take to reach the store, and how many miss the latency goal or their window."""
+    """How long readings take to reach the store, and how many miss the latency goal or their window.
+
+    Use it to choose how long streams wait for stragglers, and to see whether a backfill is due.
+    """
     return health.arrival_delays(Dataset(spark, data_dir).readings())
 
 
@@ -80,7 +100,10 @@ def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_sensors(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, silence: timedelta = registry.SILENCE
 ) -> DataFrame:
-    """Sensors that are registered as active but have stopped reporting or never began."""
+    """Sensors that are registered as active but have stopped reporting or never began.
+
+    It goes by the readings themselves, since the registry's ``last_reading`` may be stale.
+    """
     data = Dataset(spark, data_dir)
     return registry.silent_sensors(data["sensors"], data.readings(), as_of, silence)
 

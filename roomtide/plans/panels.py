@@ -21,7 +21,11 @@ def dashboard_refresh(
     span: timedelta = DAY,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Publish every panel, and return the fleet overview with the number of published trend rows per type."""
+    """Publish every panel, and return the fleet overview with the number of published trend rows per type.
+
+    All panels are computed for the one time ``as_of`` and replace the previous ones, so a page only has to read
+    small tables.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     panels = refresh_dashboard(data.readings(), data["sensors"], lake, as_of, span)
     overview = panels["overview"]
@@ -42,7 +46,10 @@ def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest reading of every registered sensor, with its location."""
+    """The newest reading of every registered sensor, with its location.
+
+    Newest is by the sensor's own clock, so an old reading that arrives late never takes over.
+    """
     return _latest(Dataset(spark, data_dir), *KINDS)
 
 
@@ -59,7 +66,10 @@ def motion_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_trends(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, span: timedelta = DAY
 ) -> DataFrame:
-    """The hourly mean, lowest and highest temperature and humidity of each sensor and room in the last day."""
+    """The hourly mean, lowest and highest temperature and humidity of each sensor and room in the last day.
+
+    Readings from clocks that run ahead are included. Two sensors of one room stay apart.
+    """
     trends = _trends(Dataset(spark, data_dir), as_of, span, *CLIMATE)
     return dashboard.climate_trends(trends).orderBy("hour", "sensor_id")
 
@@ -67,7 +77,10 @@ def location_trends(
 def location_motion(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, span: timedelta = DAY
 ) -> DataFrame:
-    """The hourly motion activity of each sensor and room in the last day."""
+    """The hourly motion activity of each sensor and room in the last day.
+
+    ``activity_rate`` is the percentage of samples with a detection, not of time.
+    """
     trends = _trends(Dataset(spark, data_dir), as_of, span, MOTION)
     return dashboard.motion_trends(trends).orderBy("hour", "sensor_id")
 
@@ -75,7 +88,10 @@ def location_motion(
 def activity_summary(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, span: timedelta = DAY
 ) -> DataFrame:
-    """The mean, highest and lowest hourly motion activity of each location in the last day."""
+    """The mean, highest and lowest hourly motion activity of each location in the last day.
+
+    Every sensor-hour weighs the same, however many samples it has.
+    """
     return dashboard.activity_summary(_trends(Dataset(spark, data_dir), as_of, span, MOTION))
 
 
@@ -87,7 +103,10 @@ def activity_heatmap(
     span: timedelta = DAY,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the matrix of motion activity by location and hour of day, and return it cell by cell."""
+    """Publish the matrix of motion activity by location and hour of day, and return it cell by cell.
+
+    It shows when each room is in use. An hour in which a location sent nothing is 0.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     matrix = dashboard.activity_matrix(_trends(data, as_of, span, MOTION))
     return dashboard.matrix_cells(lake.publish("dashboard/activity_heatmap", matrix), "activity_rate")

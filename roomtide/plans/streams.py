@@ -21,7 +21,10 @@ RESTART_TIME = datetime(2025, 2, 27, tzinfo=UTC)
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Run the continuous ingest, and return what became of each reading according to store and quarantine."""
+    """Run the continuous ingest, and return what became of each reading according to store and quarantine.
+
+    Every reading is either stored or quarantined exactly once, however late it is and wherever the job is stopped.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     Replay(data["raw_readings"], "received_at").play(lambda raw: ingest.ingest_job(raw, data["sensors"], lake))
     stored = lake["readings"].read().withColumns({"reading_id": F.col("id"), "reason": F.lit("stored")})
@@ -30,7 +33,11 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str, *, lake_dir: str
 
 
 def stream_ingest_with_analytics(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Run ingest, five-minute analytics and monitoring together, and return the metrics table."""
+    """Run ingest, five-minute analytics and monitoring together, and return the metrics table.
+
+    A reading counts in its window only if it was received before the window ended. Later ones are stored all the
+    same.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["raw_readings"], "received_at", end_column="received_at")
     feed.play(lambda raw: ingest.ingest_with_analytics_job(raw, data["sensors"], lake))
@@ -45,7 +52,11 @@ def stream_quality(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
 
 
 def stream_message_fanout(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Write each broker message to the store and as a time-series point, and return where each ended up."""
+    """Write each broker message to the store and as a time-series point, and return where each ended up.
+
+    ``table_rows`` and ``points`` count the message's copies in the two sinks, which shows that redeliveries and
+    replays added none.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["broker_messages"], "received_at")
     feed.play(lambda received: messages.fanout_job(received, data["sensors"], lake))
@@ -55,7 +66,11 @@ def stream_message_fanout(spark: SparkSession, data_dir: str, *, lake_dir: str |
 def stream_message_resume(
     spark: SparkSession, data_dir: str, *, restart_at: datetime = RESTART_TIME, lake_dir: str | None = None
 ) -> DataFrame:
-    """Run the message archiver up to ``restart_at``, on to the end, and once more, and return each run's offsets."""
+    """Run the message archiver up to ``restart_at``, on to the end, and once more, and return each run's offsets.
+
+    Each message is taken by exactly one run, so the third finds nothing. ``skipped_offsets`` counts holes in what a
+    run saw.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["broker_messages"], "received_at", cuts=[restart_at])
     for _ in range(3):
@@ -64,14 +79,20 @@ def stream_message_resume(
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Drop redelivered and resent broker messages, and return the distinct readings."""
+    """Drop redelivered and resent broker messages, and return the distinct readings.
+
+    Two messages are the same reading if sensor, type, instant and value agree, whatever their topic or offset.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     Replay(data["broker_messages"], "received_at").play(lambda received: messages.deduplicate_job(received, lake))
     return lake["distinct_readings"].read().drop("month")
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Apply registry changes as they arrive, and return the final registry."""
+    """Apply registry changes as they arrive, and return the final registry.
+
+    An update that arrives after a newer one does not undo it.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     sensors = data["sensors"]
     if not lake["sensors"].exists():
@@ -82,7 +103,10 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str
 
 
 def stream_latest(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Keep the table of each sensor's newest reading current, and return it."""
+    """Keep the table of each sensor's newest reading current, and return it.
+
+    A dashboard can poll this small table instead of searching all history.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     replay_readings(data.readings()).play(lambda readings: upserts.latest_job(readings, data["sensors"], lake))
     return lake["latest_readings"].read()
@@ -104,7 +128,10 @@ def stream_location_activity(spark: SparkSession, data_dir: str, *, lake_dir: st
 
 
 def stream_occupancy_sessions(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """The sessions during which each room was occupied."""
+    """The sessions during which each room was occupied.
+
+    A session lasts while detections follow one another within 30 minutes.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = replay_readings(data.readings(MOTION))
     feed.play(lambda motion: windows.occupancy_sessions_job(motion, data["sensors"], lake))
@@ -112,7 +139,10 @@ def stream_occupancy_sessions(spark: SparkSession, data_dir: str, *, lake_dir: s
 
 
 def stream_occupied_heat(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """The readings that show a room to be too warm while someone is in it."""
+    """The readings that show a room to be too warm while someone is in it.
+
+    Each is a cue to cool or air the room: above 28 degrees, with motion there in the ten minutes before.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = replay_readings(data.readings(TEMPERATURE, MOTION))
     feed.play(lambda readings: alerts.occupied_heat_job(readings, data["sensors"], lake))
@@ -127,7 +157,10 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, *, lake_dir: str
 
 
 def stream_sustained_heat(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """The log of when the high-temperature alert of each sensor fired and when it was resolved."""
+    """The log of when the high-temperature alert of each sensor fired and when it was resolved.
+
+    It fires as soon as the heat has lasted five minutes, without waiting for the episode to end.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     replay_readings(data.readings(TEMPERATURE)).play(lambda readings: alerts.sustained_alert_job(readings, lake))
     return lake[f"alerts/{HIGH_TEMPERATURE.name}"].read()

@@ -49,6 +49,13 @@ class Dataset:
             return self.lake["readings"].read().where(F.col("sensor_type").isin([kind.name for kind in kinds]))
         return union_all(as_readings(self[kind.table], kind) for kind in kinds)
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which the tables that are present go by their names."""
+        for name in schemas.TABLES:
+            if name in self:
+                self[name].createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def verify(self, name: str) -> None:
         """Raise :class:`TableError` unless a table has its declared columns and a row of it can be read."""
         try:

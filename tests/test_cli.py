@@ -5,9 +5,12 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from roomtide import cli, plans
+from roomtide import Dataset, cli, plans
+from roomtide.jobs.transfer import append_to_database
+from roomtide.sources.database import Database
 from roomtide.streaming import live
 from tests.builders import NOON, at, broker_messages, payload, registry, values
+from tests.comparison import assert_same_rows
 
 
 def test_times_and_spans_are_read_as_written():
@@ -35,6 +38,18 @@ def test_options_reach_the_plan_and_the_result_is_written(spark, small_dir, tmp_
     assert set(values(spark.read.parquet(output), "alert", "threshold")) == {("temperature_high", 25.5)}
 
 
+def test_from_a_database_to_a_query(spark, small_dir, tmp_path, capsys):
+    data, database = Dataset(spark, small_dir), Database.embedded(spark, str(tmp_path / "database"))
+    append_to_database(data, database)
+    database.append(data["sensors"], "sensors")
+    export = str(tmp_path / "export")
+    cli.main(["export", database.url, export])
+    for name in ("sensors", "temperature_readings", "motion_events"):
+        assert_same_rows(Dataset(spark, export)[name], data[name])
+    cli.main(["sql", export, "SELECT count(*) AS n FROM humidity_readings"])
+    assert f"|{data['humidity_readings'].count()}|" in capsys.readouterr().out
+
+
 def test_from_json_feeds_to_a_report(lake, tmp_path, capsys):
     def stream(job: str, table: str, record: dict) -> None:
         (tmp_path / table).mkdir()
