@@ -54,11 +54,10 @@ def write_on_time_metrics(readings: DataFrame, lake: Lake, length: timedelta = W
 def backfill_late_windows(readings: DataFrame, lake: Lake, length: timedelta = WINDOW) -> DataFrame:
     """Correct the stored metrics of the windows that late readings missed, and return what changed.
 
-    Only those windows are aggregated again, and only the months with a correction are rewritten.
+    Only the months with a correction are rewritten. ``readings`` must cover whole windows.
     """
     table = lake["window_metrics"]
-    windows = materialize(window_metrics.late_windows(readings, length))
-    fresh = materialize(with_month(window_metrics.recompute(readings, windows, length), "window_start"))
+    fresh = materialize(with_month(window_metrics.metrics_of_missed_windows(readings, length), "window_start"))
     stored = join_null_safe(table.read(table.partitions_of(fresh)), fresh, METRIC_KEY, "left_semi")
     compared = join_null_safe(fresh, stored.select(*METRIC_KEY, F.col("value").alias("old_value")), METRIC_KEY, "left")
     corrections = materialize(compared.where(~F.col("old_value").eqNullSafe(F.col("value"))))

@@ -10,9 +10,9 @@ from roomtide.functions.columns import holds
 from roomtide.functions.times import DAY, HOUR, day_of, micros, micros_between
 from roomtide.operators.runs import find_runs
 from roomtide.operators.selection import identified, plausible
-from roomtide.operators.series import sensor_series
+from roomtide.operators.series import sensor_series, with_trailing_sums
 from roomtide.operators.trends import average
-from roomtide.schemas import SERIES
+from roomtide.schemas import READING_ORDER, SERIES
 
 FLAT_SLOPE = 1e-9
 
@@ -21,7 +21,8 @@ def rolling_anomalies(
     readings: DataFrame, span: timedelta = DAY, min_baseline: int = 12, deviations: int = 3
 ) -> DataFrame:
     """Readings far from the mean of the same sensor's readings in the ``span`` before them."""
-    with_baseline = sensor_series(readings).with_trailing_sums(span, **stats.summands(stats.cents()))
+    values = identified(readings).select(*SERIES, *READING_ORDER, "value")
+    with_baseline = with_trailing_sums(values, SERIES, span, **stats.summands(stats.cents()))
     return (
         with_baseline.where((F.col("reading_count") >= min_baseline) & stats.is_outlier(stats.cents(), deviations))
         .withColumns({"baseline_avg": stats.mean(), "baseline_std": stats.std_dev()})

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.operators.series import SLICE, Series
+from roomtide.operators.series import Series
+from roomtide.operators.slicing import SLICE
 
 
 def find_runs(

@@ -1,12 +1,8 @@
 """Window functions over series of any length.
 
 ``Window.partitionBy(sensor)`` sorts all of a sensor's rows in one task, and one sensor may hold a third of the
-table. :class:`Series` cuts long series into slices of similar size, runs the window within each slice, and
-hands each slice what it needs from the others, such as the total so far. The results are exactly those of the
-uncut window. Where the cuts fall only decides how evenly the work is spread.
-
-The cuts are sampled rows, chosen when the object is built. They follow the whole sort order, so a burst within
-one second, or many copies of one timestamp, is split as well. Short series are not cut at all.
+table. Here a window runs within each slice of a series, and each slice is handed what it needs from the others,
+such as the total so far. The results are exactly those of the uncut window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,32 +12,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import ColumnLike, computed_once, holds
-from roomtide.functions.times import micros, shifted
+from roomtide.functions.columns import ColumnLike, computed_once
+from roomtide.functions.times import micros
 from roomtide.operators.selection import identified
+from roomtide.operators.slicing import SLICE, Carry, Cuts
 from roomtide.schemas import READING_ORDER, SERIES
-from roomtide.session import MIN_SLICE_ROWS
-
-SAMPLES_PER_SLICE = 8
-SLICES_PER_SHUFFLE_PARTITION = 4
-# Bounds the two tables that are broadcast, the cuts and the slice summaries, whatever the size of the data.
-MAX_SLICES = 50_000
-
-SLICE = "_slice"
-_CUTS = "_cuts"
-_LARGEST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Scan:
     """A window function in three parts.
 
-    ``summary`` aggregates a slice. ``carry`` turns the summaries, seen through a window over the slices, into
-    what each slice inherits. ``result`` combines that with a window over the slice's own rows.
+    ``summary`` aggregates a slice, ``carry`` turns the summaries into what each slice inherits, and ``result``
+    combines that with a window over the slice's own rows.
     """
 
     summary: Column
-    carry: Callable[[Column, WindowSpec], Column]
+    carry: Carry
     result: Callable[[Column, WindowSpec], Column]
 
 
@@ -68,24 +55,23 @@ def overall(aggregate: Callable[[ColumnLike], Column], column: ColumnLike) -> Sc
 class Series:
     """``rows`` grouped by non-null ``keys`` and sorted by ``order``, which must tell a group's rows apart.
 
-    ``rows`` are read more than once and must be the same each time.
+    ``rows`` are sampled at once, to choose the cuts, and must be the same when they are read again.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.rows = rows
         self.keys = list(keys)
-        self.order = list(order)
         self.window = Window.partitionBy(*keys, SLICE).orderBy(*order)
         self._position = F.struct(*order)
-        self._cuts, self._most_cuts = _choose_cuts(rows, self.keys, self.order)
+        self._cuts = Cuts(rows, keys, order)
 
     @property
     def is_cut(self) -> bool:
-        return self._most_cuts > 0
+        return bool(self._cuts)
 
     def sliced(self) -> DataFrame:
         """The rows with their slice number. A series' slices count from 0 without gaps."""
-        return self._locate({SLICE: self._position}).drop(_CUTS)
+        return self._located().select(*self.rows.columns, SLICE)
 
     def with_previous(self, **columns: ColumnLike) -> DataFrame:
         """The rows with ``columns`` as they were in the row just before."""
@@ -102,11 +88,11 @@ class Series:
             lambda last, slices: F.last(last, ignorenulls=True).over(_up_to(slices, -1)),
             lambda carried, rows: F.coalesce(F.last(column, ignorenulls=True).over(_up_to(rows, 0)), carried),
         )
-        return self._scanned({name: scan}, summarised=column.isNotNull())
+        return self._scanned({name: scan}, self._located("inner").where(column.isNotNull()))
 
     def annotate(self, **scans: Scan) -> DataFrame:
         """The rows with one more column for each scan, at the cost of one shuffle of the rows."""
-        return self._scanned(scans, summarised=F.lit(True))
+        return self._scanned(scans, self._located("inner"))
 
     def with_lookback(
         self, lookback: int, block_rows: int, compute: Callable[[DataFrame, WindowSpec], DataFrame], **scans: Scan
@@ -124,134 +110,75 @@ class Series:
         window = Window.partitionBy(*self.keys, "_block").orderBy("position")
         return compute(blocks, window).where(F.col("_block") == home).drop("_block", "position")
 
-    def with_trailing_sums(self, span: timedelta, **amounts: Column) -> DataFrame:
-        """Sum ``amounts`` over the rows from ``span`` before each row's time up to, but excluding, that time.
-
-        The order must be a timestamp and a whole-number id. A row's amount enters the sum just after its time
-        and leaves it ``span`` later, so each sum is the difference of two running totals and takes constant
-        time however many rows the span holds. A row is sent to the slices where it stands, enters and leaves.
-        """
-        time, tiebreak = self.order
-
-        def just_after(moment: Column) -> Column:
-            return F.struct(moment.alias(time), F.lit(_LARGEST_ID).alias(tiebreak))
-
-        places = {
-            "_stands": self._position,
-            "_enters": just_after(F.col(time)),
-            "_leaves": just_after(shifted(time, span)),
-        }
-
-        def copies(how: str) -> DataFrame:
-            return self._locate(places, how).withColumn(SLICE, F.explode(F.array_distinct(F.array(*places))))
-
-        def totals(place: str) -> dict[str, Column]:
-            is_here = F.col(place) == F.col(SLICE)
-            return {name: F.sum(F.when(is_here, amount).otherwise(0)) for name, amount in amounts.items()}
-
-        entering, leaving = totals("_enters"), totals("_leaves")
-        rows, carried = copies("left"), dict.fromkeys(amounts, F.lit(0))
-        if self.is_cut:
-            balances = [(entering[name] - leaving[name]).alias(name) for name in amounts]
-            summaries = copies("inner").groupBy(*self.keys, SLICE).agg(*balances)
-            rows, carried = self._inherit(rows, summaries, dict.fromkeys(amounts, _sum_before))
-
-        by_time = Window.partitionBy(*self.keys, SLICE).orderBy("_micros")
-        entered = by_time.rangeBetween(Window.unboundedPreceding, -1)
-        left = by_time.rangeBetween(Window.unboundedPreceding, -1 - micros(span))
-        sums = {
-            name: F.zeroifnull(carried[name])
-            + F.zeroifnull(entering[name].over(entered))
-            - F.zeroifnull(leaving[name].over(left))
-            for name in amounts
-        }
-        return (
-            rows.withColumn("_micros", F.unix_micros(time))
-            .withColumns(sums)
-            .where(F.col("_stands") == F.col(SLICE))
-            .select(*self.rows.columns, computed_once({name: F.col(name) for name in sums}))
-        )
+    def _located(self, how: str = "left") -> DataFrame:
+        return self._cuts.locate(self.rows, {SLICE: self._position}, how)
 
     def _with_neighbour(self, offset: int, columns: Mapping[str, ColumnLike]) -> DataFrame:
         """The row at a cut joins the slices on both sides, and is kept on the side where its neighbour is."""
         neighbours = {name: F.lead(column, offset).over(self.window) for name, column in columns.items()}
-        rows = self._locate({SLICE: self._position})
-        at_cut = holds(F.get(_CUTS, F.col(SLICE) - 1) == self._position) if self.is_cut else F.lit(False)
+        sides = F.when(self._cuts.is_at_cut(self._position), F.lit([-1, 1])).otherwise(F.lit([0]))
         return (
-            rows.withColumn("_side", F.explode(F.when(at_cut, F.lit([-1, 1])).otherwise(F.lit([0]))))
+            self._located()
+            .withColumn("_side", F.explode(sides))
             .withColumn(SLICE, F.col(SLICE) + F.least("_side", F.lit(0)))
             .withColumns(neighbours)
             .where(F.col("_side") != -offset)
             .select(*self.rows.columns, *neighbours)
         )
 
-    def _scanned(self, scans: Mapping[str, Scan], summarised: Column) -> DataFrame:
-        rows, carried = self.sliced(), dict.fromkeys(scans, F.lit(None))
-        if self.is_cut:
-            summaries = (
-                self._locate({SLICE: self._position}, "inner")
-                .where(summarised)
-                .groupBy(*self.keys, SLICE)
-                .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
-            )
-            rows, carried = self._inherit(rows, summaries, {name: scan.carry for name, scan in scans.items()})
+    def _scanned(self, scans: Mapping[str, Scan], summarised: DataFrame) -> DataFrame:
+        summaries = {name: (scan.summary, scan.carry) for name, scan in scans.items()}
+        rows, carried = self._cuts.inherit(self.sliced(), summarised, summaries)
         results = [scan.result(carried[name], self.window).alias(name) for name, scan in scans.items()]
         return rows.select(*self.rows.columns, *results)
 
-    def _locate(self, positions: Mapping[str, Column], how: str = "left") -> DataFrame:
-        """Add the slice of each position. With ``how="inner"``, keep only the series that are cut."""
-        rows = self.rows.withColumns(dict.fromkeys(positions, F.lit(0)))
-        if not self.is_cut:
-            return rows
-        rows = rows.join(F.broadcast(self._cuts), self.keys, how)
-        # A binary search for the number of cuts at or before the position, unrolled so that it is compiled.
-        for step in (2**bit for bit in reversed(range(self._most_cuts.bit_length()))):
-            rows = rows.withColumns(
-                {
-                    name: F.col(name) + F.when(F.get(_CUTS, F.col(name) + (step - 1)) <= at, step).otherwise(0)
-                    for name, at in positions.items()
-                }
-            )
-        return rows
-
-    def _inherit(
-        self, rows: DataFrame, summaries: DataFrame, carries: Mapping[str, Callable[[Column, WindowSpec], Column]]
-    ) -> tuple[DataFrame, dict[str, Column]]:
-        """Give the rows of each slice what the other slices' summaries pass on to it."""
-        slice_key = [*self.keys, SLICE]
-        every_slice = self._cuts.select(*self.keys, F.explode(F.sequence(F.lit(0), F.size(_CUTS))).alias(SLICE))
-        in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
-        inherited = [carry(F.col(name), in_order).alias(f"_carried_{name}") for name, carry in carries.items()]
-        per_slice = every_slice.join(F.broadcast(summaries), slice_key, "left").select(*slice_key, *inherited)
-        columns = {name: F.col(f"_carried_{name}") for name in carries}
-        return rows.join(F.broadcast(per_slice), slice_key, "left"), columns
-
 
 def sensor_series(readings: DataFrame) -> Series:
     """The values of each identified sensor and type, by timestamp and then id."""
     return Series(identified(readings).select(*SERIES, *READING_ORDER, "value"), SERIES, READING_ORDER)
 
 
-def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame | None, int]:
-    """The sorted positions at which each long series starts a new slice, and the most that any series has."""
-    spark = rows.sparkSession
-    slices = min(SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-
-    # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that made the rows.
-    chance = F.abs(F.xxhash64(*order, F.lit(1)).cast("double")) / 2.0**63
-    candidates = rows.select(*keys, *order).where(chance <= SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark))
-    # Dealing them into as many lots as there may be slices, and drawing a few from each, bounds the sample.
-    ticket = F.hash(*keys, *order)
-    draw = F.row_number().over(Window.partitionBy(F.pmod(ticket, F.lit(slices))).orderBy(ticket))
-    sample = candidates.withColumn("_draw", draw).where(F.col("_draw") <= SAMPLES_PER_SLICE)
-
-    positions = F.sort_array(F.collect_set(F.struct(*order)))
-    spaced = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    cuts = sample.groupBy(*keys).agg(spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)
-    chosen = cuts.toArrow()
-    if not chosen.num_rows:
-        return None, 0
-    return spark.createDataFrame(chosen, cuts.schema), max(len(series) for series in chosen[_CUTS])
+def with_trailing_sums(rows: DataFrame, keys: Sequence[str], span: timedelta, **amounts: Column) -> DataFrame:
+    """Sum ``amounts`` over a key's rows from ``span`` before each row's ``timestamp`` up to, but excluding, it.
+
+    A row's amount enters the sum just after its time and leaves it ``span`` later, so each sum is the difference
+    of two running totals and takes constant time however many rows the span holds. A row is sent to the slices
+    where it stands, enters and leaves, and the cuts balance all three. Its ``id`` splits the rows of one instant.
+    """
+
+    def position(later: timedelta, just_after: bool) -> Column:
+        time = (F.col("_micros") + micros(later)).alias("time")
+        return F.struct(time, F.lit(just_after).alias("just_after"), "id")
+
+    def totals(place: str) -> dict[str, Column]:
+        is_here = F.col(place) == F.col(SLICE)
+        return {name: F.sum(F.when(is_here, amount).otherwise(0)) for name, amount in amounts.items()}
+
+    places = {
+        "_stands": position(timedelta(0), just_after=False),
+        "_enters": position(timedelta(0), just_after=True),
+        "_leaves": position(span, just_after=True),
+    }
+    timed = rows.withColumn("_micros", F.unix_micros("timestamp"))
+    cuts = Cuts(timed.select(*keys, F.inline(F.array(*places.values()))), keys, ["time", "just_after", "id"])
+    copies, of_long_series = (
+        cuts.locate(timed, places, how).withColumn(SLICE, F.explode(F.array_distinct(F.array(*places))))
+        for how in ("left", "inner")
+    )
+    entering, leaving = totals("_enters"), totals("_leaves")
+    balances = {name: (entering[name] - leaving[name], _sum_before) for name in amounts}
+    copies, carried = cuts.inherit(copies, of_long_series, balances)
+
+    by_time = Window.partitionBy(*keys, SLICE).orderBy("_micros")
+    entered, left = (by_time.rangeBetween(Window.unboundedPreceding, -1 - age) for age in (0, micros(span)))
+    sums = {
+        name: F.zeroifnull(carried[name])
+        + F.zeroifnull(entering[name].over(entered))
+        - F.zeroifnull(leaving[name].over(left))
+        for name in amounts
+    }
+    at_home = copies.withColumns(sums).where(F.col("_stands") == F.col(SLICE))
+    return at_home.select(*rows.columns, computed_once({name: F.col(name) for name in sums}))
 
 
 def _up_to(window: WindowSpec, last: int) -> WindowSpec:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions import stats
-from roomtide.functions.columns import holds, join_null_safe
+from roomtide.functions.columns import holds
 from roomtide.functions.kinds import per_kind
 from roomtide.functions.times import MINUTE, floor_time, instant, shifted
 from roomtide.model import KINDS, Kinds, SensorKind
@@ -25,9 +25,9 @@ def trailing_window(readings: DataFrame, as_of: datetime, length: timedelta = WI
     return summarise(time_range(readings, as_of - length, as_of), *SERIES).withColumns(bounds)
 
 
-def aligned_windows(readings: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """Each sensor's summary over every clock-aligned window in which it reported."""
-    summaries = summarise(readings, *SERIES, floor_time("timestamp", length).alias("window_start"))
+def aligned_windows(readings: DataFrame, length: timedelta = WINDOW, **further: Column) -> DataFrame:
+    """Each sensor's summary, and any ``further`` aggregates, over every clock-aligned window in which it reported."""
+    summaries = summarise(readings, *SERIES, floor_time("timestamp", length).alias("window_start"), **further)
     return summaries.withColumn("window_end", shifted("window_start", length))
 
 
@@ -76,16 +76,7 @@ def missed_window(length: timedelta = WINDOW, arrival: str = "created_at") -> Co
     return holds(F.col(arrival) >= shifted(floor_time("timestamp", length), length))
 
 
-def late_windows(readings: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """The windows of each sensor that some reading missed."""
-    late = readings.where(missed_window(length))
-    return late.select(*SERIES, floor_time("timestamp", length).alias("window_start")).distinct()
-
-
-def recompute(readings: DataFrame, windows: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """The metrics and ``late_count`` of just the given sensor windows, from all of their readings."""
-    key = [*SERIES, "window_start"]
-    placed = readings.withColumn("window_start", floor_time("timestamp", length))
-    wanted = join_null_safe(placed, windows, key, "left_semi")
-    summaries = summarise(wanted, *key, late_count=F.count_if(missed_window(length)))
-    return as_metrics(summaries.withColumn("window_end", shifted("window_start", length)), "late_count")
+def metrics_of_missed_windows(readings: DataFrame, length: timedelta = WINDOW) -> DataFrame:
+    """The metrics, from all of its readings, of each sensor's window that ``late_count`` of them missed."""
+    summaries = aligned_windows(readings, length, late_count=F.count_if(missed_window(length)))
+    return as_metrics(summaries.where(F.col("late_count") > 0), "late_count")

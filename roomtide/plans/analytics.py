@@ -86,17 +86,23 @@ def store_window_metrics(
 
 
 def backfill_late_windows(
-    spark: SparkSession, data_dir: str, *, length: timedelta = WINDOW, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    length: timedelta = WINDOW,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Merge what late readings change into the metrics table, and return each metric's old and new value.
 
     The live jobs write each window once and never correct it. A lake without a metrics table first gets the one
-    that they would have written.
+    that they would have written. A routine run passes ``since`` to leave older windows unread.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     if not lake["window_metrics"].exists():
         summaries.write_on_time_metrics(data.readings(), lake, length)
-    return summaries.backfill_late_windows(data.readings(), lake, length)
+    start = period_start(since, length) if since else None
+    return summaries.backfill_late_windows(selection.time_range(data.readings(), start), lake, length)
 
 
 def sensor_trends(

@@ -1,20 +1,27 @@
 """Sliced windows against the plain windows that they stand in for."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.functions.times import MINUTE, micros
 from roomtide.operators.asof import asof_join
 from roomtide.operators.runs import find_runs
-from roomtide.operators.series import SLICE, Series, overall, row_number, running_sum
+from roomtide.operators.series import Series, overall, row_number, running_sum, with_trailing_sums
+from roomtide.operators.slicing import SLICE, Cuts
 from roomtide.session import MIN_SLICE_ROWS
 from tests.builders import at, configured, frame, values
 from tests.comparison import assert_same_rows
 
 COLUMNS = "key string, timestamp timestamp, id bigint, value bigint"
+FINELY_CUT = {MIN_SLICE_ROWS.key: 50, "spark.sql.shuffle.partitions": 16}
+
+
+def largest_slice(located: DataFrame) -> int:
+    return max(values(located.groupBy("key", SLICE).count(), "count"))
 
 
 def in_order() -> WindowSpec:
@@ -40,9 +47,8 @@ def series(request, spark, rows):
 
 
 def test_no_slice_holds_much_of_a_busy_series(spark, rows):
-    with configured(spark, {MIN_SLICE_ROWS.key: 50, "spark.sql.shuffle.partitions": 16}):
-        slices = Series(rows, ["key"], ["timestamp", "id"]).sliced().groupBy("key", SLICE).count()
-    assert max(values(slices, "count")) < rows.count() / 10
+    with configured(spark, FINELY_CUT):
+        assert largest_slice(Series(rows, ["key"], ["timestamp", "id"]).sliced()) < rows.count() / 10
 
 
 def test_neighbours(series, rows):
@@ -74,11 +80,19 @@ def test_lookback_reaches_into_the_block_before(series, rows):
 
 
 @pytest.mark.parametrize("minutes", [3, 200])
-def test_trailing_sums(series, rows, minutes):
+@pytest.mark.parametrize("slice_rows", [50, 10**9])
+def test_trailing_sums(spark, rows, slice_rows, minutes):
     span = minutes * MINUTE
     trailing = Window.partitionBy("key").orderBy(F.unix_micros("timestamp")).rangeBetween(-micros(span), -1)
     expected = rows.withColumn("total", F.zeroifnull(F.sum("value").over(trailing)))
-    assert_same_rows(series.with_trailing_sums(span, total=F.col("value")), expected)
+    with configured(spark, {MIN_SLICE_ROWS.key: slice_rows}):
+        assert_same_rows(with_trailing_sums(rows, ["key"], span, total=F.col("value")), expected)
+
+
+def test_a_burst_does_not_leave_the_trailing_sum_in_a_single_slice(spark, rows):
+    with configured(spark, FINELY_CUT), patch.object(Cuts, "inherit", autospec=True, side_effect=Cuts.inherit) as spy:
+        with_trailing_sums(rows, ["key"], 1000 * MINUTE, total=F.col("value"))
+    assert largest_slice(spy.call_args.args[1]) < rows.count() / 5
 
 
 @pytest.mark.parametrize("above", [-1, 1, 50])
