@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import ColumnLike, as_column, first_match
-from roomtide.model import KINDS, Kinds, SensorKind
+from roomtide.model import KINDS, Kinds, Limits, SensorKind
 from roomtide.schemas import VALUE_TYPE
 
 
@@ -21,6 +21,11 @@ def per_kind(
     return first_match((as_column(sensor_type) == kind.name, choose(kind)) for kind in kinds)
 
 
+def per_kind_limits(choose: Callable[[SensorKind], Limits], kinds: Kinds) -> tuple[Column, Column]:
+    """The low and the high one of the limits that ``choose`` gives for the row's kind."""
+    return per_kind(lambda kind: choose(kind)[0], kinds), per_kind(lambda kind: choose(kind)[1], kinds)
+
+
 def classify_sensor(sensor_id: ColumnLike = "sensor_id", kinds: Kinds = KINDS) -> Column:
     """The first kind whose marker the id contains, case-sensitively, or null."""
     return first_match((as_column(sensor_id).contains(kind.id_marker), kind.name) for kind in kinds)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.functions.kinds import per_kind
+from roomtide.functions.kinds import per_kind_limits
 from roomtide.functions.times import HOUR, hour_of, shifted
 from roomtide.learning.training import Evaluation, in_fixed_order, keep_model, load_model, with_features
 from roomtide.model import CLIMATE, Kinds
@@ -33,7 +33,7 @@ JUMP = 0.04
 
 def health_history(readings: DataFrame, kinds: Kinds = CLIMATE) -> DataFrame:
     """Each sensor's symptoms over all its readings so far, at the ``timestamp`` when each of its hours ended."""
-    low, high = (per_kind(lambda kind, side=side: kind.valid_range[side], kinds) for side in (0, 1))
+    low, high = per_kind_limits(lambda kind: kind.valid_range, kinds)
     place = (F.col("value").cast("double") - low) / (high - low)
     is_code = ~place.between(-ERROR_CODE_MARGIN, 1 + ERROR_CODE_MARGIN)
     step = F.when(

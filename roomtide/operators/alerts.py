@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions import stats
 from roomtide.functions.columns import first_match, holds
-from roomtide.functions.kinds import per_kind
+from roomtide.functions.kinds import per_kind, per_kind_limits
 from roomtide.functions.times import (
     DAY,
     HOUR,
@@ -55,7 +55,7 @@ def above_limit(kinds: Kinds = CLIMATE) -> Column:
 def threshold_alerts(readings: DataFrame, kinds: Kinds = CLIMATE) -> DataFrame:
     """Every reading strictly beyond a limit, with the limit that it passed."""
     is_low = below_limit(kinds)
-    low, high = (per_kind(lambda kind, side=side: kind.alert_limits[side], kinds) for side in (0, 1))
+    low, high = per_kind_limits(lambda kind: kind.alert_limits, kinds)
     return readings.where(is_low | above_limit(kinds)).select(
         "sensor_type",
         "id",

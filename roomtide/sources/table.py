@@ -12,10 +12,12 @@ A table has one writing job at a time and any number of readers.
 """
 
 import json
+import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +31,8 @@ COMMIT = "commit"
 # After this many appends, the writer merges those of its folders that are smaller than this.
 APPENDS_PER_MERGE = 64
 SMALL_FOLDER_BYTES = 32 * 2**20
+# How long a writer leaves the folders that it has replaced in place for those who are still reading them.
+READER_GRACE = timedelta(hours=2)
 
 Partition = tuple[str, ...]
 
@@ -57,6 +61,7 @@ class Table:
         self._number = 0
         self._version = _Version()
         self._written_here: set[str] = set()
+        self._replaced_at: dict[str, float] = {}
         self._last_read: set[str] | None = None
         self._appends = 0
 
@@ -132,14 +137,15 @@ class Table:
         if retired := self._folders_to_retire(partitions):
             self._commit(self._schema(), retired=retired)
 
-    def vacuum(self) -> None:
-        """Free the folders that this very object wrote and has since replaced.
+    def vacuum(self, grace: timedelta = timedelta(0)) -> None:
+        """Free the folders that this very object wrote and, at least ``grace`` ago, replaced.
 
-        Folders of other runs may still have readers, so they are only listed, by :meth:`unused_folders`.
+        Folders of other runs are never deleted, only listed by :meth:`unused_folders`.
         """
-        for folder in self._written_here - set(self._current().folders):
+        deadline = time.monotonic() - grace.total_seconds()
+        for folder in [folder for folder, replaced_at in self._replaced_at.items() if replaced_at <= deadline]:
             self._folder.remove(folder)
-            self._written_here.discard(folder)
+            del self._replaced_at[folder]
 
     def unused_folders(self) -> list[str]:
         """Folders that hold replaced rows or the remains of failed writes, and are safe to delete when idle."""
@@ -153,7 +159,6 @@ class Table:
         self._appends += 1
         if self._appends % APPENDS_PER_MERGE:
             return
-        self.vacuum()
         small = [folder for folder in self._written_here if self._folder.size(folder) < SMALL_FOLDER_BYTES]
         per_partition = Counter(map(_partition_of, small))
         if small := [folder for folder in small if per_partition[_partition_of(folder)] > 1]:
@@ -187,9 +192,7 @@ class Table:
         self._current()
         commit = f"{COMMIT}={self._number + 1:08d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(self._folder / commit)
-        folders = self._leaves(commit)
-        self._written_here.update(folders)
-        return folders
+        return self._leaves(commit)
 
     def _leaves(self, commit: str) -> list[str]:
         folders = [commit]
@@ -212,6 +215,9 @@ class Table:
         )
         self._folder.publish_text(_version_file(self._number + 1), json.dumps(asdict(version)))
         self._number, self._version = self._number + 1, version
+        self._replaced_at |= dict.fromkeys(self._written_here.intersection(retired), time.monotonic())
+        self._written_here = self._written_here.union(written).difference(retired)
+        self.vacuum(READER_GRACE)
 
     def _current(self) -> _Version:
         """The newest version, found in growing steps because a stream leaves too many to list."""
@@ -245,7 +251,6 @@ class KeyedTable(Table):
 
     def _tidy(self) -> None:
         if len(self._folders(None)) > self.max_layers:
-            self.vacuum()
             self.replace(self.read())
 
     def _rows(self, folders: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from roomtide.operators.messages import decode, route, stored_readings
 from roomtide.operators.validation import accepted, screen
 from roomtide.schemas import READING_COLUMNS
+from roomtide.session import materialize
 from roomtide.sources.lake import Lake
 from roomtide.streaming import alerts, ingest, messages, upserts, windows
 from roomtide.streaming.runner import StreamingJob
@@ -26,16 +27,16 @@ FEED_JOBS = {
     "sensor_updates": {"registry": upserts.registry_job},
 }
 
-# The jobs that take the storable readings in a feed of raw readings or of broker messages.
+# The jobs that take the storable readings in a feed of raw readings or of broker messages, and the registry.
 READING_JOBS = {
-    "latest": lambda readings, lake: upserts.latest_job(readings, lake["sensors"], lake),
-    "window_metrics": windows.window_metrics_job,
-    "location_activity": lambda readings, lake: windows.location_activity_job(readings, lake["sensors"].read(), lake),
-    "occupancy_sessions": lambda readings, lake: windows.occupancy_sessions_job(readings, lake["sensors"].read(), lake),
-    "occupied_heat": lambda readings, lake: alerts.occupied_heat_job(readings, lake["sensors"], lake),
-    "threshold_alerts": alerts.threshold_alert_job,
-    "sustained_heat": alerts.sustained_alert_job,
-    "offline_alerts": alerts.offline_alert_job,
+    "latest": upserts.latest_job,
+    "location_activity": windows.location_activity_job,
+    "occupancy_sessions": windows.occupancy_sessions_job,
+    "occupied_heat": alerts.occupied_heat_job,
+    "window_metrics": lambda readings, _, lake: windows.window_metrics_job(readings, lake),
+    "threshold_alerts": lambda readings, _, lake: alerts.threshold_alert_job(readings, lake),
+    "sustained_heat": lambda readings, _, lake: alerts.sustained_alert_job(readings, lake),
+    "offline_alerts": lambda readings, _, lake: alerts.offline_alert_job(readings, lake),
 }
 
 JOB_NAMES = [*(name for jobs in FEED_JOBS.values() for name in jobs), *READING_JOBS]
@@ -43,15 +44,16 @@ JOB_NAMES = [*(name for jobs in FEED_JOBS.values() for name in jobs), *READING_J
 
 def combined_job(names: Sequence[str], table: str, feed: DataFrame, lake: Lake) -> StreamingJob:
     """The named jobs as one, on a ``feed`` of rows of ``table``."""
-
-    def build(name: str) -> StreamingJob:
-        if name in FEED_JOBS[table]:
-            return FEED_JOBS[table][name](feed, lake)
-        if name in READING_JOBS and table != "sensor_updates":
-            return READING_JOBS[name](_storable(table, feed, lake["sensors"].read()), lake)
-        raise ValueError(f"The job {name} cannot run on a feed of {table}")
-
-    return StreamingJob(*[stream for name in names for stream in build(name).streams])
+    possible = {*FEED_JOBS[table], *(READING_JOBS if table != "sensor_updates" else ())}
+    if misfits := [name for name in names if name not in possible]:
+        raise ValueError(f"{', '.join(misfits)} cannot run on a feed of {table}")
+    jobs = [FEED_JOBS[table][name](feed, lake) for name in names if name in FEED_JOBS[table]]
+    if on_readings := [name for name in names if name in READING_JOBS]:
+        # A copy of their own, because these streams outlive any one version of the registry's files.
+        sensors = materialize(lake["sensors"].read())
+        readings = _storable(table, feed, sensors)
+        jobs += [READING_JOBS[name](readings, sensors, lake) for name in on_readings]
+    return StreamingJob(*[stream for job in jobs for stream in job.streams])
 
 
 def _storable(table: str, feed: DataFrame, sensors: DataFrame) -> DataFrame:

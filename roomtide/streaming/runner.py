@@ -126,7 +126,6 @@ def into_table(
             # The table needs nothing, but Spark saves the batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         elif output_mode == "complete":
-            table.vacuum()
             table.replace(finish(batch), load=load)
         elif output_mode == "update":
             table.upsert(finish(batch), load)

@@ -50,6 +50,17 @@ def test_a_named_delivery_is_ingested_once(spark, small_dir, lake):
     assert [stored_after("monday"), stored_after("tuesday")] == [once, 2 * once]
 
 
+@pytest.mark.parametrize("failing", ["readings", "quarantine"])
+def test_a_registration_between_a_failure_and_its_repeat_loses_nothing(lake, monkeypatch, failing):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(lake[failing], "append", fail)
+        ingest.ingest(raw_readings(payload()), registry(), lake, Load("feed"))
+    ingest.ingest(raw_readings(payload()), registry(temp_sensor_1="hall"), lake, Load("feed"))
+    ingest.replay_quarantine(registry(temp_sensor_1="hall"), lake)
+    assert values(lake["readings"].read(), "id") == [1]
+    assert lake["quarantine"].read().isEmpty()
+
+
 def test_replay_recovers_each_reading_once_even_after_a_failure(lake, monkeypatch):
     raw = raw_readings(payload(), payload("temp_sensor_2"), payload("temp_sensor_3"), payload("temp_sensor_2", 99))
     ingest.ingest(raw, registry(temp_sensor_1="hall"), lake, Load("feed"))

@@ -1,5 +1,6 @@
 """What a table in the lake guarantees."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -73,6 +74,14 @@ def test_a_reader_keeps_the_version_that_it_opened(table):
     assert values(before, "number") == [1, 2]
 
 
+def test_replaced_folders_are_freed_once_readers_have_had_their_time(table, monkeypatch):
+    table.replace(rows(("c", 3)))
+    assert len(table.unused_folders()) == 2
+    monkeypatch.setattr(tables, "READER_GRACE", timedelta(0))
+    table.append(rows(("c", 4)))
+    assert table.unused_folders() == []
+
+
 def test_a_rewrite_does_not_discard_what_another_job_added_meanwhile(spark, path, table):
     seen = table.read()
     Table(spark, path, ["part"]).append(rows(("a", 3)))

@@ -66,6 +66,7 @@ def test_nested_keys_are_not_mistaken_for_fields():
 
 def test_numbers_are_rounded_as_written():
     rounded = {"22.345": 22.35, "22.344999999999999": 22.34, "2.2345e1": 22.35, "-0.005": -0.01, "999.995": None}
+    rounded |= dict.fromkeys(["1e999", "9" * 50, "true"])
     parsed = parse_payloads(raw_readings(*[f'{{"value": {text}}}' for text in rounded]))
     assert values(parsed, "value", by="reading_id") == list(rounded.values())
 
