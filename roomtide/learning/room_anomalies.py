@@ -19,8 +19,8 @@ SIGNALS = tuple(kind.name for kind in KINDS)
 PAIRS = tuple(combinations(SIGNALS, 2))
 
 # What a room has shown is weighed against this many imagined ordinary days and hours.
-_PRIOR_DAYS = 1
-_PRIOR_HOURS = 12
+PRIOR_DAYS = 1
+PRIOR_HOURS = 12
 # Keeps a signal that never varies from dividing by zero.
 _MIN_VARIANCE = 1e-4
 
@@ -35,7 +35,7 @@ def residuals(hours: DataFrame) -> DataFrame:
     def residual(signal: str) -> Column:
         offset = F.col(f"{signal}_residual")
         others = F.count(offset).over(same_hour) - 1
-        return offset - F.try_divide(F.sum(offset).over(same_hour) - offset, others + _PRIOR_DAYS)
+        return offset - F.try_divide(F.sum(offset).over(same_hour) - offset, others + PRIOR_DAYS)
 
     centred = hours.withColumns({f"{name}_residual": F.col(name) - F.avg(name).over(room) for name in SIGNALS})
     return centred.withColumns({f"{name}_residual": residual(name) for name in SIGNALS})
@@ -51,10 +51,10 @@ def fit(hours: DataFrame) -> DataFrame:
 
     # Adding the prior to the diagonal alone keeps every room's correlation matrix invertible.
     squares = {
-        name: total(stray**2) + _PRIOR_HOURS * max(fleet[name] or 0, _MIN_VARIANCE) for name, stray in strays.items()
+        name: total(stray**2) + PRIOR_HOURS * max(fleet[name] or 0, _MIN_VARIANCE) for name, stray in strays.items()
     }
     return hours.groupBy("location").agg(
-        *[F.sqrt(squares[name] / (F.count(strays[name]) + _PRIOR_HOURS)).alias(f"{name}_spread") for name in SIGNALS],
+        *[F.sqrt(squares[name] / (F.count(strays[name]) + PRIOR_HOURS)).alias(f"{name}_spread") for name in SIGNALS],
         *[(total(strays[a] * strays[b]) / F.sqrt(squares[a] * squares[b])).alias(f"{a}_{b}") for a, b in PAIRS],
     )
 

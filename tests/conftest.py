@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from roomtide import Lake, get_session
 from tests.awkward import awkward_tables, write_tables
+from tests.planted import planted_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -42,6 +43,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("planted"), planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -12,12 +12,12 @@ from roomtide.jobs import expiry, ingest, reporting, store, summaries
 from roomtide.jobs.registry import upsert_sensors
 from roomtide.operators import window_metrics
 from roomtide.operators.registry import location_history, refresh_last_reading
-from roomtide.plans import intake, monitoring, panels, storage
+from roomtide.plans import intake, monitoring, panels, sql, storage
 from roomtide.sources.dataset import TableError
 from roomtide.sources.table import Load, Table
 from tests.awkward import write_tables
 from tests.builders import NOON, arrow_table, at, frame, payload, raw_readings, readings, registry, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, duck
 
 
 def files_of(lake: Lake, name: str, *partition: str) -> list[str]:
@@ -123,6 +123,18 @@ def test_partitions_appear_as_rows_need_them_and_a_new_load_replaces_them(lake):
     assert values(store.partition_report(lake)) == [described]
 
 
+def test_the_partition_report_counts_every_row(spark, awkward_dir):
+    expected = f"""
+        SELECT table_name, table_name || strftime(timestamp, '_p%Y_%m') AS partition_name,
+               date_trunc('month', timestamp)::TIMESTAMP AS range_start,
+               date_trunc('month', timestamp)::TIMESTAMP + INTERVAL 1 MONTH AS range_end, count(*) AS row_count
+        FROM ({sql.statement("all_readings")})
+        GROUP BY ALL
+    """
+    report = storage.partition_report(spark, awkward_dir).where("size_bytes > 0")
+    assert_same_rows(report.drop("size_bytes", "size_text"), duck(awkward_dir, expected))
+
+
 def test_retention_drops_old_months_thins_the_boundary_and_leaves_the_rest(lake):
     times = [at(days=-60), at(days=-30, microseconds=-1), at(days=-30), at(days=-8), at(days=1)]
     taken = readings([("a", time, 20) for time in times])

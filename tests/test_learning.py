@@ -1,21 +1,26 @@
-"""The models: their held-out quality, that they never see the future, and that they find what was planted."""
+"""The predictive models: their held-out quality, and that they never see the future."""
 
 from datetime import UTC, datetime
-from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roomtide import CLIMATE, HUMIDITY, MOTION, TEMPERATURE, Dataset
+from roomtide import CLIMATE, MOTION, Dataset
 from roomtide.functions.times import HOUR, MINUTE, instant
-from roomtide.learning import faults, forecast, occupancy, patterns, profiles, room_anomalies
+from roomtide.learning import faults, forecast, occupancy
 from roomtide.operators.selection import time_range
 from roomtide.plans import models
-from tests.builders import at, frame, readings, registry, values
+from tests import planted
+from tests.builders import at, frame, readings, values
 from tests.comparison import assert_same_rows
 
-SOME_HOUR = datetime(2025, 2, 28, 9, tzinfo=UTC)
+SOME_HOUR = datetime(2025, 2, 24, 9, tzinfo=UTC)
+
+
+@pytest.fixture(params=["fleet_dir", "planted_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def reported(lake) -> tuple[float, float]:
@@ -23,15 +28,15 @@ def reported(lake) -> tuple[float, float]:
     return figures
 
 
-def test_forecasts_beat_the_previous_hour_and_the_saved_model_repeats_them(spark, fleet_dir, lake):
-    forecasts = models.forecast_temperature(spark, fleet_dir, lake_dir=lake.folder.path)
+def test_forecasts_beat_the_previous_hour_and_the_saved_model_repeats_them(spark, data_dir, lake):
+    forecasts = models.forecast_temperature(spark, data_dir, lake_dir=lake.folder.path)
     actual, previous, predicted = np.array(values(forecasts, "actual", "previous", "predicted")).T
     errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in (predicted, previous)]
     assert errors[0] < 0.95 * errors[1]
     assert reported(lake) == pytest.approx(errors)
 
     # The live forecast is made without the hour's own readings, so the two agree only if neither uses them.
-    live = models.current_hour_forecast(spark, fleet_dir, as_of=SOME_HOUR + MINUTE, lake_dir=lake.folder.path)
+    live = models.current_hour_forecast(spark, data_dir, as_of=SOME_HOUR + MINUTE, lake_dir=lake.folder.path)
     tested = forecasts.where(F.col("hour") == instant(SOME_HOUR)).drop("actual")
     assert tested.count() > 20
     assert_same_rows(live.join(tested, "sensor_id", "left_semi"), tested)
@@ -42,8 +47,8 @@ def test_without_training_data_the_forecast_is_the_previous_hour(lake):
     assert values(forecast.backtest(taken, lake, at(0))) == [("a", at(60), 22.5, 20, 20)]
 
 
-def test_occupancy_beats_the_overall_share(spark, fleet_dir, lake):
-    predictions = models.predict_occupancy(spark, fleet_dir, lake_dir=lake.folder.path)
+def test_occupancy_beats_the_overall_share(spark, data_dir, lake):
+    predictions = models.predict_occupancy(spark, data_dir, lake_dir=lake.folder.path)
     occupied, probability = np.array(values(predictions, "occupied", "probability")).T
     error, baseline = reported(lake)
     assert 0 <= probability.min() and probability.max() <= 1
@@ -51,8 +56,8 @@ def test_occupancy_beats_the_overall_share(spark, fleet_dir, lake):
     assert error <= 0.9 * baseline
 
 
-def test_occupancy_uses_no_event_of_its_own_hour_or_later(spark, small_dir):
-    motion = Dataset(spark, small_dir).readings(MOTION)
+def test_occupancy_uses_no_event_of_its_own_hour_or_later(spark, planted_dir):
+    motion = Dataset(spark, planted_dir).readings(MOTION)
     contrary = time_range(motion, SOME_HOUR, SOME_HOUR + HOUR).withColumn("detected", ~F.col("detected"))
     altered = time_range(motion, end=SOME_HOUR).unionByName(contrary).unionByName(contrary)
     seen, unseen = (occupancy.examples(rows).where(F.col("hour") == instant(SOME_HOUR)) for rows in (motion, altered))
@@ -60,20 +65,27 @@ def test_occupancy_uses_no_event_of_its_own_hour_or_later(spark, small_dir):
     assert_same_rows(seen.drop("occupied"), unseen.drop("occupied"))
 
 
-def test_faulty_sensors_score_higher_and_the_saved_model_ranks_the_fleet(spark, fleet_dir, lake):
-    scores = models.predict_sensor_faults(spark, fleet_dir, lake_dir=lake.folder.path)
+def test_faulty_sensors_score_higher_and_the_saved_model_ranks_the_fleet(spark, data_dir, lake):
+    scores = models.predict_sensor_faults(spark, data_dir, lake_dir=lake.folder.path)
     faulty, sound = (np.array(values(scores.where(verdict), "fault_score")) for verdict in ("faulty", "NOT faulty"))
     share_ranked_right = np.mean(np.sign(faulty[:, None] - sound) + 1) / 2
     assert share_ranked_right >= 0.8
     assert reported(lake) == pytest.approx((share_ranked_right, 0.5))
 
-    fleet = models.maintenance_priorities(spark, fleet_dir, lake_dir=lake.folder.path)
+    fleet = models.maintenance_priorities(spark, data_dir, lake_dir=lake.folder.path)
     current, inspected = (dict(values(rows, "sensor_id", "fault_score")) for rows in (fleet, scores))
     both = current.keys() & inspected.keys()
-    assert len(both) > 20
+    assert len(both) > 10
     assert all(current[sensor] == pytest.approx(inspected[sensor]) for sensor in both)
 
 
+def test_the_frozen_sensors_head_the_maintenance_list(spark, planted_dir):
+    frozen = {f"h{room}" for room in planted.ROOMS if planted.is_faulty(room)}
+    ranking = [row.sensor_id for row in models.maintenance_priorities(spark, planted_dir).collect()]
+    assert set(ranking[: len(frozen)]) == frozen
+    assert len(ranking) == 2 * len(planted.ROOMS)
+
+
 def test_fault_scores_do_not_rest_on_held_out_verdicts(spark, awkward_dir, lake):
     data, split = Dataset(spark, awkward_dir), models.INSPECTIONS_SPLIT
     inspections = data["sensor_inspections"]
@@ -87,49 +99,3 @@ def test_an_inspection_sees_only_earlier_readings():
     visits = [(1, "a", at(hours=5), None), (2, "a", at(hours=9), None), (3, "b", at(0), None), (4, None, at(0), None)]
     described = faults.examples(frame("sensor_inspections", visits), history).select("inspection_id", "symptoms.*")
     assert values(described, "inspection_id", "code_share") == [(1, 0), (2, 0.5), (3, None)]
-
-
-def test_daily_profiles_form_tight_and_repeatable_groups(spark, fleet_dir, lake):
-    temperatures = Dataset(spark, fleet_dir).readings(TEMPERATURE)
-    grouped = profiles.cluster_profiles(temperatures, lake)
-    shapes = np.array(values(profiles.daily_profiles(temperatures), "profile", by="sensor_id"))
-    clusters = np.array(values(grouped, "cluster", by="sensor_id"))
-    centres = np.array([shapes[clusters == cluster].mean(axis=0) for cluster in range(clusters.max() + 1)])
-    distances = np.linalg.norm(shapes[:, None] - centres, axis=2)
-
-    np.testing.assert_allclose(values(lake["profile_centres"].read(), "centre", by="cluster"), centres, atol=1e-9)
-    assert values(grouped, "distance", by="sensor_id") == pytest.approx(distances.min(axis=1))
-    assert np.sum(distances.min(axis=1) ** 2) <= np.sum((shapes - shapes.mean(axis=0)) ** 2) / 2
-    assert_same_rows(profiles.cluster_profiles(temperatures.repartition(7), lake), grouped)
-
-
-def test_a_lone_profile_is_its_own_group(lake):
-    taken = readings([(sensor, at(hours=hour), 20 + hour % 3) for sensor in "ab" for hour in range(24)][:-1])
-    assert values(profiles.cluster_profiles(taken, lake)) == [("a", 24, 0, pytest.approx(0))]
-
-
-def test_a_room_hour_is_unusual_when_its_signals_do_not_go_together(lake):
-    random, hours = Random(3), []
-    for number in range(24 * 20):
-        swing = random.gauss(0, 1)
-        hours.append(("hall", at(hours=number), 21 + swing, 50 + 4 * swing + random.gauss(0, 0.3), None))
-    # Either value alone is ordinary, but in this room warmth always comes with damp air.
-    odd = ("hall", at(days=30), 22.5, 44.0, None)
-    columns = "location string, hour timestamp, temperature double, humidity double, motion double"
-    scored = room_anomalies.learn_and_score(frame(columns, [*hours, odd, ("new", at(0), None, None, 1.0)]), lake)
-    ranked = values(scored, "score", "hour")
-    assert len(ranked) == len(hours) + 2
-    assert ranked[-1][1] == odd[1]
-    assert np.isfinite([score for score, _ in ranked]).all()
-
-
-def test_a_planted_sequence_is_found_with_its_confidence():
-    rooms = registry(**{f"{kind}{room}": f"bath {room}" for kind in "mh" for room in range(3)})
-    motion, humidity = [], []
-    for room in range(3):
-        for day in range(4):
-            motion += [(f"m{room}", at(minute, days=day), minute == 10) for minute in (0, 10, 50)]
-            # On three days out of four, someone who comes in takes a shower.
-            humidity += [(f"h{room}", at(5, days=day), 45), (f"h{room}", at(15, days=day), 65 if day else 45)]
-    rules = patterns.discover(readings(motion, MOTION).unionByName(readings(humidity, HUMIDITY)), rooms)
-    assert values(rules) == [("motion_starts", "humidity_rises", 9, 3, 0.75, pytest.approx(0.75 / (9 / 33)))]
