@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from roomtide.functions.times import MINUTE, SECOND, interval, shifted
 
 GRACE = 10 * MINUTE
+EVENT_TIME = "event_time"
+# Spark's watermark starts in 1970 and would drop anything earlier, so event time runs exactly 2,000 years ahead.
+_HEAD_START = timedelta(days=730_485)
 
 
 def end_of_feed() -> Column:
@@ -30,20 +33,33 @@ def punctual(grace: timedelta = GRACE) -> Column:
 
 
 def watermark_by_arrival(stream: DataFrame, arrival: Column, lag: timedelta, keep: Column) -> DataFrame:
-    """The rows that satisfy ``keep``, with ``timestamp`` as event time and a watermark ``lag`` behind arrival.
+    """The rows that satisfy ``keep``, with an event time from ``timestamp`` and a watermark ``lag`` behind arrival.
 
     A watermark on ``timestamp`` itself would let one sensor whose clock runs ahead close everybody's windows
     early. Arrival only moves forward, and ``keep`` turns away what is later than ``lag``, so which rows count
     does not depend on how the stream is cut into batches.
     """
     # The extra second keeps a row that is exactly ``lag`` late on the open side of the watermark.
-    clocked = stream.withColumn("_arrival", arrival).withWatermark("_arrival", interval(lag + SECOND))
+    delay = interval(lag + SECOND)
+    clocked = stream.withColumn("_arrival", shifted(arrival, _HEAD_START)).withWatermark("_arrival", delay)
     # Every record must advance the clock. Spark would push a plain filter below it, but not a generator.
     kept = clocked.select(F.inline(F.when(keep, F.array(F.struct(*stream.columns)))))
     # Column metadata is what tells stateful operators which column to hold against the watermark.
-    return kept.withMetadata("timestamp", clocked.schema["_arrival"].metadata)
+    timed = kept.withColumn(EVENT_TIME, shifted("timestamp", _HEAD_START))
+    return timed.withMetadata(EVENT_TIME, clocked.schema["_arrival"].metadata)
 
 
 def punctual_readings(readings: DataFrame, grace: timedelta = GRACE) -> DataFrame:
-    """A stream of stored readings without the stragglers, ready for windows and joins on ``timestamp``."""
+    """A stream of stored readings without the stragglers, ready for windows on their event time."""
     return watermark_by_arrival(readings, stored_at(), grace, punctual(grace))
+
+
+def clock_window(length: timedelta, every: timedelta) -> Column:
+    """Groups event times into windows that start at every clock-aligned multiple of ``every``."""
+    return F.window(EVENT_TIME, interval(length), interval(every), interval(_HEAD_START % every))
+
+
+def with_window_bounds(windows: DataFrame) -> DataFrame:
+    """Turn a :func:`clock_window` into ``window_start`` and ``window_end``."""
+    bounds = {f"window_{bound}": shifted(f"window.{bound}", -_HEAD_START) for bound in ("start", "end")}
+    return windows.withColumns(bounds).drop("window")

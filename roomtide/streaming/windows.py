@@ -18,13 +18,13 @@ from roomtide.operators.trends import summarise
 from roomtide.operators.window_metrics import WINDOW, as_metrics
 from roomtide.schemas import SERIES
 from roomtide.sources.lake import Lake
-from roomtide.streaming.clock import GRACE, punctual_readings
+from roomtide.streaming.clock import EVENT_TIME, GRACE, clock_window, punctual_readings, with_window_bounds
 from roomtide.streaming.runner import StreamingJob, into_table
 
 
 def window_summaries(watermarked: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """Each sensor's summary per clock-aligned window. The state is five numbers for each open window."""
-    return _with_bounds(summarise(watermarked, *SERIES, F.window("timestamp", interval(length))))
+    """Each sensor's summary per clock-aligned window. The state is six numbers for each open window."""
+    return with_window_bounds(summarise(watermarked, *SERIES, clock_window(length, every=length)))
 
 
 def window_metrics_job(
@@ -48,10 +48,10 @@ def location_activity_job(
     """Append each room's share of active samples in sliding windows to ``location_activity``."""
     counts = (
         _room_motion(motion, sensors, grace)
-        .groupBy("location", F.window("timestamp", interval(length), interval(every)))
+        .groupBy("location", clock_window(length, every))
         .agg(F.count("*").alias("total_events"), F.count_if("detected").alias("detections"))
     )
-    activity = _with_bounds(counts).select(
+    activity = with_window_bounds(counts).select(
         "location",
         "window_start",
         "window_end",
@@ -69,7 +69,7 @@ def occupancy_sessions_job(
     sessions = (
         _room_motion(motion, sensors, grace)
         .where("detected")
-        .groupBy("location", F.session_window("timestamp", interval(gap)))
+        .groupBy("location", F.session_window(EVENT_TIME, interval(gap)))
         .agg(
             F.min("timestamp").alias("started_at"),
             F.max("timestamp").alias("ended_at"),
@@ -81,8 +81,3 @@ def occupancy_sessions_job(
 
 def _room_motion(readings: DataFrame, sensors: DataFrame, grace: timedelta) -> DataFrame:
     return in_rooms(of_kinds(punctual_readings(readings, grace), MOTION), sensors)
-
-
-def _with_bounds(windows: DataFrame) -> DataFrame:
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return windows.withColumns(bounds).drop("window")

@@ -113,7 +113,7 @@ def _readings(random: Random, kind: str) -> list[tuple]:
             value = random.choice(levels) if random.random() < restlessness else value
             rows.append((sender, value, time, random.choice([None, *[time + delay for delay in DELAYS]])))
     rows += [(PREFIXES[kind] + "1000", levels[-2], NOW - MINUTE, NOW - MINUTE)] * 150
-    rows.append((PREFIXES[kind] + "2", levels[0], datetime(1969, 12, 31, 23, 59, 59, 500_000), NOW))
+    rows.append((PREFIXES[kind] + "2", levels[0], datetime(1969, 12, 31, 23, 59, 59, 500_000), None))
     return [(number, *row) for number, row in zip(random.sample(range(-9, 9999), len(rows)), rows, strict=True)]
 
 
