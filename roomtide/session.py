@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-DEFAULTS = {
+# For the sessions that the library builds.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression would double the calls that plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# For any session that has not chosen otherwise. They change how work is done, but no result.
+DEFAULTS = {
     # Split a busy sensor's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge a busy room's sessions before they are shuffled.
@@ -48,13 +57,7 @@ REPLAY_ROWS_PER_CORE = Setting("spark.roomtide.replay.rowsPerCore", 2_000_000)
 
 def get_session(app_name: str = "roomtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session with the library's defaults; master and resources come from ``spark-submit``."""
-    chosen = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        # Recording the Python call site of every expression would double the cost of planning a micro-batch.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        **(settings or {}),
-    }
+    chosen = {**SESSION_SETTINGS, **(settings or {})}
     return apply_defaults(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())
 
 

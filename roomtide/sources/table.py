@@ -8,7 +8,8 @@ file name the folders that now make up the table::
     readings/commit=00000001-5f0c.../sensor_type=motion/month=2025-01/part-....parquet
     readings/commit=00000002-91ab.../sensor_type=motion/month=2025-02/part-....parquet
 
-A table has one writing job at a time and any number of readers.
+A table is meant for one writing job at a time and any number of readers. A rewrite that another job has overtaken
+fails instead of losing or doubling rows.
 """
 
 import json
@@ -143,8 +144,10 @@ class Table:
         Folders of other runs are never deleted, only listed by :meth:`unused_folders`.
         """
         deadline = time.monotonic() - grace.total_seconds()
-        for folder in [folder for folder, replaced_at in self._replaced_at.items() if replaced_at <= deadline]:
-            self._folder.remove(folder)
+        due = {folder for folder, replaced_at in self._replaced_at.items() if replaced_at <= deadline}
+        partly_needed = {_commit_of(folder) for folder in self._written_here.union(self._replaced_at) - due}
+        for folder in due:
+            self._folder.remove(folder if _commit_of(folder) in partly_needed else _commit_of(folder))
             del self._replaced_at[folder]
 
     def unused_folders(self) -> list[str]:
@@ -159,7 +162,8 @@ class Table:
         self._appends += 1
         if self._appends % APPENDS_PER_MERGE:
             return
-        small = [folder for folder in self._written_here if self._folder.size(folder) < SMALL_FOLDER_BYTES]
+        own = self._written_here.intersection(self._current().folders)
+        small = [folder for folder in own if self._folder.size(folder) < SMALL_FOLDER_BYTES]
         per_partition = Counter(map(_partition_of, small))
         if small := [folder for folder in small if per_partition[_partition_of(folder)] > 1]:
             self._commit(self._schema(), self._write(self._rows(small).hint("rebalance", *self.partition_by)), small)
@@ -192,7 +196,10 @@ class Table:
         self._current()
         commit = f"{COMMIT}={self._number + 1:08d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(self._folder / commit)
-        return self._leaves(commit)
+        folders = self._leaves(commit)
+        if not folders:
+            self._folder.remove(commit)
+        return folders
 
     def _leaves(self, commit: str) -> list[str]:
         folders = [commit]
@@ -208,6 +215,8 @@ class Table:
         load: Load | None = None,
     ) -> None:
         current = self._current()
+        if not set(current.folders).issuperset(retired):
+            raise RuntimeError(f"Another job has meanwhile replaced the same part of {self._folder.path}")
         version = _Version(
             schema=schema.jsonValue(),
             folders=sorted({*current.folders, *written}.difference(retired)),
@@ -272,6 +281,10 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"
 
 
+def _commit_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> Partition:
     return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
 

@@ -89,6 +89,22 @@ def test_a_rewrite_does_not_discard_what_another_job_added_meanwhile(spark, path
         table.replace(seen)
 
 
+def test_of_two_rewrites_at_once_the_slower_fails(spark, path, table):
+    def overtake(_):
+        Table(spark, path, ["part"]).replace(rows(("a", 7)))
+
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.replace(table.read(), verify=overtake)
+    assert values(table.read(), "number") == [7]
+
+
+def test_merging_does_not_bring_back_what_another_job_deleted(spark, path, table, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 2)
+    Table(spark, path, ["part"]).drop([("a",)])
+    table.append(rows(("a", 3)))
+    assert values(table.read(), "number") == [2, 3]
+
+
 def test_a_run_frees_only_its_own_folders_and_lists_the_others(spark, path, table):
     later = Table(spark, path, ["part"])
     later.append(rows(("a", 3)))
