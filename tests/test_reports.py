@@ -61,7 +61,7 @@ def test_only_clocks_that_run_ahead_are_reported():
 
 
 def test_percentiles_are_values_that_occur():
-    numbers = frame("key string, x bigint", [("a", x) for x in [None, 1, 1, 2, 100]])
+    numbers = frame("key string, x bigint", [("a", x) for x in [None, 1, 1, 2, 100]]).groupBy("key", "x").count()
     assert values(distributions.exact_percentiles(numbers, ["key"], "x", {"p50": 50, "p51": 51})) == [("a", 1, 2)]
 
 
