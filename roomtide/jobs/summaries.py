@@ -12,7 +12,7 @@ from roomtide.operators import window_metrics
 from roomtide.operators.trends import summarise
 from roomtide.operators.window_metrics import METRIC_COLUMNS, METRIC_KEY, WINDOW
 from roomtide.schemas import SERIES
-from roomtide.session import cached, materialize
+from roomtide.session import materialize
 from roomtide.sources.lake import Lake, with_month
 from roomtide.sources.table import Load
 
@@ -78,17 +78,16 @@ def merge_daily_load(readings: DataFrame, lake: Lake, load_number: int) -> None:
     table, load = lake["daily_rollup"], Load(f"load-{load_number}")
     if table.has(load):
         return
-    daily = summarise(readings, *SERIES, day_of().alias("day")).withColumn("last_load", F.lit(load_number))
-    with cached(daily):
-        days = table.create(daily.schema).partitions_of(daily)
-        merged = (
-            table.read(days)
-            .unionByName(daily)
-            .groupBy(*SERIES, "day")
-            .agg(*stats.merged_moments(), F.max("last_load").alias("last_load"))
-        )
-        # Rebalancing keeps a day in few files, yet spreads a day with many sensors over several tasks.
-        table.replace(merged.hint("rebalance", "day"), days, load)
+    daily = materialize(summarise(readings, *SERIES, day_of().alias("day"), last_load=F.lit(load_number)))
+    days = table.create(daily.schema).partitions_of(daily)
+    merged = (
+        table.read(days)
+        .unionByName(daily)
+        .groupBy(*SERIES, "day")
+        .agg(*stats.merged_moments(), F.max("last_load").alias("last_load"))
+    )
+    # Rebalancing keeps a day in few files, yet spreads a day with many sensors over several tasks.
+    table.replace(merged.hint("rebalance", "day"), days, load)
 
 
 def daily_rollup(lake: Lake) -> DataFrame:

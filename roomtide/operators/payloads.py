@@ -60,7 +60,7 @@ def _with_document(rows: DataFrame) -> DataFrame:
     """
     text, seal = F.col("payload").cast("string"), F.hash("payload")
     sealed = F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]")))
-    intact = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get("_sealed", "$[1]", "int") == seal)
+    intact = F.btrim(text, F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get("_sealed", "$[1]", "int") == seal)
     return rows.withColumn("_sealed", sealed).withColumn("_document", F.when(intact, F.col("_sealed")))
 
 

@@ -29,11 +29,9 @@ def dashboard_refresh(
     data, lake = open_job(spark, data_dir, lake_dir)
     panels = refresh_dashboard(data.readings(), data["sensors"], lake, as_of, span)
     overview = panels["overview"]
-    trend_rows = (
-        panels["location_trends"]
-        .select("sensor_type")
-        .union(panels["location_motion"].select(F.lit(MOTION.name)))
-    )
+    motion_rows = panels["location_motion"].select(F.lit(MOTION.name))
+    trend_rows = panels["location_trends"].select("sensor_type").union(motion_rows)
+    # One aggregation passes the overview's single row through and counts the others.
     return overview.unionByName(trend_rows, allowMissingColumns=True).agg(
         *[F.max(name).alias(name) for name in overview.columns],
         *[F.count_if(F.col("sensor_type") == kind.name).alias(f"{kind.name}_trend_rows") for kind in KINDS],

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a small cached micro-batch would be written as one file for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression would double the calls that plan a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -81,4 +81,7 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
