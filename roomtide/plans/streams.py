@@ -73,8 +73,7 @@ def stream_message_resume(
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["broker_messages"], "received_at", cuts=[restart_at])
-    for _ in range(3):
-        feed.step(lambda received: messages.archive_job(received, lake))
+    feed.play(lambda received: messages.archive_job(received, lake), idle_runs=1)
     return messages.consumed_offsets(lake)
 
 

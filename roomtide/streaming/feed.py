@@ -41,7 +41,6 @@ class Replay:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = Folder(self._spark, work_folder(self._spark, "replay"))
-        self._released = 0
 
         is_time = rows.select(arrival).dtypes[0][1] == "timestamp"
         position = F.unix_micros(arrival) if is_time else as_column(arrival)
@@ -55,24 +54,24 @@ class Replay:
         number = first_match((position < bound, index) for index, bound in enumerate(bounds)).otherwise(len(bounds))
         rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(self._folder / "waiting")
 
-    def play(self, build: Callable[[DataFrame], StreamingJob]) -> None:
-        """Give every remaining instalment to a run of its own."""
-        while self._released < self._instalments:
-            self.step(build)
+    def play(self, build: Callable[[DataFrame], StreamingJob], idle_runs: int = 0) -> None:
+        """Give each instalment to a run of its own, make ``idle_runs`` more, and discard the copy of the table.
 
-    def step(self, build: Callable[[DataFrame], StreamingJob]) -> None:
-        """Release the next instalment, if one is left, and drain a job that is newly built from the stream.
-
-        The job resumes from its checkpoints alone. They belong to this replay, so it disturbs no live job's.
+        Every run is a job newly built from the stream, which resumes from its checkpoints alone. These belong to
+        the replay, so it does not disturb those of a live job.
         """
-        if self._released < self._instalments:
-            waiting = f"waiting/instalment={self._released}"
-            if not self._folder.exists(waiting):
-                empty_frame(self._spark, self._schema).write.parquet(self._folder / waiting)
-            self._folder.publish(waiting, f"feed/{self._released:06d}")
-            self._released += 1
-        job = build(read_feed(self._spark, self._folder / "feed", self._schema))
-        job.with_checkpoints_in(self._folder / "checkpoints").drain()
+        for number in range(self._instalments + idle_runs):
+            if number < self._instalments:
+                self._release(number)
+            job = build(read_feed(self._spark, self._folder / "feed", self._schema))
+            job.with_checkpoints_in(self._folder / "checkpoints").drain()
+        self._folder.remove("feed")
+
+    def _release(self, number: int) -> None:
+        waiting = f"waiting/instalment={number}"
+        if not self._folder.exists(waiting):
+            empty_frame(self._spark, self._schema).write.parquet(self._folder / waiting)
+        self._folder.publish(waiting, f"feed/{number:06d}")
 
 
 def replay_readings(readings: DataFrame) -> Replay:
