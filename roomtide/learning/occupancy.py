@@ -10,9 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.times import HOUR, day_of, hour_of, hour_of_day, instant, shifted
-from roomtide.learning.training import Evaluation, daily_waves, keep_model, with_features
-from roomtide.operators.selection import identified
+from roomtide.functions.times import DAY, HOUR, day_of, hour_of, hour_of_day, instant, period_start, shifted
+from roomtide.learning.training import Evaluation, daily_waves, keep_model, load_model, with_features
+from roomtide.operators.selection import identified, time_range
 from roomtide.session import materialize
 from roomtide.sources.lake import Lake
 
@@ -21,13 +21,10 @@ MODEL = "occupancy"
 _PRIOR_HOURS = 2
 
 
-def examples(motion: DataFrame) -> DataFrame:
-    """Each sensor-hour with events, whether it was ``occupied``, and a description from earlier hours only.
-
-    The windows run over hours, of which the busiest sensor has no more than the calendar does.
-    """
+def sensor_hours(motion: DataFrame) -> DataFrame:
+    """Each sensor and clock hour with events: whether any was a detection, and whether the last one was."""
     last_detection = F.max(F.when(F.col("detected"), F.col("timestamp")))
-    hourly = (
+    return (
         identified(motion)
         .groupBy("sensor_id", hour_of().alias("hour"))
         .agg(
@@ -35,6 +32,13 @@ def examples(motion: DataFrame) -> DataFrame:
             last_detection.eqNullSafe(F.max("timestamp")).alias("ended_occupied"),
         )
     )
+
+
+def examples(hours: DataFrame) -> DataFrame:
+    """Each of the :func:`sensor_hours`, whether it was ``occupied``, and a description from earlier hours only.
+
+    The windows run over hours, of which the busiest sensor has no more than the calendar does.
+    """
     by_hour = Window.partitionBy("sensor_id").orderBy("hour")
 
     def habit(among: WindowSpec, broader: Column) -> Column:
@@ -49,7 +53,7 @@ def examples(motion: DataFrame) -> DataFrame:
         return F.when(F.lag("hour").over(by_hour) == shifted("hour", -HOUR), F.lag(name).over(by_hour))
 
     return (
-        hourly.withColumns(
+        hours.withColumns(
             {
                 "was_occupied": hour_before("occupied"),
                 "still_occupied": hour_before("ended_occupied"),
@@ -62,8 +66,11 @@ def examples(motion: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame) -> LogisticRegressionModel:
-    labelled = _featured(training).withColumn("label", F.col("occupied").cast("double"))
+def fit(training: DataFrame) -> LogisticRegressionModel | None:
+    """The regression on the given examples; ``None`` unless both outcomes occur."""
+    if _occupied_share(training) in (None, 0, 1):
+        return None
+    labelled = _featured(training).withColumn("label", _outcome())
     return LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4, probabilityCol="chances").fit(labelled)
 
 
@@ -78,17 +85,37 @@ def predict(model: LogisticRegressionModel | None, hours: DataFrame) -> DataFram
 
 def backtest(motion: DataFrame, lake: Lake, split_at: datetime) -> DataFrame:
     """Train on the hours before ``split_at``, keep the model, and predict the hours from then on."""
-    hours = materialize(examples(motion))
-    is_training, outcome = F.col("hour") < instant(split_at), F.col("occupied").cast("double")
-    share = hours.where(is_training).agg(F.avg(outcome)).first()[0]
-    has_both_outcomes = share is not None and 0 < share < 1
-    model = fit(hours.where(is_training)) if has_both_outcomes else None
-    predictions = predict(model, hours.where(~is_training))
-    errors = [F.avg((guess - outcome) ** 2) for guess in (F.col("probability"), F.lit(share))]
+    hours = materialize(examples(sensor_hours(motion)))
+    training = time_range(hours, end=split_at, time="hour")
+    model = fit(training)
+    predictions = predict(model, time_range(hours, split_at, time="hour"))
+    errors = [F.avg((guess - _outcome()) ** 2) for guess in (F.col("probability"), F.lit(_occupied_share(training)))]
     keep_model(lake, MODEL, model, Evaluation("mean_squared_error", *predictions.agg(F.count("*"), *errors).first()))
     return predictions
 
 
+def predict_current_hour(motion: DataFrame, lake: Lake, as_of: datetime) -> DataFrame:
+    """The prediction for the clock hour that holds ``as_of``, for each sensor that reported in the day before it.
+
+    It uses the lake's saved model or, without one, a model fitted to all the hours that have ended.
+    """
+    start = period_start(as_of, HOUR)
+    reporting = identified(time_range(motion, start - DAY, start)).select("sensor_id").distinct()
+    current = reporting.withColumn("hour", instant(start))
+    ended = sensor_hours(time_range(motion, end=start))
+    hours = materialize(examples(ended.unionByName(current, allowMissingColumns=True)))
+    model = load_model(lake, MODEL, LogisticRegressionModel) or fit(time_range(hours, end=start, time="hour"))
+    return predict(model, time_range(hours, start, time="hour")).drop("occupied")
+
+
+def _outcome() -> Column:
+    return F.col("occupied").cast("double")
+
+
+def _occupied_share(hours: DataFrame) -> float | None:
+    return hours.agg(F.avg(_outcome())).first()[0]
+
+
 def _featured(hours: DataFrame) -> DataFrame:
     log_odds = [F.log(F.col(name) / (1 - F.col(name))) for name in ("overall_habit", "daypart_habit", "hourly_habit")]
     # Yes is 1 and no is -1, which leaves 0 for an hour without events.

@@ -47,6 +47,14 @@ def predict_occupancy(
     return occupancy.backtest(data.readings(MOTION), lake, split_at)
 
 
+def current_hour_occupancy(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, lake_dir: str | None = None
+) -> DataFrame:
+    """The chance that each motion sensor sees someone in the hour under way, by the lake's saved model if any."""
+    data, lake = open_job(spark, data_dir, lake_dir)
+    return occupancy.predict_current_hour(data.readings(MOTION), lake, as_of)
+
+
 def predict_sensor_faults(
     spark: SparkSession, data_dir: str, *, split_at: datetime = INSPECTIONS_SPLIT, lake_dir: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,6 @@
--- An episode is numbered by the calm readings before it, so the calm reading that ends it has its number too.
-WITH numbered AS (
-    SELECT id, sensor_id, timestamp, value, count(*) FILTER (value <= 30) OVER (
-        PARTITION BY sensor_id ORDER BY timestamp, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS episode
+WITH watched AS (
+    SELECT id, sensor_id AS subject, timestamp, value, value > 30 AS breaches, INTERVAL 300 SECOND AS duration
     FROM ${punctual_readings}
     WHERE sensor_type = 'temperature' AND sensor_id IS NOT NULL
-), timed AS (
-    SELECT *, min(timestamp) OVER (PARTITION BY sensor_id, episode) AS started_at FROM numbered
-), firing AS (
-    SELECT *
-    FROM timed
-    WHERE value > 30 AND timestamp >= started_at + INTERVAL 300 SECOND
-    QUALIFY row_number() OVER (PARTITION BY sensor_id, episode ORDER BY timestamp, id) = 1
 )
-SELECT id, sensor_id, 'firing' AS state, started_at, timestamp, value FROM firing
-UNION ALL
-SELECT id, sensor_id, 'resolved', started_at, timestamp, value
-FROM timed SEMI JOIN firing USING (sensor_id, episode)
-WHERE value <= 30
+SELECT id, subject AS sensor_id, state, started_at, timestamp, value FROM ${alert_state_changes}

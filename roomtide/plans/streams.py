@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from roomtide.jobs.summaries import stored_metrics
 from roomtide.model import CLIMATE, MOTION, TEMPERATURE
-from roomtide.operators.alerts import HIGH_TEMPERATURE
+from roomtide.operators.alerts import HIGH_TEMPERATURE, SYSTEM_LATENCY
 from roomtide.operators.registry import with_update_marks
 from roomtide.plans.context import REPORT_TIME, open_job
-from roomtide.streaming import alerts, ingest, messages, upserts, windows
+from roomtide.streaming import alerts, ingest, messages, sustained, upserts, windows
 from roomtide.streaming.feed import Replay, replay_readings
 
 RESTART_TIME = datetime(2025, 2, 27, tzinfo=UTC)
@@ -161,10 +161,21 @@ def stream_sustained_heat(spark: SparkSession, data_dir: str, *, lake_dir: str |
     It fires as soon as the heat has lasted five minutes, without waiting for the episode to end.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
-    replay_readings(data.readings(TEMPERATURE)).play(lambda readings: alerts.sustained_alert_job(readings, lake))
+    replay_readings(data.readings(TEMPERATURE)).play(lambda readings: sustained.heat_job(readings, lake))
     return lake[f"alerts/{HIGH_TEMPERATURE.name}"].read()
 
 
+def stream_sustained_latency(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """The log of when the latency alert of each service component fired and when it was resolved.
+
+    It fires as soon as latency has stayed above one second for two minutes.
+    """
+    data, lake = open_job(spark, data_dir, lake_dir)
+    feed = Replay(data["system_metrics"], "timestamp", end_column="timestamp")
+    feed.play(lambda probes: sustained.latency_job(probes, lake))
+    return lake[f"alerts/{SYSTEM_LATENCY.name}"].read()
+
+
 def stream_offline_alerts(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, lake_dir: str | None = None
 ) -> DataFrame:

@@ -1,47 +1,25 @@
-"""Live alerts and triggers.
-
-Most of them depend on the order of a sensor's or a room's readings, and a per-key state function or a
-stream-stream join would pass all of a busy key's readings through one task. These jobs instead treat each
-micro-batch as a table, together with the few rows that earlier batches left undecided.
-"""
+"""Live alerts on single readings, on warm occupied rooms, and on sensors that fall silent."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.functions.times import MINUTE, instant, micros, period_number, shifted
-from roomtide.model import CLIMATE, MOTION, TEMPERATURE, Kinds, SensorKind
-from roomtide.operators.alerts import HIGH_TEMPERATURE, SustainedRule, threshold_alerts
+from roomtide.functions.times import MINUTE, instant, period_number, shifted
+from roomtide.model import CLIMATE, MOTION, TEMPERATURE, Kinds
+from roomtide.operators.alerts import threshold_alerts
 from roomtide.operators.asof import asof_join
 from roomtide.operators.locations import in_rooms
 from roomtide.operators.registry import SILENCE
 from roomtide.operators.selection import identified, of_kinds
-from roomtide.operators.series import Series
 from roomtide.schemas import READING_ORDER
 from roomtide.session import cached
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Load, Table, current_rows
-from roomtide.streaming.clock import GRACE, punctual, stored_at
+from roomtide.streaming.clock import GRACE, punctual
 from roomtide.streaming.runner import Stream, StreamingJob, into_table
-
-
-class Undecided:
-    """The rows that a stream carries from one batch to the next, kept in the lake.
-
-    A batch writes its alerts first and these rows last. If it is replayed in between, it finds the same input.
-    """
-
-    def __init__(self, lake: Lake, name: str):
-        self._table = lake[f"state/{name}"]
-
-    def plus(self, fresh: DataFrame) -> DataFrame:
-        return self._table.create(fresh.schema).read().unionByName(fresh)
-
-    def keep(self, rows: DataFrame, load: Load) -> None:
-        self._table.replace(rows, load=load)
-        self._table.vacuum()
+from roomtide.streaming.undecided import Undecided, horizon_after
 
 
 def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE) -> StreamingJob:
@@ -49,33 +27,6 @@ def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE)
     return StreamingJob(into_table("threshold_alerts", threshold_alerts(readings, kinds), lake))
 
 
-def sustained_alert_job(
-    readings: DataFrame,
-    lake: Lake,
-    rule: SustainedRule = HIGH_TEMPERATURE,
-    kind: SensorKind = TEMPERATURE,
-    grace: timedelta = GRACE,
-) -> StreamingJob:
-    """Append to ``alerts/<rule>`` the reading with which a rule starts ``firing``, and the one that ``resolved`` it.
-
-    Between batches it keeps the last ``grace`` of readings, and at most two more for each open episode.
-    """
-    alert_log, undecided = lake[f"alerts/{rule.name}"], Undecided(lake, rule.name)
-    breaches = F.col("value") > rule.limit
-
-    def advance(batch: DataFrame, load: Load) -> None:
-        fresh = identified(of_kinds(batch, kind).where(punctual(grace)))
-        rows = undecided.plus(fresh.select("sensor_id", *READING_ORDER, "value", F.lit(False).alias("logged")))
-        in_final_order = holds(F.col("timestamp") < _horizon(batch, grace))
-        series = Series(rows.where(in_final_order), ["sensor_id"], READING_ORDER)
-        involved = series.with_previous(follows_breach=breaches).where(breaches | F.col("follows_breach"))
-        with cached(involved), cached(_episodes(involved, rule)) as episodes:
-            alert_log.append(_state_changes(episodes), load)
-            undecided.keep(rows.where(~in_final_order).unionByName(_open_episode_readings(episodes)), load)
-
-    return StreamingJob(Stream(rule.name, readings, lake, advance))
-
-
 def occupied_heat_job(
     readings: DataFrame,
     sensors: DataFrame | Table,
@@ -95,8 +46,8 @@ def occupied_heat_job(
     occupied = F.col("match").isNotNull()
 
     def advance(batch: DataFrame, load: Load) -> None:
-        missed = holds(F.col("timestamp") < _horizon(of_kinds(batch, MOTION), grace))
-        outdated = holds(shifted("timestamp", within) < _horizon(of_kinds(batch, TEMPERATURE), grace))
+        missed = holds(F.col("timestamp") < horizon_after(of_kinds(batch, MOTION), grace))
+        outdated = holds(shifted("timestamp", within) < horizon_after(of_kinds(batch, TEMPERATURE), grace))
         fresh = in_rooms(of_kinds(batch, TEMPERATURE, MOTION).where(matters), current_rows(sensors))
         rows = undecided.plus(fresh.select("sensor_type", *columns))
         warm, detections = of_kinds(rows, TEMPERATURE), of_kinds(rows, MOTION)
@@ -128,7 +79,7 @@ def offline_alert_job(
     is_news = F.col("raised") & (~F.col("was_raised") | F.col("back_at").isNotNull())
 
     def advance(batch: DataFrame, load: Load) -> None:
-        horizon = _horizon(batch, grace)
+        horizon = horizon_after(batch, grace)
         fresh = identified(batch.where(punctual(grace))).select(
             "sensor_id",
             F.col("timestamp").alias("first_seen"),
@@ -153,50 +104,3 @@ def offline_alert_job(
             undecided.keep(spells.where(~holds(F.col("back_at") < horizon)).select(*fresh.columns), load)
 
     return StreamingJob(Stream("offline_alerts", readings, lake, advance))
-
-
-def _horizon(batch: DataFrame, grace: timedelta) -> Column:
-    """The time before which no punctual reading can follow this batch; null for an empty batch."""
-    horizon = batch.agg(F.max(F.unix_micros(stored_at())) - micros(grace)).first()[0]
-    return F.timestamp_micros(F.lit(horizon).cast("bigint"))
-
-
-def _episodes(involved: DataFrame, rule: SustainedRule) -> DataFrame:
-    """Per episode: its ``opening`` reading, the ``firing`` one if it lasted, and the ``closing`` one after it."""
-    reading = F.struct(*READING_ORDER, "value", "logged")
-    breaches = F.col("value") > rule.limit
-    opens = breaches & ~holds(F.col("follows_breach"))
-    has_lasted = F.col("timestamp") >= shifted("opening.timestamp", rule.duration)
-    return (
-        Series(involved, ["sensor_id"], READING_ORDER)
-        .with_last_known("opening", F.when(opens, reading))
-        .groupBy("sensor_id", "opening")
-        .agg(
-            F.min(F.when(breaches & has_lasted, reading)).alias("firing"),
-            F.min(F.when(~breaches, reading)).alias("closing"),
-        )
-    )
-
-
-def _state_changes(episodes: DataFrame) -> DataFrame:
-    changes = F.create_map(F.lit("firing"), F.col("firing"), F.lit("resolved"), F.col("closing"))
-    return (
-        episodes.where(F.col("firing").isNotNull())
-        .select("sensor_id", "opening", F.explode(changes).alias("state", "reading"))
-        .where(~F.col("reading.logged"))
-        .select(
-            "reading.id",
-            "sensor_id",
-            "state",
-            F.col("opening.timestamp").alias("started_at"),
-            "reading.timestamp",
-            "reading.value",
-        )
-    )
-
-
-def _open_episode_readings(episodes: DataFrame) -> DataFrame:
-    """The opening and the firing reading are enough to continue an episode in the next batch."""
-    readings = F.array_distinct(F.array_compact(F.array("opening", "firing")))
-    still_open = episodes.where(F.col("closing").isNull())
-    return still_open.select("sensor_id", F.inline(readings)).withColumn("logged", F.lit(True))

@@ -9,7 +9,7 @@ from roomtide.operators.validation import accepted, screen
 from roomtide.schemas import READING_COLUMNS
 from roomtide.session import materialize
 from roomtide.sources.lake import Lake
-from roomtide.streaming import alerts, ingest, messages, upserts, windows
+from roomtide.streaming import alerts, ingest, messages, sustained, upserts, windows
 from roomtide.streaming.runner import StreamingJob
 
 # The jobs that take a feed as it is, by the table whose rows the feed carries.
@@ -25,6 +25,7 @@ FEED_JOBS = {
         "deduplicate": messages.deduplicate_job,
     },
     "sensor_updates": {"registry": upserts.registry_job},
+    "system_metrics": {"sustained_latency": sustained.latency_job},
 }
 
 # The jobs that take the storable readings in a feed of raw readings or of broker messages, and the registry.
@@ -35,7 +36,7 @@ READING_JOBS = {
     "occupied_heat": alerts.occupied_heat_job,
     "window_metrics": lambda readings, _, lake: windows.window_metrics_job(readings, lake),
     "threshold_alerts": lambda readings, _, lake: alerts.threshold_alert_job(readings, lake),
-    "sustained_heat": lambda readings, _, lake: alerts.sustained_alert_job(readings, lake),
+    "sustained_heat": lambda readings, _, lake: sustained.heat_job(readings, lake),
     "offline_alerts": lambda readings, _, lake: alerts.offline_alert_job(readings, lake),
 }
 
@@ -44,7 +45,7 @@ JOB_NAMES = [*(name for jobs in FEED_JOBS.values() for name in jobs), *READING_J
 
 def combined_job(names: Sequence[str], table: str, feed: DataFrame, lake: Lake) -> StreamingJob:
     """The named jobs as one, on a ``feed`` of rows of ``table``."""
-    possible = {*FEED_JOBS[table], *(READING_JOBS if table != "sensor_updates" else ())}
+    possible = {*FEED_JOBS[table], *(READING_JOBS if table in ("raw_readings", "broker_messages") else ())}
     if misfits := [name for name in names if name not in possible]:
         raise ValueError(f"{', '.join(misfits)} cannot run on a feed of {table}")
     jobs = [FEED_JOBS[table][name](feed, lake) for name in names if name in FEED_JOBS[table]]

@@ -1,0 +1,39 @@
+"""Carrying rows from one micro-batch to the next.
+
+Some results depend on the order of a sensor's or a room's readings, and a per-key state function or a
+stream-stream join would pass all of a busy key's readings through one task. Such jobs instead treat each
+micro-batch as a table, together with the few rows that earlier batches left undecided.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roomtide.functions.times import micros
+from roomtide.sources.lake import Lake
+from roomtide.sources.table import Load
+from roomtide.streaming.clock import stored_at
+
+
+class Undecided:
+    """The rows that a stream carries from one batch to the next, kept in the lake.
+
+    A batch writes its alerts first and these rows last. If it is replayed in between, it finds the same input.
+    """
+
+    def __init__(self, lake: Lake, name: str):
+        self._table = lake[f"state/{name}"]
+
+    def plus(self, fresh: DataFrame) -> DataFrame:
+        return self._table.create(fresh.schema).read().unionByName(fresh)
+
+    def keep(self, rows: DataFrame, load: Load) -> None:
+        self._table.replace(rows, load=load)
+        self._table.vacuum()
+
+
+def horizon_after(batch: DataFrame, grace: timedelta) -> Column:
+    """The time before which no punctual reading can follow this batch; null for an empty batch."""
+    horizon = batch.agg(F.max(F.unix_micros(stored_at())) - micros(grace)).first()[0]
+    return F.timestamp_micros(F.lit(horizon).cast("bigint"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomtide import CLIMATE, MOTION, Dataset
 from roomtide.functions.times import HOUR, MINUTE, instant
 from roomtide.learning import faults, forecast, occupancy
-from roomtide.operators.selection import time_range
+from roomtide.operators.selection import identified, time_range
 from roomtide.plans import models
 from tests import planted
 from tests.builders import at, frame, readings, values
@@ -28,18 +28,21 @@ def reported(lake) -> tuple[float, float]:
     return figures
 
 
+def agreeing_sensors(live, backtested) -> list[str]:
+    """A live prediction is made without its hour's own or later readings, so a backtest that used them would differ."""
+    tested = backtested.where(F.col("hour") == instant(SOME_HOUR)).select(*live.columns)
+    assert_same_rows(live.join(tested, "sensor_id", "left_semi"), tested)
+    return values(tested, "sensor_id")
+
+
 def test_forecasts_beat_the_previous_hour_and_the_saved_model_repeats_them(spark, data_dir, lake):
     forecasts = models.forecast_temperature(spark, data_dir, lake_dir=lake.folder.path)
     actual, previous, predicted = np.array(values(forecasts, "actual", "previous", "predicted")).T
     errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in (predicted, previous)]
     assert errors[0] < 0.95 * errors[1]
     assert reported(lake) == pytest.approx(errors)
-
-    # The live forecast is made without the hour's own readings, so the two agree only if neither uses them.
     live = models.current_hour_forecast(spark, data_dir, as_of=SOME_HOUR + MINUTE, lake_dir=lake.folder.path)
-    tested = forecasts.where(F.col("hour") == instant(SOME_HOUR)).drop("actual")
-    assert tested.count() > 20
-    assert_same_rows(live.join(tested, "sensor_id", "left_semi"), tested)
+    assert len(agreeing_sensors(live, forecasts)) > 20
 
 
 def test_without_training_data_the_forecast_is_the_previous_hour(lake):
@@ -47,22 +50,27 @@ def test_without_training_data_the_forecast_is_the_previous_hour(lake):
     assert values(forecast.backtest(taken, lake, at(0))) == [("a", at(60), 22.5, 20, 20)]
 
 
-def test_occupancy_beats_the_overall_share(spark, data_dir, lake):
+def test_occupancy_beats_the_overall_share_and_the_saved_model_repeats_it(spark, data_dir, lake):
     predictions = models.predict_occupancy(spark, data_dir, lake_dir=lake.folder.path)
     occupied, probability = np.array(values(predictions, "occupied", "probability")).T
     error, baseline = reported(lake)
     assert 0 <= probability.min() and probability.max() <= 1
     assert np.mean((probability - occupied) ** 2) == pytest.approx(error)
     assert error <= 0.9 * baseline
+    live = models.current_hour_occupancy(spark, data_dir, as_of=SOME_HOUR + MINUTE, lake_dir=lake.folder.path)
+    reporting = identified(time_range(Dataset(spark, data_dir).readings(MOTION), SOME_HOUR, SOME_HOUR + HOUR))
+    assert agreeing_sensors(live, predictions) == values(reporting.select("sensor_id").distinct()) != []
 
 
 def test_occupancy_uses_no_event_of_its_own_hour_or_later(spark, planted_dir):
+    def described(events):
+        return occupancy.examples(occupancy.sensor_hours(events)).where(F.col("hour") == instant(SOME_HOUR))
+
     motion = Dataset(spark, planted_dir).readings(MOTION)
     contrary = time_range(motion, SOME_HOUR, SOME_HOUR + HOUR).withColumn("detected", ~F.col("detected"))
     altered = time_range(motion, end=SOME_HOUR).unionByName(contrary).unionByName(contrary)
-    seen, unseen = (occupancy.examples(rows).where(F.col("hour") == instant(SOME_HOUR)) for rows in (motion, altered))
-    assert not seen.isEmpty()
-    assert_same_rows(seen.drop("occupied"), unseen.drop("occupied"))
+    assert not described(motion).isEmpty()
+    assert_same_rows(described(motion).drop("occupied"), described(altered).drop("occupied"))
 
 
 def test_faulty_sensors_score_higher_and_the_saved_model_ranks_the_fleet(spark, data_dir, lake):
@@ -75,7 +83,7 @@ def test_faulty_sensors_score_higher_and_the_saved_model_ranks_the_fleet(spark,
     fleet = models.maintenance_priorities(spark, data_dir, lake_dir=lake.folder.path)
     current, inspected = (dict(values(rows, "sensor_id", "fault_score")) for rows in (fleet, scores))
     both = current.keys() & inspected.keys()
-    assert len(both) > 10
+    assert len(both) > 0.9 * len(inspected) > 10
     assert all(current[sensor] == pytest.approx(inspected[sensor]) for sensor in both)
 
 

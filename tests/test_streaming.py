@@ -11,7 +11,7 @@ from roomtide import MOTION, Lake, plans
 from roomtide.plans import sql
 from roomtide.session import REPLAY_ROWS_PER_CORE
 from roomtide.sources.table import Table
-from roomtide.streaming import alerts, ingest, messages, upserts, windows
+from roomtide.streaming import alerts, ingest, messages, sustained, upserts, windows
 from roomtide.streaming.feed import read_feed
 from roomtide.streaming.runner import Stream, StreamingJob
 from tests.builders import at, broker_messages, configured, frame, payload, raw_readings, readings, registry, values
@@ -114,7 +114,7 @@ def test_a_session_continues_across_a_restart(lake, feeder):
 
 
 def test_lasting_heat_fires_before_it_ends_and_is_resolved_later(lake, feeder):
-    feed, log = feeder(lambda taken: alerts.sustained_alert_job(taken, lake)), lake["alerts/high_temperature"]
+    feed, log = feeder(lambda taken: sustained.heat_job(taken, lake)), lake["alerts/high_temperature"]
     feed(readings([("a", at(0), 31), ("b", at(0), 31), ("b", at(5), 31), ("other", at(11), 20)]))
     feed(readings([("a", at(5), 32, at(12)), ("b", at(4), 29, at(12)), ("a", at(20), 33)], first_id=10))
     assert values(log.read(), "sensor_id", "state", "timestamp") == [("a", "firing", at(5))]
