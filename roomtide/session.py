@@ -49,7 +49,7 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A series with fewer rows than this is never cut into slices.
+# Roughly the smallest slice that a series is cut into.
 MIN_SLICE_ROWS = Setting("spark.roomtide.series.minSliceRows", 16_000)
 # The most rows of the registry, or of the alert rules, that are broadcast on the strength of a count.
 MAX_BROADCAST_ROWS = Setting("spark.roomtide.maxBroadcastRows", 500_000)

@@ -8,11 +8,12 @@ file name the folders that now make up the table::
     readings/commit=00000001-5f0c.../sensor_type=motion/month=2025-01/part-....parquet
     readings/commit=00000002-91ab.../sensor_type=motion/month=2025-02/part-....parquet
 
-A table is meant for one writing job at a time and any number of readers. A rewrite that another job has overtaken
-fails instead of losing or doubling rows.
+A table is meant for one writing process at a time and any number of readers. A rewrite that another job has
+overtaken fails instead of losing or doubling rows.
 """
 
 import json
+import threading
 import time
 import uuid
 from collections import Counter
@@ -65,6 +66,7 @@ class Table:
         self._replaced_at: dict[str, float] = {}
         self._last_read: set[str] | None = None
         self._appends = 0
+        self._lock = threading.RLock()
 
     def exists(self) -> bool:
         return self._current().schema is not None
@@ -106,12 +108,15 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add ``rows``, unless the table has taken that ``load``. Several threads may append at once."""
         if self.has(load):
             return
         if self.exists() and dict(rows.dtypes) != _column_types(self._schema()):
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table at {self._folder.path}")
-        self._commit(rows.schema, self._write(rows), load=load)
-        self._tidy()
+        written = self._write(rows)
+        with self._lock:
+            self._commit(rows.schema, written, load=load)
+            self._tidy()
 
     def replace(
         self,
@@ -230,16 +235,17 @@ class Table:
 
     def _current(self) -> _Version:
         """The newest version, found in growing steps because a stream leaves too many to list."""
-        number, step = self._number, 1
-        while step:
-            if self._folder.exists(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self._number:
-            self._version = _Version(**json.loads(self._folder.read_text(_version_file(number))))
-            self._number = number
-        return self._version
+        with self._lock:
+            number, step = self._number, 1
+            while step:
+                if self._folder.exists(_version_file(number + step)):
+                    number, step = number + step, step * 2
+                else:
+                    step //= 2
+            if number != self._number:
+                self._version = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+                self._number = number
+            return self._version
 
 
 class KeyedTable(Table):

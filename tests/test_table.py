@@ -1,12 +1,14 @@
 """What a table in the lake guarantees."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from roomtide.session import concurrently
 from roomtide.sources import table as tables
 from roomtide.sources.table import KeyedTable, Load, Table
 from tests.builders import frame, values
@@ -41,6 +43,12 @@ def test_a_load_is_taken_once_even_by_a_later_run(spark, path, table):
     assert values(table.read(), "number") == [1, 2, 3, 4]
 
 
+def test_threads_can_append_at_once(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 5)
+    concurrently(spark, *[partial(table.append, rows(("a", number))) for number in range(3, 19)])
+    assert values(table.read(), "number") == list(range(1, 19))
+
+
 def test_rows_of_another_shape_are_refused(table):
     with pytest.raises(ValueError, match="does not fit"):
         table.append(rows(("a", 1)).withColumn("number", F.lit("one")))
