@@ -49,6 +49,11 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return grouped.agg(*[F.max(key).alias(key) for key in keys], *aggregates).drop(*[f"_by_{key}" for key in keys])
 
 
+def corpus_sized(rows: DataFrame) -> DataFrame:
+    """Keeps a table that grows with the corpus from being broadcast because its files of ids compress so well."""
+    return rows.hint("merge")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

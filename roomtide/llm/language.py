@@ -31,10 +31,14 @@ def learn_dictionaries(docs: DataFrame, sample_size: int = 1000, dictionary_byte
     They are counted in the whole ``text`` of at most ``sample_size`` documents of each language, chosen by a hash of
     ``doc_id``. Rows without a language or without a letter teach nothing.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    labelled = labelled.select("lang", utf8("text").alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = labelled.withColumn("rank", rank).where(F.col("rank") <= sample_size)
+    labelled = docs.select("lang", "text", F.xxhash64("doc_id").alias("draw")).dropna()
+    # Finding each language's last draw first keeps the texts that lose out of the shuffle.
+    cutoffs = _first_drawn(labelled, sample_size).groupBy("lang").agg(F.max("draw").alias("cutoff"))
+    cutoffs = cutoffs.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
+    if len(cutoffs) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(cutoffs)), "lang").where("draw <= cutoff")
+    sample = _first_drawn(drawn, sample_size).where(F.col("text").rlike(_LETTER)).withColumn("text", utf8("text"))
 
     def build(group: pa.Table) -> pa.Table:
         spread = Counter(word for text in set(group["text"].to_pylist()) for word in set(_words(text)))
@@ -42,10 +46,7 @@ def learn_dictionaries(docs: DataFrame, sample_size: int = 1000, dictionary_byte
         return pa.table({"lang": group["lang"][:1], "content": [(content + b" ").rjust(8)[-dictionary_bytes:]]})
 
     learned = sample.groupBy("lang").applyInArrow(build, "lang string, content binary")
-    rows = learned.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    return {row.lang: bytes(row.content) for row in rows}
+    return {row.lang: bytes(row.content) for row in learned.collect()}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -62,6 +63,11 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     return with_fields(docs, per_text(lambda: _classifier(model, min_margin), _VERDICT, utf8("text")))
 
 
+def _first_drawn(labelled: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return labelled.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 def _words(text: bytes) -> list[bytes]:
     """Lower-case words without ASCII digits and punctuation, which say little about the language."""
     return text.decode(errors="replace").lower().encode().translate(_BLANK_OTHER_ASCII).split()

@@ -174,7 +174,7 @@ FORMATS = {
     ),
 }
 # Every format has a digit or a sign in or just after its first word. Testing that first spares ordinary words the rest.
-_PROMISING = r"""(?=[A-Za-z.-]*+ ?[\d@=:"'_+(]|A[KS]IA)"""
+_PROMISING = r"""(?=[A-Za-z.-]{0,64}+ ?[\d@=:"'_+(]|A[KS]IA)"""
 _CANDIDATE = rf"(?<!\p{{Alnum}}){_PROMISING}(?:{'|'.join(form.pattern for form in FORMATS.values())})"
 
 
