@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.llm import language, lines, pieces, queries
+from roomtide.llm.frames import corpus_sized
 from roomtide.llm.jaccard import JaccardJoin
 from roomtide.session import materialize
 
@@ -31,13 +32,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of the first document of each group. Texts without words stay, and rows without an id go."""
-    firsts = JaccardJoin().groups(docs).where("doc_id = component_id")
+    firsts = corpus_sized(JaccardJoin().groups(docs).where("doc_id = component_id"))
     return docs.select(DOCUMENT_COLUMNS).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents drawn into the mix. A null source or language is one more value; rows without an id go."""
-    return docs.select(DOCUMENT_COLUMNS).join(queries.draw_mixture(docs).where("selected"), "doc_id", "left_semi")
+    drawn = corpus_sized(queries.draw_mixture(docs).where("selected"))
+    return docs.select(DOCUMENT_COLUMNS).join(drawn, "doc_id", "left_semi")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
