@@ -107,11 +107,12 @@ def _windows(texts: DataFrame) -> DataFrame:
 
 
 def _variants(windows: DataFrame) -> DataFrame:
-    """The hashed ``variant`` of a line for each character deleted from a window; a ``cut`` at its end deletes none."""
+    """The hashed ``variant`` of a line for each character deleted from a window; a ``cut`` of 0 deletes none."""
     contexts = summarize(windows, ["context"], F.count("*").alias("lines"), F.min("surplus").alias("least"))
     live = windows.join(contexts.where("lines > 1 AND least = 0"), "context", "left_semi")
     cuts = live.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("window"))))
-    variant = F.xxhash64("context", F.overlay("window", F.lit(""), F.col("cut") + 1, 1))
+    shortened = F.when(F.col("cut") > 0, F.overlay("window", F.lit(""), "cut", 1)).otherwise(F.col("window"))
+    variant = F.xxhash64("context", shortened)
     return cuts.select(variant.alias("variant"), "cut", "place", "window")
 
 
