@@ -59,7 +59,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:
-    page = Page(html.removeprefix("﻿"))
+    page = Page(html.removeprefix("\N{BYTE ORDER MARK}"))
     path_of = _tag_paths(page)
     blocks = [block for block in page.blocks if block.element in path_of]
     for block in blocks:
@@ -79,7 +79,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     eligible = {*prose, *(path for path in paths if path.tag in HEADINGS and path.in_article)}
     fused = {path: text[path] ** 0.75 * marks[path] ** 0.25 for path in eligible}
     bar = threshold * max(fused.values(), default=0)
-    return "\n".join(block.text for block in blocks if block is headline or fused.get(path_of[block.element], -1) >= bar)
+    content = {path for path, ratio in fused.items() if ratio >= bar}
+    return "\n".join(block.text for block in blocks if block is headline or path_of[block.element] in content)
 
 
 def _tag_paths(page: Page) -> dict[Element, _Path]:

@@ -29,10 +29,11 @@ class Feistel:
                 return (2 * at < F.size(state)) == (number % 2 == 0)
 
             def shifted(digest: Column) -> Column:
-                def shift(at: Column) -> Column:
-                    return F.conv(F.left(_digest(digest, at), F.lit(15)), 16, 10).cast("long")
+                def shift(symbol: Column, at: Column) -> Column:
+                    amount = F.conv(F.left(_digest(digest, at), F.lit(15)), 16, 10).cast("long")
+                    return F.when(is_shifted(at), (symbol + amount) % bases[at]).otherwise(symbol)
 
-                return F.transform(state, lambda x, at: F.when(is_shifted(at), (x + shift(at)) % bases[at]).otherwise(x))
+                return F.transform(state, shift)
 
             other = F.filter(state, lambda _, at: ~is_shifted(at))
             return let(_digest(F.lit(self.key), F.lit(self.tweak), number, bases, other), shifted)

@@ -86,9 +86,11 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._muted:
-            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._pieces.append(text)
             if self._in_link:
-                self._linked += len(self._pieces[-1].strip())
+                self._linked += len(text.strip())
 
     def _end_block(self) -> None:
         if self._pieces:

@@ -111,7 +111,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, search: Projectio
         @F.arrow_udf("array<int>")
         def in_reach(embeddings: pa.Array, radii: pa.Array) -> pa.Array:
             points = zip(search.project(as_matrix(embeddings, width)), radii.to_numpy(), strict=True)
-            return pa.array([leaves[top.gaps(point) <= reach * radius**2] for point, radius in points])
+            return pa.array([leaves[top.gaps(point)[leaves] <= reach * radius**2] for point, radius in points])
 
         def visit(visitors: DataFrame) -> DataFrame:
             grid = tiles(residents, visitors, ["width", "region"], search.tile_rows)
