@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from roomtide import plans, schemas
 from roomtide.functions.times import DAY, HOUR, MINUTE, SECOND, utc
+from roomtide.jobs.store import merge_files
 from roomtide.jobs.transfer import export_database
 from roomtide.model import Limits
 from roomtide.session import get_session
@@ -84,12 +85,14 @@ def _stream(
     file_format: str,
     every: timedelta,
     once: bool,
+    batch_bytes: int | None,
+    batch_messages: int | None,
 ) -> None:
     spark = get_session("+".join(jobs))
     if kafka:
-        table, rows = "broker_messages", kafka_messages(spark, kafka)
+        table, rows = "broker_messages", kafka_messages(spark, kafka, batch_messages)
     else:
-        rows = read_feed(spark, feed, schemas.TABLES[table], file_format)
+        rows = read_feed(spark, feed, schemas.TABLES[table], file_format, batch_bytes)
     job = live.combined_job(jobs, table, rows, Lake(spark, lake_dir))
     if once:
         job.drain()
@@ -105,8 +108,13 @@ def _export(database: Database, export_dir: str) -> None:
 
 
 def _unused(lake_dir: str, table: str) -> None:
-    for folder in Lake(get_session(), lake_dir)[table].unused_folders():
-        print(folder)
+    chosen = Lake(get_session(), lake_dir)[table]
+    for folder in chosen.unused_folders():
+        print(chosen.folder / folder)
+
+
+def _merge(lake_dir: str, table: str) -> None:
+    merge_files(Lake(get_session(), lake_dir)[table])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,10 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("database", type=Database, help="its JDBC URL")
     export.add_argument("export_dir")
 
-    unused = commands.add_parser("unused", help="list the folders that a table has replaced or expired")
-    unused.set_defaults(command=_unused)
-    unused.add_argument("lake_dir")
-    unused.add_argument("table")
+    for name, command, purpose in (
+        ("unused", _unused, "list the folders that a table has replaced or expired"),
+        ("merge", _merge, "rewrite a table that streams have appended to in few files"),
+    ):
+        upkeep = commands.add_parser(name, help=purpose)
+        upkeep.set_defaults(command=command)
+        upkeep.add_argument("lake_dir")
+        upkeep.add_argument("table")
     return parser
 
 
@@ -170,3 +182,5 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", dest="file_format", choices=FILE_FORMATS, default="parquet")
     parser.add_argument("--every", type=duration, default=SECOND, help="how often to look for input (default: 1s)")
     parser.add_argument("--once", action="store_true", help="take what has arrived so far, then stop")
+    parser.add_argument("--batch-bytes", type=int, help="the most to take from a feed in one batch")
+    parser.add_argument("--batch-messages", type=int, help="the most to take from the brokers in one batch")

@@ -95,6 +95,11 @@ def percentage(part: ColumnLike, whole: ColumnLike) -> Column:
     return ratio(as_column(part) * 100.0, whole)
 
 
+def without_noise(figure: Column, tolerance: float = 1e-9) -> Column:
+    """0 for what differs from it only by floating-point noise."""
+    return F.when(F.abs(figure) < tolerance, 0.0).otherwise(figure)
+
+
 def round_half_even(figure: Column, tolerance: float = 1e-9) -> Column:
     """Round a double to two places, treating what is a half but for floating-point noise as a half."""
     half = F.floor(figure * 100) + 0.5

@@ -1,5 +1,6 @@
 """Deleting old rows and test rows from the monthly tables. Months that lose nothing are not rewritten."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import partial
@@ -15,23 +16,25 @@ from roomtide.session import concurrently, materialize
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # "test" and at least one more character: in a LIKE pattern the underscore is a wildcard.
 TEST_PATTERN = "test_%"
 # The monthly tables in which a sensor leaves rows.
 SENSOR_TABLES = ("readings", "points", "distinct_readings", "unified_readings", "window_metrics", "aggregated_metrics")
 
 
+def past_retention(as_of: datetime, kinds: Kinds = KINDS, type_column: str = "sensor_type") -> Column:
+    return F.col("timestamp") < per_kind(lambda kind: instant(as_of - kind.retention), kinds, type_column)
+
+
 def apply_retention(
     lake: Lake, as_of: datetime, kinds: Kinds = KINDS, probe_retention: timedelta = SYSTEM_METRICS_RETENTION
 ) -> DataFrame:
     """Delete the readings, points and probes that are older than their retention; see :func:`delete_rows`."""
-
-    def past_retention(type_column: str) -> Column:
-        return F.col("timestamp") < per_kind(lambda kind: instant(as_of - kind.retention), kinds, type_column)
-
     expired = {
-        "readings": past_retention("sensor_type"),
-        "points": past_retention("measurement"),
+        "readings": past_retention(as_of, kinds),
+        "points": past_retention(as_of, kinds, "measurement"),
         "system_metrics": F.col("timestamp") < instant(as_of - probe_retention),
     }
     return delete_rows(lake, expired)
@@ -50,27 +53,34 @@ def delete_rows(lake: Lake, conditions: Mapping[str, Column]) -> DataFrame:
     ``rows_kept`` and ``oldest_kept`` as read back afterwards.
     """
 
-    def delete_from(name: str) -> DataFrame:
-        account = _delete(lake[name], holds(conditions[name]))
+    def account_of(name: str) -> DataFrame:
+        account = delete_from(lake[name], conditions[name])
         shown_as = per_kind(lambda kind: kind.table) if "sensor_type" in account.columns else F.lit(name)
-        return account.select(shown_as.alias("table_name"), "*").drop("sensor_type")
+        counts = [F.sum(count).alias(count) for count in ("rows_before", "rows_deleted", "rows_kept")]
+        months = account.groupBy(shown_as.alias("table_name"), "month")
+        return months.agg(*counts, F.min("oldest_kept").alias("oldest_kept"))
 
-    deletions = [partial(delete_from, name) for name in conditions if lake[name].exists()]
+    deletions = [partial(account_of, name) for name in conditions if lake[name].exists()]
     return union_all(concurrently(lake.spark, *deletions))
 
 
-def _delete(table: Table, doomed: Column) -> DataFrame:
-    by = list(table.partition_by)
-    before = materialize(
-        table.read().groupBy(*by).agg(F.count("*").alias("rows_before"), F.count_if(doomed).alias("rows_deleted"))
-    )
-    emptied, thinned = set(), set()
+def delete_from(table: Table, condition: Column) -> DataFrame:
+    """Delete rows in one step and return the counts of each partition. Only rewritten ones are read back."""
+    by, doomed, seen = list(table.partition_by), holds(condition), table.snapshot()
+    figures = F.count("*").alias("rows_kept"), F.min("timestamp").alias("oldest_kept")
+    counts = F.count("*").alias("rows_before"), F.count_if(doomed).alias("rows_deleted")
+    before = materialize(table.read(of=seen).groupBy(by).agg(*counts, *figures))
     # One row per partition.
-    for counts in before.where(F.col("rows_deleted") > 0).collect():
-        (emptied if counts.rows_deleted == counts.rows_before else thinned).add(tuple(counts[name] for name in by))
-    table.drop(emptied)
-    if thinned:
-        table.replace(table.read(thinned).where(~doomed), thinned)
+    changed = {tuple(row[name] for name in by): row for row in before.where("rows_deleted > 0").collect()}
+    if not changed:
+        return before
+    thinned = [partition for partition, row in changed.items() if row.rows_deleted < row.rows_before]
+    table.replace(table.read(thinned, seen).where(~doomed), changed, seen)
     table.vacuum()
-    after = table.read().groupBy(*by).agg(F.count("*").alias("rows_kept"), F.min("timestamp").alias("oldest_kept"))
-    return before.join(after, by, "left").fillna({"rows_kept": 0})
+    if unused := table.unused_folders():
+        size = sum(map(table.folder.size, unused))
+        log.warning("%d unused folders of %d bytes are left in %s to be deleted", len(unused), size, table.folder.path)
+    now = table.snapshot()
+    after = table.read(thinned, now, skip=now.appended).groupBy(by).agg(*figures)
+    reread = before.where("rows_deleted > 0").drop("rows_kept", "oldest_kept").join(after, by, "left")
+    return before.where("rows_deleted = 0").unionByName(reread.fillna({"rows_kept": 0}))

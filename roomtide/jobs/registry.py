@@ -1,20 +1,35 @@
 """Writing the sensor registry. A failed job leaves the previous registry in place."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from roomtide.operators.registry import merge_updates, refused_updates
+from roomtide.operators.registry import merge_updates, refused_updates, with_update_marks
+from roomtide.schemas import TABLES
 from roomtide.session import concurrently
+from roomtide.sources.dataset import read_stored
 from roomtide.sources.lake import Lake
 
 
-def upsert_sensors(sensors: DataFrame, updates: DataFrame, lake: Lake, as_of: datetime) -> DataFrame:
-    """Publish ``sensors`` merged with the valid updates as the lake's registry, and quarantine the others."""
+def change_registry(lake: Lake, change: Callable[[DataFrame], DataFrame], first: DataFrame | None = None) -> DataFrame:
+    """Publish a ``change`` of the lake's registry or, if it has none yet, of ``first``, and return the result.
+
+    Every writer comes through here, so that none loses the marks of the updates in force, or another's change.
+    """
+    if first is not None and not lake["sensors"].exists():
+        lake["sensors"].replace(change(with_update_marks(first)))
+    else:
+        lake["sensors"].create(TABLES["sensors"]).update(lambda sensors: change(with_update_marks(sensors)))
+    return read_stored(lake, "sensors")
+
+
+def upsert_sensors(first: DataFrame, updates: DataFrame, lake: Lake, as_of: datetime) -> DataFrame:
+    """Merge the valid updates into the registry, as :func:`change_registry` does, and quarantine the others."""
     _, registry = concurrently(
         lake.spark,
         lambda: quarantine_updates(updates, lake),
-        lambda: lake.publish("sensors", merge_updates(sensors, updates, as_of)),
+        lambda: change_registry(lake, lambda sensors: merge_updates(sensors, updates, as_of), first),
     )
     return registry
 

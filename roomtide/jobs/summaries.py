@@ -1,13 +1,15 @@
 """Keeping the summary tables current as readings, including late ones, come in."""
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions import stats
 from roomtide.functions.columns import join_null_safe
-from roomtide.functions.times import day_of, instant, month_label_at
+from roomtide.functions.times import EPOCH, day_of, instant, micros, month_label_at, utc
 from roomtide.operators import window_metrics
 from roomtide.operators.trends import summarise
 from roomtide.operators.window_metrics import METRIC_COLUMNS, METRIC_KEY, WINDOW
@@ -16,6 +18,11 @@ from roomtide.session import materialize
 from roomtide.sources.lake import Lake, with_month
 from roomtide.sources.table import Load
 
+log = logging.getLogger(__name__)
+
+# Earlier than any time, in microseconds.
+_NEVER = -(2**62)
+
 
 def for_metrics_table(metrics: DataFrame) -> DataFrame:
     return with_month(metrics.select(*METRIC_COLUMNS), "window_start")
@@ -62,32 +69,60 @@ def backfill_late_windows(readings: DataFrame, lake: Lake, length: timedelta = W
     compared = join_null_safe(fresh, stored.select(*METRIC_KEY, F.col("value").alias("old_value")), METRIC_KEY, "left")
     corrections = materialize(compared.where(~F.col("old_value").eqNullSafe(F.col("value"))))
     if months := table.partitions_of(corrections):
-        unchanged = join_null_safe(table.read(months), corrections, METRIC_KEY, "left_anti")
-        table.replace(unchanged.unionByName(corrections.select(*unchanged.columns)), months)
+        seen = table.snapshot()
+        unchanged = join_null_safe(table.read(months, seen), corrections, METRIC_KEY, "left_anti")
+        table.replace(unchanged.unionByName(corrections.select(*unchanged.columns)), months, seen)
     return corrections.select(
         "sensor_id", "metric_name", "window_start", "old_value", F.col("value").alias("new_value"), "late_count"
     )
 
 
-def merge_daily_load(readings: DataFrame, lake: Lake, load_number: int) -> None:
+def merge_new_loads(readings: DataFrame, lake: Lake, cuts: Sequence[datetime] = ()) -> None:
+    """Merge the readings stored since the last run into ``daily_rollup``: one load up to each cut, and the rest.
+
+    The table remembers the ``created_at`` up to which it is complete. Readings without one belong to the very first
+    load, and a warning tells of any that turn up behind that mark later.
+    """
+
+    def stored_before(bound: int) -> Column:
+        return F.col("created_at").isNull() | (F.col("created_at") < F.timestamp_micros(F.lit(bound)))
+
+    table, stored_us = lake["daily_rollup"], F.coalesce(F.unix_micros("created_at"), F.lit(_NEVER))
+    last = table.snapshot().load
+    start, number = (int(last.writer), last.number) if last else (_NEVER, 0)
+    behind, newest = readings.agg(F.count_if(stored_us < start), F.max(stored_us)).first()
+    if last and (missed := behind - (table.read().agg(F.sum("reading_count")).first()[0] or 0)) > 0:
+        log.warning("%d readings are backdated to before the daily rollup's last load and are not in it", missed)
+    end = max(start, start if newest is None else newest + 1)
+    bounds = [min(micros(utc(cut) - EPOCH), end) for cut in sorted(cuts)] + [end]
+    for bound in sorted({bound for bound in bounds if bound > start}) if last else bounds:
+        number += 1
+        in_load = stored_before(bound) & (F.lit(True) if start == _NEVER else ~stored_before(start))
+        merge_daily_load(readings.where(in_load), lake, Load(str(bound), number))
+        start = bound
+
+
+def merge_daily_load(readings: DataFrame, lake: Lake, load: Load) -> None:
     """Merge one load of readings into ``daily_rollup``.
 
     The table keeps mergeable sums, so earlier loads are never read again. Only the days that the load touches
     are rewritten, and a load whose number the table has seen is skipped.
     """
-    table, load = lake["daily_rollup"], Load(f"load-{load_number}")
-    if table.has(load):
+    summaries = summarise(readings, *SERIES, day_of().alias("day"), last_load=F.lit(load.number))
+    table = lake["daily_rollup"].create(summaries.schema)
+    seen = table.snapshot()
+    if seen.load and seen.load.number >= load.number:
         return
-    daily = materialize(summarise(readings, *SERIES, day_of().alias("day"), last_load=F.lit(load_number)))
-    days = table.create(daily.schema).partitions_of(daily)
+    daily = materialize(summaries)
+    days = table.partitions_of(daily)
     merged = (
-        table.read(days)
+        table.read(days, seen)
         .unionByName(daily)
         .groupBy(*SERIES, "day")
         .agg(*stats.merged_moments(), F.max("last_load").alias("last_load"))
     )
     # Rebalancing keeps a day in few files, yet spreads a day with many sensors over several tasks.
-    table.replace(merged.hint("rebalance", "day"), days, load)
+    table.replace(merged.hint("rebalance", "day"), days, seen, load)
 
 
 def daily_rollup(lake: Lake) -> DataFrame:

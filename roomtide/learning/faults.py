@@ -1,11 +1,12 @@
 """Predictive maintenance: which sensors a technician will find faulty.
 
-A random forest learns from past inspections how much each symptom means: error codes, values that do not
+A random forest learns from past inspections how much each symptom means: silence, error codes, values that do not
 change, jumps, and an odd level, spread or trend. Symptoms are measured against the kind's valid range, so
 temperature and humidity sensors share one model.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from roomtide.functions.columns import holds
 from roomtide.functions.kinds import per_kind_limits
 from roomtide.functions.times import HOUR, hour_of, shifted
-from roomtide.learning.training import Evaluation, in_fixed_order, keep_model, load_model, with_features
+from roomtide.learning.training import Evaluation, in_fixed_order, keep_model, saved_or_fitted, with_features
 from roomtide.model import CLIMATE, Kinds
 from roomtide.operators.asof import asof_join
-from roomtide.operators.locations import with_location
 from roomtide.operators.selection import identified, newest, time_range
 from roomtide.operators.series import sensor_series
 from roomtide.session import materialize
@@ -81,11 +81,11 @@ def examples(inspections: DataFrame, history: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> RandomForestClassificationModel | None:
     """A forest on the inspections with a verdict; ``None`` unless both verdicts occur."""
-    judged, count, has_both_verdicts = _labelled(training)
+    judged, _, has_both_verdicts = _labelled(training)
     if not has_both_verdicts:
         return None
     forest = RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=2, seed=1)
-    return forest.fit(_featured(in_fixed_order(judged, "inspection_id", count)))
+    return forest.fit(_featured(in_fixed_order(judged, "inspection_id")))
 
 
 def predict(model: RandomForestClassificationModel | None, described: DataFrame) -> DataFrame:
@@ -108,14 +108,19 @@ def backtest(inspections: DataFrame, readings: DataFrame, lake: Lake, split_at:
 
 
 def score_fleet(inspections: DataFrame, readings: DataFrame, sensors: DataFrame, lake: Lake) -> DataFrame:
-    """Each registered sensor's ``fault_score`` as of its last reading, and the symptoms behind it.
+    """Each registered climate sensor's ``fault_score`` as of its last reading, and the symptoms behind it.
 
-    It uses the lake's saved model or, without one, a model fitted to all inspections.
+    One that has ``never_reported`` has no other symptom. It uses the lake's saved model or, without one, a model
+    fitted to all inspections.
     """
     history = _history_since(readings, inspections)
-    model = load_model(lake, MODEL, RandomForestClassificationModel) or fit(materialize(examples(inspections, history)))
-    current = with_location(newest(history, ["sensor_id"], ["timestamp"]), sensors)
-    return predict(model, current).select("sensor_id", "location", "fault_score", "symptoms.*")
+    described = partial(examples, inspections, history)
+    model = saved_or_fitted(lake, MODEL, RandomForestClassificationModel, lambda: fit(materialize(described())))
+    unheard = F.col("symptoms").isNull()
+    fleet = sensors.join(newest(history, ["sensor_id"], ["timestamp"]), "sensor_id", "left")
+    scored = predict(model, fleet.where(F.col("type").isin([kind.name for kind in CLIMATE]) | ~unheard))
+    symptoms = unheard.alias("never_reported"), "symptoms.*"
+    return scored.select("sensor_id", "location", "status", "fault_score", *symptoms)
 
 
 def _history_since(readings: DataFrame, inspections: DataFrame) -> DataFrame:
@@ -134,4 +139,5 @@ def _labelled(inspections: DataFrame) -> tuple[DataFrame, int, bool]:
 
 
 def _featured(described: DataFrame) -> DataFrame:
-    return with_features(described, [F.col("symptoms")[name] for name in described.schema["symptoms"].dataType.names])
+    measured = [F.col("symptoms")[name] for name in described.schema["symptoms"].dataType.names]
+    return with_features(described, [*measured, F.col("symptoms").isNull()])

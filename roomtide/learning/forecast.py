@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions import stats
-from roomtide.functions.times import HOUR, hour_of, hour_of_day, instant, period_number, period_start
-from roomtide.learning.training import Evaluation, daily_waves, keep_model, load_model, with_features
+from roomtide.functions.times import DAY, HOUR, hour_of, hour_of_day, instant, period_number, period_start
+from roomtide.learning.training import Evaluation, daily_waves, keep_model, saved_or_fitted, with_features
 from roomtide.operators.selection import plausible, time_range
 from roomtide.operators.trends import summarise
 from roomtide.schemas import READING_ORDER
@@ -97,9 +97,11 @@ def forecast_current_hour(temperatures: DataFrame, lake: Lake, as_of: datetime)
     start = period_start(as_of, HOUR)
     reporting = plausible(time_range(temperatures, start - HOUR, start)).select("sensor_id").distinct()
     current = reporting.withColumn("hour", instant(start))
-    ended = sensor_hours(time_range(temperatures, end=start))
-    hours = materialize(examples(ended.unionByName(current, allowMissingColumns=True)))
-    model = load_model(lake, MODEL, LinearRegressionModel) or fit(time_range(hours, end=start, time="hour"))
+    ended = time_range(temperatures, end=start)
+    model = saved_or_fitted(lake, MODEL, LinearRegressionModel, lambda: fit(materialize(examples(sensor_hours(ended)))))
+    # The features need the last day, and this hour and the one before on earlier days.
+    needed = (F.col("timestamp") >= instant(start - DAY)) | hour_of_day().isin(start.hour, (start - HOUR).hour)
+    hours = examples(sensor_hours(ended.where(needed)).unionByName(current, allowMissingColumns=True))
     return predict(model, time_range(hours, start, time="hour")).drop("actual")
 
 

@@ -10,8 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.times import DAY, HOUR, day_of, hour_of, hour_of_day, instant, period_start, shifted
-from roomtide.learning.training import Evaluation, daily_waves, keep_model, load_model, with_features
+from roomtide.functions.times import HOUR, day_of, hour_of, hour_of_day, instant, period_start, shifted
+from roomtide.learning.training import Evaluation, daily_waves, keep_model, saved_or_fitted, with_features
+from roomtide.model import MOTION
 from roomtide.operators.selection import identified, time_range
 from roomtide.session import materialize
 from roomtide.sources.lake import Lake
@@ -19,6 +20,7 @@ from roomtide.sources.lake import Lake
 MODEL = "occupancy"
 # A habit is shrunk towards the broader one as if that had been seen for this many more hours.
 _PRIOR_HOURS = 2
+_DAYPART_HOURS = 3
 
 
 def sensor_hours(motion: DataFrame) -> DataFrame:
@@ -43,8 +45,7 @@ def examples(hours: DataFrame) -> DataFrame:
 
     def habit(among: WindowSpec, broader: Column) -> Column:
         earlier = among.rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.count_if("occupied").over(earlier) + _PRIOR_HOURS * broader
-        return seen / (F.count("*").over(earlier) + _PRIOR_HOURS)
+        return _habit(F.count_if("occupied").over(earlier), F.count("*").over(earlier), broader)
 
     def at_same(time_of_day: Column) -> WindowSpec:
         return Window.partitionBy("sensor_id", time_of_day).orderBy("hour")
@@ -60,7 +61,7 @@ def examples(hours: DataFrame) -> DataFrame:
                 "overall_habit": habit(by_hour, F.lit(0.5)),
             }
         )
-        .withColumn("daypart_habit", habit(at_same(F.floor(hour_of_day("hour") / 3)), F.col("overall_habit")))
+        .withColumn("daypart_habit", habit(at_same(_daypart()), F.col("overall_habit")))
         .withColumn("hourly_habit", habit(at_same(hour_of_day("hour")), F.col("daypart_habit")))
         .drop("ended_occupied")
     )
@@ -94,18 +95,44 @@ def backtest(motion: DataFrame, lake: Lake, split_at: datetime) -> DataFrame:
     return predictions
 
 
-def predict_current_hour(motion: DataFrame, lake: Lake, as_of: datetime) -> DataFrame:
-    """The prediction for the clock hour that holds ``as_of``, for each sensor that reported in the day before it.
+def predict_current_hour(motion: DataFrame, sensors: DataFrame, lake: Lake, as_of: datetime) -> DataFrame:
+    """The prediction for the clock hour that holds ``as_of``, for each sensor registered for motion or reporting it.
 
-    It uses the lake's saved model or, without one, a model fitted to all the hours that have ended.
+    It uses the lake's saved model or, without one, a model fitted to all the hours that have ended. Describing this
+    one hour takes a single aggregation instead of the windows of :func:`examples`.
     """
     start = period_start(as_of, HOUR)
-    reporting = identified(time_range(motion, start - DAY, start)).select("sensor_id").distinct()
-    current = reporting.withColumn("hour", instant(start))
     ended = sensor_hours(time_range(motion, end=start))
-    hours = materialize(examples(ended.unionByName(current, allowMissingColumns=True)))
-    model = load_model(lake, MODEL, LogisticRegressionModel) or fit(time_range(hours, end=start, time="hour"))
-    return predict(model, time_range(hours, start, time="hour")).drop("occupied")
+    model = saved_or_fitted(lake, MODEL, LogisticRegressionModel, lambda: fit(materialize(examples(ended))))
+
+    def habit(among: Column, broader: Column) -> Column:
+        outcome = F.when(among, F.col("occupied"))
+        return _habit(F.count_if(outcome), F.count(outcome), broader)
+
+    overall = habit(F.lit(True), F.lit(0.5))
+    daypart = habit(_daypart() == start.hour // _DAYPART_HOURS, overall)
+    just_ended = F.col("hour") == instant(start - HOUR)
+    registered = sensors.where(F.col("type") == MOTION.name).select("sensor_id")
+    described = (
+        ended.unionByName(registered, allowMissingColumns=True)
+        .groupBy("sensor_id")
+        .agg(
+            F.max(F.when(just_ended, F.col("occupied"))).alias("was_occupied"),
+            F.max(F.when(just_ended, F.col("ended_occupied"))).alias("still_occupied"),
+            overall.alias("overall_habit"),
+            daypart.alias("daypart_habit"),
+            habit(hour_of_day("hour") == start.hour, daypart).alias("hourly_habit"),
+        )
+    )
+    return predict(model, described.withColumns({"hour": instant(start), "occupied": F.lit(None)})).drop("occupied")
+
+
+def _habit(occupied_hours: Column, hours: Column, broader: Column) -> Column:
+    return (occupied_hours + _PRIOR_HOURS * broader) / (hours + _PRIOR_HOURS)
+
+
+def _daypart() -> Column:
+    return F.floor(hour_of_day("hour") / _DAYPART_HOURS)
 
 
 def _outcome() -> Column:

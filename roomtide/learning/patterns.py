@@ -1,26 +1,29 @@
 """Mining sequences of changes that recur across rooms, such as "motion starts, then humidity rises".
 
-Readings become events, events become rules with one or two conditions, and rules are counted over the fleet.
-An event is only ever combined with the *set* of event names around it, of which there are six, so the work is
-linear in the number of events.
+Readings become events, and sequences of events grow by one step at a time for as long as they recur often enough.
+An event can be followed by one of each name at most, so every step takes work in proportion to the sequences left.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import holds
-from roomtide.functions.kinds import level, per_kind
+from roomtide.functions.columns import holds, union_all
+from roomtide.functions.kinds import in_valid_range, level, per_kind
 from roomtide.functions.times import HOUR, MINUTE, micros, micros_between, period_number
 from roomtide.model import KINDS, Kinds, SensorKind
 from roomtide.operators.locations import in_rooms
-from roomtide.operators.selection import plausible
+from roomtide.operators.selection import identified
 from roomtide.operators.series import sensor_series
+from roomtide.session import materialize
 
 # A step between two readings is a change if it covers this share of the valid range within this time.
 CHANGE = 0.08
 MAX_STEP_TIME = HOUR
+# How soon, by default, an event must follow another to continue its sequence.
+WITHIN = 15 * MINUTE
 
 
 def room_events(readings: DataFrame, sensors: DataFrame, quiet: timedelta, kinds: Kinds = KINDS) -> DataFrame:
@@ -36,7 +39,7 @@ def room_events(readings: DataFrame, sensors: DataFrame, quiet: timedelta, kinds
         return F.when(step >= least, f"{kind.name}_{up}").when(step <= -least, f"{kind.name}_{down}")
 
     changes = (
-        sensor_series(plausible(readings, kinds).withColumn("value", level()))
+        sensor_series(identified(readings).where(_is_measurement(kinds)).withColumn("value", level()))
         .with_previous(previous_at="timestamp", previous_value="value")
         .where(micros_between("previous_at", "timestamp").between(1, micros(MAX_STEP_TIME)))
         .select("sensor_id", "timestamp", per_kind(change, kinds).alias("event"))
@@ -54,37 +57,49 @@ def room_events(readings: DataFrame, sensors: DataFrame, quiet: timedelta, kinds
     )
 
 
-def sequence_rules(events: DataFrame, within: timedelta, min_occurrences: int = 5, min_rooms: int = 2) -> DataFrame:
+def sequence_rules(events: DataFrame, within: timedelta, min_occurrences: int, min_rooms: int) -> DataFrame:
     """Rules "after ``condition``, expect ``outcome``", each step following the last ``within`` the given time.
 
+    A rule must occur ``min_occurrences`` times and in ``min_rooms``; it is then the condition of longer ones.
     ``confidence`` is the share of the condition's occurrences that the outcome followed. ``lift`` divides that
     by how often the outcome follows any event at all, so above 1 the condition says something.
     """
-    room = Window.partitionBy("location").orderBy("at")
-    surrounded = events.withColumns(
-        {
-            "earlier": F.collect_set("event").over(room.rangeBetween(-micros(within), -1)),
-            "later": F.collect_set("event").over(room.rangeBetween(1, micros(within))),
-        }
-    )
-    # The empty condition and the empty outcome count the totals that confidence and lift divide by.
-    pairs = F.transform("earlier", lambda first: F.concat_ws(" > ", first, "event"))
-    counts = (
-        surrounded.withColumn("condition", F.explode(F.concat(F.array(F.lit(""), "event"), pairs)))
-        .withColumn("outcome", F.explode(F.array_append("later", "")))
-        .groupBy("condition", "outcome")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("location").alias("rooms"))
-    )
-    confidence = F.col("occurrences") / F.max("occurrences").over(Window.partitionBy("condition"))
-    base_rate = F.max(F.when(F.col("condition") == "", F.col("confidence"))).over(Window.partitionBy("outcome"))
-    return (
-        counts.withColumn("confidence", confidence)
-        .withColumn("lift", F.col("confidence") / base_rate)
-        .where((F.col("condition") != "") & (F.col("outcome") != ""))
-        .where((F.col("occurrences") >= min_occurrences) & (F.col("rooms") >= min_rooms))
-        .orderBy(F.desc("lift"), "condition", "outcome")
-    )
+    soon = Window.partitionBy("location").orderBy("at").rangeBetween(1, micros(within))
+    successor = F.struct(F.col("event").alias("outcome"), F.col("at").alias("outcome_at"))
+    events = materialize(events.withColumn("successors", F.collect_list(successor).over(soon)))
+    steps = events.select("location", "event", "at", F.inline("successors"))
+    base_rates = steps.groupBy("outcome").agg((F.count("*") / max(events.count(), 1)).alias("base_rate"))
+
+    rule, longer = ["condition", "outcome"], F.concat_ws(" > ", "condition", "outcome").alias("condition")
+    totals = events.groupBy(F.col("event").alias("condition")).agg(F.count("*").alias("total"))
+    sequences, levels = steps.withColumn("condition", F.col("event")), []
+    support = F.count("*").alias("occurrences"), F.count_distinct("location").alias("rooms")
+    recurs = (F.col("occurrences") >= min_occurrences) & (F.col("rooms") >= min_rooms)
+    while True:
+        levels.append(materialize(sequences.groupBy(rule).agg(*support).where(recurs).join(totals, "condition")))
+        if levels[-1].isEmpty():
+            break
+        totals = levels[-1].select(longer, F.col("occurrences").alias("total"))
+        ends = sequences.join(levels[-1], rule, "left_semi").select(longer, "location", "outcome", "outcome_at")
+        sequences = materialize(ends.toDF("condition", *steps.columns[:3]).join(steps, steps.columns[:3]))
+
+    confidence = F.col("occurrences") / F.col("total")
+    figures = confidence.alias("confidence"), (confidence / F.col("base_rate")).alias("lift")
+    rules = union_all(levels).join(base_rates, "outcome").select(*rule, "occurrences", "rooms", *figures)
+    return rules.orderBy(F.desc("lift"), *rule)
+
+
+def discover(
+    readings: DataFrame, sensors: DataFrame, within: timedelta = WITHIN, min_occurrences: int = 5, min_rooms: int = 2
+) -> DataFrame:
+    return sequence_rules(room_events(readings, sensors, within), within, min_occurrences, min_rooms)
+
+
+def _is_measurement(kinds: Kinds) -> Column:
+    """A value more than the valid range's own span outside that range is an error code."""
 
+    def widened(kind: SensorKind) -> SensorKind:
+        low, high = kind.valid_range
+        return replace(kind, valid_range=(2 * low - high, 2 * high - low))
 
-def discover(readings: DataFrame, sensors: DataFrame, within: timedelta = 15 * MINUTE) -> DataFrame:
-    return sequence_rules(room_events(readings, sensors, within), within)
+    return in_valid_range(kinds=[widened(kind) if kind.numeric else kind for kind in kinds])

@@ -32,12 +32,12 @@ def daily_profiles(temperatures: DataFrame) -> DataFrame:
 def cluster_profiles(temperatures: DataFrame, lake: Lake, groups: int = 4) -> DataFrame:
     """Each sensor's k-means ``cluster`` and ``distance`` from its centre. The centres go to ``profile_centres``."""
     profiles = materialize(daily_profiles(temperatures))
-    count, differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    differ = profiles.agg(F.min("profile") != F.max("profile")).first()[0]
     # K-means needs at least two different points.
     if differ:
         featured = profiles.withColumn("features", array_to_vector("profile"))
         k_means = KMeans(k=groups, predictionCol="cluster", seed=1, maxIter=100, tol=1e-6)
-        assigned = k_means.fit(in_fixed_order(featured, "sensor_id", count)).transform(featured)
+        assigned = k_means.fit(in_fixed_order(featured, "sensor_id")).transform(featured)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])

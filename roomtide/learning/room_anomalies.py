@@ -3,6 +3,8 @@
 A room's model is its usual level at each hour of day, and a Gaussian for how the three signals stray from that
 together. An hour's score grows with its Mahalanobis distance, so a warm hour is less of a surprise when someone
 is in a room that people usually warm up. Rooms with little history lean on the fleet's spread.
+
+The model is learned from plausible values only, but an hour is judged by everything that was reported in it.
 """
 
 from itertools import combinations
@@ -26,19 +28,28 @@ _MIN_VARIANCE = 1e-4
 
 
 def residuals(hours: DataFrame) -> DataFrame:
-    """Add ``<signal>_residual``: how far an hour is from what the room's other days lead one to expect.
+    """Add how far an hour is from what the room's other days lead one to expect.
 
-    The windows run over room-hours, of which the busiest room has no more than the calendar does.
+    ``<signal>_residual`` is that of its plausible readings, and ``<signal>_surprise`` that of all. The windows run
+    over room-hours, of which the busiest room has no more than the calendar does.
     """
     room, same_hour = Window.partitionBy("location"), Window.partitionBy("location", hour_of_day("hour"))
-
-    def residual(signal: str) -> Column:
-        offset = F.col(f"{signal}_residual")
-        others = F.count(offset).over(same_hour) - 1
-        return offset - F.try_divide(F.sum(offset).over(same_hour) - offset, others + PRIOR_DAYS)
-
-    centred = hours.withColumns({f"{name}_residual": F.col(name) - F.avg(name).over(room) for name in SIGNALS})
-    return centred.withColumns({f"{name}_residual": residual(name) for name in SIGNALS})
+    # A room that has never sent a plausible value is held against the middle of the valid range.
+    middles = {kind.name: F.lit(sum(kind.valid_range) / 2 if kind.numeric else 0.0) for kind in KINDS}
+    levels = {f"{name}_level": F.coalesce(F.avg(name).over(room), middles[name]) for name in SIGNALS}
+    levelled = hours.withColumns(levels)
+
+    def expected(signal: str) -> Column:
+        offset = F.col(signal) - F.col(f"{signal}_level")
+        others = F.count(offset).over(same_hour) - offset.isNotNull().cast("int")
+        habit = F.zeroifnull(F.sum(offset).over(same_hour)) - F.zeroifnull(offset)
+        return F.col(f"{signal}_level") + habit / (others + PRIOR_DAYS)
+
+    return levelled.withColumns({f"{name}_level": expected(name) for name in SIGNALS}).select(
+        *hours.columns,
+        *[(F.col(name) - F.col(f"{name}_level")).alias(f"{name}_residual") for name in SIGNALS],
+        *[(F.col(f"{name}_reported") - F.col(f"{name}_level")).alias(f"{name}_surprise") for name in SIGNALS],
+    )
 
 
 def fit(hours: DataFrame) -> DataFrame:
@@ -64,7 +75,7 @@ def score(hours: DataFrame, models: DataFrame) -> DataFrame:
 
     An hour that lacks a signal is judged by the others.
     """
-    standard = {name: F.col(f"{name}_residual") / F.col(f"{name}_spread") for name in SIGNALS}
+    standard = {name: F.col(f"{name}_surprise") / F.col(f"{name}_spread") for name in SIGNALS}
     x, y, z = (F.coalesce(standard[name], F.lit(0.0)) for name in SIGNALS)
     xy, xz, yz = (
         F.when(standard[a].isNotNull() & standard[b].isNotNull(), F.col(f"{a}_{b}")).otherwise(0.0) for a, b in PAIRS
@@ -73,16 +84,17 @@ def score(hours: DataFrame, models: DataFrame) -> DataFrame:
     determinant = 1 + 2 * xy * xz * yz - xy**2 - xz**2 - yz**2
     own_terms = x**2 * (1 - yz**2) + y**2 * (1 - xz**2) + z**2 * (1 - xy**2)
     joint_terms = x * y * (xz * yz - xy) + x * z * (xy * yz - xz) + y * z * (xy * xz - yz)
-    signals = sum(F.col(name).isNotNull().cast("int") for name in SIGNALS)
+    signals = sum(standard[name].isNotNull().cast("int") for name in SIGNALS)
     # Wilson and Hilferty's cube root makes chi-squared values of different degrees of freedom comparable.
     variance = 2 / (9 * signals)
     normal_score = (F.cbrt(F.col("distance") ** 2 / signals) - 1 + variance) / F.sqrt(variance)
+    reported = [F.col(f"{name}_reported").alias(name) for name in SIGNALS]
     sizes = [F.struct(F.abs(standard[name]).alias("size"), F.lit(name).alias("signal")) for name in SIGNALS]
     return (
         hours.join(models, "location")
         .withColumn("distance", F.sqrt((own_terms + 2 * joint_terms) / determinant))
         .withColumns({"score": normal_score, "main_signal": F.greatest(*sizes)["signal"]})
-        .select("location", "hour", *SIGNALS, "distance", "score", "main_signal")
+        .select("location", "hour", *reported, "implausible_readings", "distance", "score", "main_signal")
     )
 
 

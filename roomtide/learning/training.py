@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import single_row
-from roomtide.sources.lake import Lake
+from roomtide.session import TRAINING_TASKS
+from roomtide.sources.lake import Lake, Run
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_TRAINING_TASK = 250_000
 _REPORT = (
     "model string, version int, saved boolean, "
     "metric string, examples bigint, model_value double, baseline_value double"
@@ -43,9 +43,9 @@ def daily_waves(hour_of_day: Column, harmonics: int) -> list[Column]:
     return [wave(angle * multiple) for multiple in range(1, harmonics + 1) for wave in (F.sin, F.cos)]
 
 
-def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Lay ``count`` rows out by their content alone. Seeded sampling is repeatable only on a fixed layout."""
-    return rows.repartition(1 + count // ROWS_PER_TRAINING_TASK, key).sortWithinPartitions(key)
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """Lay rows out by their content alone. Seeded sampling is repeatable only on a fixed layout."""
+    return rows.repartition(TRAINING_TASKS.of(rows.sparkSession), key).sortWithinPartitions(key)
 
 
 def keep_model(lake: Lake, name: str, model: Model | None, evaluation: Evaluation) -> None:
@@ -53,17 +53,21 @@ def keep_model(lake: Lake, name: str, model: Model | None, evaluation: Evaluatio
 
     There is no model to save when there was too little to learn from.
     """
-    version = lake.next_run_number(name)
+    run = Run(lake, name, has_worked=True)
+    version = run.number
+    run.end()
     if model is not None:
         model.write().save(lake.folder / f"models/{name}/{version}")
     lake["model_reports"].append(single_row(lake.spark, _REPORT, (name, version, model is not None, *evaluation)))
     log.info("%s: %s on %d held-out examples is %s, against a baseline of %s", name, *evaluation)
 
 
-def load_model(lake: Lake, name: str, model_class: type[Model]) -> Model | None:
-    """The version of a model that was saved last, if any."""
-    if not lake["model_reports"].exists():
-        return None
-    saved = lake["model_reports"].read().where((F.col("model") == name) & F.col("saved"))
-    version = saved.agg(F.max("version")).first()[0]
-    return model_class.load(lake.folder / f"models/{name}/{version}") if version else None
+def saved_or_fitted(lake: Lake, name: str, model_class: type[Model], fit: Callable[[], Model | None]) -> Model | None:
+    """The version of a model that was saved last. Without one, it is fitted now and saved for the next time."""
+    if lake["model_reports"].exists():
+        saved = lake["model_reports"].read().where((F.col("model") == name) & F.col("saved"))
+        if version := saved.agg(F.max("version")).first()[0]:
+            return model_class.load(lake.folder / f"models/{name}/{version}")
+    model = fit()
+    keep_model(lake, name, model, Evaluation("not_evaluated", 0, None, None))
+    return model

@@ -27,7 +27,7 @@ from roomtide.operators.runs import find_runs
 from roomtide.operators.selection import identified
 from roomtide.operators.series import Series, sensor_series
 from roomtide.schemas import READING_ORDER, SERIES
-from roomtide.session import MAX_BROADCAST_ROWS
+from roomtide.session import MAX_BROADCAST_ROWS, hot_key_salts
 
 
 @dataclass(frozen=True)
@@ -140,12 +140,16 @@ def rule_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Episodes of every usable rule. Readings are sorted once, and only then compared with the rules."""
     usable = check_rules(rules).where(F.col("problem").isNull())
     if usable.count() <= MAX_BROADCAST_ROWS.of(rules.sparkSession):
-        usable = F.broadcast(usable)
+        salts, usable = 1, F.broadcast(usable.withColumn("_salt", F.lit(0)))
+    else:
+        salts = hot_key_salts(rules.sparkSession)
+        usable = usable.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.hash("id"), F.lit(salts))
     upward = F.col("comparator") == ">"
     breaches = F.when(upward, F.col("value") > F.col("threshold")).otherwise(F.col("value") < F.col("threshold"))
     episodes = find_runs(
         sensor_series(readings),
-        lambda rows: rows.join(usable, "sensor_type").where(breaches),
+        lambda rows: rows.withColumn("_salt", salt).join(usable, ["sensor_type", "_salt"]).where(breaches),
         keep=seconds_between("started_at", "ended_at") >= F.col("duration_seconds"),
         by=["rule_id", "rule_name", "comparator", "duration_seconds"],
     )

@@ -7,26 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions import stats
+from roomtide.functions.columns import computed_once
 from roomtide.functions.kinds import per_kind
-from roomtide.functions.times import DAY, hour_of_day, time_of_day
+from roomtide.functions.times import DAY, hour_of, hour_of_day, time_of_day
 from roomtide.model import CLIMATE, HUMIDITY, MOTION, TEMPERATURE, Kinds, SensorKind
 from roomtide.operators.locations import with_location
-from roomtide.operators.selection import newest, of_kinds, time_range
-from roomtide.operators.trends import hourly_trends
-from roomtide.schemas import READING_ORDER, SERIES
+from roomtide.operators.selection import of_kinds, plausible, time_range
+from roomtide.operators.trends import hourly_trends, summarise
+from roomtide.schemas import SERIES
 from roomtide.session import materialize
 
+LATEST_COLUMNS = [*SERIES, "id", "timestamp", "value", "detected"]
 # Where a gauge's middle and high bands begin, as shares of its span.
 BAND_CUTS = (Decimal("0.33"), Decimal("0.66"))
 
 
-def latest_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Each registered sensor's newest reading of each type; the highest id breaks ties."""
-    return locate_latest(latest_per_sensor(readings), sensors)
-
-
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
-    return newest(readings.select(*SERIES, "id", "timestamp", "value", "detected"), SERIES, READING_ORDER)
+    """Each sensor's newest reading of each type; the highest id breaks ties.
+
+    Time and id are packed into one number, with which Spark aggregates in a hash table instead of sorting all rows.
+    """
+    whole = "decimal(20,0)"
+    recency = F.unix_micros("timestamp").cast(whole) * F.lit(Decimal(2**64)) + F.col("id").cast(whole)
+    picks = [F.max_by(name, "recency").alias(name) for name in LATEST_COLUMNS if name not in SERIES]
+    return readings.select(*LATEST_COLUMNS, computed_once({"recency": recency})).groupBy(*SERIES).agg(*picks)
 
 
 def locate_latest(latest: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -100,18 +104,24 @@ def activity_summary(motion: DataFrame) -> DataFrame:
     )
 
 
-def hour_matrix(trends: DataFrame, figure: str) -> DataFrame:
-    """The unweighted mean of an hourly figure, with a row per location and a column per observed ``HH:00``."""
+def hour_matrix(trends: DataFrame, cell: Column) -> DataFrame:
+    """An aggregate of hourly figures, with a row per location and a column per observed ``HH:00``."""
     labels = [f"{hour:02d}:00" for hour in range(24)]
     labelled = trends.dropna(subset="location").withColumn("hour_label", F.get(F.lit(labels), hour_of_day("hour")))
-    whole_day = materialize(labelled.groupBy("location").pivot("hour_label", labels).avg(figure))
+    whole_day = materialize(labelled.groupBy("location").pivot("hour_label", labels).agg(cell))
     cells = whole_day.agg(*[F.count(label).alias(label) for label in labels]).first()
     return whole_day.select("location", *[label for label in labels if cells[label]])
 
 
 def activity_matrix(motion: DataFrame) -> DataFrame:
     """The heatmap of motion; an hour in which a location sent nothing shows as 0."""
-    return hour_matrix(motion, "activity_rate").fillna(0.0)
+    return hour_matrix(motion, F.avg("activity_rate")).fillna(0.0)
+
+
+def temperature_matrix(temperatures: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The heatmap of the mean of all plausible readings, which leaves error codes out."""
+    hourly = with_location(summarise(plausible(temperatures), "sensor_id", hour_of().alias("hour")), sensors)
+    return hour_matrix(hourly, stats.mean(F.sum("cents_sum"), F.sum("reading_count")))
 
 
 def matrix_cells(matrix: DataFrame, figure: str) -> DataFrame:

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.session import MAX_BROADCAST_ROWS
-
-STREAM_SALTS = 16
+from roomtide.session import MAX_BROADCAST_ROWS, hot_key_salts
 
 
 def with_location(rows: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -40,6 +38,7 @@ def _look_up(rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
         return rows.join(entries, "sensor_id", how)
     if entries.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(entries), "sensor_id", how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
-    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    salts = hot_key_salts(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, ["sensor_id", "_salt"], how).drop("_salt")

@@ -44,10 +44,14 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(sensors: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
-    """The registry after ``updates``. A known sensor changes only type and location; a new one is active."""
-    is_new, is_updated = F.col("_known").isNull(), F.col("winner").isNotNull()
-    merged = sensors.withColumn("_known", F.lit(True)).join(winning_updates(updates), "sensor_id", "full")
+def merge_updates(marked_sensors: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
+    """The registry after ``updates``. A known sensor changes only type and location; a new one is active.
+
+    An update that is older than the one in force changes nothing.
+    """
+    is_new = F.col("created_by_update").isNull()
+    is_updated = F.col("winner").isNotNull() & ~holds(_winner_mark() < F.col("update_in_force"))
+    merged = marked_sensors.join(winning_updates(updates), "sensor_id", "full")
     return merged.select(
         "sensor_id",
         _set_if(is_updated, "type", F.col("winner.type")),
@@ -56,12 +60,15 @@ def merge_updates(sensors: DataFrame, updates: DataFrame, as_of: datetime) -> Da
         "last_reading",
         _set_if(is_new, "created_at", instant(as_of)),
         _set_if(is_updated, "updated_at", instant(as_of)),
+        _set_if(is_updated, "update_in_force", _winner_mark()),
+        _set_if(is_new, "created_by_update", F.lit(False)),
     )
 
 
 def with_update_marks(sensors: DataFrame) -> DataFrame:
-    """Add what :func:`changed_entries` remembers per sensor: the update in force, and whether one created it."""
-    marks = {"update_id": F.lit(None).cast("bigint"), "created_by_update": F.lit(False)}
+    """Add what a kept registry remembers per sensor: the update in force, and whether one created it."""
+    no_update = F.lit(None).cast("struct<submitted_at:timestamp,update_id:bigint>")
+    marks = {"update_in_force": no_update, "created_by_update": F.lit(False)}
     return sensors.withColumns({name: mark for name, mark in marks.items() if name not in sensors.columns})
 
 
@@ -72,10 +79,7 @@ def changed_entries(marked_sensors: DataFrame, updates: DataFrame) -> DataFrame:
     though it can still show that a new sensor was created earlier than was thought.
     """
     is_new = F.col("created_by_update").isNull()
-    wins = F.col("update_id").isNull() | (
-        F.struct(F.col("winner.submitted_at").alias("updated_at"), "winner.update_id")
-        > F.struct("updated_at", "update_id")
-    )
+    wins = ~holds(_winner_mark() <= F.col("update_in_force"))
     predates = is_new | (F.col("created_by_update") & (F.col("first_submitted_at") < F.col("created_at")))
     winners = winning_updates(updates)
     # Narrowing the registry first lets Spark broadcast a small batch instead of shuffling the registry.
@@ -91,7 +95,7 @@ def changed_entries(marked_sensors: DataFrame, updates: DataFrame) -> DataFrame:
             "last_reading",
             _set_if(predates, "created_at", F.col("first_submitted_at")),
             _set_if(wins, "updated_at", F.col("winner.submitted_at")),
-            _set_if(wins, "update_id", F.col("winner.update_id")),
+            _set_if(wins, "update_in_force", _winner_mark()),
             _set_if(is_new, "created_by_update", F.lit(True)),
         )
     )
@@ -157,5 +161,9 @@ def location_history(sensors: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _winner_mark() -> Column:
+    return F.struct("winner.submitted_at", "winner.update_id")
+
+
 def _set_if(condition: Column, name: str, value: Column) -> Column:
     return F.when(condition, value).otherwise(F.col(name)).alias(name)

@@ -1,8 +1,6 @@
 """Series reshaped for charts: thinned, smoothed, or put on a regular grid."""
 
-import math
-
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
@@ -12,10 +10,6 @@ from roomtide.operators.series import sensor_series
 from roomtide.operators.trends import average
 from roomtide.schemas import SERIES
 
-# A weight this small changes no digit of a double; the other leaves a double ample room not to overflow.
-_VANISHING_WEIGHT = 1e-22
-_LARGEST_WEIGHT = 1e280
-
 
 def downsample(readings: DataFrame) -> DataFrame:
     """Each sensor's first, last, lowest and highest reading per day, which draw the same outline as all."""
@@ -39,25 +33,10 @@ def downsample(readings: DataFrame) -> DataFrame:
 
 
 def smooth(readings: DataFrame, weight: float = 0.2) -> DataFrame:
-    """Exponential smoothing of plausible values: ``weight`` times the value, plus the rest of the last result.
-
-    Unrolled, that recurrence is a running sum of values with growing weights, which a window computes. Those
-    weights would overflow in a long series, so it is worked on in blocks. Each block reaches back as far as an
-    earlier value still has any effect on a double.
-    """
+    """Exponential smoothing of plausible values: ``weight`` times the value, plus the rest of the last result."""
     if not 0 < weight < 1:
         raise ValueError("The weight must lie strictly between 0 and 1")
-    decay = 1 - weight
-    lookback = math.ceil(math.log(_VANISHING_WEIGHT, decay))
-    block_rows = math.floor(math.log(_LARGEST_WEIGHT, 1 / decay)) - lookback
-
-    def smoothed(rows: DataFrame, block: WindowSpec) -> DataFrame:
-        growth = F.pow(1 / decay, F.col("step"))
-        share = F.when(F.col("step") == 1, 1.0).otherwise(weight)
-        total = F.sum(share * F.col("value") * growth).over(block.rowsBetween(Window.unboundedPreceding, 0))
-        return rows.withColumn("step", F.row_number().over(block)).withColumn("smoothed", total / growth)
-
-    result = sensor_series(plausible(readings)).with_lookback(lookback, block_rows, smoothed)
+    result = sensor_series(plausible(readings)).with_smoothed("smoothed", F.col("value").cast("double"), weight)
     return result.select("sensor_type", "id", "sensor_id", "timestamp", "value", "smoothed")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions import stats
+from roomtide.functions.kinds import in_valid_range
 from roomtide.functions.times import HOUR, MINUTE, day_of, hour_of, hour_of_day, micros, micros_between
 from roomtide.model import HUMIDITY, KINDS, MOTION, TEMPERATURE, SensorKind
 from roomtide.operators.asof import asof_join
@@ -14,7 +15,7 @@ from roomtide.operators.locations import in_rooms, with_location
 from roomtide.operators.registry import moves
 from roomtide.operators.selection import identified, plausible, time_range
 from roomtide.operators.series import sensor_series
-from roomtide.operators.trends import summarise
+from roomtide.operators.trends import average, summarise
 from roomtide.schemas import SERIES
 from roomtide.session import materialize
 
@@ -22,15 +23,44 @@ from roomtide.session import materialize
 def room_hours(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per location and clock hour, a column per kind with the mean of its plausible readings, or null.
 
-    The mean of ``motion`` is the share of samples with a detection.
+    The mean of ``motion`` is the share of samples with a detection. ``<kind>_reported`` is the mean of all readings,
+    of which ``implausible_readings`` were outside their valid range.
     """
 
-    def pooled_mean(kind: SensorKind) -> Column:
-        of_kind = F.col("sensor_type") == kind.name
+    def pooled_mean(kind: SensorKind, chosen: Column) -> Column:
+        of_kind = (F.col("sensor_type") == kind.name) & chosen
         return stats.mean(*[F.sum(F.when(of_kind, F.col(name))) for name in ("cents_sum", "reading_count")])
 
-    hourly = in_rooms(summarise(plausible(readings), *SERIES, hour_of().alias("hour")), sensors)
-    return hourly.groupBy("location", "hour").agg(*[pooled_mean(kind).alias(kind.name) for kind in KINDS])
+    hourly = summarise(readings, *SERIES, hour_of().alias("hour"), in_valid_range().alias("plausible"))
+    return (
+        in_rooms(hourly, sensors)
+        .groupBy("location", "hour")
+        .agg(
+            *[pooled_mean(kind, F.col("plausible")).alias(kind.name) for kind in KINDS],
+            *[pooled_mean(kind, F.lit(True)).alias(f"{kind.name}_reported") for kind in KINDS],
+            F.sum(F.when(F.col("plausible"), 0).otherwise(F.col("reading_count"))).alias("implausible_readings"),
+        )
+    )
+
+
+def peer_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """How far each sensor's hourly means lie from those of the other sensors of its type in its room.
+
+    The peers' mean is the room's total less the sensor's own share, so no pairs of sensors are formed.
+    """
+    place = ["sensor_type", "location", "hour"]
+    means = materialize(in_rooms(average(plausible(readings), *SERIES, hour_of().alias("hour")), sensors))
+    totals = means.groupBy(place).agg(F.sum("avg_value").alias("total"), (F.count("*") - 1).alias("peers"))
+    difference = F.col("avg_value") - (F.col("total") - F.col("avg_value")) / F.col("peers")
+    return (
+        means.join(materialize(totals.where("peers > 0")), place)
+        .groupBy(*SERIES, "location")
+        .agg(
+            F.count("*").alias("compared_hours"),
+            stats.without_noise(F.avg(difference)).alias("mean_offset"),
+            stats.without_noise(F.avg(F.abs(difference))).alias("mean_abs_offset"),
+        )
+    )
 
 
 def climate_correlation(hours: DataFrame, min_hours: int = 12) -> DataFrame:
@@ -137,17 +167,24 @@ def unexpected_motion(
 
 
 def climate_by_past_location(readings: DataFrame, sensors: DataFrame, updates: DataFrame) -> DataFrame:
-    """Daily figures per room, crediting each reading to where its sensor was when it was taken."""
-    values = identified(readings).select(*SERIES, "timestamp", "id", "value")
+    """Daily figures per room, crediting each reading to where its sensor was when it was taken.
+
+    A sensor's day meets the moves as one summary. Only on the day of a move is it taken instant by instant.
+    """
+    moved, sensor_day = materialize(moves(updates)), ["sensor_id", "day"]
+    dated, moving_days = (rows.withColumn("day", day_of()) for rows in (identified(readings), moved))
+    whole = summarise(dated, *SERIES, "day", timestamp=F.min("timestamp"), id=F.min("id"))
+    split = summarise(dated.join(moving_days, sensor_day, "left_semi"), *SERIES, "day", "timestamp", id=F.min("id"))
+    pieces = materialize(whole).join(moving_days, sensor_day, "left_anti").unionByName(materialize(split))
     stays = (
-        asof_join(values, moves(updates), "sensor_id")
+        asof_join(pieces, moved, "sensor_id")
         .groupBy(
             *SERIES,
             day_of().alias("day"),
             F.col("match").isNotNull().alias("has_moved"),
             F.col("match.location").alias("moved_to"),
         )
-        .agg(*stats.moments())
+        .agg(*stats.merged_moments())
     )
     place = F.when(F.col("has_moved"), F.col("moved_to")).otherwise(F.col("location"))
     return (

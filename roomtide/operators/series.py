@@ -5,6 +5,7 @@ table. Here a window runs within each slice of a series, and each slice is hande
 such as the total so far. The results are exactly those of the uncut window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -18,6 +19,9 @@ from roomtide.operators.selection import identified
 from roomtide.operators.slicing import SLICE, Carry, Cuts
 from roomtide.schemas import READING_ORDER, SERIES
 
+# Leaves a double ample room not to overflow.
+_LARGEST_WEIGHT = 1e280
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -94,6 +98,35 @@ class Series:
         """The rows with one more column for each scan, at the cost of one shuffle of the rows."""
         return self._scanned(scans, self._located("inner"))
 
+    def with_smoothed(self, name: str, column: Column, weight: float) -> DataFrame:
+        """The rows with ``weight`` times ``column``, plus the rest of the last result, which starts as the first value.
+
+        Unrolled, that recurrence is a running sum with growing weights, taken in blocks so that they do not overflow.
+        Each block, and then each slice, is worked out from zero, and gets the decayed state that came before it.
+        """
+        decay, row = 1 - weight, F.col("_row")
+        block_rows = math.floor(math.log(_LARGEST_WEIGHT, 1 / decay))
+        step = (row - 1) % block_rows + 1
+        block = Window.partitionBy(*self.keys, SLICE, F.floor((row - 1) / block_rows)).orderBy(row)
+        in_block = F.sum(weight * column / decay**step).over(_up_to(block, 0)) * decay**step
+        handed_on = F.last(F.when(step == block_rows, F.col("_level")), True).over(_up_to(self.window, -1))
+
+        def from_zero(rows: DataFrame) -> DataFrame:
+            numbered = rows.select(*self.rows.columns, SLICE).withColumn("_row", F.row_number().over(self.window))
+            return numbered.withColumn("_level", in_block).withColumn(
+                "_level", F.col("_level") + F.zeroifnull(handed_on) * decay**step
+            )
+
+        def state_before(ends: Column, slices: WindowSpec) -> Column:
+            earlier, first = F.collect_list(ends).over(_up_to(slices, -1)), F.first(ends).over(slices)["first"]
+            return F.aggregate(earlier, first, lambda state, end: end["level"] + state * decay ** end["rows"])
+
+        ends = F.max(row).alias("rows"), F.max_by("_level", row).alias("level"), F.min_by(column, row).alias("first")
+        summaries = {name: (F.struct(*ends), state_before)}
+        rows, carried = self._cuts.inherit(from_zero(self._located()), from_zero(self._located("inner")), summaries)
+        state = F.coalesce(carried[name], F.first(column).over(_up_to(self.window, 0)))
+        return rows.select(*self.rows.columns, (F.col("_level") + state * decay**row).alias(name))
+
     def with_lookback(
         self, lookback: int, block_rows: int, compute: Callable[[DataFrame, WindowSpec], DataFrame], **scans: Scan
     ) -> DataFrame:

@@ -1,15 +1,16 @@
 """Lookups, window statistics, trends and the summary tables."""
 
+import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import ColumnLike, holds, union_all
-from roomtide.functions.times import DAY, HOUR, day_of, hour_of, instant, midnight, month_of, period_start
+from roomtide.functions.columns import ColumnLike, union_all
+from roomtide.functions.times import DAY, HOUR, day_of, hour_of, midnight, month_of, period_start
 from roomtide.jobs import summaries
 from roomtide.model import CLIMATE, TEMPERATURE
-from roomtide.operators import distributions, resampling, selection, trends, window_metrics
+from roomtide.operators import distributions, formulas, resampling, selection, trends, window_metrics
 from roomtide.operators.window_metrics import METRIC_COLUMNS, WINDOW
 from roomtide.plans.context import REPORT_SENSOR, REPORT_TIME, open_job
 from roomtide.sources.dataset import Dataset
@@ -20,6 +21,12 @@ DECEMBER = datetime(2024, 12, 1, tzinfo=UTC)
 JANUARY = datetime(2025, 1, 1, tzinfo=UTC)
 FEBRUARY = datetime(2025, 2, 1, tzinfo=UTC)
 MARCH = datetime(2025, 3, 1, tzinfo=UTC)
+EXAMPLE_FORMULAS = (
+    "temp_swing = temp_max - temp_min; dew_point = temp_avg - (100 - humidity_avg) / 5; "
+    "idle_warmth = (temp_avg - 18) * (1 - motion_rate / 100); stale_air = co2_avg / 10"
+)
+
+log = logging.getLogger(__name__)
 
 
 def recent_readings(
@@ -170,20 +177,34 @@ def aggregated_metrics(
 def incremental_daily_rollup(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build the daily summary table from three loads: the backlog, what was stored yesterday, and the rest.
+    """Bring the daily summary table up to date with the readings stored since its last run.
 
-    Each load is merged into the days that it touches, so late readings are absorbed without history being read
-    again.
+    They come in up to three loads: the backlog, what was stored yesterday, and the rest. Each load is merged into the
+    days that it touches, so late readings are absorbed without history being summed again.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     today = period_start(as_of, DAY)
-    since_yesterday, since_today = (F.col("created_at") >= instant(start) for start in (today - DAY, today))
-    loads = [~holds(since_yesterday), since_yesterday & ~since_today, since_today]
-    for number, in_load in enumerate(loads, start=1):
-        summaries.merge_daily_load(data.readings(*CLIMATE).where(in_load), lake, number)
+    summaries.merge_new_loads(data.readings(*CLIMATE), lake, [today - DAY, today])
     return summaries.daily_rollup(lake)
 
 
+def custom_metrics(spark: SparkSession, data_dir: str, *, definitions: str = EXAMPLE_FORMULAS) -> DataFrame:
+    """Each room's hourly value of the user's own metrics, defined as ``name = formula`` and parted by semicolons.
+
+    A formula is arithmetic over ``temp_`` or ``humidity_`` plus ``min``, ``max`` or ``avg``, and ``motion_rate``. One
+    that cannot be used is logged and skipped.
+    """
+    data, metrics = Dataset(spark, data_dir), {}
+    figures = formulas.room_figures(data.readings(), data["sensors"])
+    inputs = figures.drop("location", "hour").columns
+    for name, _, formula in (part.partition("=") for part in definitions.split(";") if part.strip()):
+        try:
+            metrics[name.strip()] = formulas.as_expression(formula, inputs)
+        except ValueError as problem:
+            log.warning("The metric %s is skipped: %s", name.strip(), problem)
+    return formulas.evaluate(figures, metrics)
+
+
 def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and humidity by location and month, with subtotals and a fleet total.
 

@@ -100,6 +100,12 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.sensor_drift(Dataset(spark, data_dir).readings(*CLIMATE))
 
 
+def sensor_peer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each climate sensor reads from the others of its type in its room, to find those to calibrate."""
+    data = Dataset(spark, data_dir)
+    return rooms.peer_offsets(data.readings(*CLIMATE), data["sensors"])
+
+
 def unexpected_motion(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, span: timedelta = DAY
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """Training the models and applying them. Each keeps what it has learned in the lake."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.learning import faults, forecast, occupancy, patterns, profiles, room_anomalies
 from roomtide.model import CLIMATE, MOTION, TEMPERATURE
+from roomtide.operators.registry import ACTIVE
 from roomtide.operators.rooms import room_hours
 from roomtide.plans.context import REPORT_TIME, open_job
 from roomtide.sources.dataset import Dataset
@@ -52,7 +53,7 @@ def current_hour_occupancy(
 ) -> DataFrame:
     """The chance that each motion sensor sees someone in the hour under way, by the lake's saved model if any."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    return occupancy.predict_current_hour(data.readings(MOTION), lake, as_of)
+    return occupancy.predict_current_hour(data.readings(MOTION), data["sensors"], lake, as_of)
 
 
 def predict_sensor_faults(
@@ -67,10 +68,14 @@ def predict_sensor_faults(
 
 
 def maintenance_priorities(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Every climate sensor with its room, chance of a fault and symptoms, the first to inspect on top."""
+    """Every climate sensor with its room, chance of a fault and symptoms, the first to inspect on top.
+
+    Active sensors that have never reported come before all others.
+    """
     data, lake = open_job(spark, data_dir, lake_dir)
     scores = faults.score_fleet(data["sensor_inspections"], data.readings(*CLIMATE), data["sensors"], lake)
-    return scores.orderBy(F.desc("fault_score"), "sensor_id")
+    missing = F.col("never_reported") & F.col("status").eqNullSafe(ACTIVE)
+    return scores.orderBy(missing.desc(), F.desc("fault_score"), "sensor_id")
 
 
 def daily_profile_clusters(
@@ -93,11 +98,18 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str, *, lake_dir: str
     return room_anomalies.learn_and_score(room_hours(data.readings(), data["sensors"]), lake)
 
 
-def discover_event_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_event_patterns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    within: timedelta = patterns.WITHIN,
+    min_occurrences: int = 5,
+    min_rooms: int = 2,
+) -> DataFrame:
     """Sequences of motion, temperature and humidity changes that recur across rooms: candidates for automation.
 
-    Each row reads: after ``condition``, ``outcome`` followed within 15 minutes with this ``confidence``. The most
-    telling come first.
+    Each row reads: after ``condition``, ``outcome`` followed ``within`` that time with this ``confidence``. Sequences
+    of any length are found if they occur ``min_occurrences`` times and in ``min_rooms``. The most telling come first.
     """
     data = Dataset(spark, data_dir)
-    return patterns.discover(data.readings(), data["sensors"])
+    return patterns.discover(data.readings(), data["sensors"], within, min_occurrences, min_rooms)

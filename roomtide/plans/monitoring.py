@@ -113,3 +113,8 @@ def _quality_counts(data: Dataset) -> DataFrame:
     if "ingest_quality" in data:
         return data.lake["ingest_quality"].read()
     return quality.quality_counts(validation.validate(data["raw_readings"]))
+
+
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's usual interval between readings, and how many readings that suggests were lost."""
+    return health.completeness(Dataset(spark, data_dir).readings())

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.times import DAY
-from roomtide.jobs.reporting import refresh_dashboard
+from roomtide.jobs.reporting import latest_per_sensor, refresh_dashboard
 from roomtide.model import CLIMATE, KINDS, MOTION, TEMPERATURE, SensorKind
 from roomtide.operators import dashboard
+from roomtide.operators.selection import of_kinds, time_range
 from roomtide.plans.context import REPORT_TIME, open_job
 from roomtide.sources.dataset import Dataset
 
@@ -27,7 +28,7 @@ def dashboard_refresh(
     small tables.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
-    panels = refresh_dashboard(data.readings(), data["sensors"], lake, as_of, span)
+    panels = refresh_dashboard(data.store(), data["sensors"], lake, as_of, span)
     overview = panels["overview"]
     motion_rows = panels["location_motion"].select(F.lit(MOTION.name))
     trend_rows = panels["location_trends"].select("sensor_type").union(motion_rows)
@@ -113,13 +114,15 @@ def activity_heatmap(
 def temperature_heatmap(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, span: timedelta = DAY
 ) -> DataFrame:
-    """Mean temperature by location and hour of day in the last day; null where a location sent nothing."""
-    trends = _trends(Dataset(spark, data_dir), as_of, span, TEMPERATURE)
-    return dashboard.matrix_cells(dashboard.hour_matrix(trends, "avg_value"), "avg_temp")
+    """Mean plausible temperature by location and hour of day in the last day; null where a location had none."""
+    data = Dataset(spark, data_dir)
+    recent = time_range(data.readings(TEMPERATURE), as_of - span)
+    return dashboard.matrix_cells(dashboard.temperature_matrix(recent, data["sensors"]), "avg_temp")
 
 
 def _latest(data: Dataset, *kinds: SensorKind) -> DataFrame:
-    return dashboard.latest_readings(data.readings(*kinds), data["sensors"])
+    latest = latest_per_sensor(data.store(*kinds), data.lake)
+    return dashboard.locate_latest(of_kinds(latest, *(kinds or KINDS)), data["sensors"])
 
 
 def _trends(data: Dataset, as_of: datetime, span: timedelta, *kinds: SensorKind) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs run over stored history.
 
 Each plan replays its tables in order of arrival, stops and restarts the job between instalments, and returns
-what the job has left in the lake.
+what the job has left in the lake. Run again on the same lake, it goes on from where it was stopped.
 """
 
 from datetime import UTC, datetime
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.jobs.summaries import stored_metrics
+from roomtide.jobs.transfer import messages_in_database
 from roomtide.model import CLIMATE, MOTION, TEMPERATURE
 from roomtide.operators.alerts import HIGH_TEMPERATURE, SYSTEM_LATENCY
-from roomtide.operators.registry import with_update_marks
+from roomtide.operators.health import reports_at_stops
+from roomtide.operators.messages import parse_points
 from roomtide.plans.context import REPORT_TIME, open_job
+from roomtide.sources.database import Database
 from roomtide.streaming import alerts, ingest, messages, sustained, upserts, windows
 from roomtide.streaming.feed import Replay, replay_readings
 
@@ -26,7 +29,8 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str, *, lake_dir: str
     Every reading is either stored or quarantined exactly once, however late it is and wherever the job is stopped.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
-    Replay(data["raw_readings"], "received_at").play(lambda raw: ingest.ingest_job(raw, data["sensors"], lake))
+    feed = Replay(data["raw_readings"], "received_at")
+    feed.play(lake, "ingest_readings", lambda raw: ingest.ingest_job(raw, data["sensors"], lake))
     stored = lake["readings"].read().withColumns({"reading_id": F.col("id"), "reason": F.lit("stored")})
     columns = ["reading_id", "batch_id", "sensor_type", F.col("reason").alias("outcome")]
     return stored.select(*columns).unionByName(lake["quarantine"].read().select(*columns))
@@ -40,14 +44,28 @@ def stream_ingest_with_analytics(spark: SparkSession, data_dir: str, *, lake_dir
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["raw_readings"], "received_at", end_column="received_at")
-    feed.play(lambda raw: ingest.ingest_with_analytics_job(raw, data["sensors"], lake))
+    feed.play(lake, "ingest_with_analytics", lambda raw: ingest.ingest_with_analytics_job(raw, data["sensors"], lake))
     return stored_metrics(lake)
 
 
+def stream_monitoring_report(
+    spark: SparkSession, data_dir: str, *, restart_at: datetime = RESTART_TIME, lake_dir: str | None = None
+) -> DataFrame:
+    """Run a monitored ingest up to ``restart_at`` and on to the end, and return the report written at each stop.
+
+    Performance is that of the run's last 100 batches. Quality and partitions cover all runs so far.
+    """
+    data, lake = open_job(spark, data_dir, lake_dir)
+    feed, sensors = Replay(data["raw_readings"], "received_at", restart_at=restart_at), data["sensors"]
+    feed.play(lake, "monitored_ingest", lambda raw: ingest.ingest_job(raw, sensors, lake, monitor=ingest.Monitor(lake)))
+    return reports_at_stops(lake["pipeline_metrics"].read())
+
+
 def stream_quality(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Keep the data-quality counters of each type current, and return their final values."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    Replay(data["raw_readings"], "received_at").play(lambda raw: ingest.quality_job(raw, lake))
+    feed = Replay(data["raw_readings"], "received_at")
+    feed.play(lake, "quality", lambda raw: ingest.quality_job(raw, lake))
     return lake["quality_counts"].read()
 
 
@@ -59,10 +77,32 @@ def stream_message_fanout(spark: SparkSession, data_dir: str, *, lake_dir: str |
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["broker_messages"], "received_at")
-    feed.play(lambda received: messages.fanout_job(received, data["sensors"], lake))
+    feed.play(lake, "message_fanout", lambda received: messages.fanout_job(received, data["sensors"], lake))
     return messages.fanout_audit(lake)
 
 
+def stream_database_sink(
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """Commit each storable broker message once to its table in a relational database, and return those tables.
+
+    Without a ``database`` it uses an embedded one in the lake, which only local mode can reach.
+    """
+    data, lake = open_job(spark, data_dir, lake_dir)
+    database = database or Database.embedded(spark, lake.folder / "database")
+    feed = Replay(data["broker_messages"], "received_at")
+    feed.play(lake, "database_sink", lambda received: messages.database_job(received, data["sensors"], database, lake))
+    return messages_in_database(spark, database)
+
+
+def stream_point_export(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Publish broker messages as line-protocol text files as they arrive, and return the points in those files."""
+    data, lake = open_job(spark, data_dir, lake_dir)
+    feed = Replay(data["broker_messages"], "received_at")
+    feed.play(lake, "point_export", lambda received: messages.point_export_job(received, lake))
+    return parse_points(lake["point_lines"].read())
+
+
 def stream_message_resume(
     spark: SparkSession, data_dir: str, *, restart_at: datetime = RESTART_TIME, lake_dir: str | None = None
 ) -> DataFrame:
@@ -72,8 +112,8 @@ def stream_message_resume(
     run saw.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
-    feed = Replay(data["broker_messages"], "received_at", cuts=[restart_at])
-    feed.play(lambda received: messages.archive_job(received, lake), idle_runs=1)
+    feed = Replay(data["broker_messages"], "received_at", restart_at=restart_at)
+    feed.play(lake, "message_resume", lambda received: messages.archive_job(received, lake), idle_runs=1)
     return messages.consumed_offsets(lake)
 
 
@@ -83,7 +123,8 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, *, lake_dir: str | No
     Two messages are the same reading if sensor, type, instant and value agree, whatever their topic or offset.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
-    Replay(data["broker_messages"], "received_at").play(lambda received: messages.deduplicate_job(received, lake))
+    feed = Replay(data["broker_messages"], "received_at")
+    feed.play(lake, "deduplicate", lambda received: messages.deduplicate_job(received, lake))
     return lake["distinct_readings"].read().drop("month")
 
 
@@ -95,9 +136,10 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str
     data, lake = open_job(spark, data_dir, lake_dir)
     sensors = data["sensors"]
     if not lake["sensors"].exists():
-        lake["sensors"].replace(with_update_marks(sensors))
+        lake["sensors"].replace(sensors)
     # Updates arrive in the order of their ids, which is not the order in which they were submitted.
-    Replay(data["sensor_updates"], "update_id").play(lambda updates: upserts.registry_job(updates, lake))
+    feed = Replay(data["sensor_updates"], "update_id")
+    feed.play(lake, "registry_upsert", lambda updates: upserts.registry_job(updates, lake))
     return lake["sensors"].read().select(*sensors.columns)
 
 
@@ -107,14 +149,16 @@ def stream_latest(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     A dashboard can poll this small table instead of searching all history.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
-    replay_readings(data.readings()).play(lambda readings: upserts.latest_job(readings, data["sensors"], lake))
+    feed = replay_readings(data.readings())
+    feed.play(lake, "latest", lambda readings: upserts.latest_job(readings, data["sensors"], lake))
     return lake["latest_readings"].read()
 
 
 def stream_window_metrics(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Compute five-minute metrics continuously, waiting ten minutes for stragglers, and return them."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    replay_readings(data.readings()).play(lambda readings: windows.window_metrics_job(readings, lake))
+    feed = replay_readings(data.readings())
+    feed.play(lake, "window_metrics", lambda readings: windows.window_metrics_job(readings, lake))
     return stored_metrics(lake)
 
 
@@ -122,7 +166,7 @@ def stream_location_activity(spark: SparkSession, data_dir: str, *, lake_dir: st
     """Each room's motion activity over the past hour, every 15 minutes."""
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = replay_readings(data.readings(MOTION))
-    feed.play(lambda motion: windows.location_activity_job(motion, data["sensors"], lake))
+    feed.play(lake, "location_activity", lambda motion: windows.location_activity_job(motion, data["sensors"], lake))
     return lake["location_activity"].read()
 
 
@@ -133,7 +177,7 @@ def stream_occupancy_sessions(spark: SparkSession, data_dir: str, *, lake_dir: s
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = replay_readings(data.readings(MOTION))
-    feed.play(lambda motion: windows.occupancy_sessions_job(motion, data["sensors"], lake))
+    feed.play(lake, "occupancy_sessions", lambda motion: windows.occupancy_sessions_job(motion, data["sensors"], lake))
     return lake["occupancy_sessions"].read()
 
 
@@ -144,14 +188,15 @@ def stream_occupied_heat(spark: SparkSession, data_dir: str, *, lake_dir: str |
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = replay_readings(data.readings(TEMPERATURE, MOTION))
-    feed.play(lambda readings: alerts.occupied_heat_job(readings, data["sensors"], lake))
+    feed.play(lake, "occupied_heat", lambda readings: alerts.occupied_heat_job(readings, data["sensors"], lake))
     return lake["occupied_heat"].read()
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The log of climate readings beyond their low or high limit, each written as soon as it arrives."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    replay_readings(data.readings(*CLIMATE)).play(lambda readings: alerts.threshold_alert_job(readings, lake))
+    feed = replay_readings(data.readings(*CLIMATE))
+    feed.play(lake, "threshold_alerts", lambda readings: alerts.threshold_alert_job(readings, lake))
     return lake["threshold_alerts"].read()
 
 
@@ -161,7 +206,8 @@ def stream_sustained_heat(spark: SparkSession, data_dir: str, *, lake_dir: str |
     It fires as soon as the heat has lasted five minutes, without waiting for the episode to end.
     """
     data, lake = open_job(spark, data_dir, lake_dir)
-    replay_readings(data.readings(TEMPERATURE)).play(lambda readings: sustained.heat_job(readings, lake))
+    feed = replay_readings(data.readings(TEMPERATURE))
+    feed.play(lake, "sustained_heat", lambda readings: sustained.heat_job(readings, lake))
     return lake[f"alerts/{HIGH_TEMPERATURE.name}"].read()
 
 
@@ -172,7 +218,7 @@ def stream_sustained_latency(spark: SparkSession, data_dir: str, *, lake_dir: st
     """
     data, lake = open_job(spark, data_dir, lake_dir)
     feed = Replay(data["system_metrics"], "timestamp", end_column="timestamp")
-    feed.play(lambda probes: sustained.latency_job(probes, lake))
+    feed.play(lake, "sustained_latency", lambda probes: sustained.latency_job(probes, lake))
     return lake[f"alerts/{SYSTEM_LATENCY.name}"].read()
 
 
@@ -181,5 +227,6 @@ def stream_offline_alerts(
 ) -> DataFrame:
     """The alerts raised up to ``as_of`` for sensors that fell silent for three hours, and when each returned."""
     data, lake = open_job(spark, data_dir, lake_dir)
-    replay_readings(data.readings()).play(lambda readings: alerts.offline_alert_job(readings, lake, until=as_of))
-    return lake["offline_alerts"].read()
+    feed = replay_readings(data.readings())
+    feed.play(lake, "offline_alerts", lambda readings: alerts.offline_alert_job(readings, lake, until=as_of))
+    return alerts.offline_alerts(lake)

@@ -53,8 +53,11 @@ class Setting(NamedTuple):
 MIN_SLICE_ROWS = Setting("spark.roomtide.series.minSliceRows", 16_000)
 # The most rows of the registry, or of the alert rules, that are broadcast on the strength of a count.
 MAX_BROADCAST_ROWS = Setting("spark.roomtide.maxBroadcastRows", 500_000)
-# How many rows of a replayed table make one micro-batch, for each core of the cluster.
-REPLAY_ROWS_PER_CORE = Setting("spark.roomtide.replay.rowsPerCore", 2_000_000)
+# The tasks that train a seeded model. Another number gives another, equally good, model.
+TRAINING_TASKS = Setting("spark.roomtide.training.tasks", 32)
+# The most that one micro-batch takes from a folder of files, and from a broker, for each core of the cluster.
+BATCH_BYTES_PER_CORE = Setting("spark.roomtide.stream.bytesPerCore", 32 * 2**20)
+BATCH_MESSAGES_PER_CORE = Setting("spark.roomtide.stream.messagesPerCore", 500_000)
 
 
 def get_session(app_name: str = "roomtide", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -76,6 +79,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def hot_key_salts(spark: SparkSession) -> int:
+    """Enough salts for a key with a third of all rows to weigh no more than an ordinary shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) // 3 + 2
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach, under the session's ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

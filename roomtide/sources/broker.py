@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.model import KINDS, Kinds
+from roomtide.session import BATCH_MESSAGES_PER_CORE
 
 
-def kafka_options(servers: str, kinds: Kinds = KINDS) -> dict[str, str]:
+def kafka_options(servers: str, batch_messages: int, kinds: Kinds = KINDS) -> dict[str, str]:
     """Subscribe to every kind's topic. A consumer without a checkpoint starts at the earliest offsets."""
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(kind.topic for kind in kinds),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(batch_messages),
     }
 
 
 def kafka_messages(
-    spark: SparkSession, servers: str, kinds: Kinds = KINDS, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    servers: str,
+    batch_messages: int | None = None,
+    kinds: Kinds = KINDS,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The topics as a stream of ``broker_messages``. A busy topic partition is read by several tasks."""
-    reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-    return as_messages(reader.options(**{**kafka_options(servers, kinds), **(options or {})}).load())
+    """The topics as a stream of ``broker_messages``, at most ``batch_messages`` at a time.
+
+    A busy topic partition is read by several tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    chosen = kafka_options(servers, batch_messages or BATCH_MESSAGES_PER_CORE.of(spark) * cores, kinds)
+    reader = spark.readStream.format("kafka").option("minPartitions", cores)
+    return as_messages(reader.options(**{**chosen, **(options or {})}).load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from roomtide.functions.columns import union_all
 from roomtide.model import KINDS, SensorKind
 from roomtide.session import spread
 from roomtide.sources.lake import Lake
+from roomtide.sources.table import Table
 
 # How JSON and CSV files are read.
 TEXT_OPTIONS = {"timeZone": "UTC", "header": "true"}
@@ -49,6 +50,11 @@ class Dataset:
             return self.lake["readings"].read().where(F.col("sensor_type").isin([kind.name for kind in kinds]))
         return union_all(as_readings(self[kind.table], kind) for kind in kinds)
 
+    def store(self, *kinds: SensorKind) -> DataFrame | Table:
+        """Exported :meth:`readings`, or a lake's whole table of them, in which a job can tell what is new."""
+        exported = any(self._is_exported(kind.table) for kind in kinds or KINDS)
+        return self.readings(*kinds) if exported else self.lake["readings"]
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which the tables that are present go by their names."""
         for name in schemas.TABLES:
@@ -90,8 +96,8 @@ def read_table(spark: SparkSession, path: str, name: str, file_format: str = "pa
     return spark.read.schema(schemas.TABLES[name]).options(**TEXT_OPTIONS).format(file_format).load(path)
 
 
-def as_readings(rows: DataFrame, kind: SensorKind) -> DataFrame:
-    """The rows of one kind's own table in the shape that all kinds share."""
+def as_readings(rows: DataFrame, kind: SensorKind, *further: str) -> DataFrame:
+    """The rows of one kind's own table in the shape that all kinds share, with any ``further`` columns."""
     absent = {"detected": "boolean"} if kind.numeric else {"value": schemas.VALUE_TYPE}
     filled = {name: F.lit(None).cast(data_type) for name, data_type in absent.items()}
-    return rows.withColumns({"sensor_type": F.lit(kind.name), **filled}).select(*schemas.READING_COLUMNS)
+    return rows.withColumns({"sensor_type": F.lit(kind.name), **filled}).select(*schemas.READING_COLUMNS, *further)

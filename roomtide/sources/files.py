@@ -1,6 +1,7 @@
 """The few file operations that Spark has no Python API for, on any file system that Spark can reach."""
 
-import uuid
+import re
+import time
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +23,12 @@ class Folder:
     def size(self, name: str) -> int:
         return self._fs.getContentSummary(self._at(name)).getLength()
 
-    def subfolders(self, name: str) -> list[str]:
-        entries = self._fs.listStatus(self._at(name))
-        return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match ``pattern``, in which ``*`` stands for part of one level."""
+        literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        entries = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        levels = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -33,23 +37,29 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._at(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._at(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+
+    def touch(self, name: str) -> None:
+        self._fs.setTimes(self._at(name), time.time_ns() // 1_000_000, -1)
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished file or folder its final name, which must still be free."""
+        """Give a finished file or folder its final name, which must still be free.
+
+        Of two jobs that race for a folder's name, the slower's draft lands inside the other's and is taken out again.
+        """
         if self.exists(name):
             raise FileExistsError(self / name)
         self._fs.mkdirs(self._at(name).getParent())
         if not self._fs.rename(self._at(draft), self._at(name)):
             raise OSError(f"Cannot publish {self / draft} as {self / name}")
+        if self.exists(nested := f"{name}/{draft.rpartition('/')[2]}"):
+            self._fs.rename(self._at(nested), self._at(draft))
+            raise FileExistsError(self / name)
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)

@@ -5,10 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.times import month_label, month_of
-from roomtide.schemas import SERIES
 from roomtide.session import apply_defaults, work_folder
 from roomtide.sources.files import Folder
-from roomtide.sources.table import KeyedTable, Table
+from roomtide.sources.table import Table
 
 PARTITION_COLUMNS = {
     "readings": ("sensor_type", "month"),
@@ -16,18 +15,16 @@ PARTITION_COLUMNS = {
     "system_metrics": ("month",),
     "window_metrics": ("month",),
     "aggregated_metrics": ("month",),
-    "unified_readings": ("month",),
+    "unified_readings": ("refused", "month"),
     "daily_rollup": ("day",),
     "consumed_messages": ("month",),
     "message_outcomes": ("month",),
+    "point_outcomes": ("month",),
+    "database_outcomes": ("month",),
     "distinct_readings": ("month",),
     "points": ("month",),
 }
-KEY_COLUMNS = {
-    "sensors": ("sensor_id",),
-    "latest_readings": SERIES,
-    "offline_alerts": ("sensor_id", "last_seen"),
-}
+FILE_FORMATS = {"point_lines": "text"}
 
 
 class Lake:
@@ -40,11 +37,8 @@ class Lake:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            path = self.folder / name
-            if name in KEY_COLUMNS:
-                self._tables[name] = KeyedTable(self.spark, path, KEY_COLUMNS[name])
-            else:
-                self._tables[name] = Table(self.spark, path, PARTITION_COLUMNS.get(name, ()))
+            layout = PARTITION_COLUMNS.get(name, ()), FILE_FORMATS.get(name, "parquet")
+            self._tables[name] = Table(self.spark, self.folder / name, *layout)
         return self._tables[name]
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -52,11 +46,19 @@ class Lake:
         self[name].replace(rows)
         return self[name].read()
 
-    def next_run_number(self, job: str) -> int:
-        """Note that a job starts once more, and return the number of this run, counting from 1."""
-        number = next(number for number in count(1) if not self.folder.exists(f"runs/{job}/{number}"))
-        self.folder.publish_text(f"runs/{job}/{number}", self.spark.sparkContext.applicationId)
-        return number
+
+class Run:
+    """One run of a job, with its ``number`` from 1. The next gets the same unless this one ``has_worked`` and ended."""
+
+    def __init__(self, lake: Lake, job: str, has_worked: bool = False):
+        self._runs = Folder(lake.spark, lake.folder / f"runs/{job}")
+        self.number = next(number for number in count(1) if not self._runs.exists(str(number)))
+        self.has_worked = has_worked
+
+    def end(self) -> None:
+        if self.has_worked:
+            self._runs.write_text(str(self.number), "")
+            self.number, self.has_worked = self.number + 1, False
 
 
 def with_month(rows: DataFrame, time: str = "timestamp") -> DataFrame:

@@ -1,281 +1,219 @@
-"""Parquet tables that change in one step.
+"""Parquet tables with one folder for each write.
 
-Overwriting Parquet in place leaves readers with half a table if the job dies, and appending in place doubles
-rows when a micro-batch is replayed. So every write goes to a new folder, and only then does a small numbered
-file name the folders that now make up the table::
+Spark writes a folder under a hidden name, and one rename makes it part of the table::
 
-    readings/_versions/00000002.json
-    readings/commit=00000001-5f0c.../sensor_type=motion/month=2025-01/part-....parquet
-    readings/commit=00000002-91ab.../sensor_type=motion/month=2025-02/part-....parquet
+    readings/load=monday.00000000/sensor_type=motion/month=2025-01/part-....parquet
+    readings/load=rewrite@00000001/sensor_type=motion/month=2025-01/part-....parquet
+    readings/load=rewrite@00000001/_rewrite.json
 
-A table is meant for one writing process at a time and any number of readers. A rewrite that another job has
-overtaken fails instead of losing or doubling rows.
+An append's folder is named after its micro-batch or delivery, so a repeat finds it there. Appends share nothing, and
+any number of jobs may make them. A rewrite's folder also says which folders it supersedes: those that its job had
+read, so what was appended meanwhile stays. Of two rewrites at once, the slower finds its number taken and fails.
 """
 
 import json
-import threading
-import time
 import uuid
-from collections import Counter
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import timedelta
+from contextlib import suppress
+from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.columns import empty_frame, join_null_safe
+from roomtide.functions.columns import empty_frame
 from roomtide.sources.files import Folder
 
-COMMIT = "commit"
-# After this many appends, the writer merges those of its folders that are smaller than this.
-APPENDS_PER_MERGE = 64
-SMALL_FOLDER_BYTES = 32 * 2**20
-# How long a writer leaves the folders that it has replaced in place for those who are still reading them.
-READER_GRACE = timedelta(hours=2)
+LOAD = "load"
+# A stream that rewrites a table in every batch leaves this many of its earlier results to those still reading them.
+SPARE_REWRITES = 100
 
+_REWRITE = f"{LOAD}=rewrite@"
+_NOTE = "_rewrite.json"
+
+# The values of the partition columns, as text.
 Partition = tuple[str, ...]
 
 
+class Overtaken(RuntimeError):
+    """Another job has rewritten a table since this one read it."""
+
+
 class Load(NamedTuple):
     """One of a writer's numbered deliveries, such as a micro-batch. A table takes each of them once."""
 
     writer: str
     number: int = 0
 
+    @property
+    def folder(self) -> str:
+        return f"{LOAD}={quote(self.writer, safe='').replace('%', '~')}.{self.number:08d}"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table at one moment: its load ``folders``, and what its latest rewrite, if it has had any, says."""
 
-@dataclass
-class _Version:
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
+    folders: frozenset[str] = frozenset()
+    number: int = -1
+    schema: StructType | None = None
+    superseded: frozenset[str] = frozenset()
+    load: Load | None = None
+
+    @property
+    def appended(self) -> frozenset[str]:
+        return frozenset(folder for folder in self.folders if not folder.startswith(_REWRITE))
 
 
 class Table:
-    """A Parquet table at ``path``. Writers name its partition columns; readers need only the path."""
+    """A table of ``file_format`` files at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.spark = spark
         self.partition_by = tuple(partition_by)
-        self._folder = Folder(spark, path)
-        self._number = 0
-        self._version = _Version()
+        self.folder = Folder(spark, path)
+        self._format = file_format
+        self._schema: StructType | None = None
         self._written_here: set[str] = set()
-        self._replaced_at: dict[str, float] = {}
-        self._last_read: set[str] | None = None
-        self._appends = 0
-        self._lock = threading.RLock()
+        self._spare: deque[list[str]] = deque()
 
     def exists(self) -> bool:
-        return self._current().schema is not None
+        return self._schema is not None or self.snapshot().schema is not None
 
     def has(self, load: Load | None) -> bool:
-        return load is not None and self._current().loads.get(load.writer, -1) >= load.number
-
-    def partitions(self) -> set[Partition]:
-        """The values of the partition columns, as text, of each partition with rows."""
-        return {_partition_of(folder) for folder in self._current().folders}
+        """Whether ``load`` was appended."""
+        return load is not None and self.folder.exists(load.folder)
+
+    def snapshot(self) -> Snapshot:
+        folders = frozenset(self.folder.glob(f"{LOAD}=*"))
+        latest = max((folder for folder in folders if folder.startswith(_REWRITE)), default=None)
+        if latest is None:
+            return Snapshot()
+        note = json.loads(self.folder.read_text(f"{latest}/{_NOTE}"))
+        self._schema = StructType.fromJson(note["schema"])
+        load = note["load"] and Load(*note["load"])
+        return Snapshot(folders, int(latest.removeprefix(_REWRITE)), self._schema, frozenset(note["superseded"]), load)
+
+    def read(
+        self, partitions: Collection[Partition] | None = None, of: Snapshot | None = None, skip: Collection[str] = ()
+    ) -> DataFrame:
+        """The table or some ``partitions``, now or as ``of`` a snapshot, without the load folders in ``skip``."""
+        of = of or self.snapshot()
+        return self._scan(of, partitions, skip).select(*of.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
         as_text = [F.col(name).cast("string") for name in self.partition_by]
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().select(*as_text).collect()}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it is now. Later writes don't change the result."""
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self._folder.path}")
-        folders = self._folders(partitions)
-        self._last_read = set(self._version.folders)
-        return self._rows(folders)
-
-    def partition_sizes(self) -> DataFrame:
-        """The exact ``row_count`` and ``size_bytes`` of each partition."""
-        folders = self._folders(None)
-        # A file's size is counted at its first row only.
-        size = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size")) if folders else F.lit(0)
-        rows = self._scan(folders).select(*self.partition_by, size.alias("size_bytes"))
-        return rows.groupBy(*self.partition_by).agg(
-            F.count("*").alias("row_count"), F.sum("size_bytes").alias("size_bytes")
+    def partition_sizes(self, of: Snapshot | None = None) -> DataFrame:
+        """The exact ``row_count``, ``size_bytes`` and ``file_count`` of each partition."""
+        rows = self._scan(of or self.snapshot())
+        files = rows.groupBy(*self.partition_by, "_metadata.file_name", "_metadata.file_size").count()
+        return files.groupBy(*self.partition_by).agg(
+            F.sum("count").alias("row_count"), F.sum("file_size").alias("size_bytes"), F.count("*").alias("file_count")
         )
 
     def create(self, schema: StructType | str) -> "Table":
         """Make the table readable, without rows, unless it exists."""
         if not self.exists():
-            self._commit(schema=StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            with suppress(Overtaken):
+                self._switch(_draft(), StructType.fromDDL(schema) if isinstance(schema, str) else schema, Snapshot())
         return self
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows``, unless the table has taken that ``load``. Several threads may append at once."""
+        """Add ``rows``, unless the table has taken that ``load``."""
         if self.has(load):
             return
-        if self.exists() and dict(rows.dtypes) != _column_types(self._schema()):
-            raise ValueError(f"{rows.schema.simpleString()} does not fit the table at {self._folder.path}")
-        written = self._write(rows)
-        with self._lock:
-            self._commit(rows.schema, written, load=load)
-            self._tidy()
+        if self.create(rows.schema).exists() and dict(rows.dtypes) != _column_types(self._schema):
+            raise ValueError(f"{rows.schema.simpleString()} does not fit the table at {self.folder.path}")
+        with suppress(FileExistsError):
+            self._commit(self._write(rows), (load or Load(uuid.uuid4().hex)).folder)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
+        of: Snapshot | None = None,
         load: Load | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Put ``rows`` in the place of some partitions, or of the whole table.
+        """Put ``rows`` in the place of some partitions, or of the whole table, unless ``load`` has just done so.
 
-        ``rows`` may be computed from the table itself. ``verify`` sees the written files before anybody else
-        does, and can keep them out of the table by raising.
+        Rows that are computed from the table itself must name the snapshot they are ``of``. ``verify`` sees the
+        written files before anybody else does, and can keep them out of the table by raising.
         """
-        if self.has(load):
+        of = of or self.snapshot()
+        if load is not None and load == of.load:
             return
-        retired = self._folders_to_retire(partitions)
-        written = self._write(rows)
+        draft = self._write(rows)
         if verify:
-            verify(self._scan(written, rows.schema).drop(COMMIT))
-        self._commit(rows.schema, written, retired, load)
-
-    def drop(self, partitions: Collection[Partition]) -> None:
-        """Take whole partitions out of the table without reading them."""
-        if retired := self._folders_to_retire(partitions):
-            self._commit(self._schema(), retired=retired)
-
-    def vacuum(self, grace: timedelta = timedelta(0)) -> None:
-        """Free the folders that this very object wrote and, at least ``grace`` ago, replaced.
-
-        Folders of other runs are never deleted, only listed by :meth:`unused_folders`.
-        """
-        deadline = time.monotonic() - grace.total_seconds()
-        due = {folder for folder, replaced_at in self._replaced_at.items() if replaced_at <= deadline}
-        partly_needed = {_commit_of(folder) for folder in self._written_here.union(self._replaced_at) - due}
-        for folder in due:
-            self._folder.remove(folder if _commit_of(folder) in partly_needed else _commit_of(folder))
-            del self._replaced_at[folder]
+            verify(self.spark.read.schema(rows.schema).load(self.folder / draft, self._format))
+        superseded = of.folders
+        if partitions is not None:
+            found = (leaf for values in partitions for leaf in self.folder.glob(f"{LOAD}=*/{self._path_of(values)}"))
+            superseded = {leaf for leaf in found if _load_of(leaf) in of.folders}
+        self._switch(draft, rows.schema, of, superseded - of.superseded, load)
+
+    def update(self, change: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+        """Replace the table by a ``change`` of its rows, which is made again if another job gets in between."""
+        while True:
+            with suppress(Overtaken):
+                current = self.snapshot()
+                return self.replace(change(self.read(of=current)), of=current, load=load)
+
+    def vacuum(self, spare_rewrites: int = 0) -> None:
+        """Free the folders that this very object wrote and then superseded. Those of other runs always stay."""
+        while len(self._spare) > spare_rewrites:
+            for folder in self._spare.popleft():
+                self.folder.remove(folder)
 
     def unused_folders(self) -> list[str]:
-        """Folders that hold replaced rows or the remains of failed writes, and are safe to delete when idle."""
-        live = set(self._current().folders)
-        commits = [name.removeprefix("./") for name in self._folder.subfolders(".")]
-        stored = [leaf for name in commits if name.startswith(f"{COMMIT}=") for leaf in self._leaves(name)]
-        return [self._folder / leaf for leaf in stored if leaf not in live]
-
-    def _tidy(self) -> None:
-        """Keeps a stream that appends every second from burying the table in tiny files."""
-        self._appends += 1
-        if self._appends % APPENDS_PER_MERGE:
-            return
-        own = self._written_here.intersection(self._current().folders)
-        small = [folder for folder in own if self._folder.size(folder) < SMALL_FOLDER_BYTES]
-        per_partition = Counter(map(_partition_of, small))
-        if small := [folder for folder in small if per_partition[_partition_of(folder)] > 1]:
-            self._commit(self._schema(), self._write(self._rows(small).hint("rebalance", *self.partition_by)), small)
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).select(*self._schema().names)
-
-    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        schema = StructType((schema or self._schema()).fields.copy()).add(COMMIT, "string")
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*[self._folder / folder for folder in folders])
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._version.schema)
-
-    def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
-        folders = self._current().folders
-        return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
-
-    def _folders_to_retire(self, partitions: Collection[Partition] | None) -> list[str]:
-        """Refuses to discard rows that another job has added since this one looked at the table."""
-        folders = self._folders(partitions)
-        if self._last_read is not None and not self._last_read.union(self._written_here).issuperset(folders):
-            raise RuntimeError(f"Another job has written to {self._folder.path} since it was read")
-        return folders
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        self._current()
-        commit = f"{COMMIT}={self._number + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder / commit)
-        folders = self._leaves(commit)
-        if not folders:
-            self._folder.remove(commit)
-        return folders
-
-    def _leaves(self, commit: str) -> list[str]:
-        folders = [commit]
-        for _ in self.partition_by:
-            folders = [child for folder in folders for child in self._folder.subfolders(folder)]
-        return folders
-
-    def _commit(
-        self,
-        schema: StructType,
-        written: Sequence[str] = (),
-        retired: Collection[str] = (),
-        load: Load | None = None,
+        """Superseded folders and the remains of failed writes, relative to the table. Delete them when it is idle."""
+        return [*filter(self.folder.exists, sorted(self.snapshot().superseded)), *self.folder.glob("_drafts/*")]
+
+    def _scan(
+        self, of: Snapshot, partitions: Collection[Partition] | None = None, skip: Collection[str] = ()
+    ) -> DataFrame:
+        if of.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.folder.path}")
+        paths = [self.folder / name for name in sorted(of.folders.difference(of.superseded, skip))]
+        if not paths:
+            return empty_frame(self.spark, of.schema)
+        reader = self.spark.read.schema(StructType([*of.schema]).add(LOAD, "string"))
+        rows = reader.option("basePath", self.folder.path).load(paths, self._format)
+        if leaves := [folder for folder in of.superseded if "/" in folder]:
+            rows = rows.where(~_lies_in(leaves))
+        return rows if partitions is None else rows.where(_lies_in([self._path_of(values) for values in partitions]))
+
+    def _path_of(self, partition: Partition) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
+
+    def _write(self, rows: DataFrame) -> str:
+        draft = _draft()
+        rows.write.partitionBy(*self.partition_by).save(self.folder / draft, self._format)
+        return draft
+
+    def _switch(
+        self, draft: str, schema: StructType, of: Snapshot, superseded: Collection[str] = (), load: Load | None = None
     ) -> None:
-        current = self._current()
-        if not set(current.folders).issuperset(retired):
-            raise RuntimeError(f"Another job has meanwhile replaced the same part of {self._folder.path}")
-        version = _Version(
-            schema=schema.jsonValue(),
-            folders=sorted({*current.folders, *written}.difference(retired)),
-            loads={**current.loads, **({load.writer: load.number} if load else {})},
-        )
-        self._folder.publish_text(_version_file(self._number + 1), json.dumps(asdict(version)))
-        self._number, self._version = self._number + 1, version
-        self._replaced_at |= dict.fromkeys(self._written_here.intersection(retired), time.monotonic())
-        self._written_here = self._written_here.union(written).difference(retired)
-        self.vacuum(READER_GRACE)
-
-    def _current(self) -> _Version:
-        """The newest version, found in growing steps because a stream leaves too many to list."""
-        with self._lock:
-            number, step = self._number, 1
-            while step:
-                if self._folder.exists(_version_file(number + step)):
-                    number, step = number + step, step * 2
-                else:
-                    step //= 2
-            if number != self._number:
-                self._version = _Version(**json.loads(self._folder.read_text(_version_file(number))))
-                self._number = number
-            return self._version
-
-
-class KeyedTable(Table):
-    """An unpartitioned table with one row per key, for streams that change a few rows in every batch.
-
-    An upsert writes only the changed rows, and reading lays them over the older ones. After ``max_layers``
-    upserts they are folded into one layer again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = 16):
-        super().__init__(spark, path)
-        self.key = tuple(key)
-        self.max_layers = max_layers
-
-    def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self.append(rows, load)
-
-    def _tidy(self) -> None:
-        if len(self._folders(None)) > self.max_layers:
-            self.replace(self.read())
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        oldest = super()._rows(folders[:1])
-        if len(folders) < 2:
-            return oldest
-        changes = self._scan(folders[1:])
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT)))
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).select(*oldest.columns)
-        return join_null_safe(oldest, changes, self.key, "left_anti").unionByName(newest)
+        earlier = [folder for folder in of.superseded if _load_of(folder) in of.folders]
+        note = {"schema": schema.jsonValue(), "superseded": sorted([*earlier, *superseded]), "load": load or of.load}
+        self.folder.write_text(f"{draft}/{_NOTE}", json.dumps(note))
+        try:
+            self._commit(draft, f"{_REWRITE}{of.number + 1:08d}")
+        except FileExistsError as error:
+            raise Overtaken(f"Another job has rewritten {self.folder.path} since it was read") from error
+        self._schema = schema
+        self._spare.append([folder for folder in superseded if _load_of(folder) in self._written_here])
+        self.vacuum(SPARE_REWRITES)
+
+    def _commit(self, draft: str, name: str) -> None:
+        self.folder.publish(draft, name)
+        self._written_here.add(name)
 
 
 def current_rows(source: DataFrame | Table) -> DataFrame:
@@ -283,16 +221,22 @@ def current_rows(source: DataFrame | Table) -> DataFrame:
     return source.read() if isinstance(source, Table) else source
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:08d}.json"
+def _draft() -> str:
+    """A name that Spark does not read, wherever it lies."""
+    return f"_drafts/_{uuid.uuid4().hex}"
 
 
-def _commit_of(folder: str) -> str:
+def _load_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def _partition_of(folder: str) -> Partition:
-    return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
+def _lies_in(folders: Sequence[str]) -> Column:
+    """A partition filter for folders of the form ``column=value/...``, which all have the same columns."""
+    if not folders:
+        return F.lit(False)
+    columns = [level.partition("=")[0] for level in folders[0].split("/")]
+    path = " || '/' || ".join(f"'{name}=' || string({name})" for name in columns)
+    return F.expr(f"({path}) IN ({', '.join(map(repr, folders))})")
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

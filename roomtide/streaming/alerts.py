@@ -5,21 +5,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import holds
-from roomtide.functions.times import MINUTE, instant, period_number, shifted
+from roomtide.functions.times import MINUTE, instant, interval, period_number, shifted
 from roomtide.model import CLIMATE, MOTION, TEMPERATURE, Kinds
 from roomtide.operators.alerts import threshold_alerts
-from roomtide.operators.asof import asof_join
 from roomtide.operators.locations import in_rooms
 from roomtide.operators.registry import SILENCE
 from roomtide.operators.selection import identified, of_kinds
-from roomtide.schemas import READING_ORDER
-from roomtide.session import cached
+from roomtide.session import cached, hot_key_salts
 from roomtide.sources.lake import Lake
-from roomtide.sources.table import Load, Table, current_rows
-from roomtide.streaming.clock import GRACE, punctual
-from roomtide.streaming.runner import Stream, StreamingJob, into_table
-from roomtide.streaming.undecided import Undecided, horizon_after
+from roomtide.sources.table import Load
+from roomtide.streaming.clock import EVENT_TIME, GRACE, clock_window, punctual_readings, window_bound
+from roomtide.streaming.runner import Stream, StreamingJob, computed_first, into_table
 
 
 def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE) -> StreamingJob:
@@ -29,7 +25,7 @@ def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE)
 
 def occupied_heat_job(
     readings: DataFrame,
-    sensors: DataFrame | Table,
+    sensors: DataFrame,
     lake: Lake,
     above: float = TEMPERATURE.alert_limits[1],
     within: timedelta = 10 * MINUTE,
@@ -37,27 +33,32 @@ def occupied_heat_job(
 ) -> StreamingJob:
     """Append to ``occupied_heat`` each too warm reading with a detection in its room up to ``within`` before.
 
-    ``readings`` is the union of a temperature and a motion stream, either of which may lag behind the other. A
-    trigger is written as soon as both of its sides are there, and each side is kept until the other has moved on.
+    ``readings`` carries temperatures and motion in order of arrival. A room's detections shrink to the first and the
+    last of each period of ``within``, which are all that can decide a match. They meet the period's warm readings,
+    spread by a salt, when the watermark has passed it.
     """
-    triggers, undecided = lake["occupied_heat"], Undecided(lake, "occupied_heat")
-    columns = ["id", "sensor_id", "location", "timestamp", "value"]
-    matters = punctual(grace) & (F.col("detected") | (F.col("value") > above))
-    occupied = F.col("match").isNotNull()
-
-    def advance(batch: DataFrame, load: Load) -> None:
-        missed = holds(F.col("timestamp") < horizon_after(of_kinds(batch, MOTION), grace))
-        outdated = holds(shifted("timestamp", within) < horizon_after(of_kinds(batch, TEMPERATURE), grace))
-        fresh = in_rooms(of_kinds(batch, TEMPERATURE, MOTION).where(matters), current_rows(sensors))
-        rows = undecided.plus(fresh.select("sensor_type", *columns))
-        warm, detections = of_kinds(rows, TEMPERATURE), of_kinds(rows, MOTION)
-        events = detections.select("location", *READING_ORDER)
-        with cached(rows), cached(asof_join(warm, events, "location", within)) as matched:
-            triggers.append(matched.where(occupied).select(*columns), load)
-            waiting = matched.where(~occupied & ~missed).drop("match")
-            undecided.keep(waiting.unionByName(detections.where(~outdated)), load)
-
-    return StreamingJob(Stream("occupied_heat", readings, lake, advance))
+    is_warm = F.col("value") > above
+    relevant = of_kinds(punctual_readings(readings, grace), TEMPERATURE, MOTION).where(F.col("detected") | is_warm)
+    located = in_rooms(relevant, sensors).withColumn("salt", F.pmod(F.hash("id"), F.lit(hot_key_salts(lake.spark))))
+    # A window is a period together with the one before it.
+    spans = located.withColumn("window", clock_window(2 * within, every=within))
+    is_current = period_number("timestamp", within) == period_number(window_bound("end"), within) - 1
+    spans = spans.withColumn("is_current", is_current).drop(EVENT_TIME)
+    current, detected = F.col("is_current"), F.col("detected")
+    occupancy = (
+        spans.groupBy("location", "window")
+        .agg(
+            F.max(F.when(detected & ~current, F.col("timestamp"))).alias("last_before"),
+            F.min(F.when(detected & current, F.col("timestamp"))).alias("first_within"),
+            F.collect_set(F.when(is_warm & current, F.col("salt"))).alias("salts"),
+        )
+        .withColumn("salt", F.explode("salts"))
+        .drop("salts")
+    )
+    occupied = (F.col("first_within") <= F.col("timestamp")) | (shifted("last_before", within) >= F.col("timestamp"))
+    matched = spans.where(is_warm & current).join(occupancy, ["location", "window", "salt"]).where(occupied)
+    triggers = matched.select("id", "sensor_id", "location", "timestamp", "value")
+    return StreamingJob(into_table("occupied_heat", triggers, lake))
 
 
 def offline_alert_job(
@@ -66,41 +67,35 @@ def offline_alert_job(
     silence: timedelta = SILENCE,
     grace: timedelta = GRACE,
     until: datetime = datetime.max,
+    notice: timedelta = 30 * MINUTE,
 ) -> StreamingJob:
-    """Add a row to ``offline_alerts`` when a sensor has been silent too long, and set ``back_at`` on its return.
+    """Raise an alert when a sensor has been silent too long, and note its return; see :func:`offline_alerts`.
 
-    The other sensors' readings drive the clock, so an alert does not wait for the silent one. None is raised
-    for a time after ``until``. Between batches it keeps about one row per sensor.
+    An alert is the end of a session of readings. The other sensors drive the watermark, so it does not wait for the
+    silent one. A return is found among each sensor's first readings in periods of ``notice``. No alert is raised for
+    a time after ``until``.
     """
-    alerts, undecided = lake["offline_alerts"], Undecided(lake, "offline_alerts")
-    # Within one period of this length no two readings can be too far apart, so each shrinks to its two ends.
-    period = period_number("last_seen", silence)
-    alert_at = shifted("last_seen", silence)
-    is_news = F.col("raised") & (~F.col("was_raised") | F.col("back_at").isNotNull())
+    heard = identified(punctual_readings(readings, grace))
+    sessions = heard.groupBy("sensor_id", F.session_window(EVENT_TIME, interval(silence)))
+    periods = heard.groupBy("sensor_id", clock_window(min(notice, silence), every=min(notice, silence)))
+    silences = sessions.agg(F.max("timestamp").alias("last_seen")).drop("session_window")
+    sightings = periods.agg(F.min("timestamp").alias("seen_at")).drop("window")
+    raised = silences.withColumn("alert_at", shifted("last_seen", silence)).where(F.col("alert_at") <= instant(until))
+    still_open, ended = lake["offline_alerts/open"].create(raised.schema), lake["offline_alerts/ended"]
+    # A sensor has no more of these rows than the calendar has periods.
+    in_order = Window.partitionBy("sensor_id").orderBy(F.coalesce("seen_at", "alert_at"))
+
+    def record(news: DataFrame, load: Load) -> None:
+        events = still_open.read().unionByName(news, allowMissingColumns=True)
+        followed = events.withColumn("back_at", F.lead("seen_at").over(in_order))
+        with cached(followed.dropna(subset="alert_at").drop("seen_at")) as alerts:
+            ended.append(alerts.dropna(subset="back_at"), load)
+            still_open.replace(alerts.where(F.isnull("back_at")).drop("back_at"), load=load)
+
+    news = raised.unionByName(sightings, allowMissingColumns=True)
+    return StreamingJob(Stream("offline_alerts", news, lake, computed_first(record)))
 
-    def advance(batch: DataFrame, load: Load) -> None:
-        horizon = horizon_after(batch, grace)
-        fresh = identified(batch.where(punctual(grace))).select(
-            "sensor_id",
-            F.col("timestamp").alias("first_seen"),
-            F.col("timestamp").alias("last_seen"),
-            F.lit(False).alias("raised"),
-        )
-        is_due = holds(alert_at < horizon) & (alert_at <= instant(until)) & ~holds(F.col("back_at") <= alert_at)
-        spells = (
-            undecided.plus(fresh)
-            .groupBy("sensor_id", period.alias("period"))
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.bool_or("raised").alias("was_raised"),
-            )
-            .withColumn("back_at", F.lead("first_seen").over(Window.partitionBy("sensor_id").orderBy("period")))
-            .withColumn("raised", F.col("was_raised") | is_due)
-        )
-        with cached(spells):
-            news = spells.where(is_news).select("sensor_id", "last_seen", alert_at.alias("alert_at"), "back_at")
-            alerts.upsert(news, load)
-            undecided.keep(spells.where(~holds(F.col("back_at") < horizon)).select(*fresh.columns), load)
 
-    return StreamingJob(Stream("offline_alerts", readings, lake, advance))
+def offline_alerts(lake: Lake) -> DataFrame:
+    """Every alert so far, with the time at which its sensor came back, if it has, as ``back_at``."""
+    return lake["offline_alerts/ended"].read().unionByName(lake["offline_alerts/open"].read(), allowMissingColumns=True)

@@ -59,7 +59,11 @@ def clock_window(length: timedelta, every: timedelta) -> Column:
     return F.window(EVENT_TIME, interval(length), interval(every), interval(_HEAD_START % every))
 
 
+def window_bound(bound: str) -> Column:
+    """The ``start`` or the ``end`` of a :func:`clock_window`."""
+    return shifted(f"window.{bound}", -_HEAD_START)
+
+
 def with_window_bounds(windows: DataFrame) -> DataFrame:
     """Turn a :func:`clock_window` into ``window_start`` and ``window_end``."""
-    bounds = {f"window_{bound}": shifted(f"window.{bound}", -_HEAD_START) for bound in ("start", "end")}
-    return windows.withColumns(bounds).drop("window")
+    return windows.withColumns({f"window_{bound}": window_bound(bound) for bound in ("start", "end")}).drop("window")

@@ -1,77 +1,102 @@
 """Folders of files as streams, and replaying a stored table through one."""
 
-import math
-from collections.abc import Callable, Sequence
+import time
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.columns import ColumnLike, as_column, empty_frame, first_match, single_row
-from roomtide.functions.times import EPOCH, micros, utc
+from roomtide.functions.columns import ColumnLike, as_column, empty_frame, single_row
+from roomtide.functions.times import instant
 from roomtide.schemas import READING_COLUMNS
-from roomtide.session import REPLAY_ROWS_PER_CORE, work_folder
+from roomtide.session import BATCH_BYTES_PER_CORE
 from roomtide.sources.dataset import TEXT_OPTIONS
 from roomtide.sources.files import Folder
+from roomtide.sources.lake import Lake
 from roomtide.streaming.clock import end_of_feed, stored_at
 from roomtide.streaming.runner import StreamingJob
 
-MAX_INSTALMENTS = 500
+# A batch is made of whole files, so a replay's files must be small beside it.
+ROWS_PER_FILE = 1_000_000
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """The files that appear anywhere under ``folder``, each read once."""
+def read_feed(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """The files that appear anywhere under ``folder``, each read once, oldest first and ``batch_bytes`` at a time."""
+    limit = batch_bytes or BATCH_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, **TEXT_OPTIONS).load(folder)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=limit, **TEXT_OPTIONS).load(folder)
 
 
 class Replay:
-    """A table as a stream in order of arrival, to backfill a streaming job or to try one on history.
+    """A table as a stream in order of ``arrival``, to backfill a streaming job or to try one on history.
 
-    ``arrival`` is a timestamp or a sequence number. The rows are split by it into at least two instalments, at
-    ``cuts`` or else evenly, so that the size of a batch and of its state does not grow with the table. If
-    ``end_column`` is given, the last instalment also says there that the feed has ended, which closes every
-    open window.
+    The job is stopped and restarted once: at ``restart_at``, or else halfway. If ``end_column`` is given, a last
+    record says there that the feed has ended, which closes every open window.
     """
 
     def __init__(
-        self, rows: DataFrame, arrival: ColumnLike, end_column: str | None = None, cuts: Sequence[datetime | int] = ()
+        self, rows: DataFrame, arrival: ColumnLike, end_column: str | None = None, restart_at: datetime | None = None
     ):
         self._spark = rows.sparkSession
-        self._schema = rows.schema
-        self._folder = Folder(self._spark, work_folder(self._spark, "replay"))
+        self._rows = rows
+        self._arrival = as_column(arrival)
+        self._end_column = end_column
+        self._restart_at = restart_at
 
-        is_time = rows.select(arrival).dtypes[0][1] == "timestamp"
-        position = F.unix_micros(arrival) if is_time else as_column(arrival)
-        given = sorted(micros(utc(cut) - EPOCH) if isinstance(cut, datetime) else cut for cut in cuts)
-        bounds = given or _even_cuts(rows, position)
-        self._instalments = len(bounds) + 1
+    def play(self, lake: Lake, name: str, build: Callable[[DataFrame], StreamingJob], idle_runs: int = 0) -> None:
+        """Give each instalment to a job newly built from the stream, and then make ``idle_runs`` more.
 
-        if end_column:
-            end = single_row(self._spark, f"{end_column} timestamp", [end_of_feed()])
-            rows = rows.unionByName(end, allowMissingColumns=True)
-        number = first_match((position < bound, index) for index, bound in enumerate(bounds)).otherwise(len(bounds))
-        rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(self._folder / "waiting")
-
-    def play(self, build: Callable[[DataFrame], StreamingJob], idle_runs: int = 0) -> None:
-        """Give each instalment to a run of its own, make ``idle_runs`` more, and discard the copy of the table.
-
-        Every run is a job newly built from the stream, which resumes from its checkpoints alone. These belong to
-        the replay, so it does not disturb those of a live job.
+        The sorted copy of the table and the checkpoints are kept in the lake under ``replays/<name>``, apart from
+        those of live jobs. Playing again goes on from wherever the last play stopped, and adds only the rows that the
+        table has gained. A feed that has ended cannot take any.
         """
-        for number in range(self._instalments + idle_runs):
-            if number < self._instalments:
-                self._release(number)
-            job = build(read_feed(self._spark, self._folder / "feed", self._schema))
-            job.with_checkpoints_in(self._folder / "checkpoints").drain()
-        self._folder.remove("feed")
+        folder = Folder(self._spark, lake.folder / f"replays/{name}")
+
+        def run() -> None:
+            job = build(read_feed(self._spark, folder / "rows/feed", self._rows.schema))
+            job.with_checkpoints_in(folder / "checkpoints").drain()
+
+        self._copy_new_rows(folder)
+        for instalment in folder.glob("rows/copy-*/run=*"):
+            if not folder.exists(played := f"{instalment}/_played"):
+                _release(folder, folder.glob(f"{instalment}/part-*"))
+                for _ in range(1 + idle_runs * instalment.endswith("run=1")):
+                    run()
+                folder.write_text(played, "")
+
+    def _copy_new_rows(self, folder: Folder) -> None:
+        rows, copies = self._rows, len(folder.glob("rows/copy-*"))
+        if copies:
+            copied = self._spark.read.schema(rows.schema).parquet(folder / "rows", recursiveFileLookup=True)
+            rows = rows.exceptAll(copied)
+            if rows.isEmpty():
+                return
+            if self._end_column:
+                raise ValueError(f"The table has gained rows, but the feed in {folder.path} has closed all its windows")
+        if self._end_column:
+            end = single_row(self._spark, f"{self._end_column} timestamp", [end_of_feed()])
+            rows = rows.unionByName(end, allowMissingColumns=True)
 
-    def _release(self, number: int) -> None:
-        waiting = f"waiting/instalment={number}"
-        if not self._folder.exists(waiting):
-            empty_frame(self._spark, self._schema).write.parquet(self._folder / waiting)
-        self._folder.publish(waiting, f"feed/{number:06d}")
+        cores, draft = self._spark.sparkContext.defaultParallelism, f"_drafts/{uuid.uuid4().hex}"
+        half = min(cores, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        is_second = self._arrival >= instant(self._restart_at) if self._restart_at else F.spark_partition_id() >= half
+        dealt = rows.repartitionByRange(2 * half, self._arrival, F.hash(*rows.columns))
+        dealt = dealt.withColumn("run", is_second.cast("int"))
+        writer = dealt.sortWithinPartitions("run", self._arrival).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy("run").parquet(folder / draft)
+        for part in (f"{draft}/run=0", f"{draft}/run=1"):
+            if not folder.exists(part):
+                empty_frame(self._spark, rows.schema).write.parquet(folder / part)
+        folder.publish(draft, f"rows/copy-{copies:06d}")
 
 
 def replay_readings(readings: DataFrame) -> Replay:
@@ -79,8 +104,9 @@ def replay_readings(readings: DataFrame) -> Replay:
     return Replay(readings.select(*READING_COLUMNS), stored_at(), "created_at")
 
 
-def _even_cuts(rows: DataFrame, position: Column) -> list[int]:
-    batch_rows = REPLAY_ROWS_PER_CORE.of(rows.sparkSession) * rows.sparkSession.sparkContext.defaultParallelism
-    instalments = min(max(2, math.ceil(rows.count() / batch_rows)), MAX_INSTALMENTS)
-    shares = [step / instalments for step in range(1, instalments)]
-    return rows.agg(F.percentile_approx(position, shares, 20 * instalments)).first()[0] or [0]
+def _release(folder: Folder, files: list[str]) -> None:
+    """Moves files into the feed. A stream takes files by age, so each is dated after the one before."""
+    for file in sorted(files, key=lambda name: (int(name.split("part-")[1].split("-")[0]), len(name), name)):
+        time.sleep(0.002)
+        folder.touch(file)
+        folder.publish(file, file.replace("rows/", "rows/feed/", 1))

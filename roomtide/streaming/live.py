@@ -21,6 +21,7 @@ FEED_JOBS = {
     },
     "broker_messages": {
         "fanout": lambda received, lake: messages.fanout_job(received, lake["sensors"], lake),
+        "points": messages.point_export_job,
         "archive": messages.archive_job,
         "deduplicate": messages.deduplicate_job,
     },

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.functions.times import SECOND, interval
-from roomtide.session import is_local
+from roomtide.session import cached, is_local
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Load
 
@@ -25,14 +25,26 @@ class Stream:
     """One streaming query, whose progress and state are kept in the lake under its ``name``.
 
     ``sink`` gets each micro-batch and the :class:`Load` that identifies it. After a failure Spark may deliver a
-    batch again; a sink that passes the load to its tables then writes nothing twice.
+    batch again; a sink that passes the load to its tables then writes nothing twice. ``on_stop`` is called when the
+    query has stopped without a failure. A ``downstream`` query reads what another of its job writes.
     """
 
-    def __init__(self, name: str, rows: DataFrame, lake: Lake, sink: Sink, output_mode: str = "append"):
+    def __init__(
+        self,
+        name: str,
+        rows: DataFrame,
+        lake: Lake,
+        sink: Sink,
+        output_mode: str = "append",
+        on_stop: Callable[[], None] | None = None,
+        downstream: bool = False,
+    ):
         self.name = name
         self.query: StreamingQuery | None = None
         self.checkpoint = lake.folder / f"checkpoints/{name}"
+        self.downstream = downstream
         self._rows = rows
+        self._on_stop = on_stop
         self._sink = sink
         self._output_mode = output_mode
         self._between_batches = threading.Lock()
@@ -52,11 +64,14 @@ class Stream:
 
     def stop(self) -> None:
         """Let the current batch finish, then stop."""
-        self._stopping = True
+        was_running, self._stopping = not self._stopping, True
         with self._between_batches:
             query = self.query
         if query is not None:
             query.stop()
+            error = query.exception()
+            if self._on_stop and was_running and (error is None or StopRequested.__name__ in str(error)):
+                self._on_stop()
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
         with self._between_batches:
@@ -90,9 +105,12 @@ class StreamingJob:
     def drain(self) -> None:
         """Process all the input that is there now, then stop."""
         try:
-            self.start(every=None)
-            for stream in self.streams:
-                stream.query.awaitTermination()
+            for downstream in (False, True):
+                due = [stream for stream in self.streams if stream.downstream == downstream]
+                for stream in due:
+                    stream.start(every=None)
+                for stream in due:
+                    stream.query.awaitTermination()
         finally:
             self.stop()
 
@@ -112,24 +130,28 @@ def into_table(
     name: str,
     rows: DataFrame,
     lake: Lake,
-    output_mode: str = "append",
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    downstream: bool = False,
 ) -> Stream:
-    """A stream whose batches, after ``finish``, go to the table ``name``.
-
-    They are appended, upserted or put in the table's place, for ``append``, ``update`` and ``complete`` mode.
-    """
+    """A stream whose batches, after ``finish``, are appended to the table ``name``."""
     table = lake[name]
 
     def write(batch: DataFrame, load: Load) -> None:
         if table.has(load):
             # The table needs nothing, but Spark saves the batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        elif output_mode == "complete":
-            table.replace(finish(batch), load=load)
-        elif output_mode == "update":
-            table.upsert(finish(batch), load)
         else:
             table.append(finish(batch), load)
 
-    return Stream(name, rows, lake, write, output_mode)
+    return Stream(name, rows, lake, write, downstream=downstream)
+
+
+def computed_first(sink: Sink) -> Sink:
+    """For a sink that reads a stateful batch several times or not at all: the state must be updated exactly once."""
+
+    def write(batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            batch.count()
+            sink(batch, load)
+
+    return write

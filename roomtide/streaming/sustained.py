@@ -2,6 +2,10 @@
 
 Each job appends to ``alerts/<rule>`` the sample with which its rule starts ``firing``, and the one that ``resolved``
 it. Between batches it keeps the last ``grace`` of samples, and at most two more for each open episode.
+
+An episode depends on the order of all its subject's samples, so a per-key state function would pass a busy subject
+through one task. Each batch is instead treated as a table, and writes the samples that it leaves open to
+``pending/<rule>`` after its alerts. If it is replayed in between, it finds the same input.
 """
 
 from datetime import timedelta
@@ -18,9 +22,8 @@ from roomtide.schemas import READING_ORDER
 from roomtide.session import cached
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Load
-from roomtide.streaming.clock import GRACE, punctual
+from roomtide.streaming.clock import GRACE, end_of_feed, punctual, stored_at
 from roomtide.streaming.runner import Stream, StreamingJob
-from roomtide.streaming.undecided import Undecided, horizon_after
 
 
 def heat_job(
@@ -28,33 +31,44 @@ def heat_job(
 ) -> StreamingJob:
     """Watch each sensor's temperature."""
     watched = (F.col("sensor_type") == TEMPERATURE.name) & F.col("sensor_id").isNotNull()
-    return _watch(readings, watched, "sensor_id", lake, rule, grace)
+    return _watch(readings, watched, "sensor_id", F.lit("arrival"), lake, rule, grace)
 
 
 def latency_job(
     probes: DataFrame, lake: Lake, rule: SustainedRule = SYSTEM_LATENCY, grace: timedelta = GRACE
 ) -> StreamingJob:
-    """Watch each component's latency. Probes record no arrival, so they must come within ``grace`` of their turn."""
+    """Watch each component's latency.
+
+    Probes record no arrival, so each component goes by its own probes' times, and one whose clock runs ahead does
+    not affect the others. A component's probes must come within ``grace`` of their turn.
+    """
     samples = probes.withColumns({"value": F.col("metric_value"), "created_at": F.col("timestamp")})
     watched = (F.col("metric_name") == LATENCY_METRIC) & is_finite("value")
-    return _watch(samples, watched, "component", lake, rule, grace)
+    return _watch(samples, watched, "component", F.col("component"), lake, rule, grace)
 
 
 def _watch(
-    samples: DataFrame, watched: Column, subject: str, lake: Lake, rule: SustainedRule, grace: timedelta
+    samples: DataFrame, watched: Column, subject: str, clock: Column, lake: Lake, rule: SustainedRule, grace: timedelta
 ) -> StreamingJob:
-    alert_log, undecided = lake[f"alerts/{rule.name}"], Undecided(lake, rule.name)
+    """A sample's place is final once its ``clock`` is ``grace`` past it. The end of the feed advances every clock."""
+    alert_log, pending = lake[f"alerts/{rule.name}"], lake[f"pending/{rule.name}"]
     breaches = F.col("value") > rule.limit
 
     def advance(batch: DataFrame, load: Load) -> None:
         fresh = batch.where(watched & punctual(grace))
-        rows = undecided.plus(fresh.select(subject, *READING_ORDER, "value", F.lit(False).alias("logged")))
-        in_final_order = holds(F.col("timestamp") < horizon_after(batch, grace))
-        series = Series(rows.where(in_final_order), [subject], READING_ORDER)
+        fresh = fresh.select(subject, *READING_ORDER, "value", F.lit(False).alias("logged"))
+        times = batch.groupBy(clock.alias("clock")).agg(F.max(stored_at()).alias("now"))
+        clocks = lake.publish(f"pending/{rule.name}_clocks", times)
+        has_ended = not clocks.where(F.col("now") == end_of_feed()).isEmpty()
+        rows = pending.create(fresh.schema).read().unionByName(fresh).withColumn("clock", clock)
+        rows = rows.join(clocks, "clock", "left")
+        in_final_order = F.lit(has_ended) | holds(shifted("timestamp", grace) < F.col("now"))
+        series = Series(rows.where(in_final_order).select(fresh.columns), [subject], READING_ORDER)
         involved = series.with_previous(follows_breach=breaches).where(breaches | F.col("follows_breach"))
         with cached(involved), cached(_episodes(involved, subject, rule)) as episodes:
             alert_log.append(_state_changes(episodes, subject), load)
-            undecided.keep(rows.where(~in_final_order).unionByName(_open_episode_samples(episodes, subject)), load)
+            waiting = rows.where(~in_final_order).select(fresh.columns)
+            pending.replace(waiting.unionByName(_open_episode_samples(episodes, subject)), load=load)
 
     return StreamingJob(Stream(rule.name, samples, lake, advance))
 

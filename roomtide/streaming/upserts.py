@@ -1,38 +1,41 @@
 """Tables with one row per sensor that streams keep current. The order of arrival makes no difference."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from roomtide.jobs.registry import quarantine_updates
+from roomtide.jobs.registry import change_registry, quarantine_updates
 from roomtide.operators.dashboard import latest_per_sensor, locate_latest
-from roomtide.operators.registry import changed_entries, with_update_marks
-from roomtide.schemas import TABLES
+from roomtide.operators.registry import changed_entries
+from roomtide.schemas import SERIES
 from roomtide.session import concurrently
 from roomtide.sources.lake import Lake
 from roomtide.sources.table import Load, Table, current_rows
-from roomtide.streaming.runner import Stream, StreamingJob, into_table
+from roomtide.streaming.runner import Stream, StreamingJob, computed_first
 
 
 def latest_job(readings: DataFrame, sensors: DataFrame | Table, lake: Lake) -> StreamingJob:
     """Upsert the newest reading of each registered sensor that a batch mentions into ``latest_readings``."""
 
-    def located(changed: DataFrame) -> DataFrame:
-        return locate_latest(changed, current_rows(sensors))
+    def merge(newest: DataFrame, load: Load) -> None:
+        changed = locate_latest(newest, current_rows(sensors))
+        lake["latest_readings"].create(changed.schema).update(lambda rows: _upserted(rows, changed, SERIES), load)
 
-    return StreamingJob(into_table("latest_readings", latest_per_sensor(readings), lake, "update", located))
+    return StreamingJob(Stream("latest_readings", latest_per_sensor(readings), lake, computed_first(merge), "update"))
 
 
 def registry_job(updates: DataFrame, lake: Lake) -> StreamingJob:
     """Merge each batch of updates into the lake's ``sensors``, which starts empty if there is none."""
-    registry = lake["sensors"].create(TABLES["sensors"])
-    sensors = registry.read()
-    if (marked := with_update_marks(sensors)).columns != sensors.columns:
-        registry.replace(marked)
 
-    def merge(batch: DataFrame, load: Load) -> None:
+    def merge(batch: DataFrame, _: Load) -> None:
         concurrently(
             lake.spark,
             lambda: quarantine_updates(batch, lake),
-            lambda: registry.upsert(changed_entries(registry.read(), batch), load),
+            lambda: change_registry(lake, lambda rows: _upserted(rows, changed_entries(rows, batch), ["sensor_id"])),
         )
 
     return StreamingJob(Stream("sensors", updates, lake, merge))
+
+
+def _upserted(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(changes, list(key), "left_anti").unionByName(changes)

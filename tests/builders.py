@@ -72,6 +72,11 @@ def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that ``rows`` come from."""
+    return values(rows.selectExpr("input_file_name() AS file").distinct())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -89,7 +89,7 @@ def test_every_job_on_readings_can_follow_the_broker(lake, tmp_path):
         "occupied_heat": 2,
         "threshold_alerts": 3,
         "alerts/high_temperature": 1,
-        "offline_alerts": 2,
+        "offline_alerts/open": 2,
     }
     assert {name: lake[name].read().count() for name in row_counts} == row_counts
 
@@ -103,4 +103,4 @@ def test_replaced_folders_are_listed(lake, capsys):
     for room in ("hall", "attic"):
         lake.publish("sensors", registry(a=room))
     cli.main(["unused", lake.folder.path, "sensors"])
-    assert ["commit=00000001-" in line for line in capsys.readouterr().out.splitlines()] == [True]
+    assert ["load=rewrite@00000000" in line for line in capsys.readouterr().out.splitlines()] == [True]

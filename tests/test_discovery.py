@@ -11,16 +11,19 @@ import pytest
 from roomtide import HUMIDITY, MOTION, TEMPERATURE, Dataset
 from roomtide.functions.times import HOUR, MINUTE
 from roomtide.learning import patterns, profiles, room_anomalies
+from roomtide.operators.rooms import room_hours
 from roomtide.plans import models, sql
 from tests import planted
 from tests.builders import at, frame, readings, registry, values
 from tests.comparison import assert_same_rows, duck
 
 IN_ROOMS = f"""
-    SELECT sensor_type, sensor_id, location, timestamp, level
+    SELECT sensor_type, sensor_id, location, timestamp, level,
+           CASE sensor_type WHEN 'temperature' THEN value BETWEEN 15 AND 30
+                            WHEN 'humidity' THEN value BETWEEN 30 AND 70 ELSE true END AS plausible,
+           CASE sensor_type WHEN 'temperature' THEN value BETWEEN 0 AND 45
+                            WHEN 'humidity' THEN value BETWEEN -10 AND 110 ELSE true END AS measured
     FROM ({sql.statement("all_readings")}) JOIN ({sql.statement("rooms")}) USING (sensor_id)
-    WHERE CASE sensor_type WHEN 'temperature' THEN value BETWEEN 15 AND 30
-                           WHEN 'humidity' THEN value BETWEEN 30 AND 70 ELSE true END
     ORDER BY sensor_type, sensor_id, timestamp, id
 """
 
@@ -59,26 +62,38 @@ def test_a_room_hour_is_unusual_when_its_signals_do_not_go_together(lake):
     # Either value alone is ordinary, but in this room warmth always comes with damp air.
     odd = ("hall", at(days=30), 22.5, 44.0, None)
     columns = "location string, hour timestamp, temperature double, humidity double, motion double"
-    scored = room_anomalies.learn_and_score(frame(columns, [*hours, odd, ("new", at(0), None, None, 1.0)]), lake)
+    reported = [f"{name} AS {name}_reported" for name in room_anomalies.SIGNALS]
+    known = frame(columns, [*hours, odd, ("new", at(0), None, None, 1.0)])
+    scored = room_anomalies.learn_and_score(known.selectExpr("*", *reported, "0 AS implausible_readings"), lake)
     ranked = values(scored, "score", "hour")
     assert len(ranked) == len(hours) + 2
     assert ranked[-1][1] == odd[1]
     assert np.isfinite([score for score, _ in ranked]).all()
 
 
+def test_an_hour_of_overheating_scores_high(lake):
+    taken = readings([("a", at(hours=hour), 35 if hour == 50 else 21 + hour % 5 / 4) for hour in range(72)])
+    scored = room_anomalies.learn_and_score(room_hours(taken, registry(a="hall")), lake)
+    assert scored.dropna(subset="score").count() == 72
+    assert values(scored.where("score > 3"), "hour", "temperature", "implausible_readings") == [(at(hours=50), 35, 1)]
+
+
 def test_room_distances_equal_those_from_inverting_each_covariance_matrix(spark, awkward_dir):
     taken = duck(awkward_dir, IN_ROOMS).to_pandas().astype({"level": float})
-    hours = taken.pivot_table("level", ["location", taken.timestamp.dt.floor("h")], "sensor_type")
-    centred = hours - hours.groupby("location").transform("mean")
+    taken["timestamp"] = taken.timestamp.dt.floor("h")
+    reported = taken.pivot_table("level", ["location", "timestamp"], "sensor_type")
+    hours = taken[taken.plausible].pivot_table("level", ["location", "timestamp"], "sensor_type").reindex_like(reported)
+    levels = hours.groupby("location").transform("mean").fillna({"temperature": 22.5, "humidity": 50})
+    centred = hours - levels
     same_hour = centred.groupby(["location", centred.index.get_level_values("timestamp").hour])
-    strays = centred - (same_hour.transform("sum") - centred) / same_hour.transform("count")
-    prior = room_anomalies.PRIOR_HOURS
+    usual = levels + (same_hour.transform("sum") - centred.fillna(0)) / (same_hour.transform("count") + centred.isna())
+    strays, prior = hours - usual, room_anomalies.PRIOR_HOURS
 
     expected = []
-    for _, room in strays.groupby("location"):
+    for location, room in strays.groupby("location"):
         known, weights = room.fillna(0).to_numpy(), np.sqrt(room.count().to_numpy() + prior)
         covariance = (known.T @ known + np.diag(prior * (strays**2).mean())) / np.outer(weights, weights)
-        for stray in room.to_numpy():
+        for stray in (reported - usual).loc[location].to_numpy():
             seen = ~np.isnan(stray)
             expected.append(np.sqrt(stray[seen] @ np.linalg.solve(covariance[np.ix_(seen, seen)], stray[seen])))
     found = values(models.learned_anomaly_scores(spark, awkward_dir), "location", "hour", "distance")
@@ -96,10 +111,21 @@ def test_a_planted_sequence_is_found_with_its_confidence():
     assert values(rules) == [("motion_starts", "humidity_rises", 9, 3, 0.75, pytest.approx(0.75 / (9 / 33)))]
 
 
+def test_a_sequence_of_four_steps_is_found_though_it_leaves_the_valid_range():
+    rooms = registry(**{f"{kind}{room}": f"kitchen {room}" for kind in "mt" for room in range(2)})
+    motion, heat = [], []
+    for room, day in product(range(2), range(3)):
+        motion += [(f"m{room}", at(minute, days=day), minute == 10) for minute in (0, 10, 30)]
+        heat += [(f"t{room}", at(minute, days=day), 34 if minute == 20 else 25) for minute in (0, 20, 40)]
+    rules = patterns.discover(readings(motion, MOTION).unionByName(readings(heat)), rooms)
+    longest = ("motion_starts > temperature_rises > motion_stops", "temperature_falls", 6, 1)
+    assert longest in values(rules, "condition", "outcome", "occurrences", "confidence")
+
+
 def test_sequence_rules_equal_those_from_comparing_all_events(spark, awkward_dir):
     within, least = 15 * MINUTE, {"temperature": 1.2, "humidity": 3.2, "motion": 1}
     changes = defaultdict(set)
-    for before, now in pairwise(duck(awkward_dir, IN_ROOMS).to_pylist()):
+    for before, now in pairwise(row for row in duck(awkward_dir, IN_ROOMS).to_pylist() if row["measured"]):
         kind, step = now["sensor_type"], float(now["level"] - before["level"])
         follows = before["timestamp"] < now["timestamp"] <= before["timestamp"] + HOUR
         if (before["sensor_type"], before["sensor_id"]) == (kind, now["sensor_id"]) and follows:
@@ -113,8 +139,10 @@ def test_sequence_rules_equal_those_from_comparing_all_events(spark, awkward_dir
     seen, followed = Counter(), defaultdict(list)
     for room, happened in changes.items():
         events = [(name, time) for name, time in happened if name not in shortly_before(time, happened)]
-        for name, time in events:
-            conditions = ["anything", name, *[f"{first} > {name}" for first in shortly_before(time, events)]]
+        sequences = []
+        for name, time in sorted(events, key=lambda event: event[1]):
+            conditions = ["anything", name, *[f"{start} > {name}" for start in shortly_before(time, sequences)]]
+            sequences += [(condition, time) for condition in conditions[1:]]
             seen.update(conditions)
             for rule in product(conditions, {outcome for outcome, later in events if time < later <= time + within}):
                 followed[rule].append(room)

@@ -16,12 +16,12 @@ from roomtide.plans import intake, monitoring, panels, sql, storage
 from roomtide.sources.dataset import TableError
 from roomtide.sources.table import Load, Table
 from tests.awkward import write_tables
-from tests.builders import NOON, arrow_table, at, frame, payload, raw_readings, readings, registry, values
+from tests.builders import NOON, arrow_table, at, files_of, frame, payload, raw_readings, readings, registry, values
 from tests.comparison import assert_same_rows, duck
 
 
-def files_of(lake: Lake, name: str, *partition: str) -> list[str]:
-    return sorted(lake[name].read([partition]).inputFiles())
+def files_in(lake: Lake, name: str, *partition: str) -> list[str]:
+    return files_of(lake[name].read([partition]))
 
 
 def probes(*rows: tuple[str, datetime]):
@@ -140,13 +140,13 @@ def test_retention_drops_old_months_thins_the_boundary_and_leaves_the_rest(lake)
     taken = readings([("a", time, 20) for time in times])
     store.load_readings(taken.unionByName(readings([("m", time, True) for time in times], MOTION)), lake)
     store.load_system_metrics(probes(("db", at(days=-8))), lake)
-    newest_month = files_of(lake, "readings", "temperature", "2025-02")
+    newest_month = files_in(lake, "readings", "temperature", "2025-02")
 
     expiry.apply_retention(lake, NOON)
     kept = [("motion", times[-1]), *[("temperature", time) for time in times[2:]]]
     assert values(lake["readings"].read(), "sensor_type", "timestamp") == kept
-    assert lake["system_metrics"].partitions() == set()
-    assert files_of(lake, "readings", "temperature", "2025-02") == newest_month
+    assert lake["system_metrics"].read().isEmpty()
+    assert files_in(lake, "readings", "temperature", "2025-02") == newest_month
     assert not list(Path(lake.folder.path).rglob("month=2024-12"))
     assert set(values(expiry.apply_retention(lake, NOON), "rows_deleted")) == {0}
 
@@ -156,29 +156,29 @@ def test_purge_deletes_test_rows_and_leaves_other_months_alone(lake):
     others = [("a", at(days=-30), 20), ("test_a", at(days=-60), 20)]
     store.load_readings(readings([(name, NOON, 20) for name in names] + others), lake)
     store.load_system_metrics(probes(("test_db", NOON), ("db", NOON)), lake)
-    clean_month = files_of(lake, "readings", "temperature", "2025-01")
+    clean_month = files_in(lake, "readings", "temperature", "2025-01")
 
     expiry.purge_test_data(lake)
     assert values(lake["readings"].read(), "sensor_id", by="id") == [*names[2:], "a"]
     assert values(lake["system_metrics"].read(), "component") == ["db"]
-    assert files_of(lake, "readings", "temperature", "2025-01") == clean_month
+    assert files_in(lake, "readings", "temperature", "2025-01") == clean_month
     assert set(values(expiry.purge_test_data(lake), "rows_deleted")) == {0}
 
 
 def test_compaction_keeps_the_last_copy_in_one_file_per_partition(lake):
     for first_id, value in ((1, 20), (3, 21), (5, 21)):
         store.append_readings(readings([("a", NOON, value), (None, NOON, value)], first_id=first_id), lake)
-    removed = store.compact(lake["readings"].read(), lake)
+    removed = store.compact(lake)
     assert values(removed, "id", "kept_id", "conflicting") == [(1, 5, True), (3, 5, False)]
     assert values(lake["readings"].read(), "id") == [2, 4, 5, 6]
-    assert len(lake["readings"].read().inputFiles()) == 1
-    assert store.compact(lake["readings"].read(), lake).isEmpty()
+    assert len(files_of(lake["readings"].read())) == 1
+    assert store.compact(lake).isEmpty()
 
 
 def test_readings_without_a_location_are_set_aside_from_the_unified_table(lake):
     taken = readings([(sensor, NOON, 20) for sensor in ("a", "b", "stranger", None)])
     assert values(store.write_unified(taken, registry(a="", b=None), lake), "sensor_id", "unit") == [("a", "celsius")]
-    refusals = values(lake["unified_refusals"].read(), "reason", by="source_id")
+    refusals = values(lake["unified_readings"].read().where("refused"), "reason", by="source_id")
     assert refusals == ["no_location", "unregistered", "no_sensor_id"]
 
 
@@ -200,12 +200,12 @@ def test_a_backfill_equals_a_full_recomputation(spark, awkward_dir, lake):
 
 
 def test_a_load_is_merged_once_and_only_into_its_own_days(lake):
-    summaries.merge_daily_load(readings([(None, at(days=-1), 10), (None, NOON, 20)]), lake, 1)
-    day_before = files_of(lake, "daily_rollup", "2025-02-09")
+    summaries.merge_daily_load(readings([(None, at(days=-1), 10), (None, NOON, 20)]), lake, Load("feed", 1))
+    day_before = files_in(lake, "daily_rollup", "2025-02-09")
     for _ in range(2):
-        summaries.merge_daily_load(readings([(None, NOON, 30)]), lake, 2)
+        summaries.merge_daily_load(readings([(None, NOON, 30)]), lake, Load("feed", 2))
     assert values(summaries.daily_rollup(lake), "reading_count", "avg_value", "last_load") == [(1, 10, 1), (2, 25, 2)]
-    assert files_of(lake, "daily_rollup", "2025-02-09") == day_before
+    assert files_in(lake, "daily_rollup", "2025-02-09") == day_before
 
 
 def test_a_refresh_replaces_every_panel(spark, lake):

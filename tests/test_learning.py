@@ -62,6 +62,14 @@ def test_occupancy_beats_the_overall_share_and_the_saved_model_repeats_it(spark,
     assert agreeing_sensors(live, predictions) == values(reporting.select("sensor_id").distinct()) != []
 
 
+def test_silent_sensors_are_predicted_and_ranked_too_and_the_models_are_saved(spark, fleet_dir, lake):
+    sensors = Dataset(spark, fleet_dir)["sensors"]
+    for plan, types in ((models.current_hour_occupancy, [MOTION]), (models.maintenance_priorities, CLIMATE)):
+        registered = sensors.where(F.col("type").isin([kind.name for kind in types]))
+        assert registered.join(plan(spark, fleet_dir, lake_dir=lake.folder.path), "sensor_id", "left_anti").isEmpty()
+    assert values(lake["model_reports"].read().where("saved"), "model") == [occupancy.MODEL, faults.MODEL]
+
+
 def test_occupancy_uses_no_event_of_its_own_hour_or_later(spark, planted_dir):
     def described(events):
         return occupancy.examples(occupancy.sensor_hours(events)).where(F.col("hour") == instant(SOME_HOUR))

@@ -79,6 +79,7 @@ def test_kafka_records_take_the_shape_of_broker_messages():
 
 
 def test_a_new_consumer_reads_every_topic_from_the_start():
-    options = broker.kafka_options("localhost:9092")
+    options = broker.kafka_options("localhost:9092", 500)
+    assert options["maxOffsetsPerTrigger"] == "500"
     assert options["subscribe"] == "temperature_data,humidity_data,motion_data"
     assert options["startingOffsets"] == "earliest"

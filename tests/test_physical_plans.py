@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from roomtide import Dataset
 from roomtide.jobs import store
-from roomtide.plans import analytics, detection, intake, monitoring, panels
+from roomtide.plans import analytics, detection, intake, models, monitoring, panels
 from tests.builders import configured
 
 
@@ -48,6 +48,23 @@ def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, explain, plan)
     assert re.search(r"row_number\(\), \d+, Partial", explain(plan(spark, small_dir)))
 
 
+def test_the_latest_readings_are_found_without_sorting(spark, small_dir, explain):
+    assert "SortAggregate" not in explain(panels.latest_readings(spark, small_dir))
+
+
+def test_past_locations_are_looked_up_for_summaries_and_not_for_readings(spark, small_dir, explain):
+    assert "_readings.parquet" not in explain(detection.readings_by_past_location(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    ("plan", "table"),
+    [(models.current_hour_forecast, "temperature_readings"), (models.current_hour_occupancy, "motion_events")],
+)
+def test_a_model_scores_the_current_hour_in_one_scan_of_history(spark, small_dir, explain, plan, table):
+    scans = re.findall(rf"{table}\.parquet.*\nPushedFilters: (.*)", explain(plan(spark, small_dir)))
+    assert len([filters for filters in scans if "GreaterThanOrEqual(timestamp" not in filters]) == 1
+
+
 def test_all_passes_of_outlier_removal_share_one_shuffle(spark, small_dir, explain):
     assert len(re.findall(r"\(\d+\) Exchange", explain(detection.robust_baselines(spark, small_dir)))) == 2
 

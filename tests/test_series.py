@@ -72,6 +72,14 @@ def test_running_and_overall_aggregates(series, rows):
     assert_same_rows(found, rows.withColumns(expected))
 
 
+@pytest.mark.parametrize("weight", [0.01, 1 - 1e-12])
+def test_smoothing_carries_its_state_across_blocks_and_slices(series, rows, weight):
+    smoothed = series.with_smoothed("smoothed", F.col("value") + 1.0, weight).orderBy("timestamp", "id").toPandas()
+    by_key = (smoothed.value.astype(float) + 1).groupby(smoothed.key)
+    expected = by_key.transform(lambda own: own.ewm(alpha=weight, adjust=False).mean())
+    assert list(smoothed.smoothed) == pytest.approx(list(expected), rel=1e-12)
+
+
 def test_lookback_reaches_into_the_block_before(series, rows):
     def last_ten(batch, window):
         return batch.withColumn("recent", F.sum("value").over(window.rowsBetween(-9, 0)))

@@ -2,14 +2,15 @@
 
 import threading
 from collections.abc import Callable
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from roomtide import MOTION, Lake, plans
-from roomtide.plans import sql
-from roomtide.session import REPLAY_ROWS_PER_CORE
+from roomtide.plans import sql, streams
+from roomtide.session import BATCH_BYTES_PER_CORE
 from roomtide.sources.table import Table
 from roomtide.streaming import alerts, ingest, messages, sustained, upserts, windows
 from roomtide.streaming.feed import read_feed
@@ -17,7 +18,7 @@ from roomtide.streaming.runner import Stream, StreamingJob
 from tests.builders import at, broker_messages, configured, frame, payload, raw_readings, readings, registry, values
 from tests.comparison import assert_same_rows, duck
 
-STREAM_PLANS = {name: plan for name, plan in plans.catalog().items() if name.startswith("stream_")}
+STREAM_PLANS = [name for name in plans.catalog() if name.startswith("stream_") and sql.is_stated(name)]
 
 
 @pytest.fixture
@@ -35,9 +36,9 @@ def feeder(spark, tmp_path):
 
 
 @pytest.fixture
-def crashing(monkeypatch):
-    """Every run of a job dies once, just after its first write to a table, and is started again."""
-    drain, commit, armed, crashes = StreamingJob.drain, Table._commit, [], []
+def mishaps(monkeypatch):
+    """A job dies just after a write to a table in each of its two instalments, and is killed between them."""
+    drain, commit, armed, happened = StreamingJob.drain, Table._commit, [], []
 
     def commit_and_die(table, *arguments, **keywords):
         commit(table, *arguments, **keywords)
@@ -45,29 +46,49 @@ def crashing(monkeypatch):
             armed.clear()
             raise OSError("The cluster went away")
 
-    def drain_twice(job):
-        armed.append(True)
-        try:
-            drain(job)
-        except StreamingQueryException as error:
-            crashes.append(error)
-            drain(job)
-        armed.clear()
+    def troubled_drain(job):
+        happened.append(job)
+        armed[:] = [True] * (len(happened) in (1, 4))
+        drain(job)
+        if len(happened) == 2:
+            raise InterruptedError
 
     monkeypatch.setattr(Table, "_commit", commit_and_die)
-    monkeypatch.setattr(StreamingJob, "drain", drain_twice)
-    return crashes
+    monkeypatch.setattr(StreamingJob, "drain", troubled_drain)
+    return happened
 
 
 @pytest.mark.parametrize("name", STREAM_PLANS)
-def test_crashes_and_smaller_batches_do_not_change_the_result(spark, awkward_dir, crashing, monkeypatch, name):
-    monkeypatch.setattr("roomtide.streaming.feed.MAX_INSTALMENTS", 3)
-    with configured(spark, {REPLAY_ROWS_PER_CORE.key: 1, "spark.sql.shuffle.partitions": 2}):
-        result = STREAM_PLANS[name](spark, awkward_dir)
-    assert crashing
+def test_a_plan_resumes_from_its_lake_after_crashes_and_stops(spark, awkward_dir, lake, mishaps, name):
+    run = partial(plans.catalog()[name], spark, awkward_dir, lake_dir=lake.folder.path)
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        for mishap in (StreamingQueryException, InterruptedError, StreamingQueryException):
+            with pytest.raises(mishap):
+                run()
+        for _ in range(2):
+            assert_same_rows(run(), duck(awkward_dir, sql.statement(name)))
+    assert len(mishaps) == 5 + (name == "stream_message_resume")
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_with_analytics", "stream_occupied_heat", "stream_offline_alerts"])
+def test_a_backlog_drains_in_small_batches_with_the_same_result(spark, awkward_dir, lake, name):
+    with configured(spark, {BATCH_BYTES_PER_CORE.key: 1, "spark.sql.shuffle.partitions": 2}):
+        result = plans.catalog()[name](spark, awkward_dir, lake_dir=lake.folder.path)
+    assert len(lake.folder.glob("replays/*/checkpoints/*/commits/[0-9]*")) > 4
     assert_same_rows(result, duck(awkward_dir, sql.statement(name)))
 
 
+def test_the_report_at_each_stop_has_all_three_sections(spark, awkward_dir):
+    report = streams.stream_monitoring_report(spark, awkward_dir)
+    quality = "SELECT 'quality/' || sensor_type AS component, total_readings, error_rate FROM ({})"
+    last = report.where("run_no = 2")
+    found = last.select("component", "total_readings", "error_rate").dropna()
+    assert_same_rows(found, duck(awkward_dir, quality.format(sql.statement("quality_report"))))
+    stored = duck(awkward_dir, sql.statement("ingest_readings")).num_rows
+    assert sum(values(last.where("size_bytes > 0"), "row_count")) == stored
+    assert values(report.where("component = 'performance' AND avg_processing_time > 0"), "run_no") == [1, 2]
+
+
 def test_ingest_logs_every_batch_and_sees_new_registrations(lake, feeder):
     feed = feeder(lambda raw: ingest.ingest_job(raw, lake["sensors"], lake))
     lake.publish("sensors", registry(temp_sensor_1="hall"))
@@ -87,8 +108,19 @@ def test_a_late_reading_is_stored_but_never_corrects_its_window(lake, feeder):
     assert values(lake["readings"].read(), "value") == [20, 30]
     assert values(lake["window_metrics"].read(), "value", by="metric_name") == [20, 20, 20, 0]
     reports = lake["pipeline_metrics"].read()
-    assert values(reports.where("metric_name = 'error_rate'"), "metric_value", by="timestamp") == [100, 50]
-    assert set(values(reports, "component")) == {"performance", "quality/temperature"}
+    rates = values(reports.where("metric_name = 'error_rate'"), "metric_value", "at_stop", by="timestamp")
+    assert rates == [(100, False), (100, True), (50, False), (50, True)]
+    partition = "partition/temperature_readings_p2025_02"
+    assert set(values(reports, "component")) == {"performance", "quality/temperature", partition}
+
+
+def test_a_quarantined_reading_counts_in_no_window_though_its_sensor_is_registered_later(lake, feeder):
+    feed = feeder(lambda raw: ingest.ingest_with_analytics_job(raw, lake["sensors"], lake))
+    lake.publish("sensors", registry())
+    feed(raw_readings(payload()))
+    lake.publish("sensors", registry(temp_sensor_1="hall"))
+    feed(raw_readings(None, first_id=2, received_at=at(9)))
+    assert lake["window_metrics"].read().isEmpty()
 
 
 def test_quality_counters_are_published_after_every_batch(lake, feeder):
@@ -122,22 +154,34 @@ def test_lasting_heat_fires_before_it_ends_and_is_resolved_later(lake, feeder):
     assert values(log.read(), "state", "started_at", "value") == [("firing", at(0), 32), ("resolved", at(0), 25)]
 
 
+@pytest.mark.parametrize("cut", [3, 5])
+def test_a_future_dated_probe_finalises_no_other_component(lake, feeder, cut):
+    feed = feeder(lambda probes: sustained.latency_job(probes, lake))
+    sent = [("db", 0, 2.0), ("db", 3, 2.0), ("fast", 9999, 0.1), ("db", 1, 0.1), ("db", 6, 2.0), ("db", 60, 0.1)]
+    probes = [(str(n), at(time), name, "latency_seconds", value, "ok") for n, (name, time, value) in enumerate(sent)]
+    for batch in (probes[:cut], probes[cut:]):
+        feed(frame("system_metrics", batch))
+    log = lake["alerts/system_latency"].read()
+    assert values(log, "state", "started_at", "timestamp") == [("firing", at(3), at(6))]
+
+
 @pytest.mark.parametrize("motion_lags", [True, False])
-def test_occupied_heat_triggers_at_once_whichever_side_comes_last(lake, feeder, motion_lags):
+def test_occupied_heat_triggers_whichever_side_comes_last(lake, feeder, motion_lags):
     feed = feeder(lambda taken: alerts.occupied_heat_job(taken, registry(a="hall", m="hall"), lake))
-    heat = readings([("a", at(minute), 29) for minute in (-1, 0, 10, 11, 300)])
-    motion = readings([("m", at(0), True), ("m", at(0), True), ("m", at(300), False)], MOTION)
+    heat = readings([("a", at(minute), 29, at(9)) for minute in (-1, 0, 10, 11, 300)])
+    motion = readings([("m", at(minute), minute == 0, at(9)) for minute in (0, 0, 300)], MOTION)
     for side in (heat, motion) if motion_lags else (motion, heat):
         feed(side)
+    feed(readings([("a", at(400), 20)]))
     assert values(lake["occupied_heat"].read(), "timestamp") == [at(0), at(10)]
 
 
 def test_an_offline_alert_does_not_wait_for_the_sensor(lake, feeder):
     feed = feeder(lambda taken: alerts.offline_alert_job(taken, lake))
     feed(readings([("quiet", at(0), 20), *[("steady", at(hours=hour), 20) for hour in (0, 3, 4)]]))
-    assert values(lake["offline_alerts"].read()) == [("quiet", at(0), at(hours=3), None)]
-    feed(readings([("quiet", at(hours=5), 20)]))
-    assert values(lake["offline_alerts"].read()) == [("quiet", at(0), at(hours=3), at(hours=5))]
+    assert values(alerts.offline_alerts(lake)) == [("quiet", at(0), at(hours=3), None)]
+    feed(readings([("quiet", at(hours=5), 20), ("steady", at(hours=6), 20)]))
+    assert values(alerts.offline_alerts(lake)) == [("quiet", at(0), at(hours=3), at(hours=5))]
 
 
 def test_an_older_reading_never_replaces_a_newer(lake, feeder):

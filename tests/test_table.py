@@ -1,17 +1,19 @@
 """What a table in the lake guarantees."""
 
-from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from roomtide.jobs.store import merge_files
 from roomtide.session import concurrently
 from roomtide.sources import table as tables
-from roomtide.sources.table import KeyedTable, Load, Table
-from tests.builders import frame, values
+from roomtide.sources.files import Folder
+from roomtide.sources.table import Load, Overtaken, Table
+from tests.builders import files_of, frame, values
 
 
 def rows(*pairs: tuple[str | None, int]):
@@ -30,23 +32,27 @@ def table(spark, path) -> Table:
     return filled
 
 
+@pytest.fixture
+def other_job(spark, path, table) -> Table:
+    return Table(spark, path, ["part"])
+
+
 def test_a_missing_table_says_where_it_was_expected(spark, path):
     with pytest.raises(FileNotFoundError, match=path):
         Table(spark, path).read()
 
 
-def test_a_load_is_taken_once_even_by_a_later_run(spark, path, table):
+def test_a_load_is_taken_once_even_by_a_later_run(table, other_job):
     table.append(rows(("a", 3)), Load("feed", 0))
-    later = Table(spark, path, ["part"])
-    later.append(rows(("a", 3)), Load("feed", 0))
-    later.append(rows(("a", 4)), Load("another feed", 0))
+    other_job.append(rows(("a", 3)), Load("feed", 0))
+    other_job.append(rows(("a", 4)), Load("another/feed *", 0))
     assert values(table.read(), "number") == [1, 2, 3, 4]
 
 
-def test_threads_can_append_at_once(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 5)
-    concurrently(spark, *[partial(table.append, rows(("a", number))) for number in range(3, 19)])
-    assert values(table.read(), "number") == list(range(1, 19))
+def test_appends_make_a_plain_parquet_folder_and_never_list_it(spark, path, table):
+    with patch.object(Folder, "glob", side_effect=AssertionError):
+        concurrently(spark, *[partial(table.append, rows(("a", number))) for number in range(3, 19)])
+    assert values(spark.read.parquet(path), "number") == list(range(1, 19))
 
 
 def test_rows_of_another_shape_are_refused(table):
@@ -55,16 +61,16 @@ def test_rows_of_another_shape_are_refused(table):
 
 
 def test_replacing_a_partition_leaves_the_files_of_the_others(table):
-    untouched = table.read([("b",)]).inputFiles()
+    untouched = files_of(table.read([("b",)]))
     table.replace(table.read([("a",)]).withColumn("number", F.col("number") * 10), [("a",)])
     assert values(table.read()) == [("a", 10), ("b", 2)]
-    assert table.read([("b",)]).inputFiles() == untouched
+    assert files_of(table.read([("b",)])) == untouched
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, path, table):
+def test_a_failed_write_leaves_the_table_as_it_was(table, other_job):
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("number", F.raise_error(F.col("part")).cast("bigint")))
-    assert values(Table(spark, path).read()) == [("a", 1), ("b", 2)]
+    assert values(other_job.read()) == [("a", 1), ("b", 2)]
 
 
 def test_rows_that_fail_verification_are_not_published(table):
@@ -82,61 +88,59 @@ def test_a_reader_keeps_the_version_that_it_opened(table):
     assert values(before, "number") == [1, 2]
 
 
-def test_replaced_folders_are_freed_once_readers_have_had_their_time(table, monkeypatch):
-    table.replace(rows(("c", 3)))
+def test_a_writer_keeps_only_its_last_few_results(table, monkeypatch):
+    monkeypatch.setattr(tables, "SPARE_REWRITES", 2)
+    for number in range(5):
+        table.replace(rows(("c", number)))
     assert len(table.unused_folders()) == 2
-    monkeypatch.setattr(tables, "READER_GRACE", timedelta(0))
-    table.append(rows(("c", 4)))
-    assert table.unused_folders() == []
-
 
-def test_a_rewrite_does_not_discard_what_another_job_added_meanwhile(spark, path, table):
-    seen = table.read()
-    Table(spark, path, ["part"]).append(rows(("a", 3)))
-    with pytest.raises(RuntimeError, match="Another job"):
-        table.replace(seen)
 
+@pytest.mark.parametrize("partitions", [None, [("a",), ("b",)]])
+def test_a_rewrite_keeps_what_another_job_appended_meanwhile(table, other_job, partitions):
+    seen = table.snapshot()
+    other_job.append(rows(("a", 3)))
+    table.replace(table.read(of=seen).where("number > 1"), partitions, seen)
+    assert values(table.read(), "number") == [2, 3]
 
-def test_of_two_rewrites_at_once_the_slower_fails(spark, path, table):
-    def overtake(_):
-        Table(spark, path, ["part"]).replace(rows(("a", 7)))
 
-    with pytest.raises(RuntimeError, match="Another job"):
-        table.replace(table.read(), verify=overtake)
+def test_of_two_rewrites_at_once_the_slower_fails(table, other_job):
+    with pytest.raises(Overtaken):
+        table.replace(table.read(), verify=lambda _: other_job.replace(rows(("a", 7))))
     assert values(table.read(), "number") == [7]
 
 
-def test_merging_does_not_bring_back_what_another_job_deleted(spark, path, table, monkeypatch):
-    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 2)
-    Table(spark, path, ["part"]).drop([("a",)])
-    table.append(rows(("a", 3)))
-    assert values(table.read(), "number") == [2, 3]
+def test_updates_that_race_all_take_effect(spark, path, table):
+    def add_one() -> None:
+        Table(spark, path, ["part"]).update(lambda held: held.withColumn("number", F.col("number") + 1))
+
+    concurrently(spark, *[add_one] * 4)
+    assert values(table.read(), "number") == [5, 6]
+
 
+def test_a_name_that_is_taken_just_before_the_rename_is_not_shared(spark, path):
+    folder = Folder(spark, path)
+    for name in ("mine/file", "taken/other"):
+        folder.write_text(name, "")
+    with patch.object(folder, "exists", side_effect=[False, True]), pytest.raises(FileExistsError):
+        folder.publish("mine", "taken")
+    assert folder.glob("*/*") == ["mine/file", "taken/other"]
 
-def test_a_run_frees_only_its_own_folders_and_lists_the_others(spark, path, table):
-    later = Table(spark, path, ["part"])
-    later.append(rows(("a", 3)))
-    later.drop([("a",)])
-    later.vacuum()
-    assert values(later.read()) == [("b", 2)]
-    assert later.unused_folders() == [str(folder) for folder in Path(path).glob("*/part=a")]
-    assert len(later.unused_folders()) == 1
+
+def test_a_run_frees_only_its_own_folders_and_lists_the_others(path, other_job):
+    other_job.append(rows(("a", 3)))
+    other_job.replace(rows(), [("a",)])
+    other_job.vacuum()
+    assert values(other_job.read()) == [("b", 2)]
+    (unused,) = other_job.unused_folders()
+    assert list(Path(path).glob("*/part=a")) == [Path(path, unused)]
 
 
 @pytest.mark.parametrize("partition_by", [["part"], []])
-def test_small_appends_are_merged(spark, path, monkeypatch, partition_by):
-    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 3)
+def test_merged_appends_are_still_taken_once(spark, path, partition_by):
     table = Table(spark, path, partition_by)
-    for number in [*range(6), 5]:
+    for number in range(3):
         table.append(rows(("a", number)), Load("feed", number))
-    assert values(table.read(), "number") == list(range(6))
-    assert len(table.read().inputFiles()) == 1
-
-
-def test_the_last_upsert_of_a_key_wins_before_and_after_folding(spark, path):
-    table, expected = KeyedTable(spark, path, ["part"], max_layers=3), {}
-    for number, key in enumerate(["a", None, "a", "b", None, "a", "b", "b"]):
-        table.upsert(rows((key, number)))
-        expected[key] = number
-        assert values(table.read(), by="number") == sorted(expected.items(), key=lambda pair: pair[1])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    merge_files(table)
+    table.append(rows(("a", 2)), Load("feed", 2))
+    assert values(table.read(), "number") == [0, 1, 2]
+    assert len(files_of(table.read())) == 1
