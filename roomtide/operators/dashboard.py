@@ -22,6 +22,11 @@ LATEST_COLUMNS = [*SERIES, "id", "timestamp", "value", "detected"]
 BAND_CUTS = (Decimal("0.33"), Decimal("0.66"))
 
 
+def latest_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The newest reading of each registered sensor, with its location."""
+    return locate_latest(latest_per_sensor(readings), sensors)
+
+
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
     """Each sensor's newest reading of each type; the highest id breaks ties.
 
