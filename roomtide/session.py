@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
 DEFAULTS = {
     # Split a busy sensor's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python workers hold a batch several times over, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Merge a busy room's sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Streaming state grows with the fleet, so keep it off the heap and upload only its changes.
