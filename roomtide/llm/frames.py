@@ -66,5 +66,6 @@ def columns_except(rows: DataFrame, names: Sequence[str]) -> list[Column]:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """``rows`` with the fields of ``struct``, which is computed once, in place of any columns of the same names."""
+    apply_defaults(rows.sparkSession)
     fields = F.inline(F.array(struct))
     return rows.select(*columns_except(rows, rows.select(fields).columns), fields)
