@@ -17,11 +17,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def slices(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Cuts a batch into runs of about ``size`` bytes, which bounds the memory of vectorised work on it."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+def slices(values: pa.Array, size: int) -> Iterator[slice]:
+    """Cuts texts or lists into runs of about ``size`` bytes or items, which bounds the memory of vectorised work."""
+    lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+    ends = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
 
 
 def per_text(prepare: Callable[[], Callable[[bytes], object]], data_type: str, text: Column) -> Column:

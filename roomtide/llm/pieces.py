@@ -121,17 +121,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the most probable ``token_ids`` of each whole ``text``, however long, and their ``n_tokens``.
 
     A text is not normalised, and gets a leading space so that its first word is spelled like the others. Characters
-    without a piece, and a literal space marker, become bytes; decoding therefore restores every text exactly. Of
-    equally probable endings the longer piece wins. An empty text has no ids, and a null text null ids and no tokens.
-    Each row is treated alone, other columns are kept, and no rows give no rows.
+    without a piece, and a literal space marker, become bytes. Decoding therefore restores every valid text exactly,
+    which ``round_trip`` confirms by doing it.
+
+    Of equally probable endings the longer piece wins. An empty text has no ids, and a null text null ids and no
+    tokens. Each row is treated alone, other columns are kept, and no rows give no rows.
     """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vocabulary.encode(texts[part]) for part in slices(texts, SLICE_BYTES)])
+    def encode_slice(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        restored = pc.equal(vocabulary.decode(ids).cast(texts.type), texts).fill_null(True)
+        counts = ids.value_lengths().fill_null(0).cast(pa.int64())
+        return pa.StructArray.from_arrays([ids, counts, restored], ["token_ids", "n_tokens", "round_trip"])
+
+    @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
+    def encoded(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([encode_slice(texts[part]) for part in slices(texts, SLICE_BYTES)])
 
-    encoded = with_fields(docs, F.struct(token_ids(F.col("text").cast("binary")).alias("token_ids")))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+    return with_fields(docs, encoded(F.col("text").cast("binary")))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -142,12 +149,6 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text(encoded: pa.Array) -> pa.Array:
-        return vocabulary.decode(encoded)
+        return pa.concat_arrays([vocabulary.decode(encoded[part]) for part in slices(encoded, SLICE_BYTES // 4)])
 
     return text(token_ids)
-
-
-def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """:func:`encode`, with whether the ids decode to the very same text as ``round_trip``."""
-    restored = decode("token_ids", vocabulary).eqNullSafe(F.col("text"))
-    return encode(docs, vocabulary).withColumn("round_trip", restored)

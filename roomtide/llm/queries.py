@@ -99,5 +99,5 @@ def piece_vocabulary(model_path: str | None = None) -> pieces.Vocabulary:
 
 def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back as ``round_trip``."""
-    encoded = pieces.encode_verified(spread(read_table(spark, data_dir, "documents")), piece_vocabulary(model_path))
+    encoded = pieces.encode(spread(read_table(spark, data_dir, "documents")), piece_vocabulary(model_path))
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")

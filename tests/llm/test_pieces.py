@@ -58,8 +58,9 @@ def test_the_trie_finds_every_key_wherever_it_starts(words, text):
 
 def test_odd_documents_have_defined_results(vocabulary):
     docs = documents([None, "", " ", "the", "the", prose(1, 300_000), "a" * 50_000])
-    found = pieces.encode_verified(with_clashes(docs, "token_ids", "n_tokens"), vocabulary)
+    found = pieces.encode(with_clashes(docs, "token_ids", "n_tokens"), vocabulary)
     assert values(found, "round_trip") == [True] * 7
+    assert values(found.withColumn("text", pieces.decode("token_ids", vocabulary)), "doc_id", "text") == values(docs)
     assert values(found, "n_tokens", by="doc_id")[:5] == [0, 0, 1, 1, 1]
     assert pieces.encode(documents([]), vocabulary).isEmpty()
 
