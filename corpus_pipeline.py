@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.llm import language, lines, pieces, queries
-from roomtide.llm.frames import corpus_sized
+from roomtide.llm.frames import Workspace, corpus_sized
 from roomtide.llm.jaccard import JaccardJoin
 from roomtide.session import materialize
 
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces each text by its SentencePiece ids, and notes whether they decode to it. A null text has null ids."""
-    encoded = pieces.encode_verified(docs, queries.piece_vocabulary())
+    encoded = pieces.encode(docs, queries.piece_vocabulary())
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
 
@@ -58,8 +58,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Runs all stages over ``documents.parquet``, writing each one's result to the shared work folder."""
+    """Runs all stages over ``documents.parquet``. Each result goes to the shared work folder; only the last stays."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Workspace(spark) as work:
+        for stage in earlier:
+            docs = work.save(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
