@@ -4,13 +4,15 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
 import pytest
 
-from roomtide.llm import jaccard
+from roomtide.llm import jaccard, queries, statements
 from roomtide.llm.components import connected_components
 from roomtide.llm.frames import Workspace
 from roomtide.llm.jaccard import JaccardJoin
 from tests.builders import frame, values
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose, with_clashes
 
 
@@ -77,6 +79,13 @@ def test_no_link_is_lost_wherever_the_boundary_lies(texts, width, percent, bound
     assert values(JaccardJoin(width, percent, boundary).links(documents(texts))) == expected
 
 
+def test_the_query_returns_what_its_statement_does(spark, fleet_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{fleet_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(statements.NEAR_DUPLICATE_DOCUMENTS).to_arrow_table()
+    assert_same_rows(queries.near_duplicate_documents(spark, fleet_dir), expected)
+
+
 def test_small_sets_with_long_lists_are_light_and_large_ones_heavy():
     entries = [(1, 4, 500)] * 3 + [(2, 20, 500)] * 6 + [(3, 400, 2)] * 100
     assert jaccard._cheapest_boundary(frame("id long, size long, rivals long", entries)) == 20
