@@ -7,6 +7,7 @@ the blocks of the paths that come near the page's best are its content.
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -19,18 +20,21 @@ from roomtide.llm.markup import HEADINGS, Block, Element, Page, is_hidden
 # Tags, and words in a class, id or role, by which a page marks what is not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog discussion footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr legal login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended "
+    "related replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
-# The share of a ratio that reaches the path above a container, and a generic container below it. An ``article``
-# element is one text, so nothing is lost within it.
-UPWARD, DOWNWARD = 0.25, 0.65
+# The share of a ratio that reaches the path above a container, that path if it holds the headline, and a generic
+# container below. An ``article`` element is one text, so nothing is lost within it.
+UPWARD, TO_HEADLINE, DOWNWARD = 0.25, 0.6, 0.65
 # The weight of text for each level that parts it from the headline or the marked main region.
 REMOTE = 0.2
 
 _PUNCTUATION = ".,;:!?、。，！？،।"
+# Classes such as "has-sidebar" and "tag-social" describe an element without naming it.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -70,12 +74,13 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         path.containers.add(block.element.parent)
 
     paths = list(dict.fromkeys(path_of.values()))
-    headline = _headline(blocks, path_of)
-    weights = _weights(paths, headline and path_of[headline.element])
     prose = [path for path in paths if 3 * path.linked < 2 * path.characters]
-    body = {path: weights[path] / len(path.containers) for path in prose if path.tag not in HEADINGS}
-    text = _smoothed(paths, {path: weight * (path.characters - path.linked) for path, weight in body.items()})
-    marks = _smoothed(paths, {path: weight * (path.punctuation + 1) for path, weight in body.items()})
+    body = [path for path in prose if path.tag not in HEADINGS or path.in_article]
+    text = {path: (path.characters - path.linked) / len(path.containers) for path in body}
+    marks = {path: (path.punctuation + 1) / len(path.containers) for path in body}
+    headline, centre = _landmarks(blocks, path_of, paths, text)
+    weights = _weights(paths, centre)
+    text, marks = (_smoothed(paths, {path: weights[path] * of[path] for path in body}, centre) for of in (text, marks))
     eligible = {*prose, *(path for path in paths if path.tag in HEADINGS and path.in_article)}
     fused = {path: text[path] ** 0.75 * marks[path] ** 0.25 for path in eligible}
     bar = threshold * max(fused.values(), default=0)
@@ -106,7 +111,7 @@ def _is_furniture(element: Element, parent: _Path) -> bool:
     if not element.attributes or element.tag in ("html", "body", "main"):
         return False
     naming = ("class", "role") if element.tag in HEADINGS else ("class", "role", "id")
-    words = _NAME_WORD.findall(" ".join(element.attributes.get(name, "") for name in naming))
+    words = _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(element.attributes.get(name, "") for name in naming)))
     names = {word.lower() for word in words}
     is_header = "header" in names and names <= {"header", "site", "page"} and not parent.in_article
     return is_header or is_hidden(element.attributes) or not FURNITURE_WORDS.isdisjoint(names)
@@ -122,22 +127,36 @@ def _wrappers(page: Page) -> set[Element]:
         text[element.parent] += text[element]
         if element.tag in ("h1", "main") or element in central:
             central.add(element.parent)
-    whole = text[page.elements[0]]
-    return {element for element in central if 2 * text[element] > whole and element.tag in ("div", "form", "section")}
+    large = (element for element in central if 2 * text[element] > text[page.elements[0]])
+    return {element for element in large if element.tag in ("article", "div", "form", "section")}
 
 
-def _headline(blocks: list[Block], path_of: dict[Element, _Path]) -> Block | None:
-    """The first top heading in an ``article`` or, failing that, the first that is no link."""
+def _landmarks(
+    blocks: list[Block], path_of: dict[Element, _Path], paths: list[_Path], text: dict[_Path, float]
+) -> tuple[Block | None, _Path]:
+    """The top heading with the most text nearby, and the path around it or else the richest region marked as main."""
+    nearby_text, held = _smoothed(paths, text, paths[0]), Counter(text)
+    for path in reversed(paths[1:]):
+        held[path.parent] = max(held[path.parent], held[path])
+    regions = [path for tag in ("article", "main") for path in paths if path.tag == tag]
+    regions = [path for path in regions if held[path] >= REMOTE**2 * held[paths[0]]]
+    region = max(regions, key=lambda path: held[path], default=None)
     headings = [block for block in blocks if block.element.tag == "h1"]
-    in_article = [block for block in headings if path_of[block.element].in_article]
-    return next(iter(in_article + [block for block in headings if not block.linked]), None)
-
-
-def _weights(paths: list[_Path], headline: _Path | None) -> dict[_Path, float]:
-    """Full weight around the headline, or else in the marked main region, and less with every level beyond."""
-    marked = [path for tag in ("main", "article") for path in paths if path.tag == tag]
-    path, weight = headline.parent if headline else next(iter(marked), paths[0]), 1.0
-    weights = {}
+    headings = [block for block in headings if path_of[block.element].in_article or not block.linked]
+    headline = max(headings, key=lambda block: nearby_text[path_of[block.element]], default=None)
+    if headline is None:
+        return None, region or paths[0]
+    around = outer = path_of[headline.element].parent
+    while outer and outer.tag not in ("article", "main"):
+        outer = outer.parent
+    if outer or not region:
+        return headline, around
+    return (headline if around is region.parent else None), region
+
+
+def _weights(paths: list[_Path], centre: _Path) -> dict[_Path, float]:
+    """Full weight within ``centre``, and less with every level beyond."""
+    weights, path, weight = {}, centre, 1.0
     while path:
         weights[path] = weight
         if path.tag in ("article", "main"):
@@ -150,11 +169,12 @@ def _weights(paths: list[_Path], headline: _Path | None) -> dict[_Path, float]:
     return weights
 
 
-def _smoothed(paths: list[_Path], ratios: dict[_Path, float]) -> dict[_Path, float]:
+def _smoothed(paths: list[_Path], ratios: dict[_Path, float], centre: _Path) -> dict[_Path, float]:
     """For each path the best ratio of any, damped by the way between the two in the tree of paths."""
     passed_up = dict.fromkeys(paths, 0.0)
     for path in reversed(paths[1:]):
-        onward = passed_up[path] * (1 if path.parent.in_article else UPWARD)
+        beside_headline = path.parent is centre and centre.tag in ("div", "section")
+        onward = passed_up[path] * (1 if path.parent.in_article else TO_HEADLINE if beside_headline else UPWARD)
         own = ratios.get(path, 0) * (UPWARD if path.tag in ("article", "main", "td") else 1)
         passed_up[path.parent] = max(passed_up[path.parent], own, onward)
     smoothed = {}

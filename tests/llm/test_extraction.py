@@ -23,6 +23,10 @@ LAYOUTS = {
     "unnamed": f"<div class=a>{LINKS}</div><div class=b><p>{OTHER}</div><div class=c><div class=d><h1>Title</h1>{BODY}"
     f"</div><div class=e><h3>Talk</h3>{REMARKS}</div><div class=f>{LINKS}<p>{OTHER}</div></div><div>{OTHER}</div>",
     "table": f"<table><tr><td class=a>{LINKS}<td class=b><h1>Title</h1>{BODY}<td class=c>{OTHER}<tr><td>© Us</table>",
+    "two headlines": f"<div class=a><div><h1>Site</h1><p>{OTHER}</div></div><div class='b no-ads'><h1>Title</h1>"
+    f"{BODY.replace('<h2>', '<div><h2>')}</div></div><div class=c>{REMARKS}</div>",
+    "headline outside": f"<div><article><p>A teaser.</article></div><h1>Title</h1><article>{BODY}</article>"
+    f"<div><p>{OTHER * 9}</div>",
     "form": f"<form><div class=a>{LINKS}</div><div class=b><h1>Title</h1><div>{BODY}</div></div></form>",
 }
 
