@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import computed_once
-from roomtide.llm.frames import Workspace, columns_except, let, summarize
+from roomtide.llm.frames import Workspace, columns_except, corpus_sized, let, summarize
 from roomtide.session import materialize
 
 _PADDING = " \t\r"
@@ -44,13 +44,13 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_edited_length: in
         removed = digests.join(repeated, _HALVES).where("place > earliest").select("place")
         if max_edits:
             suspects = work.save(_sharing_a_half(firsts.where(F.col("length") >= max(min_edited_length, 1))))
-            windows = work.save(_windows(texts.join(suspects, "doc_id")))
+            windows = work.save(_windows(texts.join(corpus_sized(suspects), "doc_id")))
             removed = removed.union(_near_repeats(work.save(_variants(windows))))
         positions = F.collect_set("place.position").alias("positions")
         removals = materialize(removed.groupBy(F.col("place.doc_id").alias("id")).agg(positions))
 
     lost = removals["positions"]
-    return docs.join(removals, docs["doc_id"] == removals["id"], "left").select(
+    return docs.join(corpus_sized(removals), docs["doc_id"] == removals["id"], "left").select(
         *columns_except(docs, ["text", "n_removed_lines"]),
         F.when(lost.isNull(), docs["text"]).otherwise(_without_lines(docs["text"], lost)).alias("text"),
         F.coalesce(F.array_size(lost), F.lit(0)).cast("long").alias("n_removed_lines"),
