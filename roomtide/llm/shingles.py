@@ -1,6 +1,7 @@
 """Sets of word shingles, and a lossless screen for the documents that share enough of them with any other."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,43 +9,54 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.batches import per_text, slices
+from roomtide.llm.batches import slices
 
-# The postings that one group of the screen sorts in memory, and the text that one map step shingles at once.
-BUCKET_POSTINGS = 1_000_000
+# The postings that one group of the screen sorts in memory, and the text whose postings are packed together.
+BUCKET_POSTINGS = 500_000
 SLICE_BYTES = 8 << 20
+# The text that is hashed at once, little enough to stay in the processor's cache.
+HASHED_BYTES = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _POSTINGS = "bucket long, shingles binary, owners binary, repeated binary, credited binary"
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted 64-bit hashes of the distinct runs of ``width`` words; fewer words make one run.
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted 64-bit hashes of its distinct runs of ``width`` words; fewer words make one run.
 
     Words are separated by ASCII white space, and A to Z count as lower case.
     """
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-    count = max(len(words) - width + 1, 1)
-    hashes = words[:count].copy()
-    for offset in range(1, min(width, len(words))):
-        hashes *= _MULTIPLIER
-        hashes += words[offset : offset + count]
-    hashes.sort()
-    return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
+    for part in slices(texts, HASHED_BYTES):
+        values = texts[part].to_pylist()
+        starts, words = _hashed_words(b" ".join(values))
+        runs = [words]
+        for offset in range(1, width):
+            runs.append(runs[-1][:-1] * _MULTIPLIER + words[offset:])
+        bounds = np.searchsorted(starts, np.cumsum([0, *(len(value) + 1 for value in values)]))
+        for first, stop in pairwise(bounds.tolist()):
+            extra = max(min(stop - first, width) - 1, 0)
+            hashes = np.sort(runs[extra][first : stop - extra])
+            yield np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
 def shingles_of(text: Column, width: int) -> Column:
-    return per_text(lambda: lambda value: shingle_set(value, width).view(np.int64), "array<long>", text)
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([hashes.view(np.int64) for hashes in shingle_sets(texts, width)], pa.list_(pa.int64()))
+
+    return shingles(text)
 
 
 def digest_of(text: Column, width: int) -> Column:
     """The ``size`` of a text's shingle set, and a 128-bit ``digest`` that equal sets share."""
 
-    def digest(value: bytes) -> tuple[int, bytes]:
-        hashes = shingle_set(value, width)
-        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes())
+    @F.arrow_udf("size long, digest binary")
+    def digest(texts: pa.Array) -> pa.Array:
+        digests = [(len(hashes), xxhash.xxh3_128_digest(hashes)) for hashes in shingle_sets(texts, width)]
+        return pa.array(digests, pa.struct({"size": pa.int64(), "digest": pa.binary()}))
 
-    return per_text(lambda: digest, "size long, digest binary", text)
+    return digest(text)
 
 
 def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -53,7 +65,7 @@ def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFram
     Two sets of Jaccard similarity ``t`` have ``t - 1/2`` of the larger one's size in common in these halves, so a
     document with a lower count links with nothing. A count may be too high but never too low; zeros are left out.
 
-    Postings travel packed, at about seven bytes each. A shingle that repeats within a slice of the input is credited
+    Postings travel packed, at about five bytes each. A shingle that repeats within a slice of the input is credited
     on the spot and sent on once, so that frequent shingles do not crowd their buckets.
     """
     buckets = total_shingles // (2 * BUCKET_POSTINGS) + texts.sparkSession.sparkContext.defaultParallelism
@@ -63,13 +75,32 @@ def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFram
             for part in slices(batch["text"], SLICE_BYTES):
                 yield _postings(batch[part], width, buckets)
 
-    counts = texts.mapInArrow(post, _POSTINGS).groupBy("bucket").applyInArrow(_count_shared, "doc_id long, shared long")
-    return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    # Sorting gives a task that is run again the same slices, so that its postings fit those already delivered.
+    by_shingle = texts.sortWithinPartitions("doc_id").mapInArrow(post, _POSTINGS).groupBy("bucket")
+    credits = by_shingle.applyInArrow(lambda bucket: _credits(bucket, buckets), "bucket long, credited binary")
+    return credits.groupBy("bucket").applyInArrow(_count_credits, "doc_id long, shared long")
+
+
+def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of each word, which sums a hash of every eight bytes and their distance from its end."""
+    codes = np.frombuffer(text.translate(_FOLDED) + b" " * 8, np.uint8)
+    starts, ends = np.flatnonzero(np.diff(codes != ord(" "), prepend=False)).reshape(-1, 2).T
+    chunks = (ends - starts + 7) >> 3
+    firsts = np.cumsum(chunks) - chunks
+    at = np.repeat(starts - 8 * firsts, chunks) + 8 * np.arange(chunks.sum())
+    left = (np.repeat(ends, chunks) - at).view(np.uint64)
+    eights = np.ndarray(len(text), "<u8", codes, strides=1)[at] << (64 - 8 * np.minimum(left, 8))
+    return starts, np.add.reduceat(_mixed(_mixed(eights) + left), firsts)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ values >> 32) * _MULTIPLIER
+    return values ^ values >> 32
 
 
 def _postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    sets = (shingle_set(text, width) for text in batch["text"].to_pylist())
-    halves = [hashes[: (len(hashes) + 1) // 2] for hashes in sets]
+    halves = [hashes[: (len(hashes) + 1) // 2] for hashes in shingle_sets(batch["text"], width)]
     hashes = np.concatenate(halves)
     owners = np.repeat(batch["doc_id"].to_numpy(), [len(half) for half in halves])
     twice = _occurs_twice(hashes)
@@ -79,7 +110,7 @@ def _postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch
         "shingles": _deal(lone.astype(np.uint32), lone_buckets),
         "owners": _deal(owners[~twice], lone_buckets),
         "repeated": _deal(repeated.astype(np.uint32), (repeated >> 32) % buckets),
-        "credited": _deal(credited, (credited.view(np.uint64) * _MULTIPLIER >> 32) % buckets),
+        "credited": _deal_ids(credited, buckets),
     }
     used = sorted(set().union(*columns.values()))
     packed = {name: pa.array([dealt.get(key, b"") for key in used], pa.binary()) for name, dealt in columns.items()}
@@ -87,19 +118,29 @@ def _postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch
 
 
 def _deal(values: np.ndarray, buckets: np.ndarray) -> dict[int, bytes]:
-    order = np.argsort(buckets, kind="stable")
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     used, starts = np.unique(buckets[order], return_index=True)
     return {key: part.tobytes() for key, part in zip(used.tolist(), np.split(values[order], starts)[1:], strict=True)}
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    def unpack(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(bucket[name].to_pylist()), dtype)
+def _deal_ids(ids: np.ndarray, buckets: int) -> dict[int, bytes]:
+    return _deal(ids, _mixed(ids.view(np.uint64)) % buckets)
+
+
+def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _credits(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The owner of each shared posting of a bucket, packed again by owner."""
+    owners = _unpack(bucket["owners"], np.int64)
+    twice = _occurs_twice(np.concatenate([_unpack(bucket[name], np.uint32) for name in ("shingles", "repeated")]))
+    dealt = _deal_ids(np.concatenate([owners[twice[: len(owners)]], _unpack(bucket["credited"], np.int64)]), buckets)
+    return pa.table({"bucket": pa.array(list(dealt), pa.int64()), "credited": pa.array(dealt.values(), pa.binary())})
+
 
-    owners = unpack("owners", np.int64)
-    twice = _occurs_twice(np.concatenate([unpack("shingles", np.uint32), unpack("repeated", np.uint32)]))
-    sharers = np.concatenate([owners[twice[: len(owners)]], unpack("credited", np.int64)])
-    return pa.table(list(np.unique(sharers, return_counts=True)), ["doc_id", "shared"])
+def _count_credits(bucket: pa.Table) -> pa.Table:
+    return pa.table(list(np.unique(_unpack(bucket["credited"], np.int64), return_counts=True)), ["doc_id", "shared"])
 
 
 def _occurs_twice(values: np.ndarray) -> np.ndarray:
