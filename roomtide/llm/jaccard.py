@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from roomtide.llm.batches import utf8
 from roomtide.llm.components import component_of, connected_components
-from roomtide.llm.frames import Workspace, summarize
+from roomtide.llm.frames import Workspace, corpus_sized, summarize
 from roomtide.llm.shingles import digest_of, shared_counts, shingles_of
 from roomtide.session import materialize
 
 # An inverted list with more entries than this probably holds a large group of near copies.
 CROWDED_LIST = 32
+# What it costs to write and shuffle a key, in comparisons with an entry of a list.
+KEY_COST = 20
 
 
 @dataclass(frozen=True)
@@ -84,27 +86,28 @@ class JaccardJoin:
         shared = shared_counts(texts, self.width, digests.agg(F.sum("size")).first()[0] or 0)
         enough = 100 * F.col("shared") >= (self.percent - 50) * F.col("size")
         suspects = work.save(shared.join(originals, F.col("doc_id") == F.col("id")).where(enough).select("doc_id"))
-        chosen = texts.join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        chosen = texts.join(corpus_sized(suspects), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         sets = chosen.select(F.col("doc_id").alias("id"), shingles_of(F.col("text"), self.width).alias("shingles"))
         return members, work.save(sets)
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """The shingles, as ``key``, that can be among the first two that a set has in common with a partner.
 
-        ``remaining`` counts a shingle and the commoner ones of its set. Shingles of one set only are left out, and
-        ``typicality`` is the share of the others.
+        ``reach`` is the size of the largest partner for which enough shingles remain if this one is the second.
+        Shingles of one set only are left out, and ``typicality`` is the share of the others.
         """
         postings = sets.select("id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("key"))
         frequencies = summarize(postings, ["key"], F.count("*").alias("frequency")).where("frequency > 1")
         own = Window.partitionBy("id")
+        overlap = F.row_number().over(own.orderBy(F.desc("frequency"), "key")).cast("long") + 1
         ranked = postings.join(frequencies, "key").select(
             "key",
             "id",
             "size",
-            F.row_number().over(own.orderBy(F.desc("frequency"), "key")).cast("long").alias("remaining"),
+            (F.floor(overlap * (100 + self.percent) / self.percent) - F.col("size")).alias("reach"),
             (F.count("*").over(own) / F.col("size")).alias("typicality"),
         )
-        return ranked.where(100 * (F.col("remaining") + 1) >= self.percent * F.col("size"))
+        return ranked.where(100 * F.col("reach") >= self.percent * F.col("size"))
 
     def _join(self, prefixes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
         """All links between sets of different groups."""
@@ -112,31 +115,10 @@ class JaccardJoin:
         boundary = _cheapest_boundary(entries) if self.boundary is None else self.boundary
         is_light = F.col("size") <= boundary
         subsets = work.save(_two_subsets(entries.where(is_light)))
-        light = self._matches(subsets, subsets).distinct()
-        scanned = self._matches(entries.where(~is_light), entries).groupBy("id", "other_id").count()
+        light = _matches(subsets, subsets).distinct()
+        scanned = _matches(entries.where(~is_light), entries).groupBy("id", "other_id").count()
         return self._verified(work.save(light.union(scanned.where("count >= 2").drop("count"))), sets)
 
-    def _matches(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
-        """A row for each key that a probing set shares, early enough, with a smaller set of another group.
-
-        A probe looks up the groups in its list before their members, so that it never walks through its own.
-        """
-        size, other_size = F.col("size"), F.col("other_size")
-        index = entries.where(self._can_overlap(F.col("remaining"), 2 * size)).select(
-            "key", *[F.col(name).alias(f"other_{name}") for name in ("group", "id", "size", "remaining")]
-        )
-        rivals = probes.join(index.select("key", "other_group").distinct(), "key").where("group != other_group")
-        return (
-            rivals.join(index, ["key", "other_group"])
-            .where(F.struct(other_size, "other_id") < F.struct(size, "id"))
-            .where(self._can_overlap(F.least("remaining", "other_remaining"), size + other_size))
-            .select("id", "other_id")
-        )
-
-    def _can_overlap(self, remaining: Column, sum_of_sizes: Column) -> Column:
-        """Whether two sets can link if their second common shingle has ``remaining`` shingles from it on."""
-        return (100 + self.percent) * (remaining + 1) >= self.percent * sum_of_sizes
-
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both = pairs.join(sets.toDF("other_id", "others"), "other_id").join(sets, "id")
         common = F.explode(F.array(F.size(F.array_intersect("shingles", "others")).cast("long"))).alias("common")
@@ -153,21 +135,45 @@ def _crowd_leaders(prefixes: DataFrame) -> DataFrame:
     return prefixes.join(crowded, "key").where("id != other_id").select("id", "other_id").distinct()
 
 
+def _is_indexed() -> Column:
+    """A set is looked up by larger ones, so it is listed only under the shingles that reach its own size."""
+    return F.col("reach") >= F.col("size")
+
+
 def _contested(prefixes: DataFrame) -> DataFrame:
-    """The entries whose list also holds other groups, with the number of those ``rivals``."""
-    own = summarize(prefixes, ["key", "group"], F.count("*").alias("own"))
-    lists = summarize(own, ["key"], F.sum("own").alias("length"), F.count("*").alias("groups")).where("groups > 1")
-    rivals = own.join(lists, "key").select("key", "group", (F.col("length") - F.col("own")).alias("rivals"))
-    return prefixes.join(rivals, ["key", "group"]).drop("typicality")
+    """The entries that can meet one of another group, with the number of such ``rivals`` in their inverted list."""
+    own = summarize(prefixes, ["key", "group"], F.count_if(_is_indexed()).alias("own"))
+    lists = summarize(own, ["key"], F.sum("own").alias("length"), F.count("*").alias("groups"))
+    rivals = own.join(lists.where("groups > 1 AND length > 0"), "key").selectExpr("key", "group", "length - own rivals")
+    return prefixes.join(rivals, ["key", "group"]).where(_is_indexed() | (F.col("rivals") > 0)).drop("typicality")
+
+
+def _matches(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """A row for each key that a probing set shares, early enough, with a smaller set of another group.
+
+    A probe looks up the groups in its list before their members, so that it never walks through its own, nor through
+    one that is out of reach.
+    """
+    others = [F.col(name).alias(f"other_{name}") for name in ("group", "id", "size", "reach")]
+    index = entries.where(_is_indexed()).select("key", *others)
+    extremes = F.min("other_size").alias("low"), F.max("other_reach").alias("high")
+    groups = index.groupBy("key", "other_group").agg(*extremes)
+    rivals = probes.join(groups, "key").where("group != other_group AND size BETWEEN low AND high AND reach >= low")
+    return (
+        rivals.join(index, ["key", "other_group"])
+        .where("(other_size, other_id) < (size, id) AND reach >= other_size AND other_reach >= size")
+        .select("id", "other_id")
+    )
 
 
 def _cheapest_boundary(entries: DataFrame) -> int:
-    """The size up to which enumerating subsets, instead of scanning lists, saves the most rows.
+    """The size up to which enumerating subsets, instead of scanning lists, saves the most.
 
     Sizes are costed in classes, eight to each doubling, so a few hundred rows at most are collected.
     """
     length = F.count("*")
-    savings = entries.groupBy("id", "size").agg((F.sum("rivals") - length * (length - 1) / 2).alias("saving"))
+    saving = KEY_COST * length + F.sum("rivals") - KEY_COST * length * (length - 1) / 2
+    savings = entries.groupBy("id", "size").agg(saving.alias("saving"))
     classes = sorted(
         (row.size, row.saving)
         for row in savings.groupBy(F.floor(8 * F.log2("size")))
@@ -180,6 +186,6 @@ def _cheapest_boundary(entries: DataFrame) -> int:
 
 def _two_subsets(entries: DataFrame) -> DataFrame:
     """An entry for every two prefix shingles of a set, placed where the later one is."""
-    earlier = entries.select("id", F.col("key").alias("earlier_key"), F.col("remaining").alias("earlier_remaining"))
-    subsets = entries.join(earlier, "id").where("earlier_remaining > remaining")
-    return subsets.select(F.xxhash64("earlier_key", "key").alias("key"), "group", "id", "size", "remaining")
+    earlier = entries.select("id", F.col("key").alias("earlier_key"), F.col("reach").alias("earlier_reach"))
+    subsets = entries.join(earlier, "id").where("earlier_reach > reach")
+    return subsets.select(F.xxhash64("earlier_key", "key").alias("key"), "group", "id", "size", "reach")
