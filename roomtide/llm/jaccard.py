@@ -141,10 +141,15 @@ def _is_indexed() -> Column:
 
 
 def _contested(prefixes: DataFrame) -> DataFrame:
-    """The entries that can meet one of another group, with the number of such ``rivals`` in their inverted list."""
-    own = summarize(prefixes, ["key", "group"], F.count_if(_is_indexed()).alias("own"))
-    lists = summarize(own, ["key"], F.sum("own").alias("length"), F.count("*").alias("groups"))
-    rivals = own.join(lists.where("groups > 1 AND length > 0"), "key").selectExpr("key", "group", "length - own rivals")
+    """The entries that can meet one of another group, with the number of such ``rivals`` in their inverted list.
+
+    ``witness`` is a list's least hash of an id: the more alike two lists are, the likelier they are to share it.
+    """
+    witness = F.min(F.when(_is_indexed(), F.xxhash64("id"))).alias("witness")
+    own = summarize(prefixes, ["key", "group"], F.count_if(_is_indexed()).alias("own"), witness)
+    totals = F.sum("own").alias("length"), F.count("*").alias("groups"), F.min("witness").alias("witness")
+    lists = summarize(own, ["key"], *totals).where("groups > 1 AND length > 0")
+    rivals = own.drop("witness").join(lists, "key").selectExpr("key", "group", "length - own AS rivals", "witness")
     return prefixes.join(rivals, ["key", "group"]).where(_is_indexed() | (F.col("rivals") > 0)).drop("typicality")
 
 
@@ -169,11 +174,14 @@ def _matches(probes: DataFrame, entries: DataFrame) -> DataFrame:
 def _cheapest_boundary(entries: DataFrame) -> int:
     """The size up to which enumerating subsets, instead of scanning lists, saves the most.
 
-    Sizes are costed in classes, eight to each doubling, so a few hundred rows at most are collected.
+    Subsets spare a set its rivals only where their shingles have different lists; a subset of two like lists meets
+    them all again. Sizes are costed in classes, eight to each doubling, so a few hundred rows at most are collected.
     """
-    length = F.count("*")
-    saving = KEY_COST * length + F.sum("rivals") - KEY_COST * length * (length - 1) / 2
-    savings = entries.groupBy("id", "size").agg(saving.alias("saving"))
+    alike = entries.groupBy("id", "size", "witness").agg(F.count("*").alias("lists"), F.sum("rivals").alias("rivals"))
+    length = F.sum("lists")
+    scanning = KEY_COST * length + F.sum("rivals")
+    enumerating = KEY_COST * length * (length - 1) / 2 + F.sum(F.col("rivals") * (F.col("lists") - 1) / 2)
+    savings = alike.groupBy("id", "size").agg((scanning - enumerating).alias("saving"))
     classes = sorted(
         (row.size, row.saving)
         for row in savings.groupBy(F.floor(8 * F.log2("size")))

@@ -86,9 +86,10 @@ def test_the_query_returns_what_its_statement_does(spark, fleet_dir):
     assert_same_rows(queries.near_duplicate_documents(spark, fleet_dir), expected)
 
 
-def test_small_sets_with_long_lists_are_light_and_large_ones_heavy():
-    entries = [(1, 4, 500)] * 3 + [(2, 20, 500)] * 6 + [(3, 400, 2)] * 100
-    assert jaccard._cheapest_boundary(frame("id long, size long, rivals long", entries)) == 20
+def test_sets_are_light_while_their_lists_are_long_and_unlike_one_another():
+    unlike = [(size, size, rivals, at) for size, rivals in ((12, 500), (24, 500), (400, 2)) for at in range(size // 4)]
+    alike = [(40, 40, 500, 0)] * 10
+    assert jaccard._cheapest_boundary(frame("id long, size long, rivals long, witness long", unlike + alike)) == 24
 
 
 def test_a_long_path_and_a_star_each_become_one_component(spark):
