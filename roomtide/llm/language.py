@@ -22,6 +22,7 @@ FRAME_BYTES = 2048
 _FILLER = b" " * 64
 _LETTER = r"\p{L}"
 _BLANK_OTHER_ASCII = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+_DICTIONARY = "lang string, content binary"
 _VERDICT = "lang_pred string, score double, margin double, rejected boolean"
 
 
@@ -31,21 +32,23 @@ def learn_dictionaries(docs: DataFrame, sample_size: int = 1000, dictionary_byte
     They are counted in the whole ``text`` of at most ``sample_size`` documents of each language, chosen by a hash of
     ``doc_id``. Rows without a language or without a letter teach nothing.
     """
-    labelled = docs.select("lang", "text", F.xxhash64("doc_id").alias("draw")).dropna()
-    # Finding each language's last draw first keeps the texts that lose out of the shuffle.
-    cutoffs = _first_drawn(labelled, sample_size).groupBy("lang").agg(F.max("draw").alias("cutoff"))
-    cutoffs = cutoffs.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(cutoffs) > MAX_LANGUAGES:
+    labelled = docs.select("doc_id", "lang", "text").dropna(subset="lang")
+    counts = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(cutoffs)), "lang").where("draw <= cutoff")
-    sample = _first_drawn(drawn, sample_size).where(F.col("text").rlike(_LETTER)).withColumn("text", utf8("text"))
+    # Only about twice the sample is shuffled, however common a language is.
+    draw = F.abs(F.xxhash64("doc_id") / 2.0**63)
+    drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
+    drawn = drawn.where(draw * F.col("count") <= 2 * sample_size)
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
+    sample = ranked.where((F.col("rank") <= sample_size) & F.col("text").rlike(_LETTER))
 
     def build(group: pa.Table) -> pa.Table:
         spread = Counter(word for text in set(group["text"].to_pylist()) for word in set(_words(text)))
         content = b" ".join(sorted(spread, key=lambda word: (spread[word], -len(word), word)))
         return pa.table({"lang": group["lang"][:1], "content": [(content + b" ").rjust(8)[-dictionary_bytes:]]})
 
-    learned = sample.groupBy("lang").applyInArrow(build, "lang string, content binary")
+    learned = sample.select("lang", utf8("text").alias("text")).groupBy("lang").applyInArrow(build, _DICTIONARY)
     return {row.lang: bytes(row.content) for row in learned.collect()}
 
 
@@ -63,11 +66,6 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     return with_fields(docs, per_text(lambda: _classifier(model, min_margin), _VERDICT, utf8("text")))
 
 
-def _first_drawn(labelled: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return labelled.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
 def _words(text: bytes) -> list[bytes]:
     """Lower-case words without ASCII digits and punctuation, which say little about the language."""
     return text.decode(errors="replace").lower().encode().translate(_BLANK_OTHER_ASCII).split()
