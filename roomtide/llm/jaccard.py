@@ -15,13 +15,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.functions.columns import union_all
 from roomtide.llm.batches import utf8
 from roomtide.llm.components import component_of, connected_components
 from roomtide.llm.frames import Workspace, corpus_sized, summarize
 from roomtide.llm.shingles import digest_of, shared_counts, shingles_of
 from roomtide.session import materialize
 
-# An inverted list with more entries than this probably holds a large group of near copies.
+# An inverted list with more entries of like size than this probably holds a large group of near copies.
 CROWDED_LIST = 32
 # What it costs to write and shuffle a key, in comparisons with an entry of a list.
 KEY_COST = 20
@@ -55,7 +56,7 @@ class JaccardJoin:
         with Workspace(docs.sparkSession) as work:
             members, sets = self._distinct_sets(docs, work)
             prefixes = work.save(self._prefixes(sets))
-            crowds = connected_components(self._verified(_crowd_leaders(prefixes), sets).select("id", "other_id"), work)
+            crowds = connected_components(self._crowd_links(prefixes, sets, work), work)
             links = self._join(component_of(prefixes, "id", crowds, "group"), sets, work)
             components = connected_components(links.select("id", "other_id").union(crowds), work)
             grouped = component_of(members, "original_id", components, "component_id")
@@ -94,7 +95,7 @@ class JaccardJoin:
         """The shingles, as ``key``, that can be among the first two that a set has in common with a partner.
 
         ``reach`` is the size of the largest partner for which enough shingles remain if this one is the second.
-        Shingles of one set only are left out, and ``typicality`` is the share of the others.
+        Shingles of one set only are left out. ``typicality`` is the mean log frequency of all of a set's shingles.
         """
         postings = sets.select("id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("key"))
         frequencies = summarize(postings, ["key"], F.count("*").alias("frequency")).where("frequency > 1")
@@ -105,34 +106,87 @@ class JaccardJoin:
             "id",
             "size",
             (F.floor(overlap * (100 + self.percent) / self.percent) - F.col("size")).alias("reach"),
-            (F.count("*").over(own) / F.col("size")).alias("typicality"),
+            (F.sum(F.log("frequency")).over(own) / F.col("size")).alias("typicality"),
         )
         return ranked.where(100 * F.col("reach") >= self.percent * F.col("size"))
 
+    def _crowd_links(self, prefixes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+        """Verified links that tie large groups of near copies together, at a few comparisons for each member.
+
+        Several groups can share all their lists, as the pages made from parts of one template do. So the sets that
+        follow no leader choose new ones among themselves, for as long as a leader gathers a crowd.
+        """
+        tried, waiting = [], prefixes
+        while True:
+            tried.append(work.save(self._compared(self._with_leaders(waiting), sets)))
+            links = union_all(tried).where(self._is_link()).select("id", "other_id")
+            followers = tried[-1].where(self._is_link()).groupBy("other_id").count()
+            if followers.where(F.col("count") >= CROWDED_LIST).count() == 0:
+                return links
+            settled = links.select("id").union(union_all(tried).select("other_id")).distinct()
+            waiting = prefixes.join(corpus_sized(settled), "id", "left_anti")
+
+    def _with_leaders(self, prefixes: DataFrame) -> DataFrame:
+        """Pairs each set in a crowded list with the list's leaders, as far as their sizes allow a link.
+
+        Each class of sizes, four to a doubling, is led by its most typical set, which is the likeliest to link.
+        """
+        classed = prefixes.withColumn("size_class", F.floor(4 * F.log2("size")))
+        leader = F.min(F.struct(-F.col("typicality"), "id", "size")).alias("leader")
+        classes = summarize(classed, ["key", "size_class"], F.count("*").alias("length"), leader)
+        led = prefixes.join(classes.where(F.col("length") > CROWDED_LIST), "key").where("id != leader.id")
+        can_link = 100 * F.least("size", "leader.size") >= self.percent * F.greatest("size", "leader.size")
+        return led.where(can_link).select("id", F.col("leader.id").alias("other_id")).distinct()
+
     def _join(self, prefixes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
         """All links between sets of different groups."""
         entries = work.save(_contested(work.save(prefixes)))
         boundary = _cheapest_boundary(entries) if self.boundary is None else self.boundary
         is_light = F.col("size") <= boundary
         subsets = work.save(_two_subsets(entries.where(is_light)))
-        light = _matches(subsets, subsets).distinct()
-        scanned = _matches(entries.where(~is_light), entries).groupBy("id", "other_id").count()
+        distant = corpus_sized(self._distant_crowds(entries, sets, work))
+        light = _matches(subsets, subsets, distant).distinct()
+        scanned = _matches(entries.where(~is_light), entries, distant).groupBy("id", "other_id").count()
         return self._verified(work.save(light.union(scanned.where("count >= 2").drop("count"))), sets)
 
+    def _distant_crowds(self, entries: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+        """Each ``id`` with every large ``other_group`` that it meets in a list but cannot link with.
+
+        A set has no more in common with a member than with the group's first set, plus what the member adds to that
+        one. So one comparison can rule out a whole group: ``slack`` is the most that a member makes up for.
+        """
+        visitors = _rivals(entries, entries).where(F.col("members") > CROWDED_LIST).select("id", "group", "other_group")
+        members = entries.where(_is_indexed() & (F.col("id") != F.col("group"))).select("id", "group", "group")
+        measured = work.save(self._compared(visitors.union(members).toDF("id", "group", "other_id").distinct(), sets))
+        overlap = (100 + self.percent) * F.col("common")
+        slack = F.max(F.greatest(100 * F.col("size") - overlap, -self.percent * F.col("other_size"))).alias("slack")
+        judged = measured.join(summarize(measured.where("group = other_id"), ["other_id"], slack), "other_id")
+        distant = judged.where(overlap + F.col("slack") < self.percent * F.col("size"))
+        return distant.select("id", F.col("other_id").alias("other_group"))
+
+    def _compared(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """``pairs`` with the ``size`` and ``other_size`` of their sets, and the number of shingles in ``common``."""
+        return (
+            pairs.join(sets.toDF("other_id", "others"), "other_id")
+            .join(sets, "id")
+            .select(
+                *pairs.columns,
+                F.size("shingles").cast("long").alias("size"),
+                F.size("others").cast("long").alias("other_size"),
+                F.explode(F.array(F.size(F.array_intersect("shingles", "others")).cast("long"))).alias("common"),
+            )
+        )
+
+    def _is_link(self) -> Column:
+        return 100 * F.col("common") >= self.percent * _union_size()
+
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("other_id", "others"), "other_id").join(sets, "id")
-        common = F.explode(F.array(F.size(F.array_intersect("shingles", "others")).cast("long"))).alias("common")
-        measured = both.select("id", "other_id", (F.size("shingles") + F.size("others")).alias("sizes"), common)
-        union = F.col("sizes") - F.col("common")
-        linked = measured.where(100 * F.col("common") >= self.percent * union)
-        return linked.select("id", "other_id", (F.col("common") / union).alias("similarity"))
+        linked = self._compared(pairs, sets).where(self._is_link())
+        return linked.select("id", "other_id", (F.col("common") / _union_size()).alias("similarity"))
 
 
-def _crowd_leaders(prefixes: DataFrame) -> DataFrame:
-    """Pairs each set in a crowded list with the list's most typical set, which is the likeliest to link with it."""
-    leader = F.min(F.struct(-F.col("typicality"), "id"))["id"].alias("other_id")
-    crowded = summarize(prefixes, ["key"], F.count("*").alias("length"), leader).where(F.col("length") > CROWDED_LIST)
-    return prefixes.join(crowded, "key").where("id != other_id").select("id", "other_id").distinct()
+def _union_size() -> Column:
+    return F.col("size") + F.col("other_size") - F.col("common")
 
 
 def _is_indexed() -> Column:
@@ -153,19 +207,28 @@ def _contested(prefixes: DataFrame) -> DataFrame:
     return prefixes.join(rivals, ["key", "group"]).where(_is_indexed() | (F.col("rivals") > 0)).drop("typicality")
 
 
-def _matches(probes: DataFrame, entries: DataFrame) -> DataFrame:
+def _index(entries: DataFrame) -> DataFrame:
+    others = [F.col(name).alias(f"other_{name}") for name in ("group", "id", "size", "reach")]
+    return entries.where(_is_indexed()).select("key", *others)
+
+
+def _rivals(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each probe with every ``other_group`` of its list that sizes allow, and the group's ``members`` in that list."""
+    extremes = F.min("other_size").alias("low"), F.max("other_reach").alias("high")
+    groups = _index(entries).groupBy("key", "other_group").agg(*extremes, F.count("*").alias("members"))
+    return probes.join(groups, "key").where("group != other_group AND size BETWEEN low AND high AND reach >= low")
+
+
+def _matches(probes: DataFrame, entries: DataFrame, distant: DataFrame) -> DataFrame:
     """A row for each key that a probing set shares, early enough, with a smaller set of another group.
 
     A probe looks up the groups in its list before their members, so that it never walks through its own, nor through
-    one that is out of reach.
+    one that is out of reach or ``distant``.
     """
-    others = [F.col(name).alias(f"other_{name}") for name in ("group", "id", "size", "reach")]
-    index = entries.where(_is_indexed()).select("key", *others)
-    extremes = F.min("other_size").alias("low"), F.max("other_reach").alias("high")
-    groups = index.groupBy("key", "other_group").agg(*extremes)
-    rivals = probes.join(groups, "key").where("group != other_group AND size BETWEEN low AND high AND reach >= low")
     return (
-        rivals.join(index, ["key", "other_group"])
+        _rivals(probes, entries)
+        .join(distant, ["id", "other_group"], "left_anti")
+        .join(_index(entries), ["key", "other_group"])
         .where("(other_size, other_id) < (size, id) AND reach >= other_size AND other_reach >= size")
         .select("id", "other_id")
     )

@@ -79,6 +79,36 @@ def test_no_link_is_lost_wherever_the_boundary_lies(texts, width, percent, bound
     assert values(JaccardJoin(width, percent, boundary).links(documents(texts))) == expected
 
 
+def test_large_groups_that_share_all_their_lists_are_not_compared_pair_by_pair(monkeypatch):
+    parts = [prose(seed, 60) for seed in (6, 7, 8)]
+    templates = [" ".join(chosen) for count in (1, 2, 3) for chosen in combinations(parts, count)]
+    texts = [f"{template} page{copy}of{at}" for copy in range(80) for at, template in enumerate(templates)]
+    compare, compared = JaccardJoin._compared, []
+
+    def counting(join, pairs, sets):
+        compared.append(pairs.count())
+        return compare(join, pairs, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_compared", counting)
+    found = JaccardJoin().groups(documents(texts))
+    assert values(found, "doc_id", "component_id") == [(at, at % len(templates)) for at in range(len(texts))]
+    assert sum(compared) < 4 * len(texts)
+
+
+def test_a_set_that_links_with_one_outlying_member_joins_a_large_group():
+    def span(start: int) -> str:
+        return " ".join(f"w{at}" for at in range(start, start + 70))
+
+    # Spans ten words apart have a similarity of exactly 0.75; the last text is one word too far from the one before.
+    texts = [span(0), *(f"{span(0)} page{copy}" for copy in range(80)), span(10), span(20), span(31)]
+    # These make the ends of the spans common, so that all spans meet in the lists of their middle.
+    ends = " ".join(f"w{at}" for at in (*range(31), *range(70, 101)))
+    texts += [f"{ends} other{copy}" for copy in range(100)]
+    expected = smallest_reachable(len(texts), all_links([shingles(text, 1) for text in texts], 75))
+    assert expected[81:84] == [0, 0, 83]
+    assert values(JaccardJoin(width=1).groups(documents(texts)), "doc_id", "component_id") == list(enumerate(expected))
+
+
 def test_the_query_returns_what_its_statement_does(spark, fleet_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{fleet_dir}/documents.parquet").create_view("documents")
