@@ -116,15 +116,17 @@ class JaccardJoin:
         Several groups can share all their lists, as the pages made from parts of one template do. So the sets that
         follow no leader choose new ones among themselves, for as long as a leader gathers a crowd.
         """
-        tried, waiting = [], prefixes
+        found, waiting = [], prefixes
         while True:
-            tried.append(work.save(self._compared(self._with_leaders(waiting), sets)))
-            links = union_all(tried).where(self._is_link()).select("id", "other_id")
-            followers = tried[-1].where(self._is_link()).groupBy("other_id").count()
-            if followers.where(F.col("count") >= CROWDED_LIST).count() == 0:
-                return links
-            settled = links.select("id").union(union_all(tried).select("other_id")).distinct()
-            waiting = prefixes.join(corpus_sized(settled), "id", "left_anti")
+            pairs = work.save(self._with_leaders(waiting))
+            if pairs.isEmpty():
+                return union_all([*found, pairs])
+            links = work.save(self._verified(pairs, sets).drop("similarity"))
+            found.append(links)
+            if links.groupBy("other_id").count().where(F.col("count") >= CROWDED_LIST).count() == 0:
+                return union_all(found)
+            settled = links.select("id").union(pairs.select("other_id")).distinct()
+            waiting = work.save(waiting.join(corpus_sized(settled), "id", "left_anti"))
 
     def _with_leaders(self, prefixes: DataFrame) -> DataFrame:
         """Pairs each set in a crowded list with the list's leaders, as far as their sizes allow a link.
@@ -144,7 +146,7 @@ class JaccardJoin:
         boundary = _cheapest_boundary(entries) if self.boundary is None else self.boundary
         is_light = F.col("size") <= boundary
         subsets = work.save(_two_subsets(entries.where(is_light)))
-        distant = corpus_sized(self._distant_crowds(entries, sets, work))
+        distant = corpus_sized(work.save(self._distant_crowds(entries, sets, work)))
         light = _matches(subsets, subsets, distant).distinct()
         scanned = _matches(entries.where(~is_light), entries, distant).groupBy("id", "other_id").count()
         return self._verified(work.save(light.union(scanned.where("count >= 2").drop("count"))), sets)
@@ -177,16 +179,10 @@ class JaccardJoin:
             )
         )
 
-    def _is_link(self) -> Column:
-        return 100 * F.col("common") >= self.percent * _union_size()
-
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        linked = self._compared(pairs, sets).where(self._is_link())
-        return linked.select("id", "other_id", (F.col("common") / _union_size()).alias("similarity"))
-
-
-def _union_size() -> Column:
-    return F.col("size") + F.col("other_size") - F.col("common")
+        union = F.col("size") + F.col("other_size") - F.col("common")
+        linked = self._compared(pairs, sets).where(100 * F.col("common") >= self.percent * union)
+        return linked.select("id", "other_id", (F.col("common") / union).alias("similarity"))
 
 
 def _is_indexed() -> Column:
