@@ -11,10 +11,11 @@ from roomtide.functions import stats
 from roomtide.functions.columns import join_null_safe
 from roomtide.functions.times import EPOCH, day_of, instant, micros, month_label_at, utc
 from roomtide.operators import window_metrics
+from roomtide.operators.sieve import Sieve
 from roomtide.operators.trends import summarise
 from roomtide.operators.window_metrics import METRIC_COLUMNS, METRIC_KEY, WINDOW
 from roomtide.schemas import SERIES
-from roomtide.session import materialize
+from roomtide.session import large_files, materialize
 from roomtide.sources.lake import Lake, with_month
 from roomtide.sources.table import Load
 
@@ -61,16 +62,20 @@ def write_on_time_metrics(readings: DataFrame, lake: Lake, length: timedelta = W
 def backfill_late_windows(readings: DataFrame, lake: Lake, length: timedelta = WINDOW) -> DataFrame:
     """Correct the stored metrics of the windows that late readings missed, and return what changed.
 
-    Only the months with a correction are rewritten. ``readings`` must cover whole windows.
+    Only the months with a correction are rewritten, and their other windows are copied without a shuffle.
+    ``readings`` must cover whole windows.
     """
     table = lake["window_metrics"]
     fresh = materialize(with_month(window_metrics.metrics_of_missed_windows(readings, length), "window_start"))
-    stored = join_null_safe(table.read(table.partitions_of(fresh)), fresh, METRIC_KEY, "left_semi")
+    missed = Sieve(fresh, ["sensor_id", "window_start"])
+    stored = join_null_safe(missed.candidates(table.read(table.partitions_of(fresh))), fresh, METRIC_KEY, "left_semi")
     compared = join_null_safe(fresh, stored.select(*METRIC_KEY, F.col("value").alias("old_value")), METRIC_KEY, "left")
     corrections = materialize(compared.where(~F.col("old_value").eqNullSafe(F.col("value"))))
     if months := table.partitions_of(corrections):
         seen = table.snapshot()
-        unchanged = join_null_safe(table.read(months, seen), corrections, METRIC_KEY, "left_anti")
+        metrics = table.read(months, seen)
+        confirmed = join_null_safe(missed.candidates(metrics), corrections, METRIC_KEY, "left_anti")
+        unchanged = missed.others(metrics).unionByName(confirmed)
         table.replace(unchanged.unionByName(corrections.select(*unchanged.columns)), months, seen)
     return corrections.select(
         "sensor_id", "metric_name", "window_start", "old_value", F.col("value").alias("new_value"), "late_count"
@@ -122,7 +127,8 @@ def merge_daily_load(readings: DataFrame, lake: Lake, load: Load) -> None:
         .agg(*stats.merged_moments(), F.max("last_load").alias("last_load"))
     )
     # Rebalancing keeps a day in few files, yet spreads a day with many sensors over several tasks.
-    table.replace(merged.hint("rebalance", "day"), days, seen, load)
+    with large_files(lake.spark):
+        table.replace(merged.hint("rebalance", "day"), days, seen, load)
 
 
 def daily_rollup(lake: Lake) -> DataFrame:

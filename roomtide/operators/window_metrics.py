@@ -11,6 +11,7 @@ from roomtide.functions.kinds import per_kind
 from roomtide.functions.times import MINUTE, floor_time, instant, shifted
 from roomtide.model import KINDS, Kinds, SensorKind
 from roomtide.operators.selection import time_range
+from roomtide.operators.sieve import Sieve
 from roomtide.operators.trends import summarise
 from roomtide.schemas import SERIES
 
@@ -78,5 +79,6 @@ def missed_window(length: timedelta = WINDOW, arrival: str = "created_at") -> Co
 
 def metrics_of_missed_windows(readings: DataFrame, length: timedelta = WINDOW) -> DataFrame:
     """The metrics, from all of its readings, of each sensor's window that ``late_count`` of them missed."""
-    summaries = aligned_windows(readings, length, late_count=F.count_if(missed_window(length)))
+    missed = Sieve(readings.where(missed_window(length)), [*SERIES, floor_time("timestamp", length)])
+    summaries = aligned_windows(missed.candidates(readings), length, late_count=F.count_if(missed_window(length)))
     return as_metrics(summaries.where(F.col("late_count") > 0), "late_count")
