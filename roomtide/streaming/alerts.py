@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.functions.columns import holds
 from roomtide.functions.times import MINUTE, instant, interval, period_number, shifted
 from roomtide.model import CLIMATE, MOTION, TEMPERATURE, Kinds
 from roomtide.operators.alerts import threshold_alerts
@@ -13,9 +14,11 @@ from roomtide.operators.registry import SILENCE
 from roomtide.operators.selection import identified, of_kinds
 from roomtide.session import cached, hot_key_salts
 from roomtide.sources.lake import Lake
-from roomtide.sources.table import Load
-from roomtide.streaming.clock import EVENT_TIME, GRACE, clock_window, punctual_readings, window_bound
-from roomtide.streaming.runner import Stream, StreamingJob, computed_first, into_table
+from roomtide.streaming.clock import EVENT_TIME, GRACE, clock_window, punctual, punctual_readings, stored_at, window_bound
+from roomtide.streaming.pending import Batch, settling_stream
+from roomtide.streaming.runner import StreamingJob, into_table
+
+_OFFLINE_ALERT = "sensor_id string, last_seen timestamp, alert_at timestamp"
 
 
 def threshold_alert_job(readings: DataFrame, lake: Lake, kinds: Kinds = CLIMATE) -> StreamingJob:
@@ -67,33 +70,38 @@ def offline_alert_job(
     silence: timedelta = SILENCE,
     grace: timedelta = GRACE,
     until: datetime = datetime.max,
-    notice: timedelta = 30 * MINUTE,
 ) -> StreamingJob:
     """Raise an alert when a sensor has been silent too long, and note its return; see :func:`offline_alerts`.
 
-    An alert is the end of a session of readings. The other sensors drive the watermark, so it does not wait for the
-    silent one. A return is found among each sensor's first readings in periods of ``notice``. No alert is raised for
-    a time after ``until``.
+    A sensor's readings shrink to the first and the last of each period of ``silence``, since no gap inside a period is
+    long enough. Alerts and returns are written when the watermark passes them. The other sensors drive it, so an alert
+    does not wait for the silent one. No alert is raised for a time after ``until``.
     """
-    heard = identified(punctual_readings(readings, grace))
-    sessions = heard.groupBy("sensor_id", F.session_window(EVENT_TIME, interval(silence)))
-    periods = heard.groupBy("sensor_id", clock_window(min(notice, silence), every=min(notice, silence)))
-    silences = sessions.agg(F.max("timestamp").alias("last_seen")).drop("session_window")
-    sightings = periods.agg(F.min("timestamp").alias("seen_at")).drop("window")
-    raised = silences.withColumn("alert_at", shifted("last_seen", silence)).where(F.col("alert_at") <= instant(until))
-    still_open, ended = lake["offline_alerts/open"].create(raised.schema), lake["offline_alerts/ended"]
+    still_open, ended = lake["offline_alerts/open"].create(_OFFLINE_ALERT), lake["offline_alerts/ended"]
     # A sensor has no more of these rows than the calendar has periods.
-    in_order = Window.partitionBy("sensor_id").orderBy(F.coalesce("seen_at", "alert_at"))
+    in_order = Window.partitionBy("sensor_id").orderBy("first_seen")
+    sequel = {"alert_at": shifted("last_seen", silence), "back_at": F.lead("first_seen").over(in_order)}
+
+    def sightings(rows: DataFrame) -> DataFrame:
+        heard = identified(rows.where(punctual(grace)))
+        return heard.select("sensor_id", *[F.col("timestamp").alias(name) for name in ("first_seen", "last_seen")])
 
-    def record(news: DataFrame, load: Load) -> None:
-        events = still_open.read().unionByName(news, allowMissingColumns=True)
-        followed = events.withColumn("back_at", F.lead("seen_at").over(in_order))
-        with cached(followed.dropna(subset="alert_at").drop("seen_at")) as alerts:
-            ended.append(alerts.dropna(subset="back_at"), load)
-            still_open.replace(alerts.where(F.isnull("back_at")).drop("back_at"), load=load)
+    def record(batch: Batch) -> None:
+        periods = (
+            batch.pending.unionByName(batch.fresh.where(~batch.was_final(sequel["alert_at"])))
+            .groupBy("sensor_id", period_number("first_seen", silence).alias("period"))
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        )
+        is_due = batch.is_final("alert_at") & (F.col("alert_at") <= instant(until))
+        is_alert, is_back = is_due & ~holds(F.col("back_at") <= F.col("alert_at")), batch.is_final("back_at")
+        with cached(periods.withColumns(sequel).where(is_alert | ~is_back)) as news:
+            alerts = news.where(is_alert).select("sensor_id", "last_seen", *sequel)
+            ended.append(alerts.where(is_back), batch.load)
+            still_open.replace(alerts.where(~is_back).drop("back_at"), load=batch.load)
+            batch.leave(news.where(~is_back).select(*batch.fresh.columns))
 
-    news = raised.unionByName(sightings, allowMissingColumns=True)
-    return StreamingJob(Stream("offline_alerts", news, lake, computed_first(record)))
+    times = readings.select("sensor_id", "timestamp", "created_at")
+    return StreamingJob(settling_stream("offline_alerts", times, lake, stored_at(), grace, sightings, record))
 
 
 def offline_alerts(lake: Lake) -> DataFrame:

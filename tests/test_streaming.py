@@ -21,6 +21,13 @@ from tests.comparison import assert_same_rows, duck
 STREAM_PLANS = [name for name in plans.catalog() if name.startswith("stream_") and sql.is_stated(name)]
 
 
+def left_pending(lake: Lake, name: str) -> DataFrame:
+    """All that a job keeps between batches."""
+    assert not lake.folder.exists(f"checkpoints/{name}/state")
+    (table,) = lake.folder.glob(f"pending/{name}/*")
+    return lake[table].read()
+
+
 @pytest.fixture
 def feeder(spark, tmp_path):
     """Makes a function that puts rows in a feed and runs a newly built job until it has taken them."""
@@ -246,3 +253,12 @@ def test_one_failing_stream_stops_the_others(spark, lake, tmp_path):
     with pytest.raises(StreamingQueryException, match="The disk is full"):
         job.run_until(threading.Event())
     assert not any(stream.query.isActive for stream in job.streams)
+
+
+def test_offline_alerts_keep_only_the_unsettled_part_of_a_backlog(lake, feeder):
+    feed = feeder(lambda taken: alerts.offline_alert_job(taken, lake))
+    feed(readings([("a", at(hours=hour), 20) for hour in (*range(20), 30, 40)]))
+    assert values(left_pending(lake, "offline_alerts"), "last_seen") == [at(hours=30), at(hours=40)]
+    feed(readings([("a", at(-10, hours=40), 20, at(hours=40)), ("a", at(hours=41), 20)]))
+    silences = values(alerts.offline_alerts(lake), "last_seen", "back_at")
+    assert silences == [(at(hours=19), at(hours=30)), (at(hours=30), at(-10, hours=40))]
