@@ -78,3 +78,10 @@ def test_shuffle_partitions_follow_the_input_unless_the_owner_has_chosen(large):
     large.conf.set(session.INITIAL_PARTITIONS, 7)
     session.fit_shuffles(large, 409_600)
     assert session.shuffle_partitions(large) == 7
+
+
+def test_compaction_joins_only_the_repeated_readings(lake, joined_rows):
+    store.load_readings(readings([("a", at(minute), 20) for minute in (0, *range(50))]), lake)
+    assert values(store.compact(lake), "id", "kept_id") == [(1, 2)]
+    assert joined_rows == [2, 2]
+    assert values(lake["readings"].read(), "id") == list(range(2, 52))
