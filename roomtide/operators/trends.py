@@ -23,6 +23,12 @@ def summarise(readings: DataFrame, *by: ColumnLike, **further: Column) -> DataFr
     return readings.withColumn("value", level()).groupBy(*by).agg(*stats.moments(), *named)
 
 
+def summarise_each(readings: DataFrame, *keep: ColumnLike) -> DataFrame:
+    """Each reading as a summary of its own, so that one aggregation merges readings with earlier summaries."""
+    sums = [summand.cast("bigint").alias(name) for name, summand in stats.summands(stats.cents(level())).items()]
+    return readings.select(*keep, *sums, level().alias("min_value"), level().alias("max_value"))
+
+
 def average(readings: DataFrame, *by: ColumnLike) -> DataFrame:
     """``avg_value`` and ``reading_count`` of each group."""
     return readings.groupBy(*by).agg(

@@ -5,36 +5,66 @@ A stream may also carry kinds of reading that a job has no use for. They only ad
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.stats import percentage
-from roomtide.functions.times import HOUR, MINUTE, interval
+from roomtide.functions.stats import merged_moments, percentage
+from roomtide.functions.times import HOUR, MINUTE, floor_time, interval, shifted
 from roomtide.jobs.summaries import for_metrics_table
-from roomtide.model import MOTION
+from roomtide.model import KINDS, MOTION, Kinds
 from roomtide.operators.locations import in_rooms
 from roomtide.operators.selection import of_kinds
-from roomtide.operators.trends import summarise
+from roomtide.operators.trends import summarise_each
 from roomtide.operators.window_metrics import WINDOW, as_metrics
 from roomtide.schemas import SERIES
 from roomtide.sources.lake import Lake
-from roomtide.streaming.clock import EVENT_TIME, GRACE, clock_window, punctual_readings, with_window_bounds
-from roomtide.streaming.runner import StreamingJob, into_table
+from roomtide.streaming.clock import (
+    EVENT_TIME,
+    GRACE,
+    clock_window,
+    punctual,
+    punctual_readings,
+    stored_at,
+    with_window_bounds,
+)
+from roomtide.streaming.pending import Batch, settling_stream
+from roomtide.streaming.runner import Stream, StreamingJob, into_table
 
 
-def window_summaries(watermarked: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """Each sensor's summary per clock-aligned window. The state is six numbers for each open window."""
-    return with_window_bounds(summarise(watermarked, *SERIES, clock_window(length, every=length)))
+def window_metrics_stream(
+    readings: DataFrame,
+    lake: Lake,
+    arrival: Column,
+    lag: timedelta,
+    keep: Column,
+    length: timedelta = WINDOW,
+    kinds: Kinds = KINDS,
+    downstream: bool = False,
+) -> Stream:
+    """Append to ``window_metrics`` each clock-aligned window that ``arrival`` has passed by ``lag``.
+
+    Only readings that satisfy ``keep`` count. The state is six numbers for each window that a batch leaves open.
+    """
+    start, end = floor_time("timestamp", length).alias("window_start"), shifted("window_start", length)
+
+    def summaries(rows: DataFrame) -> DataFrame:
+        return summarise_each(rows.where(keep), *SERIES, start)
+
+    def close(batch: Batch) -> None:
+        parts = batch.pending.unionByName(batch.fresh.where(~batch.was_final(end)))
+        merged = parts.groupBy(*SERIES, "window_start").agg(*merged_moments())
+        closed = merged.where(batch.is_final(end)).withColumn("window_end", end)
+        lake["window_metrics"].append(for_metrics_table(as_metrics(closed, kinds=kinds)), batch.load)
+        batch.leave(merged.where(~batch.is_final(end)))
+
+    return settling_stream("window_metrics", readings, lake, arrival, lag, summaries, close, downstream)
 
 
 def window_metrics_job(
     readings: DataFrame, lake: Lake, length: timedelta = WINDOW, grace: timedelta = GRACE
 ) -> StreamingJob:
     """Append the metrics of stored readings to ``window_metrics``, waiting ``grace`` for stragglers."""
-    summaries = window_summaries(punctual_readings(readings, grace), length)
-    return StreamingJob(
-        into_table("window_metrics", summaries, lake, finish=lambda closed: for_metrics_table(as_metrics(closed)))
-    )
+    return StreamingJob(window_metrics_stream(readings.drop("id"), lake, stored_at(), grace, punctual(grace), length))
 
 
 def location_activity_job(

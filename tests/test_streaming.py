@@ -262,3 +262,12 @@ def test_offline_alerts_keep_only_the_unsettled_part_of_a_backlog(lake, feeder):
     feed(readings([("a", at(-10, hours=40), 20, at(hours=40)), ("a", at(hours=41), 20)]))
     silences = values(alerts.offline_alerts(lake), "last_seen", "back_at")
     assert silences == [(at(hours=19), at(hours=30)), (at(hours=30), at(-10, hours=40))]
+
+
+def test_window_metrics_keep_only_the_open_windows_of_a_backlog(lake, feeder):
+    feed = feeder(lambda motion: windows.window_metrics_job(motion, lake))
+    feed(readings([(None, at(minute), True) for minute in (0, 20, 40, 60)], MOTION))
+    assert values(left_pending(lake, "window_metrics"), "window_start") == [at(60)]
+    feed(readings([(None, at(minute), False) for minute in (1, 61, 90)], MOTION))
+    rates = values(lake["window_metrics"].read(), "window_start", "value")
+    assert rates == [(at(0), 100), (at(20), 100), (at(40), 100), (at(60), 50)]
