@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.session import MIN_SLICE_ROWS
+from roomtide.session import MIN_SLICE_ROWS, shuffle_partitions
 
 SAMPLES_PER_SLICE = 8
 SLICES_PER_SHUFFLE_PARTITION = 4
@@ -84,9 +84,7 @@ class Cuts:
 def _bounded_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """A few rows for every slice that the data is large enough for and that the cluster can use."""
     spark = rows.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_CUTS)
+    slices = min(SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark), MAX_CUTS)
     # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that made the rows.
     chance = F.abs(F.xxhash64(*order, F.lit(1)).cast("double")) / 2.0**63
     candidates = rows.select(*keys, *order).where(chance <= SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark))

@@ -85,3 +85,7 @@ def test_compaction_joins_only_the_repeated_readings(lake, joined_rows):
     assert values(store.compact(lake), "id", "kept_id") == [(1, 2)]
     assert joined_rows == [2, 2]
     assert values(lake["readings"].read(), "id") == list(range(2, 52))
+
+
+def test_smoothing_gets_more_tasks_for_more_readings(narrowest_shuffle):
+    assert narrowest_shuffle(analytics.smoothed_readings) > 8
