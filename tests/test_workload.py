@@ -89,3 +89,7 @@ def test_compaction_joins_only_the_repeated_readings(lake, joined_rows):
 
 def test_smoothing_gets_more_tasks_for_more_readings(narrowest_shuffle):
     assert narrowest_shuffle(analytics.smoothed_readings) > 8
+
+
+def test_anomaly_scoring_gets_more_tasks_for_more_readings(narrowest_shuffle):
+    assert narrowest_shuffle(models.learned_anomaly_scores) > 8
