@@ -93,3 +93,16 @@ def test_smoothing_gets_more_tasks_for_more_readings(narrowest_shuffle):
 
 def test_anomaly_scoring_gets_more_tasks_for_more_readings(narrowest_shuffle):
     assert narrowest_shuffle(models.learned_anomaly_scores) > 8
+
+
+def test_upkeep_writes_tightly_compressed_files(lake):
+    store.load_readings(readings([(sensor, NOON, 20) for sensor in ("a", "a", "test_a")]), lake)
+    upkeep.keep_up(raw_readings(payload()), registry(temp_sensor_1="hall"), lake, NOON)
+    assert {file.split(".")[-2] for file in lake["readings"].read().inputFiles()} == {"zstd"}
+
+
+def test_a_table_is_written_with_the_codec_that_the_session_has_chosen(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"))
+    with configured(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        table.append(spark.range(1))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"gz"}
