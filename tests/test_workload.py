@@ -106,3 +106,7 @@ def test_a_table_is_written_with_the_codec_that_the_session_has_chosen(spark, tm
     with configured(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
         table.append(spark.range(1))
     assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"gz"}
+
+
+def test_heated_rooms_get_more_tasks_for_more_readings(narrowest_shuffle):
+    assert narrowest_shuffle(detection.heated_empty_rooms) > 8
