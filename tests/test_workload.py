@@ -110,3 +110,7 @@ def test_a_table_is_written_with_the_codec_that_the_session_has_chosen(spark, tm
 
 def test_heated_rooms_get_more_tasks_for_more_readings(narrowest_shuffle):
     assert narrowest_shuffle(detection.heated_empty_rooms) > 8
+
+
+def test_custom_metrics_get_more_tasks_for_more_readings(narrowest_shuffle):
+    assert narrowest_shuffle(analytics.custom_metrics) > 8
