@@ -114,3 +114,7 @@ def test_heated_rooms_get_more_tasks_for_more_readings(narrowest_shuffle):
 
 def test_custom_metrics_get_more_tasks_for_more_readings(narrowest_shuffle):
     assert narrowest_shuffle(analytics.custom_metrics) > 8
+
+
+def test_aggregated_metrics_get_more_tasks_for_more_readings(narrowest_shuffle):
+    assert narrowest_shuffle(analytics.aggregated_metrics) > 8
