@@ -118,3 +118,19 @@ def test_custom_metrics_get_more_tasks_for_more_readings(narrowest_shuffle):
 
 def test_aggregated_metrics_get_more_tasks_for_more_readings(narrowest_shuffle):
     assert narrowest_shuffle(analytics.aggregated_metrics) > 8
+
+
+def test_a_busy_sensor_is_unified_by_several_tasks(large, small_dir, capsys):
+    sensors = Dataset(large, small_dir)["sensors"]
+    taken = large.range(2_000_000, numPartitions=16).selectExpr(
+        "'temperature' AS sensor_type",
+        "xxhash64(id) AS id",
+        "if(id % 100 = 0, string(id), 'busy') AS sensor_id",
+        "timestamp_micros(id * 999983) AS timestamp",
+        "20.00 AS value",
+        "boolean(NULL) AS detected",
+    )
+    sample = layout.unify(taken, sensors).where("rand(1) < 0.00001")
+    sample.collect()
+    sample.explain()
+    assert "skew=true" in capsys.readouterr().out
