@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import holds
-from roomtide.functions.times import MINUTE, instant, interval, period_number, shifted
+from roomtide.functions.times import MINUTE, floor_time, instant, period_number, shifted
 from roomtide.model import CLIMATE, MOTION, TEMPERATURE, Kinds
 from roomtide.operators.alerts import threshold_alerts
 from roomtide.operators.locations import in_rooms
 from roomtide.operators.registry import SILENCE
 from roomtide.operators.selection import identified, of_kinds
-from roomtide.session import cached, hot_key_salts
+from roomtide.session import cached
 from roomtide.sources.lake import Lake
-from roomtide.streaming.clock import EVENT_TIME, GRACE, clock_window, punctual, punctual_readings, stored_at, window_bound
+from roomtide.streaming.clock import GRACE, punctual, stored_at
 from roomtide.streaming.pending import Batch, settling_stream
 from roomtide.streaming.runner import StreamingJob, into_table
 
@@ -37,31 +37,38 @@ def occupied_heat_job(
     """Append to ``occupied_heat`` each too warm reading with a detection in its room up to ``within`` before.
 
     ``readings`` carries temperatures and motion in order of arrival. A room's detections shrink to the first and the
-    last of each period of ``within``, which are all that can decide a match. They meet the period's warm readings,
-    spread by a salt, when the watermark has passed it.
+    last of each period of ``within``, which are all that can decide a match. They meet the warm readings of that
+    period and of the next when the watermark has passed these.
     """
-    is_warm = F.col("value") > above
-    relevant = of_kinds(punctual_readings(readings, grace), TEMPERATURE, MOTION).where(F.col("detected") | is_warm)
-    located = in_rooms(relevant, sensors).withColumn("salt", F.pmod(F.hash("id"), F.lit(hot_key_salts(lake.spark))))
-    # A window is a period together with the one before it.
-    spans = located.withColumn("window", clock_window(2 * within, every=within))
-    is_current = period_number("timestamp", within) == period_number(window_bound("end"), within) - 1
-    spans = spans.withColumn("is_current", is_current).drop(EVENT_TIME)
-    current, detected = F.col("is_current"), F.col("detected")
-    occupancy = (
-        spans.groupBy("location", "window")
-        .agg(
-            F.max(F.when(detected & ~current, F.col("timestamp"))).alias("last_before"),
-            F.min(F.when(detected & current, F.col("timestamp"))).alias("first_within"),
-            F.collect_set(F.when(is_warm & current, F.col("salt"))).alias("salts"),
-        )
-        .withColumn("salt", F.explode("salts"))
-        .drop("salts")
-    )
-    occupied = (F.col("first_within") <= F.col("timestamp")) | (shifted("last_before", within) >= F.col("timestamp"))
-    matched = spans.where(is_warm & current).join(occupancy, ["location", "window", "salt"]).where(occupied)
-    triggers = matched.select("id", "sensor_id", "location", "timestamp", "value")
-    return StreamingJob(into_table("occupied_heat", triggers, lake))
+    is_warm, period = F.col("value") > above, period_number("timestamp", within).alias("period")
+    columns = ["id", "sensor_id", "location", "timestamp", "value"]
+
+    def located(rows: DataFrame) -> DataFrame:
+        relevant = of_kinds(rows.where(punctual(grace)), TEMPERATURE, MOTION).where(F.col("detected") | is_warm)
+        return in_rooms(relevant, sensors).select(*columns, "detected")
+
+    def trigger(batch: Batch) -> None:
+        with cached(batch.pending.unionByName(batch.fresh)) as rows:
+            ends = F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+            stays = rows.where("detected").groupBy("location", period).agg(*ends)
+            reach = F.explode(F.array("period", F.col("period") + 1)).alias("reach")
+            occupancy = stays.select(F.col("location").alias("room"), reach, "first", "last")
+            occupied = [
+                F.col("location") == F.col("room"),
+                F.col("period") == F.col("reach"),
+                F.col("timestamp").between(F.col("first"), shifted("last", within)),
+            ]
+            is_due = batch.is_final(shifted(floor_time("timestamp", within), within))
+            matched = rows.where(is_warm & is_due).select(*columns, period).join(occupancy, occupied, "left_semi")
+            lake["occupied_heat"].append(matched.select(*columns), batch.load)
+
+            recent = stays.where(~batch.is_final(shifted(floor_time("last", within), 2 * within)))
+            times = F.explode(F.array("first", "last")).alias("timestamp")
+            detections = recent.select("location", times, F.lit(True).alias("detected"))
+            waiting = rows.where(is_warm & ~is_due).select(*columns)
+            batch.leave(waiting.unionByName(detections, allowMissingColumns=True))
+
+    return StreamingJob(settling_stream("occupied_heat", readings, lake, stored_at(), grace, located, trigger))
 
 
 def offline_alert_job(

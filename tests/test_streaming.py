@@ -271,3 +271,11 @@ def test_window_metrics_keep_only_the_open_windows_of_a_backlog(lake, feeder):
     feed(readings([(None, at(minute), False) for minute in (1, 61, 90)], MOTION))
     rates = values(lake["window_metrics"].read(), "window_start", "value")
     assert rates == [(at(0), 100), (at(20), 100), (at(40), 100), (at(60), 50)]
+
+
+def test_occupied_heat_keeps_only_the_last_periods_of_a_backlog(lake, feeder):
+    feed = feeder(lambda taken: alerts.occupied_heat_job(taken, registry(a="hall", m="hall"), lake))
+    feed(readings([("m", at(minute), minute < 80) for minute in (*range(63), 82)], MOTION))
+    assert values(left_pending(lake, "occupied_heat"), "timestamp") == [at(60), at(62)]
+    feed(readings([("a", at(72), 29, at(82)), ("a", at(72, microseconds=1), 29, at(82)), ("a", at(120), 20)]))
+    assert values(lake["occupied_heat"].read(), "timestamp") == [at(72)]
