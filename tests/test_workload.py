@@ -134,3 +134,7 @@ def test_a_busy_sensor_is_unified_by_several_tasks(large, small_dir, capsys):
     sample.collect()
     sample.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_completeness_gets_more_tasks_for_more_readings(narrowest_shuffle):
+    assert narrowest_shuffle(monitoring.reporting_completeness) > 8
