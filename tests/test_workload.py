@@ -138,3 +138,7 @@ def test_a_busy_sensor_is_unified_by_several_tasks(large, small_dir, capsys):
 
 def test_completeness_gets_more_tasks_for_more_readings(narrowest_shuffle):
     assert narrowest_shuffle(monitoring.reporting_completeness) > 8
+
+
+def test_correlation_gets_more_tasks_for_more_readings(narrowest_shuffle):
+    assert narrowest_shuffle(detection.climate_correlation) > 8
