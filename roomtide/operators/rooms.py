@@ -11,7 +11,7 @@ from roomtide.functions.kinds import in_valid_range
 from roomtide.functions.times import HOUR, MINUTE, day_of, hour_of, hour_of_day, micros, micros_between
 from roomtide.model import HUMIDITY, KINDS, MOTION, TEMPERATURE, SensorKind
 from roomtide.operators.asof import asof_join
-from roomtide.operators.locations import in_rooms, with_location
+from roomtide.operators.locations import by_room_hour, in_rooms, with_location
 from roomtide.operators.registry import moves
 from roomtide.operators.selection import identified, plausible, time_range
 from roomtide.operators.series import sensor_series
@@ -32,14 +32,10 @@ def room_hours(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         return stats.mean(*[F.sum(F.when(of_kind, F.col(name))) for name in ("cents_sum", "reading_count")])
 
     hourly = summarise(readings, *SERIES, hour_of().alias("hour"), in_valid_range().alias("plausible"))
-    return (
-        in_rooms(hourly, sensors)
-        .groupBy("location", "hour")
-        .agg(
-            *[pooled_mean(kind, F.col("plausible")).alias(kind.name) for kind in KINDS],
-            *[pooled_mean(kind, F.lit(True)).alias(f"{kind.name}_reported") for kind in KINDS],
-            F.sum(F.when(F.col("plausible"), 0).otherwise(F.col("reading_count"))).alias("implausible_readings"),
-        )
+    return by_room_hour(hourly, sensors).agg(
+        *[pooled_mean(kind, F.col("plausible")).alias(kind.name) for kind in KINDS],
+        *[pooled_mean(kind, F.lit(True)).alias(f"{kind.name}_reported") for kind in KINDS],
+        F.sum(F.when(F.col("plausible"), 0).otherwise(F.col("reading_count"))).alias("implausible_readings"),
     )
 
 

@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide import Dataset, session
+from roomtide import HUMIDITY, MOTION, Dataset, session
 from roomtide.jobs import store, summaries, upkeep
-from roomtide.operators import layout
+from roomtide.operators import layout, rooms
 from roomtide.operators.sieve import Sieve
 from roomtide.plans import analytics, detection, models, monitoring
 from roomtide.sources.table import Table
@@ -40,6 +40,27 @@ def narrowest_shuffle(large, small_dir, monkeypatch, capsys):
     return narrowest
 
 
+@pytest.fixture
+def hall() -> tuple[DataFrame, DataFrame]:
+    """The readings and the registry of an empty room with two thermometers, which warms up and dries in an hour."""
+    warmer = readings([("a", at(), 20), ("b", at(1), 22), ("a", at(60), 22), ("b", at(61), 26)])
+    drier = readings([("h", at(), 50), ("h", at(60), 40)], HUMIDITY)
+    still = readings([("m", at(), False), ("m", at(60), False)], MOTION)
+    return warmer.unionByName(drier).unionByName(still), registry(**dict.fromkeys("abhm", "hall"))
+
+
+@pytest.fixture
+def pools_before_shuffle(capsys):
+    """Makes a function that tells whether the tasks that hold the sensors' hours build a table of rooms as well."""
+
+    def pools(rows: DataFrame) -> bool:
+        rows.explain()
+        _, earlier_steps = re.split(r"Exchange hashpartitioning\(location#\d+, hour#", capsys.readouterr().out)
+        return "keys=[location#" in earlier_steps
+
+    return pools
+
+
 @pytest.fixture
 def joined_rows(spark, monkeypatch) -> list[int]:
     """The number of rows that go into each semi or anti join."""
@@ -142,3 +163,9 @@ def test_completeness_gets_more_tasks_for_more_readings(narrowest_shuffle):
 
 def test_correlation_gets_more_tasks_for_more_readings(narrowest_shuffle):
     assert narrowest_shuffle(detection.climate_correlation) > 8
+
+
+def test_the_hours_for_anomaly_scoring_are_pooled_after_their_shuffle(hall, pools_before_shuffle):
+    hours = rooms.room_hours(*hall)
+    assert values(hours, "temperature", "humidity", "motion") == [(21, 50, 0), (24, 40, 0)]
+    assert not pools_before_shuffle(hours)
