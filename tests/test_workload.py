@@ -169,3 +169,9 @@ def test_the_hours_for_anomaly_scoring_are_pooled_after_their_shuffle(hall, pool
     hours = rooms.room_hours(*hall)
     assert values(hours, "temperature", "humidity", "motion") == [(21, 50, 0), (24, 40, 0)]
     assert not pools_before_shuffle(hours)
+
+
+def test_heated_rooms_are_pooled_after_their_shuffle(hall, pools_before_shuffle):
+    days = rooms.heated_empty_rooms(rooms.room_hours(*hall))
+    assert values(days, "empty_hours", "heated_empty_hours", "excess_degree_hours") == [(2, 1, 3)]
+    assert not pools_before_shuffle(days)
