@@ -11,7 +11,7 @@ from roomtide.functions import stats
 from roomtide.functions.columns import is_finite
 from roomtide.functions.times import hour_of
 from roomtide.model import KINDS, Kinds
-from roomtide.operators.locations import in_rooms
+from roomtide.operators.locations import by_room_hour
 from roomtide.operators.selection import plausible
 from roomtide.operators.trends import summarise
 from roomtide.schemas import SERIES
@@ -35,8 +35,8 @@ def room_figures(readings: DataFrame, sensors: DataFrame, kinds: Kinds = KINDS)
         named = {"min": F.min(own["min_value"]), "max": F.max(own["max_value"]), "avg": mean}
         for name, figure in (named if kind.numeric else {"rate": mean * 100}).items():
             figures[f"{kind.metric_prefix}_{name}"] = figure.cast("double")
-    hourly = in_rooms(summarise(plausible(readings, kinds), *SERIES, hour_of().alias("hour")), sensors)
-    return hourly.groupBy("location", "hour").agg(*[figure.alias(name) for name, figure in figures.items()])
+    hourly = summarise(plausible(readings, kinds), *SERIES, hour_of().alias("hour"))
+    return by_room_hour(hourly, sensors).agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
 def as_expression(formula: str, inputs: Collection[str]) -> Column:

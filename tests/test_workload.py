@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide import HUMIDITY, MOTION, Dataset, session
 from roomtide.jobs import store, summaries, upkeep
-from roomtide.operators import layout, rooms
+from roomtide.operators import formulas, layout, rooms
 from roomtide.operators.sieve import Sieve
 from roomtide.plans import analytics, detection, models, monitoring
 from roomtide.sources.table import Table
@@ -175,3 +175,9 @@ def test_heated_rooms_are_pooled_after_their_shuffle(hall, pools_before_shuffle)
     days = rooms.heated_empty_rooms(rooms.room_hours(*hall))
     assert values(days, "empty_hours", "heated_empty_hours", "excess_degree_hours") == [(2, 1, 3)]
     assert not pools_before_shuffle(days)
+
+
+def test_the_inputs_of_formulas_are_pooled_after_their_shuffle(hall, pools_before_shuffle):
+    figures = formulas.room_figures(*hall)
+    assert values(figures, "temp_min", "temp_max", "humidity_avg", "motion_rate") == [(20, 22, 50, 0), (22, 26, 40, 0)]
+    assert not pools_before_shuffle(figures)
