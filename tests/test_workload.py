@@ -181,3 +181,9 @@ def test_the_inputs_of_formulas_are_pooled_after_their_shuffle(hall, pools_befor
     figures = formulas.room_figures(*hall)
     assert values(figures, "temp_min", "temp_max", "humidity_avg", "motion_rate") == [(20, 22, 50, 0), (22, 26, 40, 0)]
     assert not pools_before_shuffle(figures)
+
+
+def test_correlated_hours_are_pooled_after_their_shuffle(hall, pools_before_shuffle):
+    correlated = rooms.climate_correlation(rooms.room_hours(*hall), min_hours=2)
+    assert values(correlated, "paired_hours", "avg_temperature", "correlation") == [(2, 22.5, pytest.approx(-1))]
+    assert not pools_before_shuffle(correlated)
